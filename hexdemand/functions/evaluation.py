@@ -13,6 +13,15 @@ def once(expensive: Column) -> Column:
     return F.explode(F.array(expensive))
 
 
+def compiled_apart(value: Column) -> Column:
+    """The same value, in a projection that is not fused with the steps before and after it.
+
+    Spark compiles a chain of projections into one Java method, and the JVM only interprets methods
+    over 8,000 bytes, some fifty times slower. A projection that holds a lambda ends the chain.
+    """
+    return F.get(F.transform(F.array(value), lambda same: same), 0)
+
+
 def shard_of(key: Column | str, shards: int) -> Column:
     """A number below `shards` that depends on the key alone, so retried tasks agree on it."""
     return F.pmod(F.xxhash64(key), shards).cast("int")

@@ -2,5 +2,6 @@
 
 from hexdemand.grids.base import Grid
 from hexdemand.grids.flat import CITY_GRID, FlatGrid
+from hexdemand.grids.h3 import H3Grid
 
-__all__ = ["CITY_GRID", "FlatGrid", "Grid"]
+__all__ = ["CITY_GRID", "FlatGrid", "Grid", "H3Grid"]

@@ -148,13 +148,19 @@ def anchors_around(trips: str, offsets: str) -> str:
           FROM (SELECT DISTINCT {ten_minutes("start_date_full")} AS bucket FROM {trips}))"""
 
 
-def trips_per_hour(start: str) -> str:
-    """``n`` per anchor ``t`` and cell: the ``trips`` in the hour from `start`."""
-    return f"""
-    SELECT t, h3_cell, count(*) AS n
-    FROM (SELECT t, {start} AS opens, opens + INTERVAL 1 HOUR AS closes FROM anchors)
-    JOIN trips ON start_date_full >= opens AND start_date_full < closes
-    GROUP BY ALL"""
+def trips_in(anchors: str, opens: str, hours: int = 1, before: str = "<") -> str:
+    """Each anchor with the ``trips`` of a window. Matching clock hours first only saves time."""
+    return f"""(
+        SELECT t, {opens} AS opens, opens + INTERVAL {hours} HOUR AS closes,
+            date_trunc('hour', opens) + to_hours(unnest(range({hours + 1}))) AS clock_hour
+        FROM {anchors})
+    JOIN trips ON date_trunc('hour', start_date_full) = clock_hour
+        AND start_date_full >= opens AND start_date_full {before} closes"""
+
+
+def trips_per_hour(opens: str) -> str:
+    """``n`` per anchor ``t`` and cell: the ``trips`` in the hour from `opens`."""
+    return f"SELECT t, h3_cell, count(*) AS n FROM {trips_in('anchors', opens)} GROUP BY ALL"
 
 
 def weekly(known: str = "true") -> str:
@@ -163,12 +169,11 @@ def weekly(known: str = "true") -> str:
         f"coalesce(avg(n) FILTER (days_back BETWEEN {7 * step} AND {7 * (step + 3)}), 0) AS {name}"
         for step, name in enumerate(MOVING_AVERAGES, start=1)
     )
+    weeks = "(SELECT t, unnest([1, 2, 3, 4, 5, 6, 7]) AS k FROM anchors)"
     return f"""
 weekly_dates AS (
     SELECT t, h3_cell, t::DATE - start_date_full::DATE AS days_back, count(*) FILTER ({known}) AS n
-    FROM (SELECT t, t - to_days(7 * k) AS opens, opens + INTERVAL 1 HOUR AS closes
-          FROM (SELECT t, unnest([1, 2, 3, 4, 5, 6, 7]) AS k FROM anchors))
-    JOIN trips ON start_date_full >= opens AND start_date_full <= closes
+    FROM {trips_in(weeks, "t - to_days(7 * k)", before="<=")}
     GROUP BY ALL HAVING n > 0
 ), weekly AS (
     SELECT t, h3_cell, {averages} FROM weekly_dates GROUP BY ALL
@@ -185,7 +190,7 @@ def recent(known: str = "true") -> str:
     return f"""
 recent AS (
     SELECT t, h3_cell, {counts}
-    FROM anchors JOIN trips ON start_date_full >= t - INTERVAL 3 HOUR AND start_date_full < t
+    FROM {trips_in("anchors", "t - INTERVAL 3 HOUR", hours=3)}
     GROUP BY t, h3_cell HAVING prev_1_hour_cnt > 0
 )"""
 

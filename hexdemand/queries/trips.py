@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexdemand.grids import CITY_GRID, Grid
+from hexdemand.grids import CITY_GRID, H3Grid
 from hexdemand.operators.deliveries import month_status
 from hexdemand.operators.trips import audit_exports
 from hexdemand.plans import ingest
@@ -51,7 +51,21 @@ def cell_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed ring of every flat-grid cell that has trips, one row per vertex."""
-    return _vertices(spark, data_dir, CITY_GRID)
+    cells = exported_trips(spark, data_dir).select("h3_cell").distinct()
+    return _vertices(CITY_GRID.with_boundary(cells))
+
+
+def true_h3_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid trip with its resolution-7 cell of the worldwide H3 grid."""
+    return exported_trips(spark, data_dir, H3Grid()).select(
+        "trip_id", "start_date_full", "latitude_start", "longitude_start", "h3_cell"
+    )
+
+
+def true_h3_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closed ring of every resolution-7 H3 cell that has trips, one row per vertex."""
+    cells = exported_trips(spark, data_dir, H3Grid()).select("h3_cell").distinct()
+    return _vertices(H3Grid().outlines(cells))
 
 
 def monthly_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +80,8 @@ def missing_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_status(read_table(spark, data_dir, "trip_files"), TRAINING.export_months)
 
 
-def _vertices(spark: SparkSession, data_dir: str, grid: Grid) -> DataFrame:
-    cells = exported_trips(spark, data_dir, grid).select("h3_cell").distinct()
+def _vertices(outlines: DataFrame) -> DataFrame:
     vertex = F.col("vertex")
-    return (
-        grid.with_boundary(cells)
-        .select("h3_cell", F.posexplode_outer("boundary").alias("vertex_no", "vertex"))
-        .select("h3_cell", "vertex_no", vertex[0].alias("longitude"), vertex[1].alias("latitude"))
-    )
+    return outlines.select(
+        "h3_cell", F.posexplode_outer("boundary").alias("vertex_no", "vertex")
+    ).select("h3_cell", "vertex_no", vertex[0].alias("longitude"), vertex[1].alias("latitude"))
