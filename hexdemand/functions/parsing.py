@@ -1,47 +1,50 @@
-"""Strict readers for the times and file names that arrive as text."""
+"""Strict readers for the times and file names that arrive as text. They take column names."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Pieces of the accepted ISO 8601 forms. Whether a date exists is left to the cast.
+# The shapes of the accepted ISO 8601 forms. The cast then rejects dates and times that don't exist
+# and offsets beyond 18 hours.
 _DATE = r"20\d\d-\d\d-\d\d"
-_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_SECOND = r":[0-5]\d(?:\.\d+)?"
-_ZONE = r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))"
-_COMPACT = r"(20\d\d)(\d\d)(\d\d)T([01]\d|2[0-3])([0-5]\d)([0-5]\d)Z"
+_TO_MINUTE = rf"{_DATE}[T ]\d\d:\d\d"
+_TO_SECOND = rf"{_TO_MINUTE}:\d\d(?:\.\d+)?"
+_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+_COMPACT = r"(20\d\d)(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)Z"
 
+_TIME = r"\d\d:\d\d:\d\d"
 _EXPORT_NAME = r"data-\d{4}-(?:0[1-9]|1[0-2])-01\.json"
 
 
-def parse_start(text: Column) -> Column:
+def parse_start(column: str) -> Column:
     """The instant named by ISO 8601 text of the years 2000 to 2099, else null.
 
     No zone means UTC and no time means midnight. Spark's own cast accepts too much and reads
     zoneless text in the session zone, so each accepted form is completed before it is cast.
     """
-    text = F.trim(text)
-    to_minute = f"{_DATE}[T ]{_MINUTE}"
-    complete = (
-        F.when(_matches(text, to_minute + _SECOND + _ZONE), text)
-        .when(_matches(text, to_minute + _SECOND), F.concat(text, F.lit("Z")))
-        .when(_matches(text, to_minute + _ZONE), F.overlay(text, F.lit(":00"), 17, 0))
-        .when(_matches(text, to_minute), F.concat(text, F.lit(":00Z")))
-        .when(_matches(text, _DATE), F.concat(text, F.lit("T00:00:00Z")))
-        .when(_matches(text, _COMPACT), F.regexp_replace(text, _COMPACT, "$1-$2-$3T$4:$5:$6Z"))
+    text = f"trim({column})"
+    return F.expr(
+        f"""try_cast(CASE
+            WHEN {_matches(text, _TO_SECOND + _ZONE)} THEN {text}
+            WHEN {_matches(text, _TO_SECOND)} THEN {text} || 'Z'
+            WHEN {_matches(text, _TO_MINUTE + _ZONE)} THEN overlay({text}, ':00', 17, 0)
+            WHEN {_matches(text, _TO_MINUTE)} THEN {text} || ':00Z'
+            WHEN {_matches(text, _DATE)} THEN {text} || 'T00:00:00Z'
+            WHEN {_matches(text, _COMPACT)}
+                THEN regexp_replace({text}, r'{_COMPACT}', '$1-$2-$3T$4:$5:$6Z')
+        END AS timestamp)"""
     )
-    return complete.try_cast("timestamp")
 
 
-def parse_date_and_time(date: Column, time: Column) -> Column:
+def parse_date_and_time(date: str, time: str) -> Column:
     """The UTC instant of a date and a time written exactly ``yyyy-MM-dd`` and ``HH:mm:ss``."""
-    well_formed = _matches(date, _DATE) & _matches(time, rf"{_MINUTE}:[0-5]\d")
-    return F.when(well_formed, F.concat(date, F.lit("T"), time, F.lit("Z")).try_cast("timestamp"))
+    well_formed = f"{_matches(date, _DATE)} AND {_matches(time, _TIME)}"
+    return F.expr(f"try_cast(if({well_formed}, {date} || 'T' || {time} || 'Z', NULL) AS timestamp)")
 
 
-def export_month(file_name: Column) -> Column:
+def export_month(file_name: str) -> Column:
     """``YYYY-MM`` for a name that is exactly ``data-YYYY-MM-01.json``, else null."""
-    return F.when(_matches(file_name, _EXPORT_NAME), F.substring(file_name, 6, 7))
+    return F.expr(f"if({_matches(file_name, _EXPORT_NAME)}, substring({file_name}, 6, 7), NULL)")
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A{pattern}\z")
+def _matches(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A{pattern}\z'"

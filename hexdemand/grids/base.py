@@ -2,8 +2,10 @@
 
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+# False for NaN too, which Spark sorts above every number.
+IS_ON_GLOBE = "(abs(latitude_start) <= 90 AND abs(longitude_start) <= 180)"
 
 
 class Grid(Protocol):
@@ -14,16 +16,17 @@ class Grid(Protocol):
         """Add ``boundary``: the closed [longitude, latitude] ring of each row's ``h3_cell``."""
 
 
-def is_on_globe(latitude: Column, longitude: Column) -> Column:
-    """False for NaN too, which Spark sorts above every number."""
-    return latitude.between(-90, 90) & longitude.between(-180, 180)
-
-
-def nearest_hexagon(q: Column, r: Column) -> tuple[Column, Column]:
-    """The hexagon centre nearest to a point, both given along two axes 60 degrees apart.
+def snap_to_hexagon(points: DataFrame) -> DataFrame:
+    """Move ``_q`` and ``_r``, along two axes 60 degrees apart, to the nearest hexagon centre.
 
     Lines through centres and corners cut the plane into triangles, six to a hexagon. Three ceilings
     name the point's triangle, and the triangle names its hexagon.
     """
-    a, b, c = F.ceil(q - r), F.ceil(q + 2 * r), F.ceil(-2 * q - r)
-    return F.floor((a - c + 1) / 3), F.floor((b - a + 1) / 3)
+    return points.selectExpr(
+        "* EXCEPT (_q, _r)",
+        "ceil(_q - _r) AS _a",
+        "ceil(_q + 2 * _r) AS _b",
+        "ceil(-2 * _q - _r) AS _c",
+    ).selectExpr(
+        "* EXCEPT (_a, _b, _c)", "floor((_a - _c + 1) / 3) AS _q", "floor((_b - _a + 1) / 3) AS _r"
+    )

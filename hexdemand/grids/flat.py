@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hexdemand.grids.base import is_on_globe, nearest_hexagon
+from hexdemand.grids.base import IS_ON_GLOBE, snap_to_hexagon
 
-_SQRT3 = math.sqrt(3)
 _EDGE_KM_AT_RESOLUTION_7 = 1.41
 
 # A hexagon's corners, counter-clockwise from 30 degrees, in half widths east and half edges north.
@@ -31,36 +31,44 @@ class FlatGrid:
     km_per_degree_north: float = 110.6
     km_per_degree_east: float = 107.5
 
-    @property
-    def edge_km(self) -> float:
-        """Each finer resolution has a seventh of the area."""
-        return _EDGE_KM_AT_RESOLUTION_7 * math.sqrt(7) ** (7 - self.resolution)
-
-    def cell(self, latitude: Column, longitude: Column) -> Column:
-        x = (longitude - self.origin_longitude) * self.km_per_degree_east
-        y = (latitude - self.origin_latitude) * self.km_per_degree_north
-        row = y / (1.5 * self.edge_km)
-        q, r = nearest_hexagon(x / (_SQRT3 * self.edge_km) - row / 2, row)
-        name = F.concat(q.cast("string"), F.lit("_"), r.cast("string"))
-        return F.when(is_on_globe(latitude, longitude), name)
-
     def with_cell(self, points: DataFrame) -> DataFrame:
-        cell = self.cell(F.col("latitude_start"), F.col("longitude_start"))
-        return points.withColumn("h3_cell", cell)
+        return self._place(points, f"{edge_km(self.resolution)!r}D")
+
+    def with_cell_per_resolution(self, points: DataFrame, resolutions: Sequence[int]) -> DataFrame:
+        """One row per point and ``resolution``, on grids with this one's origin."""
+        sizes = ", ".join(f"({level:d}, {edge_km(level)!r}D)" for level in resolutions)
+        repeated = points.selectExpr("*", f"inline(array({sizes})) AS (resolution, _edge)")
+        return self._place(repeated, "_edge").drop("_edge")
 
     def with_boundary(self, rows: DataFrame) -> DataFrame:
         """Corners are placed in whole numbers first, so neighbours share them bit for bit."""
+        half_width = math.sqrt(3) * edge_km(self.resolution) / 2 / self.km_per_degree_east
+        half_edge = edge_km(self.resolution) / 2 / self.km_per_degree_north
+        ring = ", ".join(
+            f"""array((2 * _q + _r + {east}) * {half_width!r}D + {self.origin_longitude!r}D,
+                (3 * _r + {north}) * {half_edge!r}D + {self.origin_latitude!r}D)"""
+            for east, north in (*_CORNERS, _CORNERS[0])
+        )
         q, r = axial(F.col("h3_cell"))
-        half_width = _SQRT3 * self.edge_km / 2 / self.km_per_degree_east
-        half_edge = self.edge_km / 2 / self.km_per_degree_north
-        corners = [
-            F.array(
-                (2 * q + r + east) * half_width + self.origin_longitude,
-                (3 * r + north) * half_edge + self.origin_latitude,
-            )
-            for east, north in _CORNERS
-        ]
-        return rows.withColumn("boundary", F.when(q.isNotNull(), F.array(*corners, corners[0])))
+        return (
+            rows.withColumns({"_q": q, "_r": r})
+            .withColumn("boundary", F.expr(f"if(h3_cell IS NULL, NULL, array({ring}))"))
+            .drop("_q", "_r")
+        )
+
+    def _place(self, points: DataFrame, edge: str) -> DataFrame:
+        x = f"{self.km_per_degree_east!r}D * (longitude_start - {self.origin_longitude!r}D)"
+        y = f"{self.km_per_degree_north!r}D * (latitude_start - {self.origin_latitude!r}D)"
+        on_axes = points.selectExpr(
+            "*", f"if({IS_ON_GLOBE}, {y} / (1.5D * {edge}), NULL) AS _r"
+        ).selectExpr("*", f"{x} / (sqrt(3) * {edge}) - _r / 2 AS _q")
+        named = snap_to_hexagon(on_axes).withColumn("h3_cell", F.expr("concat(_q, '_', _r)"))
+        return named.drop("_q", "_r")
+
+
+def edge_km(resolution: int) -> float:
+    """Each finer resolution has a seventh of the area."""
+    return _EDGE_KM_AT_RESOLUTION_7 * math.sqrt(7) ** (7 - resolution)
 
 
 def axial(cell: Column) -> tuple[Column, Column]:

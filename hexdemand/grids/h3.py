@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hexdemand.functions.evaluation import compiled_apart, once
 from hexdemand.grids import icosahedron
-from hexdemand.grids.base import is_on_globe, nearest_hexagon
+from hexdemand.grids.base import IS_ON_GLOBE, snap_to_hexagon
 from hexdemand.grids.icosahedron import EDGE_NORMALS, NO_DIRECTION, TURN
 from hexdemand.sources.scratch import stage
 
@@ -105,9 +105,8 @@ class H3Grid:
 
     def _snap_to_lattice(self, points: DataFrame) -> DataFrame:
         """Add the nearest ``_face``, and ``_q`` and ``_r``: the cell's place in its lattice."""
-        latitude, longitude = F.col("latitude_start"), F.col("longitude_start")
-        north = F.when(is_on_globe(latitude, longitude), F.radians(latitude))
-        east = F.radians(longitude)
+        north = F.when(F.expr(IS_ON_GLOBE), F.radians("latitude_start"))
+        east = F.radians("longitude_start")
         frames = icosahedron.frames()
         heights = [f"_x * {x!r}D + _y * {y!r}D + _z * {z!r}D" for x, y, z in frames[:, 2].tolist()]
 
@@ -129,7 +128,7 @@ class H3Grid:
             .withColumn("_face", F.array_position("_heights", F.array_max("_heights")) - 1)
             .withColumn("_axes", _constant(axes, "double")[F.col("_face")])
             .withColumns({"_q": q / height, "_r": compiled_apart(r / height)})
-            .withColumns(dict(zip(("_q", "_r"), nearest_hexagon(F.col("_q"), F.col("_r")))))
+            .transform(snap_to_hexagon)
         )
 
     def _with_centre(self, cells: DataFrame) -> DataFrame:

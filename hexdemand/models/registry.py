@@ -78,8 +78,11 @@ class ModelRegistry:
 
     def adopt(self, nodes: DataFrame, id_date: date) -> ModelRun:
         """Publish a model that was trained elsewhere, from a table that holds its nodes."""
+        model = nodes.where(F.col("id_date") == id_date)
+        if model.isEmpty():
+            raise ValueError(f"There is no model of {id_date} to adopt")
         run = self.new_run(id_date)
-        nodes.where(F.col("id_date") == id_date).write.parquet(run.model_file)
+        model.write.parquet(run.model_file)
         self.publish(run)
         return run
 

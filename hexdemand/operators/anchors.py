@@ -5,24 +5,23 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexdemand.functions import clock
-from hexdemand.periods import DAY, slot_at
+from hexdemand.periods import DAY, SLOT_SECONDS, slot_at
 from hexdemand.sources.scratch import stage
 
 Span = tuple[int, int]
 
 # Valid trips start in the years 2000 to 2099, give or take a zone offset, and no feature looks back
-# further than 366 days. Other anchors see no trips, so a set of anchors is at most 5.4 million ints.
+# further than 366 days. Other anchors see no trips. So a set of anchors, or of the slots they read,
+# holds at most 5.4 million integers however large the data is, and may be broadcast.
 EARLIEST = slot_at(date(1999, 12, 30))
 LATEST = slot_at(date(2101, 1, 4))
 
-_MAX_SPANS_IN_FILTER = 64
+_MAX_SPANS_IN_FILTER = 12
 
 
 @dataclass(frozen=True)
@@ -72,26 +71,25 @@ class Anchors:
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``slot`` is one of the anchors."""
         if self.chosen is None:
-            return rows.where(F.col("slot").between(self.first, self.last))
+            return rows.where(may_be_in("slot", [(self.first, self.last)]))
         return rows.join(F.broadcast(self.chosen), "slot", "left_semi")
 
     def keep_within(self, rows: DataFrame, reach: Iterable[Span]) -> DataFrame:
         """The rows whose ``slot`` lies in one of the spans of `reach`, counted from some anchor."""
         reach = merge_spans(reach)
         spans = [(self.first + low, self.last + high) for low, high in reach]
-        rows = rows.where(may_be_in(F.col("slot"), spans))
+        rows = rows.where(may_be_in("slot", spans))
         if self.chosen is None:
             return rows
-        slot = F.col("slot")
-        reached = F.concat(*[F.sequence(slot + low, slot + high) for low, high in reach])
-        slots = self.chosen.select(F.explode(reached).alias("slot")).distinct()
+        reached = ", ".join(f"sequence(slot + {low}, slot + {high})" for low, high in reach)
+        slots = self.chosen.selectExpr(f"explode(concat({reached})) AS slot").distinct()
         return rows.join(F.broadcast(slots), "slot", "left_semi")
 
-    def has_day(self, column: str) -> Column:
-        """Whether the day in `column` has an anchor."""
+    def has_day(self, column: str) -> str:
+        """A SQL condition: the day in `column` has an anchor."""
         if self.chosen is None:
-            return F.col(column).between(self.first // DAY, self.last // DAY)
-        return F.expr(f"{column} IN ({', '.join(map(str, self.days))})")
+            return may_be_in(column, [(self.first // DAY, self.last // DAY)])
+        return f"{column} IN ({', '.join(map(str, self.days))})"
 
     def days_within(self, reach: Iterable[Span]) -> list[Span]:
         """The days that lie in one of the spans of `reach`, counted in days from some anchor."""
@@ -113,9 +111,21 @@ def merge_spans(spans: Iterable[Span]) -> list[Span]:
     return merged
 
 
-def may_be_in(value: Column, spans: Iterable[Span]) -> Column:
-    """A filter that saves work: true inside every span, and between them if there are many."""
+def slots_of_days(days: Iterable[Span]) -> list[Span]:
+    return [(first * DAY, (last + 1) * DAY - 1) for first, last in days]
+
+
+def may_start_on(days: Iterable[Span]) -> str:
+    """`may_be_in` for the day on which a trip starts."""
+    seconds = DAY * SLOT_SECONDS
+    spans = [(first * seconds, (last + 1) * seconds - 1) for first, last in days]
+    return may_be_in("unix_seconds(start_date_full)", spans)
+
+
+def may_be_in(value: str, spans: Iterable[Span]) -> str:
+    """A SQL condition that holds inside every span, and also between them if there are many."""
     spans = merge_spans(spans)
     if len(spans) > _MAX_SPANS_IN_FILTER:
         spans = [(spans[0][0], spans[-1][1])]
-    return reduce(or_, [value.between(low, high) for low, high in spans], F.lit(False))
+    tests = [f"{value} >= {low} AND {value} <= {high}" for low, high in spans]
+    return f"({' OR '.join(tests) or 'false'})"

@@ -79,7 +79,7 @@ def month_status(deliveries: DataFrame, months: Sequence[str]) -> DataFrame:
 def _decode(deliveries: DataFrame, months: Sequence[str] | None) -> DataFrame:
     month = F.col("file_month")
     return (
-        deliveries.withColumn("file_month", export_month(F.col("file_name")))
+        deliveries.withColumn("file_month", export_month("file_name"))
         .where(month.isNotNull() if months is None else month.isin(*months))
         .select(*DELIVERY, once(decode_records(F.col("file_text"))).alias("records"))
     )

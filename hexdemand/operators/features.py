@@ -3,18 +3,20 @@
 Features read only trips that start before the anchor, so training and scoring share this code.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexdemand.columns import FEATURES, LAGS
 from hexdemand.functions import clock
 from hexdemand.operators import signals
-from hexdemand.operators.anchors import Anchors, Span, may_be_in
+from hexdemand.operators.anchors import Anchors, Span, may_start_on
 from hexdemand.operators.buckets import count_buckets
 from hexdemand.operators.popularity import with_popularity
-from hexdemand.operators.trips import start_slot
 from hexdemand.sources.scratch import stage
 
+# A cell is forecast if it had trips in the last hour, or at this time in recent weeks.
+IS_CANDIDATE = f"{LAGS[0]} > 0 OR {signals.HAS_WEEKLY_DEMAND}"
+
 # The days that features and labels read, counted from the anchor's day: those around the same date
 # a year earlier, and the last seven weeks through the next day.
 _DAYS_READ = ((-366, -364), (-7 * signals.WEEKS_BACK, 1))
@@ -27,13 +29,7 @@ def days_read(anchors: Anchors) -> list[Span]:
 
 def stage_buckets(trips: DataFrame, anchors: Anchors) -> DataFrame:
     """Count the buckets that the anchors need into a table, so that trips are scanned once."""
-    needed = trips.where(may_be_in(clock.day_of(start_slot()), days_read(anchors)))
-    return stage(count_buckets(needed), "buckets")
-
-
-def is_candidate() -> Column:
-    """A cell is forecast if it had trips in the last hour, or at this time in recent weeks."""
-    return (F.col(LAGS[0]) > 0) | signals.has_weekly_demand()
+    return stage(count_buckets(trips.where(may_start_on(days_read(anchors)))), "buckets")
 
 
 def build_features(buckets: DataFrame, anchors: Anchors, labelled: bool = True) -> DataFrame:
@@ -47,7 +43,7 @@ def build_features(buckets: DataFrame, anchors: Anchors, labelled: bool = True)
     if labelled:
         wanted.append(signals.LABEL)
         label = F.when(F.col("trip_count") > 0, F.col("trip_count"))
-    candidates = signals.gather_signals(buckets, wanted, anchors).where(is_candidate())
+    candidates = signals.gather_signals(buckets, wanted, anchors).where(IS_CANDIDATE)
     slot = F.col("slot")
     return with_popularity(candidates, buckets, anchors).select(
         clock.anchor_id(slot),

@@ -3,111 +3,113 @@
 The busiest counts are broadcast: they have one row per date or anchor, which the calendar bounds.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexdemand.columns import MONTH_POPULARITY, WEEK_POPULARITY
-from hexdemand.functions import clock
-from hexdemand.operators.anchors import ALL_ANCHORS, Anchors, may_be_in
+from hexdemand.operators.anchors import ALL_ANCHORS, Anchors, may_be_in, slots_of_days
 from hexdemand.operators.buckets import KNOWN_FROM
 from hexdemand.periods import DAY
+from hexdemand.session import parallelism
 
 _LONGEST_MONTH = 31
-_COUNTS = {"week_trips": WEEK_POPULARITY, "month_trips": MONTH_POPULARITY}
+_SUMS = (
+    "sum(if(day - trip_day <= 7, n_trips, 0)) AS week_trips",
+    "sum(n_trips) AS month_trips",
+)
+_PEAKS = ("max(week_trips) AS week_peak", "max(month_trips) AS month_peak")
+_RATIOS = (
+    f"if(week_trips > 0, week_trips / week_peak, 0) AS {WEEK_POPULARITY}",
+    f"if(month_trips > 0, month_trips / month_peak, 0) AS {MONTH_POPULARITY}",
+)
+_DAY_START, _DAY_END = f"day * {DAY}", f"day * {DAY} + {DAY - 1}"
 
 
 def daily_popularity(buckets: DataFrame, anchors: Anchors = ALL_ANCHORS) -> DataFrame:
-    """Both counts and both popularities, per ``day`` and cell with a trip in the month before."""
-    counts = _trailing_counts(buckets, anchors)
-    peaks = counts.groupBy("day").agg(*_peaks())
-    return counts.join(F.broadcast(peaks), "day").select("day", "h3_cell", *_COUNTS, *_ratios())
+    """Both counts and both popularities, per date and cell with a trip in the month before."""
+    return _daily_counts(buckets, anchors).selectExpr(
+        "date_from_unix_date(day) AS anchor_date", "h3_cell", "week_trips", "month_trips", *_RATIOS
+    )
 
 
 def with_popularity(rows: DataFrame, buckets: DataFrame, anchors: Anchors) -> DataFrame:
-    """Add both popularities to rows keyed by ``h3_cell`` and anchor ``slot``; 0 where absent."""
-    dated = rows.withColumn("day", clock.day_of(F.col("slot")))
+    """Add both popularities to the rows of `gather_signals`; 0 where a cell had no trips.
+
+    The rows are many and wide, so they stay where they are: the counts come to their cell and lane,
+    and each row picks the one version that holds at its anchor.
+    """
+    # The join implies this filter for the counts. Stating it lets the peaks reuse their shuffle.
+    buckets = buckets.where("h3_cell IS NOT NULL")
     if KNOWN_FROM in buckets.columns:
-        joined = _join_counts_as_known(dated, buckets, anchors)
+        versions = _counts_as_known(buckets, anchors)
+        joined = _join_in_lane(rows, versions).join(F.broadcast(_peaks(versions)), "slot", "left")
     else:
-        counts = _trailing_counts(buckets, anchors)
-        peaks = counts.groupBy("day").agg(*_peaks())
-        joined = dated.join(counts.join(F.broadcast(peaks), "day"), ["h3_cell", "day"], "left")
-    return joined.select(*rows.columns, *_ratios())
+        counts = _daily_counts(buckets, anchors)
+        versions = counts.selectExpr("*", f"{_DAY_START} AS since", f"{_DAY_END} AS until")
+        joined = _join_in_lane(rows, versions)
+    return joined.selectExpr(*rows.columns, *_RATIOS)
+
+
+def _join_in_lane(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """The counts grow with the cells and Spark underestimates them, so they are not broadcast."""
+    laned = versions.selectExpr("* EXCEPT (h3_cell)", "h3_cell AS of_cell", "day % 7 AS of_lane")
+    holds = "h3_cell = of_cell AND lane = of_lane AND slot >= since AND slot <= until"
+    return rows.join(laned.hint("shuffle_hash"), F.expr(holds), "left")
 
 
-def _trailing_counts(buckets: DataFrame, anchors: Anchors) -> DataFrame:
-    return _send_to_later_days(buckets, anchors).groupBy("h3_cell", "day").agg(*_sums())
+def _daily_counts(buckets: DataFrame, anchors: Anchors) -> DataFrame:
+    sent = _send_to_later_days(buckets, anchors)
+    counts = sent.groupBy("h3_cell", "day").agg(*map(F.expr, _SUMS))
+    return counts.join(F.broadcast(counts.groupBy("day").agg(*map(F.expr, _PEAKS))), "day")
 
 
-def _join_counts_as_known(dated: DataFrame, buckets: DataFrame, anchors: Anchors) -> DataFrame:
-    """Join the counts that held at each anchor, given that late trips raise them during a day.
+def _counts_as_known(buckets: DataFrame, anchors: Anchors) -> DataFrame:
+    """The counts from anchor ``since`` through ``until``, as late trips raise them during a day.
 
-    A cell has one version of its counts per anchor at which they changed, at most 144 a day. Counts
-    only rise within a day, so the peak at an anchor is the greatest version seen so far.
+    A cell has one version per anchor at which its counts changed, so at most 144 a day.
     """
-    slot, since = F.col("slot"), F.col("since")
-    day_start = F.col("day") * DAY
-    day_end = day_start + DAY - 1
-    in_order = Window.partitionBy("h3_cell", "day").orderBy("since")
     # A trip first counts on the next day, so earlier receipt times needn't be told apart.
-    first_use = F.greatest(KNOWN_FROM, (clock.day_of(slot) + 1) * DAY).alias("since")
-    versions = (
+    first_use = f"greatest({KNOWN_FROM}, {anchors.first}, slot - slot % {DAY} + {DAY}) AS since"
+    in_order = "OVER (PARTITION BY h3_cell, day ORDER BY since)"
+    return (
         _send_to_later_days(buckets, anchors, first_use)
-        .where(since <= day_end)
-        .groupBy("h3_cell", "day", F.greatest(since, day_start).alias("since"))
-        .agg(*_sums())
-        .select(
+        .where(f"since <= {_DAY_END}")
+        .groupBy("h3_cell", "day", F.expr(f"greatest(since, {_DAY_START}) AS since"))
+        .agg(*map(F.expr, _SUMS))
+        .selectExpr(
             "h3_cell",
             "day",
             "since",
-            F.coalesce(F.lead(since).over(in_order) - 1, day_end).alias("until"),
-            *[F.sum(count).over(in_order).alias(count) for count in _COUNTS],
+            f"coalesce(lead(since) {in_order} - 1, {_DAY_END}) AS until",
+            f"sum(week_trips) {in_order} AS week_trips",
+            f"sum(month_trips) {in_order} AS month_trips",
         )
     )
-    peaks = (
-        versions.groupBy("day", "since")
-        .agg(*[F.max(count).alias(count) for count in _COUNTS])
-        .withColumn("slot", F.explode(F.sequence(since, day_end)))
-        .groupBy("slot")
-        .agg(*_peaks())
-    )
-    held = versions.withColumnsRenamed({"h3_cell": "counted_cell", "day": "counted_day"})
-    applies = (
-        (F.col("h3_cell") == F.col("counted_cell"))
-        & (F.col("day") == F.col("counted_day"))
-        & slot.between(since, F.col("until"))
-    )
-    return dated.join(held.hint("merge"), applies, "left").join(F.broadcast(peaks), "slot", "left")
 
 
-def _send_to_later_days(buckets: DataFrame, anchors: Anchors, *also_by: Column) -> DataFrame:
-    """Each cell's daily total, repeated for every ``day`` whose trailing month holds it."""
-    trip_day = F.col("trip_day")
-    month_before = F.unix_date(F.add_months(F.date_from_unix_date("day"), -1))
+def _peaks(versions: DataFrame) -> DataFrame:
+    """Counts only rise within a day, so the peak at a ``slot`` is the greatest version so far."""
     return (
-        buckets.withColumn("trip_day", clock.day_of(F.col("slot")))
-        .where(may_be_in(trip_day, anchors.days_within([(-_LONGEST_MONTH, -1)])))
-        .groupBy("h3_cell", "trip_day", *also_by)
-        .agg(F.sum("n_trips").alias("n_trips"))
-        .withColumn("day", F.explode(F.sequence(trip_day + 1, trip_day + _LONGEST_MONTH)))
-        .where(anchors.has_day("day") & (trip_day >= month_before))
+        versions.groupBy("day", "since")
+        .agg(F.expr("max(week_trips) AS week_trips"), F.expr("max(month_trips) AS month_trips"))
+        .selectExpr("*", f"explode(sequence(since, {_DAY_END})) AS slot")
+        .groupBy("slot")
+        .agg(*map(F.expr, _PEAKS))
     )
 
 
-def _sums() -> list[Column]:
-    in_week = F.col("day") - F.col("trip_day") <= 7
-    return [
-        F.sum(F.when(in_week, F.col("n_trips")).otherwise(0)).alias("week_trips"),
-        F.sum("n_trips").alias("month_trips"),
-    ]
-
-
-def _peaks() -> list[Column]:
-    return [F.max(count).alias(f"peak_{count}") for count in _COUNTS]
+def _send_to_later_days(buckets: DataFrame, anchors: Anchors, *also_by: str) -> DataFrame:
+    """Each cell's daily totals, repeated for every ``day`` whose trailing month holds them.
 
-
-def _ratios() -> list[Column]:
-    return [
-        F.coalesce(F.try_divide(count, f"peak_{count}"), F.lit(0.0)).alias(ratio)
-        for count, ratio in _COUNTS.items()
-    ]
+    They are brought together by cell first, so that the repeats are never shuffled.
+    """
+    read = slots_of_days(anchors.days_within([(-_LONGEST_MONTH, -1)]))
+    month_before = "unix_date(add_months(date_from_unix_date(day), -1))"
+    return (
+        buckets.where(may_be_in("slot", read))
+        .groupBy("h3_cell", *map(F.expr, (f"int(slot div {DAY}) AS trip_day", *also_by)))
+        .agg(F.expr("sum(n_trips) AS n_trips"))
+        .repartition(parallelism(buckets.sparkSession), "h3_cell")
+        .selectExpr("*", f"explode(sequence(trip_day + 1, trip_day + {_LONGEST_MONTH})) AS day")
+        .where(f"{anchors.has_day('day')} AND trip_day >= {month_before}")
+    )

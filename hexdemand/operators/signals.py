@@ -16,14 +16,13 @@ back are copied to a second one. A lane's size is set by the calendar, not by th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexdemand import columns
-from hexdemand.functions import clock
 from hexdemand.operators.anchors import ALL_ANCHORS, Anchors, Span, may_be_in
 from hexdemand.operators.buckets import KNOWN_FROM
 from hexdemand.periods import DAY, HOUR, WEEK
@@ -32,78 +31,65 @@ from hexdemand.session import parallelism
 WEEKS_PER_AVERAGE = 4
 WEEKS_BACK = len(columns.MOVING_AVERAGES) + WEEKS_PER_AVERAGE - 1
 
+HAS_WEEKLY_DEMAND = f"greatest({', '.join(columns.MOVING_AVERAGES)}) > 0"
+
+_IS_WEEKS_BACK = f"shift >= {WEEK} AND shift <= {WEEKS_BACK * WEEK}"
+_IS_YEAR_BACK = f"shift >= {365 * DAY}"
+_IS_IN_LANE = f"(slot div {DAY}) % 7 = lane"
+
 
 @dataclass(frozen=True)
 class Signal:
     """Hours that start `shifts` slots before an anchor, and the columns aggregated from them.
 
-    The aggregates see ``shift``, the hour's ``n_trips`` and, for the hour with its end instant
-    included, the trips on the date it starts (``n_first_date``) and on the next (``n_next_date``).
+    The aggregates are SQL over ``shift``, the hour's ``n_trips`` and, for the hour with its end
+    instant, the trips on the date it starts (``n_first_date``) and on the next (``n_next_date``).
     """
 
-    shifts: tuple[int, ...]
-    aggregates: Callable[[], list[Column]]
+    shifts: Sequence[int]
+    aggregates: Mapping[str, str]
 
     @property
     def reach(self) -> list[Span]:
         """The slots it reads, counted from the anchor."""
         return [(-shift, HOUR - shift) for shift in self.shifts]
 
-    def was_sent(self) -> Column:
-        return F.col("shift").between(min(self.shifts), max(self.shifts))
-
 
-def _trips_where(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("n_trips")).otherwise(0))
+def _trips_where(condition: str) -> str:
+    return f"sum(if({condition}, n_trips, 0))"
 
 
-def _label() -> list[Column]:
-    return [_trips_where(LABEL.was_sent()).alias("trip_count")]
-
-
-def _recent_hours() -> list[Column]:
+def _recent_hour(hours_back: int) -> str:
     """A cell whose last hour is empty reads 0 in the earlier hours too."""
-    counts = [_trips_where(F.col("shift") == shift) for shift in RECENT.shifts]
-    return [
-        F.when(counts[0] > 0, count).otherwise(0).alias(name)
-        for name, count in zip(columns.LAGS, counts, strict=True)
-    ]
+    last, own = (_trips_where(f"shift = {hours * HOUR}") for hours in (1, hours_back))
+    return f"if({last} > 0, {own}, 0)"
 
 
-def _weekly_averages() -> list[Column]:
-    """Average number s covers the dates from s to s + 3 weeks back and skips those without trips.
+def _weekly_average(step: int) -> str:
+    """The mean over the dates from `step` to `step` + 3 weeks back, skipping those without trips.
 
-    An hour across midnight feeds two dates, each inside or outside that span on its own. Dates with
-    trips are gathered as bits, numbered by how many days back they lie.
+    An hour across midnight feeds two dates, and for the nearest week the second lies outside that
+    span. Dates with trips are gathered as two bits per week, since an hour may come in many rows.
     """
-    days_back = F.when(WEEKLY.was_sent(), (F.col("shift") / DAY).cast("int"))
-    samples = [(days_back, F.col("n_first_date")), (days_back - 1, F.col("n_next_date"))]
-    first_bit, next_bit = (
-        F.call_function("shiftleft", (trips > 0).cast("long"), back) for back, trips in samples
-    )
-    dates_with_trips = F.bit_or(first_bit.bitwiseOR(next_bit))
-
-    averages = []
-    for step, name in enumerate(columns.MOVING_AVERAGES, start=1):
-        nearest, furthest = 7 * step, 7 * (step + WEEKS_PER_AVERAGE - 1)
-        on_first, on_next = (
-            F.when(back.between(nearest, furthest), trips).otherwise(0) for back, trips in samples
-        )
-        span_bits = (1 << (furthest + 1)) - (1 << nearest)
-        n_dates = F.bit_count(dates_with_trips.bitwiseAND(span_bits))
-        mean = F.try_divide(F.sum(on_first + on_next), n_dates)
-        averages.append(F.coalesce(mean, F.lit(0.0)).alias(name))
-    return averages
-
-
-def _year_ago() -> list[Column]:
-    return [_trips_where(YEAR_AGO.was_sent()).alias(columns.YEAR_AGO)]
-
-
-LABEL = Signal((0,), _label)
-RECENT = Signal((HOUR, 2 * HOUR, 3 * HOUR), _recent_hours)
-WEEKLY = Signal(tuple(weeks * WEEK for weeks in range(1, WEEKS_BACK + 1)), _weekly_averages)
-YEAR_AGO = Signal((365 * DAY, 366 * DAY), _year_ago)
+    oldest = step + WEEKS_PER_AVERAGE - 1
+    trips = f"""sum(if(shift >= {step * WEEK} AND shift <= {oldest * WEEK},
+        n_first_date + if(shift > {step * WEEK}, n_next_date, 0), 0))"""
+    dates_with_trips = f"""bit_or(if({_IS_WEEKS_BACK}, shiftleft(
+        if(n_first_date > 0, 2, 0) + if(n_next_date > 0, 1, 0), int(2 * shift div {WEEK})), 0))"""
+    dates_in_span = (1 << (2 * oldest + 2)) - (1 << (2 * step + 1))
+    return f"{trips} / greatest(bit_count({dates_with_trips} & {dates_in_span}), 1)"
+
+
+LABEL = Signal([0], {"trip_count": _trips_where("shift = 0")})
+RECENT = Signal(
+    [HOUR, 2 * HOUR, 3 * HOUR],
+    {name: _recent_hour(hours) for hours, name in enumerate(columns.LAGS, start=1)},
+)
+WEEKLY = Signal(
+    [weeks * WEEK for weeks in range(1, WEEKS_BACK + 1)],
+    {name: _weekly_average(step) for step, name in enumerate(columns.MOVING_AVERAGES, start=1)},
+)
+YEAR_AGO = Signal([365 * DAY, 366 * DAY], {columns.YEAR_AGO: _trips_where(_IS_YEAR_BACK)})
 
 
 def gather_signals(
@@ -111,38 +97,37 @@ def gather_signals(
 ) -> DataFrame:
     """One row per ``h3_cell`` and anchor ``slot`` that any of the signals has trips for.
 
-    If the buckets have `KNOWN_FROM`, each anchor sees only the trips known by then.
+    The rows stay partitioned by cell and ``lane``. If the buckets have `KNOWN_FROM`, each anchor
+    sees only the trips known by then.
     """
-    slot, shift = F.col("slot"), F.col("shift")
     known = [KNOWN_FROM] if KNOWN_FROM in buckets.columns else []
     needed = anchors.keep_within(buckets, [span for signal in signals for span in signal.reach])
     hours = _closed_hours(_spread_over_lanes(needed, *_lane_reach(signals, anchors)), known)
 
-    shifts = [shift for signal in signals for shift in signal.shifts]
-    sent = (
-        hours.withColumn("shift", F.explode(F.lit(shifts)))
-        .withColumn("slot", F.col("hour") + shift)
-        .where(slot.between(anchors.first, anchors.last) & _is_in_lane(slot))
-        .where(WEEKLY.was_sent() | (F.col("n_trips") > 0))
-    )
+    conditions = [_IS_IN_LANE, f"n_trips > 0 OR {_IS_WEEKS_BACK}"]
     if YEAR_AGO in signals:
         # Months are counted back from the anchor, since both 28 and 29 February lead to the 28th.
-        is_year_back = F.add_months(clock.date_of(slot), -12) == clock.date_of(F.col("hour"))
-        sent = sent.where(~YEAR_AGO.was_sent() | is_year_back)
+        year_back = f"unix_date(add_months(date_from_unix_date(int(slot div {DAY})), -12))"
+        conditions.append(f"NOT {_IS_YEAR_BACK} OR {year_back} = hour div {DAY}")
     if known:
-        sent = sent.where(slot >= F.col(KNOWN_FROM))
-
-    aggregates = [column for signal in signals for column in signal.aggregates()]
-    return anchors.keep(sent).groupBy("h3_cell", "lane", "slot").agg(*aggregates).drop("lane")
+        conditions.append(f"slot >= {KNOWN_FROM}")
+    shifts = ", ".join(str(shift) for signal in signals for shift in signal.shifts)
+    sent = (
+        hours.selectExpr("*", f"explode(array({shifts})) AS shift")
+        .selectExpr("*", "hour + shift AS slot")
+        .transform(anchors.keep)
+        .where(" AND ".join(f"({condition})" for condition in conditions))
+    )
+    aggregates = [f"{sql} AS {name}" for signal in signals for name, sql in signal.aggregates.items()]
+    return sent.groupBy("h3_cell", "lane", "slot").agg(*map(F.expr, aggregates))
 
 
 def sliding_hours(buckets: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregate each cell's buckets over the hour that starts at every ``slot``."""
-    slot = F.col("slot")
     return (
-        _spread_over_lanes(buckets, F.lit(1 - HOUR), F.lit(0))
-        .withColumn("slot", F.explode(F.sequence(slot - (HOUR - 1), slot)))
-        .where(_is_in_lane(slot))
+        _spread_over_lanes(buckets, 1 - HOUR, 0)
+        .withColumn("slot", F.expr(f"explode(sequence(slot - {HOUR - 1}, slot))"))
+        .where(_IS_IN_LANE)
         .groupBy("h3_cell", "lane", "slot")
         .agg(*aggregates)
         .drop("lane")
@@ -155,55 +140,55 @@ def hourly_demand(buckets: DataFrame, anchors: Anchors = ALL_ANCHORS) -> DataFra
     return anchors.keep(sliding_hours(needed, F.sum("n_trips").alias("trip_count")))
 
 
-def has_weekly_demand() -> Column:
-    return F.greatest(*columns.MOVING_AVERAGES) > 0
+def recent_lags(buckets: DataFrame, anchors: Anchors = ALL_ANCHORS) -> DataFrame:
+    """Trips in each of the last three hours, for every cell and anchor with trips in the last."""
+    return gather_signals(buckets, [RECENT], anchors).where(f"{columns.LAGS[0]} > 0").drop("lane")
 
 
 def weekly_averages(buckets: DataFrame, anchors: Anchors = ALL_ANCHORS) -> DataFrame:
     """The four moving averages for every cell and anchor where one of them is above 0."""
-    return gather_signals(buckets, [WEEKLY], anchors).where(has_weekly_demand())
+    return gather_signals(buckets, [WEEKLY], anchors).where(HAS_WEEKLY_DEMAND).drop("lane")
+
+
+def year_ago_demand(buckets: DataFrame, anchors: Anchors = ALL_ANCHORS) -> DataFrame:
+    """Trips in the same hour twelve calendar months earlier, wherever there were any."""
+    return gather_signals(buckets, [YEAR_AGO], anchors).drop("lane")
 
 
-def _lane_reach(signals: Sequence[Signal], anchors: Anchors) -> tuple[Column, Column]:
-    """How far after a bucket its earliest and latest anchors lie, whole weeks aside."""
-    earliest, latest = [F.lit(None).cast("int")], [F.lit(None).cast("int")]
+def _lane_reach(signals: Sequence[Signal], anchors: Anchors) -> tuple[str, str]:
+    """How many slots after a bucket its earliest and latest anchors lie, whole weeks aside."""
+    earliest, latest = [], []
     for signal in signals:
         spans = [(anchors.first + low, anchors.last + high) for low, high in signal.reach]
-        is_read = may_be_in(F.col("slot"), spans)
+        is_read = may_be_in("slot", spans)
         within_week = [shift % WEEK for shift in signal.shifts]
-        earliest.append(F.when(is_read, min(within_week) - HOUR))
-        latest.append(F.when(is_read, max(within_week)))
-    return F.least(*earliest), F.greatest(*latest)
+        earliest.append(f"if({is_read}, {min(within_week) - HOUR}, NULL)")
+        latest.append(f"if({is_read}, {max(within_week)}, NULL)")
+    return f"least(NULL, {', '.join(earliest)})", f"greatest(NULL, {', '.join(latest)})"
 
 
-def _spread_over_lanes(buckets: DataFrame, earliest: Column, latest: Column) -> DataFrame:
+def _spread_over_lanes(buckets: DataFrame, earliest: int | str, latest: int | str) -> DataFrame:
     """The task count is fixed, because the few bytes shuffled say nothing of the work to come."""
-    slot = F.col("slot")
-    days = F.sequence(clock.day_of(slot + earliest), clock.day_of(slot + latest))
+    days = f"sequence((slot + {earliest}) div {DAY}, (slot + {latest}) div {DAY})"
     return (
-        buckets.withColumn("lane", F.explode(days))
-        .withColumn("lane", F.pmod("lane", 7))
+        buckets.withColumn("lane", F.expr(f"explode({days})"))
+        .withColumn("lane", F.expr("int(lane % 7)"))
         .repartition(parallelism(buckets.sparkSession), "h3_cell", "lane")
     )
 
 
-def _is_in_lane(anchor: Column) -> Column:
-    return F.pmod(clock.day_of(anchor), 7) == F.col("lane")
-
-
 def _closed_hours(laned: DataFrame, also_by: Sequence[str]) -> DataFrame:
     """Count each sliding ``hour``, both without and with the trips on its end instant."""
-    slot, hour = F.col("slot"), F.col("hour")
-    is_inside = slot < hour + HOUR
-    closed = F.when(is_inside, F.col("n_trips")).otherwise(F.col("n_on_edge"))
-    on_first_date = clock.day_of(slot) == clock.day_of(hour)
-    hours_back = F.when(F.col("n_on_edge") > 0, HOUR).otherwise(HOUR - 1)
+    hours = f"sequence(slot - if(n_on_edge > 0, {HOUR}, {HOUR - 1}), slot)"
+    is_inside = f"slot < hour + {HOUR}"
+    closed = f"if({is_inside}, n_trips, n_on_edge)"
+    on_first_date = f"slot div {DAY} = hour div {DAY}"
     return (
-        laned.withColumn("hour", F.explode(F.sequence(slot - hours_back, slot)))
+        laned.selectExpr("*", f"explode({hours}) AS hour")
         .groupBy("h3_cell", "lane", "hour", *also_by)
         .agg(
-            _trips_where(is_inside).alias("n_trips"),
-            F.sum(F.when(on_first_date, closed).otherwise(0)).alias("n_first_date"),
-            F.sum(F.when(on_first_date, 0).otherwise(closed)).alias("n_next_date"),
+            F.expr(f"{_trips_where(is_inside)} AS n_trips"),
+            F.expr(f"sum(if({on_first_date}, {closed}, 0)) AS n_first_date"),
+            F.expr(f"sum(if({on_first_date}, 0, {closed})) AS n_next_date"),
         )
     )

@@ -11,29 +11,30 @@ from hexdemand.functions import clock
 from hexdemand.functions.evaluation import once
 from hexdemand.functions.parsing import export_month, parse_start
 from hexdemand.grids import CITY_GRID, Grid
-from hexdemand.grids.base import is_on_globe
+from hexdemand.grids.base import IS_ON_GLOBE
 
 REJECTIONS = ("missing_start", "bad_start", "missing_position", "bad_position")
 
+_IS_VALID = f"start_date_full IS NOT NULL AND {IS_ON_GLOBE} IS TRUE"
+_VERDICT = f"""CASE
+    WHEN {_IS_VALID} THEN 'valid'
+    WHEN coalesce(trim(specified_start_date), '') = '' THEN 'missing_start'
+    WHEN start_date_full IS NULL THEN 'bad_start'
+    WHEN latitude_start IS NULL OR isnan(latitude_start)
+        OR longitude_start IS NULL OR isnan(longitude_start) THEN 'missing_position'
+    ELSE 'bad_position'
+END"""
+
 
 def validate(records: DataFrame) -> DataFrame:
     """Add the UTC start, ``start_date_full``, and a ``verdict``: the first fault, or ``valid``."""
-    text = F.col("specified_start_date")
-    latitude, longitude = F.col("latitude_start"), F.col("longitude_start")
-    no_start = F.col("start_date_full").isNull()
-    verdict = (
-        F.when(no_start & (text.isNull() | (F.trim(text) == "")), "missing_start")
-        .when(no_start, "bad_start")
-        .when(_is_missing(latitude) | _is_missing(longitude), "missing_position")
-        .when(~is_on_globe(latitude, longitude), "bad_position")
-        .otherwise("valid")
-    )
-    parsed = records.withColumn("start_date_full", once(parse_start(text)))
-    return parsed.withColumn("verdict", verdict)
+    parsed = records.withColumn("start_date_full", once(parse_start("specified_start_date")))
+    return parsed.withColumn("verdict", F.expr(_VERDICT))
 
 
 def is_valid() -> Column:
-    return F.col("verdict") == "valid"
+    """Whether a row of `validate` is a usable trip."""
+    return F.expr(_IS_VALID)
 
 
 def start_slot() -> Column:
@@ -71,7 +72,7 @@ def audit_exports(exports: DataFrame) -> DataFrame:
     file whose name gives no month.
     """
     start, start_month = F.col("start"), F.col("start_month")
-    file_month = export_month(F.col("source_file"))
+    file_month = export_month("source_file")
     rows = validate(exports).select(
         "source_file",
         "trip_id",
@@ -90,7 +91,3 @@ def audit_exports(exports: DataFrame) -> DataFrame:
         F.min(start).alias("first_start"),
         F.max(start).alias("last_start"),
     )
-
-
-def _is_missing(coordinate: Column) -> Column:
-    return coordinate.isNull() | F.isnan(coordinate)

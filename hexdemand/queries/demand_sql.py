@@ -9,6 +9,7 @@ from hexdemand.queries.inputs_sql import (
     file_month,
     placed,
     ten_minutes,
+    trips_in,
 )
 
 RESOLUTION_COMPARISON = f"""
@@ -45,7 +46,7 @@ trips AS (
 SELECT strftime(t, {ID_FORMAT}) AS id_timestamp, h3_cell,
     count(*) FILTER (NOT late) AS count_before, count(*) AS count_after,
     max(file_month) FILTER (late) AS settled_month
-FROM anchors JOIN trips ON start_date_full >= t AND start_date_full < t + INTERVAL 1 HOUR
+FROM {trips_in("anchors", "t")}
 GROUP BY t, h3_cell HAVING bool_or(late)"""
 
 DEMAND_BUCKET_MERGE = f"""

@@ -25,9 +25,8 @@ def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips in each of the three hours before every anchor, for cells active in the last one."""
-    buckets = count_buckets(exported_trips(spark, data_dir))
-    lags = signals.gather_signals(buckets, [signals.RECENT])
-    return _keyed(lags.where(F.col(columns.LAGS[0]) > 0), *columns.LAGS)
+    lags = signals.recent_lags(count_buckets(exported_trips(spark, data_dir)))
+    return _keyed(lags, *columns.LAGS)
 
 
 def weekly_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,16 +37,15 @@ def weekly_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_ago_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per cell in the same hour one calendar year before every anchor."""
-    buckets = count_buckets(exported_trips(spark, data_dir))
-    return _keyed(signals.gather_signals(buckets, [signals.YEAR_AGO]), columns.YEAR_AGO)
+    counts = signals.year_ago_demand(count_buckets(exported_trips(spark, data_dir)))
+    return _keyed(counts, columns.YEAR_AGO)
 
 
 def cell_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's trips in the week and month before every date, relative to the busiest cell."""
     trips = exported_trips(spark, data_dir)
     singles = trips.select("h3_cell", start_slot().alias("slot"), F.lit(1).alias("n_trips"))
-    popularity = daily_popularity(singles)
-    return popularity.select(F.date_from_unix_date("day").alias("anchor_date"), "*").drop("day")
+    return daily_popularity(singles)
 
 
 def training_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

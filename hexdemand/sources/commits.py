@@ -18,7 +18,7 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = folder
+        self.folder = folder
         self._seen = (0, "{}")
 
     def current(self) -> dict:
@@ -45,4 +45,4 @@ class CommitLog:
         return number, text
 
     def _path(self, number: int) -> str:
-        return f"{self._folder}/{number:010d}.json"
+        return f"{self.folder}/{number:010d}.json"

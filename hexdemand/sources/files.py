@@ -16,7 +16,7 @@ _listing_lock = threading.Lock()
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path as its object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
