@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
 import os
+import re
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -16,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hexdemand.sources.commits import CommitLog
 from hexdemand.sources.tables import SCHEMAS
 
 
@@ -89,3 +93,47 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         elif not found.equals(wanted):
             at = next(i for i, pair in enumerate(zip(found, wanted)) if pair[0] != pair[1])
             assert actual.slice(at, 1).to_pylist() == expected.slice(at, 1).to_pylist()
+
+
+def plan_of(table: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
+
+
+def assert_scalable(table: DataFrame) -> None:
+    """No join of all pairs, no row-at-a-time Python, and no window over the whole table."""
+    plan = plan_of(table)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+    assert not re.search(r"Window .*\n.*Exchange SinglePartition", plan)
+
+
+def trips_at(spark: SparkSession, trips) -> DataFrame:
+    """Valid trips from (cell, start, copies) triples."""
+    rows = [(cell, utc(start)) for cell, start, copies in trips for _ in range(copies)]
+    return frame(spark, rows, "h3_cell string, start_date_full timestamp")
+
+
+def data_files(folder: str) -> set[str]:
+    """The data files under a folder, relative to it."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stop_at_commit(monkeypatch, table: str = ""):
+    """Stop whatever is about to commit to a folder whose name ends with `table`."""
+    commit = CommitLog.commit
+
+    def stopping(log: CommitLog, document: dict) -> None:
+        if log.folder.endswith(f"{table}/_commits"):
+            raise Stopped(table)
+        commit(log, document)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(CommitLog, "commit", stopping)
+        yield
