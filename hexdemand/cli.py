@@ -27,7 +27,7 @@ from hexdemand.plans.training import train_model
 from hexdemand.queries.catalog import all_queries
 from hexdemand.session import local_frame, session_builder
 from hexdemand.sources.exports import LAYOUTS, export_name, read_exports
-from hexdemand.sources.tables import SCHEMAS
+from hexdemand.sources.tables import SCHEMAS, read_scored_files
 from hexdemand.streaming.rolling import RetrainingForecast, RollingForecast
 
 Arguments = argparse.Namespace
@@ -44,8 +44,8 @@ def forecast(spark: SparkSession, args: Arguments) -> DataFrame:
     """Forecast the coming hour from the exports with the current model."""
     exports = _exports(spark, args, forecasting.months_read(args.as_of))
     nodes = ModelRegistry(spark, args.models).current_nodes()
-    outputs = _forecast_outputs(spark, args)
-    return forecasting.forecast_next_hour(exports, nodes, args.as_of, *outputs, _grid(args)).published
+    outputs, grid = _forecast_outputs(spark, args), _grid(args)
+    return forecasting.forecast_next_hour(exports, nodes, args.as_of, *outputs, grid).published
 
 
 def forecast_stored(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -59,10 +59,11 @@ def forecast_stored(spark: SparkSession, args: Arguments) -> DataFrame:
 def forecast_live(spark: SparkSession, args: Arguments) -> DataFrame:
     """Forecast every ten minutes from the bucket store and a growing folder of feed messages."""
     history, registry = BucketStore(spark, args.buckets), ModelRegistry(spark, args.models)
+    grid = _grid(args)
     if args.retrain:
-        job = RetrainingForecast(spark, args.output, history, registry, _settings(args), _grid(args))
+        job = RetrainingForecast(spark, args.output, history, registry, _settings(args), grid)
     else:
-        job = RollingForecast(spark, args.output, history, registry.archived_nodes, _grid(args))
+        job = RollingForecast(spark, args.output, history, registry.archived_nodes, grid)
     feed = spark.readStream.schema(SCHEMAS["trip_feed"]).parquet(args.feed)
     if args.every is None:
         return job.catch_up(feed)
@@ -98,6 +99,13 @@ def backtest(spark: SparkSession, args: Arguments) -> DataFrame:
     return backtest_month(trips, nodes, args.month, ScoredHistory(spark, args.scored), _grid(args))
 
 
+def publish_scored(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish existing Parquet files of scored rows by month, replacing those months."""
+    history = ScoredHistory(spark, args.scored)
+    history.publish(scored.without_copies(read_scored_files(spark, args.files)))
+    return scored.audit_months(history.read())
+
+
 def view(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show a scored month's accuracy, the map of one anchor, or the details of one of its cells."""
     month = ScoredHistory(spark, args.scored).read(args.month)
@@ -176,6 +184,7 @@ def _options() -> dict[str, dict]:
         "feed": "folder to which Parquet files of feed messages are added",
         "requests": "Parquet table of snapshot requests",
         "nodes": "Parquet table of tree nodes",
+        "files": "Parquet files of scored rows",
         "tables": "folder of input tables",
         "models": "folder of the model registry",
         "features": "folder of the feature store",
@@ -212,15 +221,17 @@ def _parser() -> argparse.ArgumentParser:
     exports = ["exports", "layout", *grid]
     boosting = [field.name for field in fields(BoostingSettings)]
     forecasts = ["as_of", "models", "snapshots", "results"]
+    live = ["feed", "buckets", "models", "output", "every", "retrain"]
     jobs = {
         train: [*exports, "run_date", "models", *boosting],
         forecast: [*exports, *forecasts],
         forecast_stored: ["buckets", *forecasts],
-        forecast_live: ["feed", "buckets", "models", "output", "every", "retrain", *grid, *boosting],
+        forecast_live: [*live, *grid, *boosting],
         backfill: [*exports, "run_date", "features"],
         roll_forward: [*exports, "run_date", "features"],
         snapshots: [*exports, "requests", "snapshots"],
         backtest: [*exports, "month", "models", "scored"],
+        publish_scored: ["files", "scored"],
         view: ["scored", "month", "anchor", "cell"],
         ingest: ["deliveries", "run_date", "output", *grid],
         merge_buckets: [*exports, "month", "buckets"],

@@ -18,7 +18,8 @@ def two_decimals(value: Column) -> Column:
 
 def caption(actual: Column, predicted: Column) -> Column:
     """Two lines: ``A: 3`` and ``Pr: 2 (2.41)``."""
-    return F.format_string("A: %s\nPr: %s (%s)", actual, rounded(predicted), two_decimals(predicted))
+    second_line = short_caption(rounded(predicted), predicted)
+    return F.concat(F.lit("A: "), actual.cast("string"), F.lit("\nPr: "), second_line)
 
 
 def short_caption(actual: Column, predicted: Column) -> Column:

@@ -13,7 +13,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexdemand.functions.evaluation import compiled_apart, once
@@ -29,6 +29,9 @@ _FINEST = 15
 
 # One step in each direction, along two axes 60 degrees apart.
 _STEPS = ((1, 0), (0, 1), (-1, 1), (-1, 0), (0, -1), (1, -1))
+# For even and odd levels, the matrix that gives seven times a place in the next coarser lattice.
+_TO_PARENT = (((3, 1), (-1, 2)), ((2, -1), (1, 3)))
+
 _ON_EDGE = 1e-12
 _LEVELS_COMPILED_TOGETHER = 7
 
@@ -43,58 +46,42 @@ class H3Grid:
         if not 0 <= self.resolution <= _FINEST:
             raise ValueError(f"H3 resolutions run from 0 to {_FINEST}")
 
-    @property
-    def _levels(self) -> range:
-        return range(1, self.resolution + 1)
-
     def with_cell(self, points: DataFrame) -> DataFrame:
         """A chain of projections: it needs no shuffle and works on streams too."""
-        q, r = F.col("_q"), F.col("_r")
         placed = self._snap_to_lattice(points)
         for level in reversed(self._levels):
-            sevenths_q, sevenths_r = _parent_in_sevenths(q, r, level)
-            direction = _constant(_direction_by_remainder(level), "int")[F.pmod(sevenths_r, 7)]
-            if level % _LEVELS_COMPILED_TOGETHER == 1:
-                direction = compiled_apart(direction)
-            placed = placed.withColumns(
-                {
-                    f"_direction_{level}": direction,
-                    "_q": F.floor((sevenths_q + 3) / 7),
-                    "_r": F.floor((sevenths_r + 3) / 7),
-                }
-            )
-
-        directions = {level: F.col(f"_direction_{level}") for level in self._levels}
-        table, reach = _constant(icosahedron.encoding_table(), "long"), icosahedron.BASE_REACH
-        first = F.coalesce(*directions.values(), F.lit(NO_DIRECTION))
-        placed = placed.withColumn("_base", table[F.col("_face")][q + reach][r + reach][first])
-
-        base_cell, turns = F.col("_base")[0], F.col("_base")[1]
-        cell = F.shiftleft(base_cell, _BASE_CELL_BIT) + self._fixed_bits()
-        for level, direction in directions.items():
-            digit = _constant(_DIGITS, "long")[(direction + turns) % 6]
-            cell += F.shiftleft(F.coalesce(digit, F.lit(0)), _digit_bit(level))
+            placed = _climb_to_parent(placed, level)
+
+        reach = icosahedron.BASE_REACH
+        table = _constant(icosahedron.encoding_table(), "bigint")
+        base = f"{table}[_face][_q + {reach}][_r + {reach}][{self._first_direction}]"
+        digits = _constant(_DIGITS, "bigint")
+        fields = [f"{self._fixed_bits}", f"shiftleft(_base[0], {_BASE_CELL_BIT})"] + [
+            f"shiftleft(coalesce({digits}[(_direction_{n} + _base[1]) % 6], 0), {_digit_bit(n)})"
+            for n in self._levels
+        ]
+        cell = once(F.expr(f"lower(hex({' | '.join(fields)}))")).alias("h3_cell")
         kept = [name for name in points.columns if name != "h3_cell"]
-        return placed.select(*kept, once(F.lower(F.hex(cell))).alias("h3_cell"))
+        return placed.withColumn("_base", F.expr(base)).select(*kept, cell)
 
     def outlines(self, cells: DataFrame) -> DataFrame:
         """Add ``boundary`` to a table of cells: the closed ring of each, counter-clockwise.
 
         A side that crosses from one face to the next bends there, which adds a vertex.
         """
-        corner = [_unit(self.resolution) * (1 + TURN) / 3 * TURN**way for way in range(7)]
-        sides = [[[z.real, z.imag] for z in corner[way : way + 2]] for way in range(6)]
-        flat_ring = F.flatten(F.transform(_constant(sides, "double"), _start_and_bend))
-        pentagons = F.from_json(
-            F.lit(json.dumps(self._pentagon_rings())), "map<string, array<array<double>>>"
-        )
-        ring = F.coalesce(
-            F.try_element_at(pentagons, F.col("h3_cell")), F.transform(flat_ring, _to_degrees)
-        )
+        corners = [self._corner(way) for way in range(7)]
+        offsets = _constant([[corner.real, corner.imag] for corner in corners], "double")
+        hexagon = f"transform({offsets}, offset -> array(_x + offset[0], _y + offset[1]))"
+        side = _start_and_bend("_corners[n]", "_corners[n + 1]")
+        flat_ring = f"flatten(transform(sequence(0, 5), n -> {side}))"
+        pentagons = json.dumps(self._pentagon_rings())
+        pentagon = f"CAST(parse_json('{pentagons}') AS map<string, array<array<double>>>)[h3_cell]"
+        ring = once(F.expr(f"coalesce({pentagon}, {_to_degrees(flat_ring)})")).alias("boundary")
         return (
             self._with_centre(cells)
-            .select(*cells.columns, once(ring).alias("boundary"))
-            .withColumn("boundary", F.concat("boundary", F.slice("boundary", 1, 1)))
+            .withColumn("_corners", F.expr(hexagon))
+            .select(*cells.columns, ring)
+            .withColumn("boundary", F.expr("boundary || slice(boundary, 1, 1)"))
         )
 
     def with_boundary(self, rows: DataFrame) -> DataFrame:
@@ -103,79 +90,88 @@ class H3Grid:
         outlines = stage(self.outlines(rows.select("h3_cell").distinct().dropna()), "outlines")
         return rows.join(outlines, "h3_cell", "left").select(*rows.columns, "boundary")
 
+    @property
+    def _levels(self) -> range:
+        return range(1, self.resolution + 1)
+
+    @property
+    def _first_direction(self) -> str:
+        directions = "".join(f"_direction_{level}, " for level in self._levels)
+        return f"coalesce({directions}{NO_DIRECTION})"
+
+    @property
+    def _fixed_bits(self) -> int:
+        """The mode, the resolution, and ones in place of the unused digits."""
+        unused = (1 << _digit_bit(self.resolution)) - 1
+        return (1 << _MODE_BIT) + (self.resolution << _RESOLUTION_BIT) + unused
+
+    def _corner(self, direction: int) -> complex:
+        """From a cell's centre to the corner that follows a direction."""
+        return _unit(self.resolution) * (1 + TURN) / 3 * TURN**direction
+
     def _snap_to_lattice(self, points: DataFrame) -> DataFrame:
         """Add the nearest ``_face``, and ``_q`` and ``_r``: the cell's place in its lattice."""
-        north = F.when(F.expr(IS_ON_GLOBE), F.radians("latitude_start"))
-        east = F.radians("longitude_start")
         frames = icosahedron.frames()
-        heights = [f"_x * {x!r}D + _y * {y!r}D + _z * {z!r}D" for x, y, z in frames[:, 2].tolist()]
-
         plane = (frames[:, 0] + 1j * frames[:, 1]) * icosahedron.FACE_DISTANCE
         plane /= _unit(self.resolution)
         along_r = plane.imag / TURN.imag
         axes = np.stack([plane.real - along_r * TURN.real, along_r, frames[:, 2]], axis=1)
-        point = F.col("_x"), F.col("_y"), F.col("_z")
-        q, r, height = (_dot(F.col("_axes")[axis], point) for axis in range(3))
+
+        north = f"if({IS_ON_GLOBE}, radians(latitude_start), NULL)"
+        east = "radians(longitude_start)"
+        heights = [f"_x * {x!r}D + _y * {y!r}D + _z * {z!r}D" for x, y, z in frames[:, 2].tolist()]
+        q, r, height = (_dot(f"_axes[{axis}]", ("_x", "_y", "_z")) for axis in range(3))
         return (
-            points.withColumns(
-                {
-                    "_x": F.cos(north) * F.cos(east),
-                    "_y": F.cos(north) * F.sin(east),
-                    "_z": compiled_apart(F.sin(north)),
-                }
-            )
-            .withColumn("_heights", F.expr(f"array({', '.join(heights)})"))
-            .withColumn("_face", F.array_position("_heights", F.array_max("_heights")) - 1)
-            .withColumn("_axes", _constant(axes, "double")[F.col("_face")])
-            .withColumns({"_q": q / height, "_r": compiled_apart(r / height)})
+            points.withColumn("_z", compiled_apart(F.expr(f"sin({north})")))
+            .selectExpr("*", f"cos({north}) AS _radius")
+            .selectExpr("*", f"_radius * cos({east}) AS _x", f"_radius * sin({east}) AS _y")
+            .selectExpr("*", f"array({', '.join(heights)}) AS _heights")
+            .selectExpr("*", "array_position(_heights, array_max(_heights)) - 1 AS _face")
+            .selectExpr("*", f"{_constant(axes, 'double')}[_face] AS _axes")
+            .selectExpr("*", f"{q} / {height} AS _q")
+            .withColumn("_r", compiled_apart(F.expr(f"{r} / {height}")))
             .transform(snap_to_hexagon)
         )
 
     def _with_centre(self, cells: DataFrame) -> DataFrame:
         """Add the ``_frame`` of a face, and the cell's centre ``_x``, ``_y`` in its plane."""
-        cell = F.conv("h3_cell", 16, 10).cast("long")
         by_digit = _constant([None, *map(_DIGITS.index, range(1, 7))], "int")
-        directions = {
-            f"_direction_{level}": by_digit[F.shiftright(cell, _digit_bit(level)) % 8]
+        directions = [
+            f"{by_digit}[shiftright(_id, {_digit_bit(level)}) % 8] AS _direction_{level}"
             for level in self._levels
-        }
-        by_base_cell = _constant(icosahedron.decoding_table(), "double")
-        first = F.coalesce(*directions, F.lit(NO_DIRECTION))
-        face, turns, x, y = (F.col("_base")[field] for field in range(4))
-        for level, name in zip(self._levels, directions):
+        ]
+        table = _constant(icosahedron.decoding_table(), "double")
+        base = f"{table}[shiftright(_id, {_BASE_CELL_BIT}) % 128][{self._first_direction}]"
+        face, turns, x, y = (f"_base[{field}]" for field in range(4))
+        for level in self._levels:
             length, angle = cmath.polar(_unit(level))
-            heading = (F.col(name) + turns) * (math.pi / 3) + angle
-            x += F.coalesce(length * F.cos(heading), F.lit(0))
-            y += F.coalesce(length * F.sin(heading), F.lit(0))
-        frame = _constant(icosahedron.frames().transpose(0, 2, 1), "double")[face.cast("int")]
-        centre = F.struct(frame.alias("_frame"), x.alias("_x"), y.alias("_y"))
+            heading = f"(_direction_{level} + {turns}) * pi() / 3 + {angle!r}D"
+            x += f" + coalesce({length!r}D * cos({heading}), 0)"
+            y += f" + coalesce({length!r}D * sin({heading}), 0)"
+        frame = f"{_constant(icosahedron.frames().transpose(0, 2, 1), 'double')}[int({face})]"
         return (
-            cells.withColumns(directions)
-            .withColumn("_base", by_base_cell[F.shiftright(cell, _BASE_CELL_BIT) % 128][first])
-            .select(*cells.columns, F.inline(F.array(centre)))
+            cells.selectExpr("*", "bigint(conv(h3_cell, 16, 10)) AS _id")
+            .selectExpr("*", *directions)
+            .selectExpr("*", f"{base} AS _base")
+            .selectExpr("*", f"inline(array(({frame}, {x}, {y}))) AS (_frame, _x, _y)")
         )
 
     def _pentagon_rings(self) -> dict[str, list]:
         """The open rings of the twelve cells on the corners, which span five faces each."""
-        rings = {}
-        corner = _unit(self.resolution) * (1 + TURN) / 3 / TURN
-        # Turned against the faces at odd resolutions, each side meets an edge, at 30 degrees.
-        edge = cmath.rect(1, math.pi / 6)
-        start, end = (corner / edge).imag, (corner * TURN / edge).imag
-        bend = corner + corner * (TURN - 1) * start / (start - end)
-        for number, base in enumerate(icosahedron.base_cells()):
-            if base.is_pentagon:
-                rings[f"{(number << _BASE_CELL_BIT) + self._fixed_bits():x}"] = [
-                    icosahedron.to_degrees(icosahedron.on_surface(face, (offset - 2) * TURN**inward))
-                    for face, inward in icosahedron.faces_around(base)
-                    for offset in ([corner, bend] if self.resolution % 2 else [corner])
-                ]
-        return rings
-
-    def _fixed_bits(self) -> int:
-        """The mode, the resolution, and ones in place of the unused digits."""
-        unused = (1 << _digit_bit(self.resolution)) - 1
-        return (1 << _MODE_BIT) + (self.resolution << _RESOLUTION_BIT) + unused
+        offsets = [self._corner(-1)]
+        if self.resolution % 2:
+            # Odd resolutions are turned, so each side bends over the edge that lies at 30 degrees.
+            start, end = ((self._corner(way) / cmath.rect(1, math.pi / 6)).imag for way in (-1, 0))
+            offsets.append((self._corner(0) * start - self._corner(-1) * end) / (start - end))
+        return {
+            f"{(number << _BASE_CELL_BIT) + self._fixed_bits:x}": [
+                icosahedron.to_degrees(icosahedron.on_surface(face, (offset - 2) * TURN**inward))
+                for face, inward in icosahedron.faces_around(base).items()
+                for offset in offsets
+            ]
+            for number, base in enumerate(icosahedron.base_cells())
+            if base.is_pentagon
+        }
 
 
 def _digit_bit(level: int) -> int:
@@ -187,55 +183,68 @@ def _unit(level: int) -> complex:
     return 7 ** -(level // 2) / (3 - TURN) ** (level % 2)
 
 
-def _parent_in_sevenths(q, r, level: int) -> tuple:
-    """A cell's place in the next coarser lattice, times seven. It takes numbers or columns."""
-    return (2 * q - r, q + 3 * r) if level % 2 else (3 * q + r, 2 * r - q)
-
-
-def _direction_by_remainder(level: int) -> list[int | None]:
-    directions: list[int | None] = [None] * 7
-    for direction, step in enumerate(_STEPS):
-        directions[_parent_in_sevenths(*step, level)[1] % 7] = direction
-    return directions
+def _climb_to_parent(placed: DataFrame, level: int) -> DataFrame:
+    """Move ``_q`` and ``_r`` one level up, and add the direction from that parent to the cell.
+
+    Each of a parent's seven children leaves its own remainder. The central one has no direction.
+    """
+    matrix = _TO_PARENT[level % 2]
+    by_remainder: list[int | None] = [None] * 7
+    for way, step in enumerate(_STEPS):
+        by_remainder[np.dot(matrix[1], step) % 7] = way
+    sevenths_q, sevenths_r = (f"{of_q} * _q + {of_r} * _r" for of_q, of_r in matrix)
+    direction = F.expr(f"{_constant(by_remainder, 'int')}[pmod({sevenths_r}, 7)]")
+    if level % _LEVELS_COMPILED_TOGETHER == 1:
+        direction = compiled_apart(direction)
+    return placed.withColumns(
+        {
+            f"_direction_{level}": direction,
+            "_q": F.expr(f"floor(({sevenths_q} + 3) / 7)"),
+            "_r": F.expr(f"floor(({sevenths_r} + 3) / 7)"),
+        }
+    )
 
 
-def _constant(values, element_type: str) -> Column:
+def _constant(values, element_type: str) -> str:
     """A nested array literal. As one JSON text it costs the planner one node, not thousands."""
     values = np.asarray(values)
-    nested = "array<" * values.ndim + element_type + ">" * values.ndim
-    return F.parse_json(F.lit(json.dumps(values.tolist()))).cast(nested)
+    nested = "array<" * values.ndim + element_type + " >" * values.ndim
+    return f"CAST(parse_json('{json.dumps(values.tolist())}') AS {nested})"
 
 
-def _dot(vector: Column, point: tuple[Column, ...]) -> Column:
-    return vector[0] * point[0] + vector[1] * point[1] + vector[2] * point[2]
+def _dot(vector: str, coordinates: tuple[str, ...]) -> str:
+    terms = [f"{vector}[{axis}] * {value}" for axis, value in enumerate(coordinates)]
+    return f"({' + '.join(terms)})"
 
 
-def _beyond(x: Column, y: Column, normal: complex) -> Column:
-    """How far a position lies beyond one edge of its face."""
-    return x * normal.real + y * normal.imag - 1
+def _beyond(position: str, normal: complex) -> str:
+    """How far an [x, y] position lies beyond one edge of its face."""
+    return f"({_dot(position, (f'{normal.real!r}D', f'{normal.imag!r}D'))} - 1)"
 
 
-def _start_and_bend(side: Column) -> Column:
+def _start_and_bend(start: str, end: str) -> str:
     """A side's first corner, followed by the point where it crosses an edge, if it does."""
-    (x, y), (next_x, next_y) = (
-        (side[end][0] + F.col("_x"), side[end][1] + F.col("_y")) for end in (0, 1)
-    )
-    bends = []
+    cases = []
     for normal in EDGE_NORMALS:
-        start, end = _beyond(x, y, normal), _beyond(next_x, next_y, normal)
-        crosses = (F.least(start, end) < -_ON_EDGE) & (F.greatest(start, end) > _ON_EDGE)
-        share = start / (start - end)
-        bends.append(F.when(crosses, F.array(x + share * (next_x - x), y + share * (next_y - y))))
-    return F.array_compact(F.array(F.array(x, y), F.coalesce(*bends)))
+        one, other = _beyond(start, normal), _beyond(end, normal)
+        cases.append(
+            f"""WHEN least({one}, {other}) < -{_ON_EDGE} AND greatest({one}, {other}) > {_ON_EDGE}
+            THEN array({start},
+                zip_with({start}, {end}, (a, b) -> a + (b - a) * {one} / ({one} - {other})))"""
+        )
+    return f"CASE {' '.join(cases)} ELSE array({start}) END"
 
 
-def _to_degrees(position: Column) -> Column:
-    """`icosahedron.on_surface` and `icosahedron.to_degrees` for a column of [x, y] pairs."""
-    x, y, height = position[0], position[1], F.lit(icosahedron.FACE_DISTANCE)
+def _to_degrees(ring: str) -> str:
+    """`icosahedron.on_surface` and `icosahedron.to_degrees` for an array of [x, y] positions."""
+    x, y, height = "p[0]", "p[1]", f"{icosahedron.FACE_DISTANCE!r}D"
     for normal in EDGE_NORMALS:
-        beyond = F.greatest(_beyond(position[0], position[1], normal), F.lit(0))
-        inward = normal * (1 - icosahedron.BEND_COSINE)
-        x, y = x - beyond * inward.real, y - beyond * inward.imag
-        height -= beyond * icosahedron.BEND_SINE
-    x, y, z = [_dot(F.col("_frame")[axis], (x, y, height)) for axis in range(3)]
-    return F.array(F.degrees(F.atan2(y, x)), F.degrees(F.atan2(z, F.hypot(x, y))))
+        beyond, inward = f"greatest({_beyond('p', normal)}, 0)", 1 - icosahedron.BEND_COSINE
+        x += f" - {beyond} * {inward * normal.real!r}D"
+        y += f" - {beyond} * {inward * normal.imag!r}D"
+        height += f" - {beyond} * {icosahedron.BEND_SINE!r}D"
+    folded = f"transform({ring}, p -> array({x}, {y}, {height}))"
+    turned = _dot("axis", ("p[0]", "p[1]", "p[2]"))
+    in_space = f"transform({folded}, p -> transform(_frame, axis -> {turned}))"
+    degrees = "array(degrees(atan2(p[1], p[0])), degrees(atan2(p[2], hypot(p[0], p[1]))))"
+    return f"transform({in_space}, p -> {degrees})"

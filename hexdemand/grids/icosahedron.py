@@ -104,18 +104,17 @@ def to_degrees(point: np.ndarray) -> list[float]:
 
 
 @cache
-def faces_around(pentagon: BaseCell) -> list[tuple[int, int]]:
+def faces_around(pentagon: BaseCell) -> dict[int, int]:
     """The faces at a pentagon, counter-clockwise from home, each with the direction into it."""
-    corner, around = on_surface(*pentagon), [(pentagon.face, 3)]
-    touching = [
-        (face, inward)
-        for face, inward in product(range(len(_FACES)), (1, 3, 5))
-        if _coincide(on_surface(face, -2 * TURN**inward), corner)
-    ]
-    while len(around) < len(touching):
-        face, inward = around[-1]
-        step = on_surface(face, TURN**inward * (TURN - 2))
-        around += [entry for entry in touching if _coincide(on_surface(entry[0], -TURN ** entry[1]), step)]
+    face, inward, around = pentagon.face, 3, {}
+    while face not in around:
+        around[face] = inward
+        next_neighbour = on_surface(face, TURN**inward * (TURN - 2))
+        face, inward = next(
+            (other, way)
+            for other, way in product(range(len(_FACES)), (1, 3, 5))
+            if _coincide(on_surface(other, -(TURN**way)), next_neighbour)
+        )
     return around
 
 
@@ -137,7 +136,7 @@ def encoding_table() -> np.ndarray:
         base = base_cells()[number]
         entries[:, 0] = number
         if base.is_pentagon:
-            place, inward = next((n, way) for n, (f, way) in enumerate(faces_around(base)) if f == face)
+            place, inward = list(faces_around(base)).index(face), faces_around(base)[face]
             for aside in (-1, 0, 1):
                 direction = (inward + aside) % 6
                 entries[direction, 1] = (_PENTAGON_DIRECTIONS[(place + aside) % 5] - direction) % 6
@@ -161,7 +160,7 @@ def decoding_table() -> np.ndarray:
     for number, base in enumerate(base_cells()):
         table[number] = base.face, 0, base.position.real, base.position.imag
         if base.is_pentagon:
-            for direction, (face, inward) in zip(_PENTAGON_DIRECTIONS, faces_around(base)):
+            for direction, (face, inward) in zip(_PENTAGON_DIRECTIONS, faces_around(base).items()):
                 corner = -2 * TURN**inward
                 table[number, direction] = face, (inward - direction) % 6, corner.real, corner.imag
     return table

@@ -65,7 +65,9 @@ def cluster_profiles(
 def _k_means(profiles: DataFrame, n_clusters: int, seed: int) -> tuple[int, float, Centres]:
     """One run to convergence: its number of empty clusters, its cost and its centres."""
     points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    model = KMeans(k=n_clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-12).fit(points)
+    # Every seeding step finds at least one more distinct profile, however alike the profiles are.
+    seeding = {"seed": seed, "initSteps": max(n_clusters - 1, 2)}
+    model = KMeans(k=n_clusters, maxIter=_MAX_ITERATIONS, tol=1e-12, **seeding).fit(points)
     n_empty = n_clusters - sum(size > 0 for size in model.summary.clusterSizes)
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
     return n_empty, model.summary.trainingCost, centres

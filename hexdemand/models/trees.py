@@ -134,18 +134,13 @@ class TreeModels:
 
 def split_importance(nodes: DataFrame, top: int = 20) -> DataFrame:
     """Each model's `top` inputs by number of splits, with their percentage of all its splits."""
-    uses = [
-        F.struct(
-            F.lit(name).alias("feature"), F.count_if(F.col("feature") == name).alias("importance")
-        )
-        for name in MODEL_INPUTS
-    ]
+    uses = ", ".join(f"('{name}', count_if(feature = '{name}'))" for name in MODEL_INPUTS)
     model = Window.partitionBy("id_date")
     share = F.try_divide(100 * F.col("importance"), F.sum("importance").over(model))
     return (
         nodes.groupBy("id_date")
-        .agg(F.array(*uses).alias("uses"))
-        .select("id_date", F.inline("uses"))
+        .agg(F.expr(f"array({uses}) AS uses"))
+        .selectExpr("id_date", "inline(uses) AS (feature, importance)")
         .select(
             "id_date",
             "feature",
@@ -215,11 +210,12 @@ def _walk_in_tasks(
             total[members] = sum(leaf_values(tree, own) for tree in shared.value[int(day)])
         return pa.array(total, mask=np.isnan(days))
 
-    def running_totals(_: pa.Array, *columns: pa.Array) -> pa.Array:
+    def running_totals(*columns: pa.Array) -> pa.Array:
         (trees,) = shared.value.values()
         inputs = as_doubles(columns)
         sums = np.cumsum([leaf_values(tree, inputs) for tree in trees], axis=0).T
         return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * len(trees), sums.ravel())
 
-    walk = F.arrow_udf(running_totals, "array<double>") if by_stage else F.arrow_udf(totals, "double")
-    return walk(F.unix_date("id_date"), *MODEL_INPUTS)
+    if by_stage:
+        return F.arrow_udf(running_totals, "array<double>")(*MODEL_INPUTS)
+    return F.arrow_udf(totals, "double")(F.unix_date("id_date"), *MODEL_INPUTS)

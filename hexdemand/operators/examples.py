@@ -26,11 +26,14 @@ def with_zeros(rows: DataFrame) -> DataFrame:
 def with_inputs(features: DataFrame) -> DataFrame:
     """Give feature rows all 24 model inputs and a label without nulls. Other columns stay."""
     slot = anchor_slot()
-    part, weekday = clock.part_of_day(slot), clock.day_of_week(slot)
-    flags = {"is_weekend": clock.is_weekend(slot)}
-    flags |= {name: part == value for name, value in PART_OF_DAY_FLAGS.items()}
-    flags |= {name: weekday == value for name, value in WEEKDAY_FLAGS.items()}
-    return with_zeros(features).withColumns(flags)
+    calendar = {
+        "is_weekend": clock.is_weekend(slot),
+        "_part": clock.part_of_day(slot),
+        "_weekday": clock.day_of_week(slot),
+    }
+    flags = {name: F.expr(f"_part = {part}") for name, part in PART_OF_DAY_FLAGS.items()}
+    flags |= {name: F.expr(f"_weekday = {day}") for name, day in WEEKDAY_FLAGS.items()}
+    return with_zeros(features).withColumns(calendar).withColumns(flags).drop("_part", "_weekday")
 
 
 def model_matrix(features: DataFrame) -> DataFrame:

@@ -163,6 +163,7 @@ def hotspot_hit_rate(rows: DataFrame, top: int = 5) -> DataFrame:
     contenders = without_copies(rows).select(*KEY, _actual(), F.inline(F.array(*rankings)))
     chosen = _top_cells(contenders, ["id_timestamp", "picked"], F.col("score"), top)
 
+    # Only `top` cells per anchor and ranking are left to collect.
     picked, cell = F.col("picked"), F.col("h3_cell")
     in_both = F.array_intersect(*[F.collect_list(F.when(side, cell)) for side in (picked, ~picked)])
     return (
@@ -215,20 +216,18 @@ def feature_drift(examples: DataFrame) -> DataFrame:
     ``mean_shift`` is the change of the mean since the previous calendar month, in that month's
     standard deviations.
     """
-    summaries = [
-        F.struct(
-            F.lit(name).alias("feature"),
+    value = F.col("value")
+    spread = F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_pop(value))
+    monthly = (
+        examples.withColumn("score_month", anchor_month())
+        .unpivot("score_month", [*FEATURES, "trip_count"], "feature", "value")
+        .groupBy("score_month", "feature")
+        .agg(
             F.count("*").alias("n_rows"),
-            F.avg(name).alias("mean_value"),
-            F.when(F.min(name) == F.max(name), 0.0).otherwise(F.stddev_pop(name)).alias("std_value"),
-            (F.count_if(F.col(name) == 0) / F.count("*")).alias("zero_share"),
+            F.avg(value).alias("mean_value"),
+            spread.alias("std_value"),
+            (F.count_if(value == 0) / F.count("*")).alias("zero_share"),
         )
-        for name in (*FEATURES, "trip_count")
-    ]
-    monthly = (
-        examples.groupBy(anchor_month())
-        .agg(F.array(*summaries).alias("summaries"))
-        .select("score_month", F.inline("summaries"))
     )
 
     def previous(name: str) -> Column:

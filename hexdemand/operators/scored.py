@@ -16,6 +16,7 @@ from hexdemand.columns import FEATURES, KEY
 from hexdemand.functions import clock
 from hexdemand.functions.scores import accuracy, rounded
 from hexdemand.operators.examples import anchor_month, anchor_slot, with_inputs, with_zeros
+from hexdemand.periods import DAY
 
 
 def has_prediction() -> Column:
@@ -91,6 +92,6 @@ def audit_months(scored: DataFrame) -> DataFrame:
     return by_anchor.groupBy("score_month").agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_copies").alias("n_copies"),
-        (days * clock.DAY - F.count("*")).alias("n_missing_anchors"),
+        (days * DAY - F.count("*")).alias("n_missing_anchors"),
         *[F.sum(name).alias(name) for name in faults],
     )

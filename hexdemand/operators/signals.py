@@ -118,8 +118,10 @@ def gather_signals(
         .transform(anchors.keep)
         .where(" AND ".join(f"({condition})" for condition in conditions))
     )
-    aggregates = [f"{sql} AS {name}" for signal in signals for name, sql in signal.aggregates.items()]
-    return sent.groupBy("h3_cell", "lane", "slot").agg(*map(F.expr, aggregates))
+    aggregates = [pair for signal in signals for pair in signal.aggregates.items()]
+    return sent.groupBy("h3_cell", "lane", "slot").agg(
+        *[F.expr(f"{sql} AS {name}") for name, sql in aggregates]
+    )
 
 
 def sliding_hours(buckets: DataFrame, *aggregates: Column) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,8 +50,10 @@ def anchor_navigation(scored: DataFrame) -> DataFrame:
     )
 
 
-def cell_details(lookups: DataFrame, scored: DataFrame) -> DataFrame:
-    """Answer each lookup of an anchor and cell with one row per field of its detail panel.
+def cell_details(
+    lookups: DataFrame, scored: DataFrame, fields: Sequence[str] = DETAIL_FIELDS
+) -> DataFrame:
+    """Answer each lookup of an anchor and cell with one row for each of its panel's `fields`.
 
     Many viewers ask about the same cell. Lookups are therefore salted, and a panel is repeated once
     for each salt under which it was asked for.
@@ -59,14 +63,10 @@ def cell_details(lookups: DataFrame, scored: DataFrame) -> DataFrame:
     asked = salted.select(*key, "salt").distinct()
     wanted = without_copies(scored.drop("boundary")).join(asked, key, "left_semi")
     panels = with_scores(with_zeros(wanted)).select(
-        *key, *WINDOW_BOUNDS, *[F.col(name).cast("double") for name in DETAIL_FIELDS]
+        *key, *WINDOW_BOUNDS, *[F.col(name).cast("double") for name in fields]
     )
-    fields = [
-        F.struct(F.lit(name).alias("field_name"), F.col(name).alias("field_value"))
-        for name in DETAIL_FIELDS
-    ]
     return (
         salted.join(panels.join(asked, key), [*key, "salt"])
-        .select("lookup_id", "h3_cell", *WINDOW_BOUNDS, F.inline(F.array(*fields)))
+        .unpivot(["lookup_id", "h3_cell", *WINDOW_BOUNDS], fields, "field_name", "field_value")
         .select("lookup_id", "field_name", "h3_cell", *WINDOW_BOUNDS, "field_value")
     )

@@ -93,10 +93,11 @@ def valid(source: str) -> str:
 
 
 def record_fields(record: str) -> str:
+    coordinates = {"LatitudeStart": "latitude_start", "LongitudeStart": "longitude_start"}
     numbers = ", ".join(
         f"""CASE WHEN json_type({record}, '$.{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
             THEN json_extract_string({record}, '$.{field}')::DOUBLE END AS {name}"""
-        for field, name in (("LatitudeStart", "latitude_start"), ("LongitudeStart", "longitude_start"))
+        for field, name in coordinates.items()
     )
     return f"""CASE WHEN json_type({record}, '$.SpecifiedStartDate') = 'VARCHAR'
         THEN json_extract_string({record}, '$.SpecifiedStartDate') END AS specified_start_date,

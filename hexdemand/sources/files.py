@@ -61,15 +61,16 @@ def scan(
     """Read files with a declared schema; no paths give an empty table.
 
     Spark would list each folder in a task of its own, which for thousands of small folders takes
-    longer than reading them. The listing is spread over the usual number of tasks instead.
+    longer than reading them. Unless the session says otherwise, the usual number of tasks is used.
     """
     if not paths:
         return local_frame(spark, [], schema)
     reader = spark.read.schema(schema).format(file_format).options(**options)
     with _listing_lock:
-        configured = spark.conf.get(_LISTING_TASKS)
-        spark.conf.set(_LISTING_TASKS, min(int(configured), parallelism(spark)))
+        if spark.conf.get(_LISTING_TASKS, None) is not None:
+            return reader.load(list(paths))
+        spark.conf.set(_LISTING_TASKS, parallelism(spark))
         try:
             return reader.load(list(paths))
         finally:
-            spark.conf.set(_LISTING_TASKS, configured)
+            spark.conf.unset(_LISTING_TASKS)

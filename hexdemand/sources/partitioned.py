@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hexdemand.session import local_frame
+from hexdemand.session import local_frame, parallelism
 from hexdemand.sources import files
+from hexdemand.sources.scratch import stage
 
 Partition = tuple[str, ...]
 
 
+def spread_by_range(rows: DataFrame, *columns: str) -> DataFrame:
+    """Lay out rows for writing many partitions: small ones share a task, a large one is split.
+
+    `columns` start with the partition's. Finding the ranges reads the rows, so they are staged.
+    """
+    return stage(rows, "unwritten").repartitionByRange(parallelism(rows.sparkSession), *columns)
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table whose partitions are recomputed from their inputs and replaced whole.
@@ -61,8 +71,10 @@ class PartitionedTable:
         return files.list_names(self.spark, self._path(partition))
 
     def _path(self, partition: Partition) -> str:
-        levels = [f"{column}={value}" for column, value in zip(self.partition_by, partition)]
-        return "/".join([self.folder, *levels])
+        if not all(re.fullmatch(r"[\w-]+", value) for value in partition):
+            raise ValueError(f"{partition} does not name a partition")
+        levels = zip(self.partition_by, partition, strict=True)
+        return "/".join([self.folder, *[f"{column}={value}" for column, value in levels]])
 
     def _writer(self, rows: DataFrame):
         writer = rows.write.format(self.file_format).mode("overwrite")

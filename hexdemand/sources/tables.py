@@ -1,8 +1,13 @@
 """The input tables, kept as ``<name>.parquet`` in one folder, and their declared schemas."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hexdemand.columns import NODE_SCHEMA, SCORED_SCHEMA
+from hexdemand.columns import MOVING_AVERAGES, NODE_SCHEMA, SCORED_SCHEMA, WINDOW_BOUNDS
+from hexdemand.functions import clock
 
 SCHEMAS = {
     "raw_trips": (
@@ -30,6 +35,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def read_scored_files(spark: SparkSession, path: str) -> DataFrame:
+    """Scored history that another tool wrote as Parquet, in this library's names and types.
+
+    Moving averages may be named ``1_weeks_back_moving_avg`` and so on, counts may be floats with
+    NaN for missing, and absent columns are null. The window bounds follow from ``id_timestamp``.
+    """
+    renames = {f"{n}_weeks_back_moving_avg": name for n, name in enumerate(MOVING_AVERAGES, 1)}
+    rows = spark.read.parquet(path).withColumnsRenamed(renames).replace(math.nan, None)
+    rows = rows.drop(*WINDOW_BOUNDS).select("*", *clock.window_bounds(clock.slot_of_id()))
+    return rows.select(
+        [
+            (rows[field.name] if field.name in rows.columns else F.lit(None))
+            .cast(field.dataType)
+            .alias(field.name)
+            for field in StructType.fromDDL(SCORED_SCHEMA)
+        ]
+    )
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

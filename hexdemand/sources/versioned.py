@@ -24,7 +24,7 @@ class Load(NamedTuple):
 
 
 class VersionedTable:
-    """Partitioned files plus a commit record that says which of them are current.
+    """Partitioned Parquet plus a commit record that says which folders are current.
 
     Spark's partition overwrite can lose a partition if it is stopped, and cannot tell whether a
     load was applied. Here each write goes to a new folder, ``<write>/<partition>=<value>``, and
@@ -40,14 +40,12 @@ class VersionedTable:
         schema: str,
         partition_name: str,
         partition_value: Column,
-        file_format: str = "parquet",
     ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self._partition_name = partition_name
         self._partition_value = partition_value.cast("string").alias(partition_name)
-        self._format = file_format
         self._log = CommitLog(spark, f"{folder}/_commits")
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
@@ -90,7 +88,7 @@ class VersionedTable:
             rows.select(*StructType.fromDDL(self.schema).names, self._partition_value)
             .hint("rebalance", self._partition_name)
             .write.partitionBy(self._partition_name)
-            .save(f"{self.folder}/{write}", self._format)
+            .parquet(f"{self.folder}/{write}")
         )
         state = self._state()
         for value in partitions:
@@ -121,11 +119,11 @@ class VersionedTable:
             self.replace(touched, rows.unionByName(kept), load)
 
     def compact(self, combine: Combine = lambda rows: rows, max_writes: int = 24) -> None:
-        """Rewrite the partitions that appends have split over more than `max_writes` folders."""
+        """Once a partition lies in over `max_writes` folders, rewrite all that lie in several."""
         held = self._state()["partitions"]
-        crowded = [value for value, writes in held.items() if len(writes) > max_writes]
-        if crowded:
-            self.replace(crowded, combine(self.read(crowded)))
+        if any(len(writes) > max_writes for writes in held.values()):
+            scattered = [value for value, writes in held.items() if len(writes) > 1]
+            self.replace(scattered, combine(self.read(scattered)))
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version doesn't need, for a retention policy to expire.
@@ -158,4 +156,4 @@ class VersionedTable:
         return f"{self.folder}/{write}/{self._partition_name}={value}"
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        return files.scan(self.spark, paths, self.schema, self._format)
+        return files.scan(self.spark, paths, self.schema, "parquet")

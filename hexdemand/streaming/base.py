@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hexdemand.functions import clock
+from hexdemand.grids import Grid
+from hexdemand.operators.messages import FEED_TRIP_SCHEMA, feed_trips
 from hexdemand.sources.scratch import short_lived_stages
 from hexdemand.sources.versioned import Load, VersionedTable
 
+Extract = Callable[[DataFrame], DataFrame]
+
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its tables in one folder.
@@ -60,31 +65,37 @@ class BatchwiseJob(StreamJob):
 
         return stream.writeStream.foreachBatch(run)
 
-    def _table_by_date(self, name: str, schema: str, slot: Column, **options) -> VersionedTable:
-        folder = f"{self.folder}/{name}"
-        return VersionedTable(self.spark, folder, schema, "date", clock.date_of(slot), **options)
+    def _table_by_date(self, name: str, schema: str, slot: Column) -> VersionedTable:
+        date = clock.date_of(slot)
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, "date", date)
 
     def _table_by_shard(self, name: str, schema: str, shard: Column) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, "shard", shard)
 
-    def _ledger(self, name: str, schema: str) -> MessageLedger:
-        return MessageLedger(self._table_by_date(name, schema, clock.slot_of("received_at")))
+    def _ledger(self, name: str, schema: str, extract: Extract) -> MessageLedger:
+        table = self._table_by_date(name, schema, clock.slot_of("received_at"))
+        return MessageLedger(table, extract)
+
+    def _trip_ledger(self, grid: Grid) -> MessageLedger:
+        return self._ledger("trips", FEED_TRIP_SCHEMA, lambda batch: feed_trips(batch, grid))
 
 
 class MessageLedger:
     """A table that holds each ``message_id`` once, partitioned by the date of ``received_at``.
 
     A replay keeps its time of receipt, so it is looked for in that date alone, however long after
-    the original it comes.
+    the original it comes. `extract` turns a batch into at most one row per message.
     """
 
-    def __init__(self, table: VersionedTable):
+    def __init__(self, table: VersionedTable, extract: Extract):
         self.table = table
+        self._extract = extract
 
-    def admit(self, messages: DataFrame, load: Load) -> DataFrame:
-        """Store and return those of a batch's distinct messages that no earlier batch had."""
+    def admit(self, batch: DataFrame, load: Load) -> DataFrame:
+        """Store and return the rows of those messages that no earlier batch had."""
         if not self.table.has(load):
-            seen = self.table.read_near(messages)
-            self.table.append(messages.join(seen, "message_id", "left_anti"), load)
+            # A date holds far more than a batch, so it is narrowed to the batch's ids first.
+            replays = self.table.read_near(batch).join(batch, "message_id", "left_semi")
+            self.table.append(self._extract(batch).join(replays, "message_id", "left_anti"), load)
         self.table.compact()
         return self.table.read_last_load(load.source)

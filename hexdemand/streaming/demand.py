@@ -9,7 +9,7 @@ from hexdemand.functions import clock
 from hexdemand.grids import CITY_GRID, Grid
 from hexdemand.operators.anchors import Anchors
 from hexdemand.operators.buckets import BUCKET_SCHEMA, count_buckets, sum_buckets
-from hexdemand.operators.messages import FEED_TRIP_SCHEMA, decode_messages, feed_trips
+from hexdemand.operators.messages import decode_messages
 from hexdemand.operators.ranks import Distribution
 from hexdemand.operators.signals import weekly_averages
 from hexdemand.operators.trips import is_valid, start_slot
@@ -40,12 +40,11 @@ class BucketCounts(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, folder: str, grid: Grid = CITY_GRID):
         super().__init__(spark, folder)
-        self._grid = grid
-        self._trips = self._ledger("trips", FEED_TRIP_SCHEMA)
+        self._trips = self._trip_ledger(grid)
         self._buckets = self._table_by_date("buckets", BUCKET_SCHEMA, F.col("slot"))
 
     def process(self, batch: DataFrame, load: Load) -> None:
-        fresh = self._trips.admit(feed_trips(batch, self._grid), load)
+        fresh = self._trips.admit(batch, load)
         self._buckets.append(count_buckets(fresh), load)
         self._buckets.compact(sum_buckets)
 
@@ -123,16 +122,15 @@ class SurgeAlerts(BatchwiseJob):
         min_trips: int = 3,
     ):
         super().__init__(spark, folder)
-        self._history, self._grid = history, grid
-        self._factor, self._min_trips = factor, min_trips
-        self._trips = self._ledger("trips", FEED_TRIP_SCHEMA)
+        self._history, self._factor, self._min_trips = history, factor, min_trips
+        self._trips = self._trip_ledger(grid)
         self._counts = self._table_by_date(
             "hour_counts", "h3_cell string, slot int, n_trips bigint", F.col("slot")
         )
         self._alerts = self._table_by_date("alerts", _ALERT_SCHEMA, clock.slot_of("hour_start"))
 
     def process(self, batch: DataFrame, load: Load) -> None:
-        fresh = self._trips.admit(feed_trips(batch, self._grid), load).select(
+        fresh = self._trips.admit(batch, load).select(
             "h3_cell", clock.clock_hour(start_slot()).alias("slot"), "received_at"
         )
         arrived = stage(_add_up_hours(fresh.withColumn("n_trips", F.lit(1))), "hours")

@@ -9,7 +9,6 @@ from hexdemand.functions.evaluation import shard_of
 from hexdemand.grids import CITY_GRID, Grid
 from hexdemand.operators import forecast_log
 from hexdemand.operators.buckets import BUCKET_SCHEMA, count_buckets, sum_buckets
-from hexdemand.operators.messages import FEED_TRIP_SCHEMA, feed_trips
 from hexdemand.operators.trips import start_slot
 from hexdemand.periods import HOUR
 from hexdemand.plans.bucket_store import BucketStore, read_for_anchors
@@ -54,8 +53,8 @@ class ForecastAccuracy(BatchwiseJob):
         self, spark: SparkSession, folder: str, history: BucketStore, grid: Grid = CITY_GRID
     ):
         super().__init__(spark, folder)
-        self._history, self._grid = history, grid
-        self._trips = self._ledger("trips", FEED_TRIP_SCHEMA)
+        self._history = history
+        self._trips = self._trip_ledger(grid)
         self._buckets = self._table_by_date("buckets", BUCKET_SCHEMA, F.col("slot"))
         self._runs = self._table_by_date("runs", SCHEMAS["forecast_log"], clock.slot_of_id())
         self._figures = self._table_by_date("figures", _ACCURACY_SCHEMA, clock.slot_of_id())
@@ -83,8 +82,7 @@ class ForecastAccuracy(BatchwiseJob):
 
     def _count_trips(self, messages: DataFrame, load: Load) -> DataFrame:
         """Store the new trips' buckets and return the anchors whose hours hold them."""
-        trips = feed_trips(messages.select("message_id", "received_at", "payload"), self._grid)
-        fresh = self._trips.admit(trips, load)
+        fresh = self._trips.admit(messages, load)
         self._buckets.append(count_buckets(fresh), load)
         slot = F.col("slot")
         return (

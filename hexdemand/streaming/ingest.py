@@ -1,5 +1,7 @@
 """Taking in the live trip feed and watching its health."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from hexdemand.sources.scratch import stage
 from hexdemand.sources.versioned import Load, VersionedTable
 from hexdemand.streaming.base import BatchwiseJob
 
+_QUARANTINE_SCHEMA = "message_id bigint, received_at timestamp, payload string, reason string"
+_TIMING_SCHEMA = "message_id bigint, received_at timestamp, start_date_full timestamp"
 _HEALTH_COUNTS = ("n_messages", "n_rejected", "n_early", "n_missed_forecast")
 
 
@@ -25,22 +29,14 @@ class TripIngest(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, folder: str, grid: Grid = CITY_GRID):
         super().__init__(spark, folder)
-        self._grid = grid
-        self._trips = self._ledger("trips", FEED_TRIP_SCHEMA)
-        self._quarantine = self._ledger(
-            "quarantine", "message_id bigint, received_at timestamp, payload string, reason string"
-        )
+        self._trips = self._ledger("trips", FEED_TRIP_SCHEMA, partial(accepted_trips, grid=grid))
+        self._quarantine = self._ledger("quarantine", _QUARANTINE_SCHEMA, rejected_messages)
 
     def process(self, batch: DataFrame, load: Load) -> None:
         payload = F.when(~is_valid(), F.col("payload"))
         decoded = stage(decode_messages(batch).withColumn("payload", payload), "messages")
-        concurrently(
-            self.spark,
-            [
-                lambda: self._trips.admit(accepted_trips(decoded, self._grid), load),
-                lambda: self._quarantine.admit(rejected_messages(decoded), load),
-            ],
-        )
+        ledgers = self._trips, self._quarantine
+        concurrently(self.spark, [partial(ledger.admit, decoded, load) for ledger in ledgers])
 
     def result(self) -> DataFrame:
         return self._trips.table.read()
@@ -57,9 +53,7 @@ class ArrivalDelays(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._messages = self._ledger(
-            "messages", "message_id bigint, received_at timestamp, start_date_full timestamp"
-        )
+        self._messages = self._ledger("messages", _TIMING_SCHEMA, _timings)
         counts = ", ".join(f"{name} bigint" for name in _HEALTH_COUNTS)
         self._hours = VersionedTable(
             spark,
@@ -70,12 +64,8 @@ class ArrivalDelays(BatchwiseJob):
         )
 
     def process(self, batch: DataFrame, load: Load) -> None:
+        fresh = self._messages.admit(batch, load)
         start, received = F.col("start_date_full"), F.col("received_at")
-        messages = decode_messages(batch).select(
-            "message_id", received, F.when(is_valid(), start).alias("start_date_full")
-        )
-        fresh = self._messages.admit(messages.dropDuplicates(["message_id"]), load)
-
         hour = clock.start_of(clock.clock_hour(clock.slot_of(received)))
         longest_micros = F.max(F.unix_micros(received) - F.unix_micros(start)).cast("decimal(20)")
         hours = fresh.groupBy(hour.alias("received_hour")).agg(
@@ -91,6 +81,13 @@ class ArrivalDelays(BatchwiseJob):
         return self._hours.read()
 
 
+def _timings(messages: DataFrame) -> DataFrame:
+    """Each message once, with the start of its trip if it is valid."""
+    start = F.when(is_valid(), F.col("start_date_full")).alias("start_date_full")
+    timed = decode_messages(messages).select("message_id", "received_at", start)
+    return timed.dropDuplicates(["message_id"])
+
+
 def _add_up_hours(hours: DataFrame) -> DataFrame:
     return hours.groupBy("received_hour").agg(
         *[F.sum(name).alias(name) for name in _HEALTH_COUNTS],

@@ -24,12 +24,13 @@ from hexdemand.operators.buckets import (
     sum_buckets,
 )
 from hexdemand.operators.features import build_features
-from hexdemand.operators.messages import FEED_TRIP_SCHEMA, feed_trips
-from hexdemand.periods import DAY, TrainingPeriod, add_months, date_at, slot_at
+from hexdemand.periods import DAY, TrainingPeriod, add_months, anchor_label, date_at, slot_at
 from hexdemand.plans.bucket_store import BucketStore, read_for_anchors
 from hexdemand.plans.forecasting import score_features
 from hexdemand.plans.history import training_anchors
 from hexdemand.plans.training import train_on_buckets
+from hexdemand.sources.commits import CommitLog
+from hexdemand.sources.partitioned import PartitionedTable
 from hexdemand.sources.scratch import short_lived_stages
 from hexdemand.sources.versioned import Load
 from hexdemand.streaming.base import BatchwiseJob
@@ -38,9 +39,8 @@ log = logging.getLogger(__name__)
 
 _ISSUED_SCHEMA = (
     "id_timestamp string, h3_cell string, id_date date, trip_count_predict_raw double, "
-    "trip_count_predict bigint"
+    "trip_count_predict bigint, from_anchor string"
 )
-_ISSUED_THROUGH = "issued_through"
 
 
 class RollingForecast(BatchwiseJob):
@@ -48,8 +48,10 @@ class RollingForecast(BatchwiseJob):
 
     Messages arrive in order of receipt. An anchor sees `history` and the trips received strictly
     before it, so a batch that spans weeks gives the forecasts that ten-minute batches would have
-    given, in one plan. They are appended as JSON Lines, in one commit with the last anchor issued.
+    given, in one plan.
 
+    Each write goes to ``forecasts/from_anchor=<id>`` as JSON Lines and is then recorded as done.
+    A write that was stopped is repeated into the same folder, so no anchor appears twice.
     `load_nodes` is called before every write, so a newer model is taken up without a restart.
     """
 
@@ -62,17 +64,18 @@ class RollingForecast(BatchwiseJob):
         grid: Grid = CITY_GRID,
     ):
         super().__init__(spark, folder)
-        self._history, self._load_nodes, self._grid = history, load_nodes, grid
-        self._trips = self._ledger("trips", FEED_TRIP_SCHEMA)
+        self._history, self._load_nodes = history, load_nodes
+        self._trips = self._trip_ledger(grid)
         self._live = self._table_by_date(
             "buckets", f"{BUCKET_SCHEMA}, {KNOWN_FROM} int", F.col("slot")
         )
-        self._issued = self._table_by_date(
-            "forecasts", _ISSUED_SCHEMA, clock.slot_of_id(), file_format="json"
+        self._issued = PartitionedTable(
+            spark, f"{folder}/forecasts", _ISSUED_SCHEMA, ("from_anchor",), "json"
         )
+        self._progress = CommitLog(spark, f"{folder}/progress/_commits")
 
     def process(self, batch: DataFrame, load: Load) -> None:
-        fresh = self._trips.admit(feed_trips(batch, self._grid), load)
+        fresh = self._trips.admit(batch, load)
         self._live.append(count_buckets_as_received(fresh), load)
         self._live.compact(sum_buckets)
 
@@ -81,14 +84,14 @@ class RollingForecast(BatchwiseJob):
         first, last = batch.agg(F.min(next_anchor), F.max(received)).first()
         if last is None:
             return
-        issued_through = self._issued.last_load_number(_ISSUED_THROUGH)
+        issued_through = self._progress.current().get("issued_through")
         first = max(first if issued_through is None else issued_through + 1, EARLIEST)
         last = min(last, LATEST)
         while first <= last:
             first = self._advance(first, last) + 1
 
     def result(self) -> DataFrame:
-        return self._issued.read()
+        return self._issued.read().drop("from_anchor")
 
     def _advance(self, first: int, last: int) -> int:
         """Issue anchors from `first` on, up to `last` at most, and return the last one issued."""
@@ -98,7 +101,9 @@ class RollingForecast(BatchwiseJob):
     def _issue(self, anchors: Anchors, models: TreeModels) -> None:
         features = build_features(self._known_buckets(anchors), anchors, labelled=False)
         forecasts = score_features(features, models, anchors).where(F.col("id_date").isNotNull())
-        self._issued.append(forecasts, Load(_ISSUED_THROUGH, anchors.last))
+        from_anchor = F.lit(anchor_label(anchors.first))
+        self._issued.replace(forecasts.withColumn("from_anchor", from_anchor))
+        self._progress.commit({"issued_through": anchors.last})
 
     def _known_buckets(self, anchors: Anchors) -> DataFrame:
         stored = self._history.buckets(anchors).withColumn(KNOWN_FROM, F.lit(ALWAYS_KNOWN))

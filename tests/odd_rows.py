@@ -44,7 +44,7 @@ _RAW_TRIPS = [
     exported("2025-02-30T10:00:00Z"),
     *[
         exported("2025-04-10T12:00:00Z", place)
-        for place in [(90.0, 180.0), (-90.0, -180.0), (0.0, 0.0), (-0.0, -0.0), (inf, 0.0), (nan, 0.0)]
+        for place in [(90, 180), (-90, -180), (0.0, 0.0), (-0.0, -0.0), (inf, 0), (nan, 0)]
     ],
     *[
         exported("2025-04-10T12:00:00Z", file=name)

@@ -113,8 +113,8 @@ def test_features_equal_brute_force(spark, day, scattered):
         slots = frame(spark, [[slot_at(moment)] for moment in moments], "slot int")
         anchors = Anchors.from_rows(slots, F.col("slot"))
 
-    buckets = stage_buckets(frame(spark, trips, "h3_cell string, start_date_full timestamp"), anchors)
-    features = build_features(buckets, anchors)
+    table = frame(spark, trips, "h3_cell string, start_date_full timestamp")
+    features = build_features(stage_buckets(table, anchors), anchors)
     expected = [row for moment in moments for row in brute_force(trips, moment)]
     found = rows_of(features, "prediction_date_time_start", "h3_cell", *FEATURES, "trip_count")
     assert found == sorted(expected)

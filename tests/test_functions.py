@@ -56,7 +56,7 @@ def test_clock_agrees_with_the_python_calendar(spark):
 
     def attributes(instant):
         slot = clock.slot_of(instant)
-        parts = (clock.month_of, clock.day_of_week, clock.part_of_day, clock.season, clock.anchor_id)
+        parts = clock.month_of, clock.day_of_week, clock.part_of_day, clock.season, clock.anchor_id
         return F.concat_ws(
             " ",
             *[part(slot) for part in parts],
@@ -75,7 +75,7 @@ def test_clock_agrees_with_the_python_calendar(spark):
 def test_training_period():
     period = periods.TrainingPeriod(date(2025, 6, 1))
     assert (period.first_date, period.cutoff) == (date(2025, 2, 28), date(2025, 5, 31))
-    assert (period.dates[0], period.dates[-1], len(period.dates)) == ("2025-02-28", "2025-05-31", 93)
+    assert (period.dates[::92], len(period.dates)) == (["2025-02-28", "2025-05-31"], 93)
     assert period.export_months[::24] == ["2023-05", "2025-05"]
 
 
@@ -122,9 +122,8 @@ def test_mistyped_fields_cost_only_themselves(spark):
         record(["then"], {"degrees": 15}, None),
         '{"specifiedstartdate": "then", "Extra": {"LatitudeStart": 1}, "LongitudeStart": 2}',
     ]
-    found = apply(
-        spark, texts, "string", lambda text: F.struct(*records.trip_fields(records.decode_record(text)))
-    )
+    decoded = F.struct(*records.trip_fields(records.decode_record(F.col("value"))))
+    found = apply(spark, texts, "string", lambda _: decoded)
     assert [tuple(fields.values()) for fields in found] == [
         ("then", 15.0, -17.0),
         (None, None, None),
@@ -135,7 +134,8 @@ def test_mistyped_fields_cost_only_themselves(spark):
 
 def test_only_one_whole_json_value_is_decoded(spark):
     # Texts corrupted on purpose.
-    objects = [None, "", "null", "7", "[{}]", "{} x", "{}, {}", "{}]", "{", "{'a': 1}", '{"a": NaN}']
+    objects = [None, "", "null", "7", "[{}]", "{} x", "{}, {}", "{}]", "{"]
+    objects += ["{'a': 1}", '{"a": NaN}']
     arrays = ["", "null", "{}", "[1]", "[null]", "[[]]", "[{},]", "[{}", "[] []", "[], []", "[]]"]
 
     def decodes(texts, decode):

@@ -1,4 +1,3 @@
-import json
 import random
 from datetime import date, timedelta
 
@@ -33,7 +32,8 @@ def examples(spark, data_dir):
 
 
 def errors_of(predictions, *group):
-    return predictions.groupBy(*group).agg(*error_metrics(F.col("trip_count"), F.col(RAW))).collect()
+    metrics = error_metrics(F.col("trip_count"), F.col(RAW))
+    return predictions.groupBy(*group).agg(*metrics).collect()
 
 
 def n_between(examples, first, last):
@@ -82,11 +82,13 @@ def test_monthly_training_beats_the_mean_and_writes_its_reports(spark, data_dir)
         "n_test_samples": test.n_samples,
         **{name: test[name] for name in ("mae", "rmse", "r2", "model_file")},
     }
-    shares = spark.read.json(f"{run_folder}/importances").groupBy().sum("importance_pct", "gain_pct")
+    importances = spark.read.json(f"{run_folder}/importances")
+    shares = importances.groupBy().sum("importance_pct", "gain_pct")
     assert tuple(shares.first()) == pytest.approx((100, 100))
     scatter = spark.read.json(f"{run_folder}/actual_vs_predicted")
     assert scatter.groupBy().sum("n_rows").first()[0] == test.n_samples
-    leaves = spark.read.parquet(test.model_file).where("feature = 'leaf'").groupBy("tree_no").count()
+    nodes = spark.read.parquet(test.model_file)
+    leaves = nodes.where("feature = 'leaf'").groupBy("tree_no").count()
     assert leaves.count() == test.n_trees and leaves.where("count > 70").isEmpty()
 
 
@@ -97,7 +99,8 @@ def test_failed_or_empty_training_keeps_the_current_model(
     previous = registry.adopt(read_table(spark, odd_dir, "model_nodes"), date(2025, 4, 1))
 
     def train(data_dir):
-        return train_model(read_table(spark, data_dir, "raw_trips"), inputs.TRAINING, registry, SMALL)
+        exports = read_table(spark, data_dir, "raw_trips")
+        return train_model(exports, inputs.TRAINING, registry, SMALL)
 
     assert train(empty_dir).run is None
     with stop_at_commit(monkeypatch), pytest.raises(Stopped):
@@ -127,7 +130,8 @@ def test_holdout_model(spark, data_dir, examples):
 
 
 def test_walk_forward_predicts_every_later_month(spark, data_dir, examples):
-    months = sorted(errors_of(models.walk_forward_retraining(spark, data_dir), "id_date", "n_train"))
+    predictions = models.walk_forward_retraining(spark, data_dir)
+    months = sorted(errors_of(predictions, "id_date", "n_train"))
     assert [month.id_date for month in months] == [date(2025, number, 1) for number in range(1, 6)]
     assert months[-1].n_train == n_between(examples, "2025_01_30", "2025_04_30_23_00_00")
     assert all(month.r2 > 0.3 for month in months)
@@ -157,10 +161,10 @@ def test_search_breaks_ties_towards_the_smaller_model_and_saves_it(spark, exampl
 
 
 def test_ablation(spark, data_dir):
-    results = {row.left_out: row for row in models.feature_group_ablation(spark, data_dir).collect()}
-    n_left_out = {name: 24 - row.n_inputs for name, row in results.items()}
+    results = models.feature_group_ablation(spark, data_dir).collect()
+    n_left_out = {row.left_out: 24 - row.n_inputs for row in results}
     assert n_left_out == dict(none=0, recent=3, weekly=4, popularity=2, year_ago=1, calendar=14)
-    assert all(row.r2 > 0.3 for row in results.values())
+    assert all(row.r2 > 0.3 for row in results)
 
 
 def test_leakage_check_shares_no_label_with_the_future(spark, odd_dir):
@@ -201,7 +205,7 @@ def test_command_line_from_json_files_to_the_detail_panel(spark, tmp_path, capsy
             for day in range(30)
             for _ in range(5)
         ]
-        records = ",\n".join(record(start.isoformat(), 37.3615593, -122.0553238) for start in starts)
+        records = ",\n".join(record(str(start), 37.3615593, -122.0553238) for start in starts)
         (tmp_path / "data" / f"data-{month}-01.json").write_text(f"[{records}]")
 
     def run(command):

@@ -2,15 +2,19 @@ import json
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from hexdemand.columns import SCORED_SCHEMA
 from hexdemand.sources import files, scratch
 from hexdemand.sources.commits import CommitLog
 from hexdemand.sources.exports import read_exports
 from hexdemand.sources.partitioned import PartitionedTable
+from hexdemand.sources.tables import read_scored_files
 from hexdemand.sources.versioned import Load, VersionedTable
-from tests.support import Stopped, data_files, frame, record, rows_of, stop_at_commit
+from tests.support import Stopped, data_files, frame, record, rows_of, stop_at_commit, utc
 
 SCHEMA = "key int, n bigint"
 
@@ -85,6 +89,12 @@ def test_replacing_partitions_leaves_the_others(spark, folder, file_format):
     assert rows_of(table.read([("02",), ("04",)])) == [("02", None)]
 
 
+@pytest.mark.parametrize("partition", [(), ("",), ("01/../..",)])
+def test_nothing_outside_a_partition_can_be_replaced(spark, folder, partition):
+    with pytest.raises(ValueError):
+        PartitionedTable(spark, folder, SCHEMA, ("key",)).replace(spark.range(0), [partition])
+
+
 def test_stages_lie_in_the_shared_folder_and_can_be_short_lived(spark):
     with scratch.short_lived_stages():
         path = scratch.stage(spark.range(3, numPartitions=1), "numbers").inputFiles()[0]
@@ -100,6 +110,22 @@ def test_a_cluster_must_name_a_shared_folder(master):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_scored_files_of_other_tools_are_brought_into_shape(spark, tmp_path):
+    written = {
+        "id_timestamp": ["2025_05_01_10_10_00"],
+        "h3_cell": ["a"],
+        "prev_1_hour_cnt": [2.0],
+        "2_weeks_back_moving_avg": [1.5],
+        "trip_count": [float("nan")],
+        "note": ["unused"],
+    }
+    pq.write_table(pa.table(written), tmp_path / "scored.parquet")
+    rows = read_scored_files(spark, str(tmp_path / "scored.parquet"))
+    assert rows.dtypes == frame(spark, [], SCORED_SCHEMA).dtypes
+    shown = "prev_1_hour_cnt", "moving_avg_2_weeks_back", "trip_count", "prediction_date_time_end"
+    assert rows_of(rows, *shown, "boundary") == [(2, 1.5, None, utc("2025-05-01T11:10"), None)]
+
+
 @pytest.mark.parametrize("layout", ["array", "lines", "columns"])
 def test_monthly_exports_in_every_layout(spark, tmp_path: Path, layout):
     records = [record("2025-01-05"), record("2025-01-05"), record("2025-01-06", "15.0", None)]

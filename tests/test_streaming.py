@@ -174,13 +174,14 @@ def test_accuracy_follows_reruns_and_late_trips(
 def test_rolling_forecast_issues_each_anchor_once(spark, odd_dir, folder, feed, history, replay):
     load_nodes = partial(read_table, spark, odd_dir, "model_nodes")
     new_job = partial(rolling.RollingForecast, spark, folder, history, load_nodes)
-    forecasts = replay(new_job, feed, in_receipt_order(odd_dir), ["forecasts"])
+    forecasts = replay(new_job, feed, in_receipt_order(odd_dir), ["progress"])
     assert_same_rows(forecasts, run_sql(odd_dir, streams_sql.ROLLING_FORECAST))
 
 
 def test_forecasts_go_on_while_a_model_trains(spark, tmp_path, folder, feed, monkeypatch):
     may, june = date(2025, 5, 1), date(2025, 6, 1)
-    nodes = frame(spark, [(day, 0, 0, "leaf", 0.0, -1, -1, 1.0) for day in (may, june)], NODE_SCHEMA)
+    leaves = [(day, 0, 0, "leaf", 0.0, -1, -1, 1.0) for day in (may, june)]
+    nodes = frame(spark, leaves, NODE_SCHEMA)
     registry = ModelRegistry(spark, str(tmp_path / "models"))
     registry.adopt(nodes, may)
     may_finish, finished = threading.Event(), threading.Event()
