@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hexdemand.periods import DAY, HOUR, SLOT_SECONDS
+from hexdemand.periods import DAY, HOUR, PART_OF_DAY, SLOT_SECONDS, anchor_label
 
 SATURDAY, SUNDAY = 5, 6
 _MICROS_PER_SECOND = 1_000_000
@@ -37,7 +37,13 @@ def date_of(slot: Column) -> Column:
 
 def month_of(slot: Column) -> Column:
     """The month as ``yyyy-MM``."""
-    return F.substring(date_of(slot).cast("string"), 1, 7)
+    return month_name(date_of(slot))
+
+
+def month_name(date: Column) -> Column:
+    """A date's month as ``yyyy-MM``."""
+    months = [f"-{number:02d}" for number in range(13)]
+    return F.concat(_padded(F.year(date), 4), _pick(months, F.month(date)))
 
 
 def month_start(month: Column) -> Column:
@@ -46,7 +52,7 @@ def month_start(month: Column) -> Column:
 
 
 def next_month(month: Column) -> Column:
-    return F.substring(F.add_months(month_start(month), 1).cast("string"), 1, 7)
+    return month_name(F.add_months(month_start(month), 1))
 
 
 def day_of_week(slot: Column) -> Column:
@@ -64,7 +70,7 @@ def is_sunday(slot: Column) -> Column:
 
 def part_of_day(slot: Column) -> Column:
     """Three-hour bands from midnight, 1 to 8."""
-    return (F.pmod(slot, DAY) / (3 * HOUR)).cast("int") + 1
+    return (F.pmod(slot, DAY) / PART_OF_DAY).cast("int") + 1
 
 
 def season(slot: Column) -> Column:
@@ -85,11 +91,14 @@ def time_of_day(instant: Column | str) -> Column:
 
 def anchor_id(slot: Column) -> Column:
     """The anchor written as ``yyyy_MM_dd_HH_mm_ss``, which sorts in time order."""
-    hour, minute = F.floor(F.pmod(slot, DAY) / HOUR), F.pmod(slot, HOUR) * (SLOT_SECONDS // 60)
-    gap = F.lit("_")
-    day = F.replace(date_of(slot).cast("string"), F.lit("-"), gap)
-    written = F.concat(day, gap, _padded(hour, 2), gap, _padded(minute, 2), F.lit("_00"))
-    return written.alias("id_timestamp")
+    date, numbers = date_of(slot), [f"_{number:02d}" for number in range(32)]
+    times = [anchor_label(within_day)[len("yyyy_MM_dd") :] for within_day in range(DAY)]
+    return F.concat(
+        _padded(F.year(date), 4),
+        _pick(numbers, F.month(date)),
+        _pick(numbers, F.dayofmonth(date)),
+        _pick(times, F.pmod(slot, DAY)),
+    ).alias("id_timestamp")
 
 
 def slot_of_id(anchor: Column | str = "id_timestamp") -> Column:
@@ -110,5 +119,10 @@ def window_bounds(slot: Column) -> list[Column]:
     ]
 
 
+def _pick(texts: list[str], position: Column) -> Column:
+    """Looking a text up is several times faster than formatting it for every row."""
+    return F.get(F.split(F.lit(" ".join(texts)), " "), position)
+
+
 def _padded(number: Column, digits: int) -> Column:
     return F.lpad(number.cast("string"), digits, "0")

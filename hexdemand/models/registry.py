@@ -106,8 +106,7 @@ class ModelRegistry:
     def metrics(self) -> DataFrame:
         """The metrics records of all archived runs as one table."""
         paths = [f"{run.folder}/metrics.json" for run in self.runs().values()]
-        present = [path for path in paths if files.exists(self.spark, path)]
-        return files.scan(self.spark, present, METRICS_SCHEMA, "json")
+        return files.scan(self.spark, files.existing(self.spark, paths), METRICS_SCHEMA, "json")
 
     def _run(self, name: str) -> ModelRun:
         return ModelRun(self.spark, date.fromisoformat(name.split("/")[0]), f"{self.folder}/{name}")

@@ -1,7 +1,7 @@
 """Whole monthly files as depots deliver them, possibly broken and possibly more than once.
 
 A delivery has ``delivery_id``, ``folder`` (the depot), ``file_name``, ``delivered_at`` and
-``file_text``. Texts are decoded where they are read and never shuffled.
+``file_text``. Texts are decoded where they are read, and only their records are shuffled.
 """
 
 from collections.abc import Sequence
@@ -23,22 +23,30 @@ def delivered_records(deliveries: DataFrame, months: Sequence[str] | None = None
     """One validated row per record of the properly named files, numbered by ``record_no``.
 
     A file without records keeps one row, whose verdict is ``unreadable_file`` or ``empty_file``.
+    Only an unreadable file keeps its ``file_text``.
     """
     records = F.col("records")
-    exploded = _decode(deliveries, months).select(
-        *DELIVERY,
-        records.isNotNull().alias("readable"),
-        F.posexplode_outer(
-            F.transform(records, lambda record: F.struct(*trip_fields(record)))
-        ).alias("record_no", "record"),
+    # Whatever is selected beside an explode is copied into each of its rows, so the text and the
+    # array are reduced to what those rows need beforehand.
+    fields = F.transform(records, lambda record: F.struct(*trip_fields(record)))
+    exploded = (
+        _decode(deliveries, months)
+        .select(
+            *DELIVERY,
+            records.isNotNull().alias("readable"),
+            F.when(records.isNull(), F.col("file_text")).alias("file_text"),
+            fields.alias("records"),
+        )
+        .select("*", F.posexplode_outer(records).alias("record_no", "record"))
+        .drop("records")
     )
     verdict = (
         F.when(~F.col("readable"), UNREADABLE_FILE)
         .when(F.col("record_no").isNull(), EMPTY_FILE)
         .otherwise(F.col("verdict"))
     )
-    checked = validate(exploded.select(*DELIVERY, "readable", "record_no", "record.*"))
-    return checked.withColumn("verdict", verdict).drop("readable")
+    checked = validate(exploded.select("*", "record.*"))
+    return checked.withColumn("verdict", verdict).drop("readable", "record")
 
 
 def keep_last_delivery(rows: DataFrame) -> DataFrame:
@@ -81,5 +89,5 @@ def _decode(deliveries: DataFrame, months: Sequence[str] | None) -> DataFrame:
     return (
         deliveries.withColumn("file_month", export_month("file_name"))
         .where(month.isNotNull() if months is None else month.isin(*months))
-        .select(*DELIVERY, once(decode_records(F.col("file_text"))).alias("records"))
+        .withColumn("records", once(decode_records(F.col("file_text"))))
     )

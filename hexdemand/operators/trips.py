@@ -71,23 +71,23 @@ def audit_exports(exports: DataFrame) -> DataFrame:
     A trip is late if it started before its file's month, and early if after. Both are null for a
     file whose name gives no month.
     """
-    start, start_month = F.col("start"), F.col("start_month")
-    file_month = export_month("source_file")
+    start, source_file, own_file = F.col("start"), F.col("source_file"), F.col("own_file")
+    # The names of exports sort by month.
+    name_of_month = F.concat(F.lit("data-"), clock.month_of(start_slot()), F.lit("-01.json"))
     rows = validate(exports).select(
         "source_file",
         "trip_id",
         F.when(is_valid(), F.col("start_date_full")).alias("start"),
-        F.when(is_valid(), clock.month_of(start_slot())).alias("start_month"),
-        file_month.alias("file_month"),
+        F.when(is_valid(), name_of_month).alias("own_file"),
     )
-    n_rows, has_month = F.count("*"), file_month.isNotNull()
+    n_rows, has_month = F.count("*"), export_month("source_file").isNotNull()
     return rows.groupBy("source_file").agg(
         n_rows.alias("n_rows"),
         F.count(start).alias("n_valid"),
         (n_rows - F.count(start)).alias("n_rejected"),
         (n_rows - F.count_distinct("trip_id")).alias("n_repeated_ids"),
-        F.when(has_month, F.count_if(start_month < F.col("file_month"))).alias("n_late"),
-        F.when(has_month, F.count_if(start_month > F.col("file_month"))).alias("n_early"),
+        F.when(has_month, F.count_if(own_file < source_file)).alias("n_late"),
+        F.when(has_month, F.count_if(own_file > source_file)).alias("n_early"),
         F.min(start).alias("first_start"),
         F.max(start).alias("last_start"),
     )

@@ -13,6 +13,7 @@ from datetime import UTC, date, datetime, timedelta
 
 SLOT_SECONDS = 600
 HOUR = 6
+PART_OF_DAY = 3 * HOUR
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 

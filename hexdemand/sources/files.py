@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +55,10 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def existing(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    return [path for path in paths if exists(spark, path)]
+
+
 def scan(
     spark: SparkSession, paths: Sequence[str], schema: str, file_format: str, **options: str
 ) -> DataFrame:

@@ -45,9 +45,8 @@ class PartitionedTable:
         had rows before and get none now are replaced by an empty result.
         """
         before = {partition: self.file_names(partition) for partition in covering}
-        self._writer(rows.select(StructType.fromDDL(self.schema).names)).option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy(*self.partition_by).save(self.folder)
+        writer = self._writer(rows.select(StructType.fromDDL(self.schema).names))
+        writer.partitionBy(*self.partition_by).save(self.folder, partitionOverwriteMode="dynamic")
         for partition, names in before.items():
             if names and names == self.file_names(partition):
                 nothing = local_frame(self.spark, [], self.schema).drop(*self.partition_by)
@@ -56,7 +55,7 @@ class PartitionedTable:
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions without listing the others."""
         paths = [self.folder] if partitions is None else map(self._path, partitions)
-        present = [path for path in paths if files.exists(self.spark, path)]
+        present = files.existing(self.spark, paths)
         rows = files.scan(self.spark, present, self.schema, self.file_format, basePath=self.folder)
         return rows.select(StructType.fromDDL(self.schema).names)
 

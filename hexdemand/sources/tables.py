@@ -54,15 +54,10 @@ def read_scored_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table as a stream of its files, oldest first.
 
     The path is given as a pattern because Spark streams a plain path only if it is a folder, and a
     table may also be a single file.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{folder}/{{{name}.parquet}}")

@@ -33,6 +33,8 @@ class VersionedTable:
     Partition values are dates, months or shard numbers, so lists of them stay small.
     """
 
+    max_writes = 24
+
     def __init__(
         self,
         spark: SparkSession,
@@ -118,10 +120,10 @@ class VersionedTable:
             kept = self.read(touched).join(keys, keys.columns, "left_anti")
             self.replace(touched, rows.unionByName(kept), load)
 
-    def compact(self, combine: Combine = lambda rows: rows, max_writes: int = 24) -> None:
+    def compact(self, combine: Combine = lambda rows: rows) -> None:
         """Once a partition lies in over `max_writes` folders, rewrite all that lie in several."""
         held = self._state()["partitions"]
-        if any(len(writes) > max_writes for writes in held.values()):
+        if any(len(writes) > self.max_writes for writes in held.values()):
             scattered = [value for value, writes in held.items() if len(writes) > 1]
             self.replace(scattered, combine(self.read(scattered)))
 

@@ -15,16 +15,13 @@ from hexdemand.operators.deliveries import (
 from hexdemand.operators.trips import is_valid, start_slot
 from hexdemand.session import concurrently
 from hexdemand.sources.scratch import stage
-from hexdemand.sources.tables import SCHEMAS
 from hexdemand.sources.versioned import Load
 from hexdemand.streaming.base import BatchwiseJob
 
-_CONTENT_SCHEMA = (
-    "folder string, file_month string, delivered_at timestamp, delivery_id bigint, "
-    "start_date date, h3_cell string, n_trips bigint"
-)
+_DELIVERY_FIELDS = "folder string, file_month string, delivered_at timestamp, delivery_id bigint"
+_CONTENT_SCHEMA = f"{_DELIVERY_FIELDS}, start_date date, h3_cell string, n_trips bigint"
 _DAILY_SCHEMA = "folder string, start_date date, n_trips bigint, n_cells bigint"
-_QUARANTINE_SCHEMA = f"{SCHEMAS['trip_files']}, reason string"
+_QUARANTINE_SCHEMA = f"{_DELIVERY_FIELDS}, file_text string, reason string"
 
 
 class FileDeliveries(BatchwiseJob):
@@ -49,6 +46,7 @@ class FileDeliveries(BatchwiseJob):
             self._grid.with_cell(delivered_records(batch))
             .groupBy(
                 *DELIVERY,
+                "file_text",
                 (F.col("verdict") != UNREADABLE_FILE).alias("readable"),
                 F.when(is_valid(), clock.date_of(start_slot())).alias("start_date"),
                 F.when(is_valid(), F.col("h3_cell")).alias("h3_cell"),
@@ -56,8 +54,7 @@ class FileDeliveries(BatchwiseJob):
             .agg(F.count("*").alias("n_trips")),
             "contents",
         )
-        broken = batch.join(contents.where("NOT readable"), "delivery_id", "left_semi")
-        broken = broken.withColumn("reason", F.lit(UNREADABLE_FILE))
+        broken = contents.where("NOT readable").withColumn("reason", F.lit(UNREADABLE_FILE))
         concurrently(
             self.spark,
             [

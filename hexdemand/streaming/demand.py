@@ -69,7 +69,7 @@ class SlidingDemand(StreamJob):
         self._windows = f"{folder}/windows"
 
     def result(self) -> DataFrame:
-        paths = [self._windows] if files.exists(self.spark, self._windows) else []
+        paths = files.existing(self.spark, [self._windows])
         schema = f"{_WINDOW_SCHEMA}, month string"
         return files.scan(self.spark, paths, schema, "parquet").drop("month")
 

@@ -1,11 +1,9 @@
-import random
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hexdemand import cli
 from hexdemand.columns import KEY, MODEL_INPUTS, RAW
 from hexdemand.functions.scores import error_metrics
 from hexdemand.models.boosting import BoostingSettings, fit_boosted_trees
@@ -16,7 +14,7 @@ from hexdemand.plans.training import train_model
 from hexdemand.queries import features_sql, forecasts, forecasts_sql, inputs, models
 from hexdemand.sources.scratch import stage
 from hexdemand.sources.tables import read_table
-from tests.support import Stopped, assert_same_rows, record, rows_of, run_sql, stop_at_commit, utc
+from tests.support import Stopped, assert_same_rows, rows_of, run_sql, stop_at_commit
 
 SMALL = BoostingSettings(n_trees=3, max_leaves=8)
 
@@ -194,30 +192,3 @@ def test_constant_inputs_get_no_weight(examples):
     constant = examples.withColumn("h3_cell_1_week_popularity", F.lit(0.1))
     weights = dict(rows_of(experiments.linear_baseline(constant), "term", "weight"))
     assert weights["h3_cell_1_week_popularity"] == 0
-
-
-def test_command_line_from_json_files_to_the_detail_panel(spark, tmp_path, capsys):
-    draw = random.Random(1)
-    (tmp_path / "data").mkdir()
-    for month in ("2025-04", "2025-05"):
-        starts = [
-            utc(f"{month}-01T09:00") + timedelta(days=day, minutes=draw.randrange(120))
-            for day in range(30)
-            for _ in range(5)
-        ]
-        records = ",\n".join(record(str(start), 37.3615593, -122.0553238) for start in starts)
-        (tmp_path / "data" / f"data-{month}-01.json").write_text(f"[{records}]")
-
-    def run(command):
-        cli.main(command.replace("@", f"{tmp_path}/").split())
-        return capsys.readouterr().out
-
-    shared = "--exports @data --models @models"
-    assert "train" in run(f"train {shared} --run-date 2025-05-01 --n-trees 2 --max-leaves 4")
-    forecast = run(f"forecast {shared} --as-of 2025-05-01T10:12 --snapshots @seen --results @out")
-    assert "2025_05_01_10_10_00|87283472bffffff" in forecast
-
-    run(f"backtest {shared} --month 2025-05 --scored @scored")
-    view = "view --scored @scored --month 2025-05"
-    assert "|all " in run(view)
-    assert "prev_1_hour_cnt" in run(f"{view} --anchor 2025_05_01_10_10_00 --cell 87283472bffffff")

@@ -56,9 +56,10 @@ def test_upsert_can_empty_a_partition_under_an_open_reader(spark, table):
 
 
 def test_compaction_keeps_the_totals_and_the_last_load(spark, table):
+    table.max_writes = 2
     for number in range(3):
         table.append(frame(spark, [(1, number)], SCHEMA), Load("feed", number))
-        table.compact(add_up, max_writes=2)
+        table.compact(add_up)
     assert rows_of(table.read()) == [(1, 3)]
     assert rows_of(table.read_last_load("feed")) == [(1, 2)]
 

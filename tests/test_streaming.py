@@ -18,6 +18,7 @@ from hexdemand.models.registry import ModelRegistry
 from hexdemand.plans.bucket_store import BucketStore
 from hexdemand.queries import inputs, streams, streams_sql
 from hexdemand.sources.tables import SCHEMAS, read_table, stream_table
+from hexdemand.sources.versioned import VersionedTable
 from hexdemand.streaming import rolling
 from hexdemand.streaming.deliveries import FileDeliveries
 from hexdemand.streaming.demand import BucketCounts, SlidingDemand, SurgeAlerts
@@ -82,6 +83,7 @@ def feed(spark, tmp_path):
 @pytest.fixture
 def replay(monkeypatch):
     """Run a new job per batch. In the last batch, first stop it as it commits to each table."""
+    monkeypatch.setattr(VersionedTable, "max_writes", 1)
 
     def run(new_job, inbox, batches, stop_at=()):
         inbox.add(batches[0])
