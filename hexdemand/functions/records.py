@@ -1,30 +1,31 @@
 """Trip records written as JSON.
 
-Fields are declared as variants and typed afterwards. A field of the wrong JSON type therefore
-costs only that field, never the record or its neighbours.
+A field of the wrong JSON type costs only that field, never the record or its neighbours: such a
+coordinate is null, and such a start keeps its JSON text, which is never a readable start.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The JSON names of a record's start, latitude and longitude.
-FIELD_NAMES = ("SpecifiedStartDate", "LatitudeStart", "LongitudeStart")
-RECORD_SCHEMA = ", ".join(f"{name} variant" for name in FIELD_NAMES)
+# The JSON names of a record's start, latitude and longitude, and their types.
+FIELD_TYPES = {
+    "SpecifiedStartDate": "string",
+    "LatitudeStart": "double",
+    "LongitudeStart": "double",
+}
+RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FIELD_TYPES.items())
 
+_COLUMNS = ("specified_start_date", "latitude_start", "longitude_start")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of the text being decoded"
-_END_RECORD = f'{{"{FIELD_NAMES[0]}": "{_END_MARK}"}}'
+_END_RECORD = f'{{"SpecifiedStartDate": "{_END_MARK}"}}'
 
 
 def trip_fields(record: Column) -> list[Column]:
-    """The start text and the coordinates of a decoded record, null where absent or mistyped."""
-    start, latitude, longitude = (record[name] for name in FIELD_NAMES)
-    text = F.when(F.schema_of_variant(start) == "STRING", start.cast("string"))
-    return [
-        text.alias("specified_start_date"),
-        _number(latitude).alias("latitude_start"),
-        _number(longitude).alias("longitude_start"),
-    ]
+    """The fields of a decoded record, under the names that trip tables use."""
+    return [record[field].alias(name) for field, name in zip(FIELD_TYPES, _COLUMNS, strict=True)]
 
 
 def decode_record(text: Column) -> Column:
@@ -41,25 +42,27 @@ def decode_records(text: Column) -> Column:
     return _decode_whole(text, f"array<struct<{RECORD_SCHEMA}>>", f"[{_END_RECORD}]", accept)
 
 
-def _decode_whole(text: Column, value_type: str, end_value: str, accept) -> Column:
-    """Decode `text`, provided that nothing follows its first value.
+def _decode_whole(
+    text: Column, value_type: str, end_value: str, accept: Callable[[Column, Column], Column]
+) -> Column:
+    """Decode `text`, provided that it is one well-formed value.
 
-    `from_json` ignores whatever trails a complete value. Decoding ``[text, end_value]`` exposes
-    it: only a text that is one whole value leaves `end_value` second in a list of two.
+    `from_json` ignores whatever trails a complete value, so the text is framed: only one whole
+    value leaves `end_value` second in a list of two. It also steps over a syntax error within a
+    field as if the field were mistyped, so a text with any fault is read again for syntax alone.
     """
-    framed = F.concat(F.lit("["), text, F.lit(f",{end_value}]"))
-    decoded = F.from_json(framed, f"array<{value_type}>", _STRICT_JSON)
+    framed = F.concat(F.lit('{"pair": ['), text, F.lit(f', {end_value}], "complete": true}}'))
+    options = _STRICT_JSON | {"columnNameOfCorruptRecord": "faulty"}
+    decoded = F.from_json(framed, f"pair array<{value_type}>, faulty string", options)
 
-    def unframe(pair: Column) -> Column:
+    def unframe(frame: Column) -> Column:
+        pair, faulty = frame["pair"], frame["faulty"]
+        parses = faulty.isNull() | F.from_json(faulty, "complete boolean", _STRICT_JSON)["complete"]
         value = F.get(pair, 0)
-        return F.when((F.size(pair) == 2) & accept(value, F.get(pair, 1)), value)
+        return F.when((F.size(pair) == 2) & accept(value, F.get(pair, 1)) & parses, value)
 
     return F.get(F.transform(F.array(decoded), unframe), 0)
 
 
 def _is_end(record: Column) -> Column:
-    return record[FIELD_NAMES[0]].try_cast("string") == _END_MARK
-
-
-def _number(value: Column) -> Column:
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    return record["SpecifiedStartDate"] == _END_MARK

@@ -28,14 +28,13 @@ def delivered_records(deliveries: DataFrame, months: Sequence[str] | None = None
     records = F.col("records")
     # Whatever is selected beside an explode is copied into each of its rows, so the text and the
     # array are reduced to what those rows need beforehand.
-    fields = F.transform(records, lambda record: F.struct(*trip_fields(record)))
     exploded = (
         _decode(deliveries, months)
         .select(
             *DELIVERY,
             records.isNotNull().alias("readable"),
             F.when(records.isNull(), F.col("file_text")).alias("file_text"),
-            fields.alias("records"),
+            records,
         )
         .select("*", F.posexplode_outer(records).alias("record_no", "record"))
         .drop("records")
@@ -45,7 +44,7 @@ def delivered_records(deliveries: DataFrame, months: Sequence[str] | None = None
         .when(F.col("record_no").isNull(), EMPTY_FILE)
         .otherwise(F.col("verdict"))
     )
-    checked = validate(exploded.select("*", "record.*"))
+    checked = validate(exploded.select("*", *trip_fields(F.col("record"))))
     return checked.withColumn("verdict", verdict).drop("readable", "record")
 
 

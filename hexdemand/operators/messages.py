@@ -21,7 +21,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """Add each message's trip fields and its ``verdict``, which may be ``bad_payload``."""
     record = F.col("record")
     decoded = messages.withColumn("record", once(decode_record(F.col("payload"))))
-    checked = validate(decoded.select("*", F.inline(F.array(F.struct(*trip_fields(record))))))
+    checked = validate(decoded.select("*", *trip_fields(record)))
     verdict = F.when(record.isNull(), "bad_payload").otherwise(F.col("verdict"))
     return checked.withColumn("verdict", verdict).drop("record")
 

@@ -26,17 +26,18 @@ class Distribution:
         )
         self.counts = stage(blocks, "distribution")
 
-    def at_rank(self, rank: Column) -> DataFrame:
+    def at_rank(self, rank: Column, wanted: DataFrame | None = None) -> DataFrame:
         """Each group's value at `rank`, 1 being its least. The rank may use ``n_total``, its size.
 
+        `wanted` has one row for each group to answer; the rank and the result get its columns too.
         Block sizes tell which block holds the rank, and only that block is sorted.
         """
         group, n, ahead = self._group, F.col("n"), F.col("ahead")
         whole_group = Window.partitionBy(*group)
         holds_rank = (ahead > 0) & (ahead <= n)
+        sizes = self.counts.groupBy(*group, "block").agg(F.sum(n).alias("n"))
         block = (
-            self.counts.groupBy(*group, "block")
-            .agg(F.sum(n).alias("n"))
+            (sizes if wanted is None else sizes.join(wanted, group))
             .withColumn("n_total", F.sum(n).over(whole_group))
             .withColumn("ahead", rank - F.sum(n).over(whole_group.orderBy("block")) + n)
             .where(holds_rank)
@@ -47,5 +48,5 @@ class Distribution:
             self.counts.join(block, [*group, "block"])
             .withColumn("ahead", ahead - F.sum(n).over(by_value) + n)
             .where(holds_rank)
-            .select(*group, "n_total", self._value)
+            .drop("block", "n", "ahead")
         )

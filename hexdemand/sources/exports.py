@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexdemand.functions.records import FIELD_NAMES, RECORD_SCHEMA, trip_fields
+from hexdemand.functions.records import FIELD_TYPES, RECORD_SCHEMA, trip_fields
 from hexdemand.session import local_frame
 from hexdemand.sources import files
 
@@ -48,10 +48,10 @@ def read_exports(
         records = _read_by_column(spark, paths)
     else:
         records = spark.read.json(paths, RECORD_SCHEMA, multiLine=layout == "array").select(
-            "_metadata.file_path", *FIELD_NAMES
+            "_metadata.file_path", *FIELD_TYPES
         )
     name = F.regexp_extract("file_path", r".*/(data-[^/]{7}-01\.json)(?:/|$)", 1)
-    return records.select(name.alias("source_file"), *trip_fields(F.struct(*FIELD_NAMES)))
+    return records.select(name.alias("source_file"), *trip_fields(F.struct(*FIELD_TYPES)))
 
 
 def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
@@ -72,18 +72,18 @@ def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _read_by_column(spark: SparkSession, paths: list[str]) -> DataFrame:
-    def entries(name: str) -> Column:
-        return F.struct(F.lit(name).alias("field"), F.col(name).alias("by_label"))
-
-    schema = ", ".join(f"{name} map<string, variant>" for name in FIELD_NAMES)
+    """Each field's values become rows of their own, which are then gathered by row label."""
+    schema = ", ".join(f"{name} map<string, variant>" for name in FIELD_TYPES)
+    fields = ", ".join(f"('{name}' AS field, {name} AS by_label)" for name in FIELD_TYPES)
     values = (
         spark.read.json(paths, schema, multiLine=True)
-        .select("_metadata.file_path", F.inline(F.array(*map(entries, FIELD_NAMES))))
-        .select("file_path", "field", F.explode_outer("by_label").alias("label", "value"))
-    )
-    return values.groupBy("file_path", "label").agg(
-        *[
-            F.first(F.when(F.col("field") == name, F.col("value")), ignorenulls=True).alias(name)
-            for name in FIELD_NAMES
-        ]
+        .selectExpr("_metadata.file_path", f"inline(array({fields}))")
+        .selectExpr("file_path", "field", "explode_outer(by_label) AS (label, value)")
     )
+    # A cast alone would read numbers out of texts and booleans.
+    fits = {"string": "true", "double": "schema_of_variant(value) NOT IN ('STRING', 'BOOLEAN')"}
+    gathered = [
+        f"max(if(field = '{name}' AND {fits[kind]}, try_cast(value AS {kind}), NULL)) AS {name}"
+        for name, kind in FIELD_TYPES.items()
+    ]
+    return values.groupBy("file_path", "label").agg(*map(F.expr, gathered))

@@ -95,7 +95,8 @@ class MessageLedger:
         """Store and return the rows of those messages that no earlier batch had."""
         if not self.table.has(load):
             # A date holds far more than a batch, so it is narrowed to the batch's ids first.
-            replays = self.table.read_near(batch).join(batch, "message_id", "left_semi")
+            ids = batch.select("message_id").distinct()
+            replays = self.table.read_near(batch).join(ids, "message_id", "left_semi")
             self.table.append(self._extract(batch).join(replays, "message_id", "left_anti"), load)
         self.table.compact()
         return self.table.read_last_load(load.source)

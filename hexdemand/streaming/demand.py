@@ -136,7 +136,17 @@ class SurgeAlerts(BatchwiseJob):
         arrived = stage(_add_up_hours(fresh.withColumn("n_trips", F.lit(1))), "hours")
         # Alerts are committed before the counts, so a repeated batch sees the same earlier counts.
         if not self._alerts.has(load):
-            self._alerts.append(_raise_alerts(fresh, self._surging_hours(arrived)), load)
+            receipts, surging = concurrently(
+                self.spark,
+                [
+                    lambda: Distribution(fresh, ["h3_cell", "slot"], "received_at"),
+                    lambda: self._surging_hours(arrived),
+                ],
+            )
+            alerts = receipts.at_rank(F.col("nth"), surging).withColumns(
+                {"hour_start": clock.start_of(F.col("slot")), "raised_at": F.col("received_at")}
+            )
+            self._alerts.append(alerts, load)
         self._counts.append(arrived, load)
         self._counts.compact(_add_up_hours)
 
@@ -166,13 +176,5 @@ class SurgeAlerts(BatchwiseJob):
         return stage(surging.select(*hour, "usual_trips", "trips_needed", "nth"), "surges")
 
 
-def _raise_alerts(fresh: DataFrame, surging: DataFrame) -> DataFrame:
-    trips = fresh.join(surging, ["h3_cell", "slot"])
-    completing = Distribution(trips, surging.columns, "received_at").at_rank(F.col("nth"))
-    return completing.withColumns(
-        {"hour_start": clock.start_of(F.col("slot")), "raised_at": F.col("received_at")}
-    )
-
-
 def _add_up_hours(counts: DataFrame) -> DataFrame:
     return counts.groupBy("h3_cell", "slot").agg(F.sum("n_trips").alias("n_trips"))

@@ -81,7 +81,7 @@ def test_ranks_are_exact_in_a_group_that_spans_many_blocks(spark):
     spread = Distribution(frame(spark, rows, "wanted int, value int"), ["wanted"], "value")
     assert spread.counts.where("wanted = 700").select("block").distinct().count() > 2
     assert rows_of(spread.at_rank(F.col("wanted"))) == sorted(
-        (rank, len(own), sorted(own)[rank - 1]) for rank, own in values.items() if rank <= len(own)
+        (rank, sorted(own)[rank - 1], len(own)) for rank, own in values.items() if rank <= len(own)
     )
 
 

@@ -1,3 +1,4 @@
+import json
 import random
 from datetime import UTC, date, datetime, timedelta
 
@@ -126,8 +127,8 @@ def test_mistyped_fields_cost_only_themselves(spark):
     found = apply(spark, texts, "string", lambda _: decoded)
     assert [tuple(fields.values()) for fields in found] == [
         ("then", 15.0, -17.0),
-        (None, None, None),
-        (None, None, None),
+        ("20250501", None, None),
+        ('["then"]', None, None),
         (None, None, 2.0),
     ]
 
@@ -135,7 +136,7 @@ def test_mistyped_fields_cost_only_themselves(spark):
 def test_only_one_whole_json_value_is_decoded(spark):
     # Texts corrupted on purpose.
     objects = [None, "", "null", "7", "[{}]", "{} x", "{}, {}", "{}]", "{"]
-    objects += ["{'a': 1}", '{"a": NaN}']
+    objects += ["{'a': 1}", '{"a": NaN}', '{"LatitudeStart": [x]}', '{"LatitudeStart": "a\n}']
     arrays = ["", "null", "{}", "[1]", "[null]", "[[]]", "[{},]", "[{}", "[] []", "[], []", "[]]"]
 
     def decodes(texts, decode):
@@ -143,3 +144,29 @@ def test_only_one_whole_json_value_is_decoded(spark):
 
     assert decodes([" {\n} ", *objects], records.decode_record) == [True] + [False] * len(objects)
     assert decodes(["[]", *arrays], records.decode_records) == [True] + [False] * len(arrays)
+
+
+def test_decoding_agrees_with_the_python_parser_on_damaged_files(spark):
+    draw = random.Random(1)
+    values = ["15.5", "-17", "1E2", '"15.5"', '""', '"NaN"', "true", "null", '[1, {"a": "]}"}]']
+
+    def damaged_file() -> str:
+        """A made-up file, with one character replaced, added or dropped on purpose."""
+        objects = [
+            f'{{"{draw.choice(["LatitudeStart", "Other"])}": {draw.choice(values)}}}'
+            for _ in range(3)
+        ]
+        text = f"[{', '.join(objects)}]"
+        at = draw.randrange(len(text))
+        return text[:at] + draw.choice(["", *'{}[],:"\\\n x0']) + text[at + draw.randrange(2) :]
+
+    def latitudes(text: str) -> list | None:
+        try:
+            found = [fields.get("LatitudeStart") for fields in json.loads(text)]
+        except ValueError:
+            return None
+        return [value if type(value) in (int, float) else None for value in found]
+
+    texts = [damaged_file() for _ in range(3000)]
+    found = apply(spark, texts, "string", lambda text: records.decode_records(text).LatitudeStart)
+    assert found == [latitudes(text) for text in texts]
