@@ -103,12 +103,14 @@ def anchor_id(slot: Column) -> Column:
 
 def slot_of_id(anchor: Column | str = "id_timestamp") -> Column:
     """The inverse of `anchor_id`."""
-    year, month, day, hour, minute = (
-        F.substring(anchor, position, length).cast("int")
-        for position, length in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2))
-    )
+    hour, minute = (F.substring(anchor, position, 2).cast("int") for position in (12, 15))
     within_day = hour * HOUR + (minute * 60 / SLOT_SECONDS).cast("int")
-    return F.unix_date(F.make_date(year, month, day)) * DAY + within_day
+    return F.unix_date(date_of_id(anchor).cast("date")) * DAY + within_day
+
+
+def date_of_id(anchor: Column | str = "id_timestamp") -> Column:
+    """The date of an anchor id, as the text ``yyyy-MM-dd``."""
+    return F.replace(F.substring(anchor, 1, 10), F.lit("_"), F.lit("-"))
 
 
 def window_bounds(slot: Column) -> list[Column]:

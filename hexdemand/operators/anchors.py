@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexdemand.functions import clock
+from hexdemand.functions.evaluation import once
 from hexdemand.periods import DAY, SLOT_SECONDS, slot_at
 from hexdemand.sources.scratch import stage
 
@@ -54,7 +55,7 @@ class Anchors:
     @classmethod
     def from_rows(cls, rows: DataFrame, slot: Column) -> Anchors:
         """The distinct values of `slot` in `rows`, leaving out those that no trip can reach."""
-        slots = rows.select(slot.alias("slot")).where(F.col("slot").between(EARLIEST, LATEST))
+        slots = rows.select(once(slot).alias("slot")).where(F.col("slot").between(EARLIEST, LATEST))
         chosen = stage(slots.distinct(), "anchors")
         by_day = chosen.select(clock.day_of(F.col("slot"))).distinct()
         days = sorted(day for (day,) in by_day.collect())

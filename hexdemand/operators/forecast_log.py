@@ -89,7 +89,7 @@ def revisions(log: DataFrame) -> DataFrame:
 
 
 def logged_anchors(log: DataFrame) -> Anchors:
-    return Anchors.from_rows(log, clock.slot_of_id())
+    return Anchors.from_rows(log.select("id_timestamp").distinct(), clock.slot_of_id())
 
 
 def reconcile(log: DataFrame, buckets: DataFrame, anchors: Anchors) -> DataFrame:

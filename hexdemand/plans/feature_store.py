@@ -76,9 +76,10 @@ def roll_forward(
 def compare_features(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per ``anchor_date``, how many rows `new` inserts, updates, deletes and leaves unchanged."""
     values = [(name, kind) for name, kind in new.dtypes if name not in KEY]
-    packed = F.struct(*[name for name, _ in values])
-    pairs = old.select(*KEY, packed.alias("old")).join(
-        new.select(*KEY, packed.alias("new")), list(KEY), "full"
+    # Slots sort much faster than anchor ids, whose first characters are nearly all alike.
+    key, packed = [anchor_slot().alias("slot"), "h3_cell"], F.struct(*dict(values))
+    pairs = old.select(*key, packed.alias("old")).join(
+        new.select(*key, packed.alias("new")), ["slot", "h3_cell"], "full"
     )
     change = (
         F.when(F.col("old").isNull(), "inserted")
@@ -87,7 +88,7 @@ def compare_features(old: DataFrame, new: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     return (
-        pairs.select(clock.date_of(clock.slot_of_id()).alias("anchor_date"), change.alias("change"))
+        pairs.select(clock.date_of(F.col("slot")).alias("anchor_date"), change.alias("change"))
         .groupBy("anchor_date")
         .agg(*[F.count_if(F.col("change") == name).alias(f"n_{name}") for name in _CHANGES])
     )

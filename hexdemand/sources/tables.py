@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from hexdemand.columns import MOVING_AVERAGES, NODE_SCHEMA, SCORED_SCHEMA, WINDOW_BOUNDS
 from hexdemand.functions import clock
+from hexdemand.sources import files
 
 SCHEMAS = {
     "raw_trips": (
@@ -30,9 +31,14 @@ SCHEMAS = {
     "cell_lookups": "lookup_id bigint, id_timestamp string, h3_cell string",
 }
 
+_JSON_TABLES = ("trip_files", "trip_feed")
+_JSON_BYTES_PER_TASK = 256 * 1024
+_LEAST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return _spread_if_dense(rows, folder, name)
 
 
 def read_scored_files(spark: SparkSession, path: str) -> DataFrame:
@@ -60,4 +66,18 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     The path is given as a pattern because Spark streams a plain path only if it is a folder, and a
     table may also be a single file.
     """
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{folder}/{{{name}.parquet}}")
+    rows = spark.readStream.schema(SCHEMAS[name]).parquet(f"{folder}/{{{name}.parquet}}")
+    return _spread_if_dense(rows, folder, name)
+
+
+def _spread_if_dense(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Shuffle a table of JSON texts that is too small to give every core a split of its own.
+
+    JSON compresses so well that one split can hold far more work than the shuffle costs.
+    """
+    if name not in _JSON_TABLES:
+        return rows
+    size = files.size_of(rows.sparkSession, f"{folder}/{name}.parquet")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _JSON_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _LEAST_SPLIT_BYTES else rows

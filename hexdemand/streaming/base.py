@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hexdemand.functions import clock
@@ -65,15 +66,16 @@ class BatchwiseJob(StreamJob):
 
         return stream.writeStream.foreachBatch(run)
 
-    def _table_by_date(self, name: str, schema: str, slot: Column) -> VersionedTable:
-        date = clock.date_of(slot)
+    def _table_by_date(self, name: str, schema: str, date: Column | None = None) -> VersionedTable:
+        """A table by `date`, which is that of its ``slot`` column unless given."""
+        date = clock.date_of(F.col("slot")) if date is None else date
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, "date", date)
 
     def _table_by_shard(self, name: str, schema: str, shard: Column) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, "shard", shard)
 
     def _ledger(self, name: str, schema: str, extract: Extract) -> MessageLedger:
-        table = self._table_by_date(name, schema, clock.slot_of("received_at"))
+        table = self._table_by_date(name, schema, clock.date_of(clock.slot_of("received_at")))
         return MessageLedger(table, extract)
 
     def _trip_ledger(self, grid: Grid) -> MessageLedger:

@@ -15,6 +15,7 @@ from hexdemand.operators.signals import weekly_averages
 from hexdemand.operators.trips import is_valid, start_slot
 from hexdemand.periods import HOUR
 from hexdemand.plans.bucket_store import BucketStore
+from hexdemand.session import concurrently
 from hexdemand.sources import files
 from hexdemand.sources.scratch import stage
 from hexdemand.sources.versioned import Load
@@ -24,6 +25,7 @@ _WINDOW_SCHEMA = (
     "prediction_date_time_start timestamp, prediction_date_time_end timestamp, h3_cell string, "
     "trip_count bigint"
 )
+_HOUR_COUNT_SCHEMA = "h3_cell string, slot int, n_trips bigint"
 _ALERT_SCHEMA = (
     "h3_cell string, hour_start timestamp, usual_trips double, trips_needed bigint, "
     "raised_at timestamp"
@@ -41,7 +43,7 @@ class BucketCounts(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, grid: Grid = CITY_GRID):
         super().__init__(spark, folder)
         self._trips = self._trip_ledger(grid)
-        self._buckets = self._table_by_date("buckets", BUCKET_SCHEMA, F.col("slot"))
+        self._buckets = self._table_by_date("buckets", BUCKET_SCHEMA)
 
     def process(self, batch: DataFrame, load: Load) -> None:
         fresh = self._trips.admit(batch, load)
@@ -124,10 +126,9 @@ class SurgeAlerts(BatchwiseJob):
         super().__init__(spark, folder)
         self._history, self._factor, self._min_trips = history, factor, min_trips
         self._trips = self._trip_ledger(grid)
-        self._counts = self._table_by_date(
-            "hour_counts", "h3_cell string, slot int, n_trips bigint", F.col("slot")
-        )
-        self._alerts = self._table_by_date("alerts", _ALERT_SCHEMA, clock.slot_of("hour_start"))
+        self._counts = self._table_by_date("hour_counts", _HOUR_COUNT_SCHEMA)
+        alert_date = clock.date_of(clock.slot_of("hour_start"))
+        self._alerts = self._table_by_date("alerts", _ALERT_SCHEMA, alert_date)
 
     def process(self, batch: DataFrame, load: Load) -> None:
         fresh = self._trips.admit(batch, load).select(

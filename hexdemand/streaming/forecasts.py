@@ -55,9 +55,9 @@ class ForecastAccuracy(BatchwiseJob):
         super().__init__(spark, folder)
         self._history = history
         self._trips = self._trip_ledger(grid)
-        self._buckets = self._table_by_date("buckets", BUCKET_SCHEMA, F.col("slot"))
-        self._runs = self._table_by_date("runs", SCHEMAS["forecast_log"], clock.slot_of_id())
-        self._figures = self._table_by_date("figures", _ACCURACY_SCHEMA, clock.slot_of_id())
+        self._buckets = self._table_by_date("buckets", BUCKET_SCHEMA)
+        self._runs = self._table_by_date("runs", SCHEMAS["forecast_log"], clock.date_of_id())
+        self._figures = self._table_by_date("figures", _ACCURACY_SCHEMA, clock.date_of_id())
 
     @staticmethod
     def interleave(forecasts: DataFrame, messages: DataFrame) -> DataFrame:

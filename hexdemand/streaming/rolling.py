@@ -66,9 +66,7 @@ class RollingForecast(BatchwiseJob):
         super().__init__(spark, folder)
         self._history, self._load_nodes = history, load_nodes
         self._trips = self._trip_ledger(grid)
-        self._live = self._table_by_date(
-            "buckets", f"{BUCKET_SCHEMA}, {KNOWN_FROM} int", F.col("slot")
-        )
+        self._live = self._table_by_date("buckets", f"{BUCKET_SCHEMA}, {KNOWN_FROM} int")
         self._issued = PartitionedTable(
             spark, f"{folder}/forecasts", _ISSUED_SCHEMA, ("from_anchor",), "json"
         )
