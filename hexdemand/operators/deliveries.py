@@ -1,7 +1,7 @@
 """Whole monthly files as depots deliver them, possibly broken and possibly more than once.
 
 A delivery has ``delivery_id``, ``folder`` (the depot), ``file_name``, ``delivered_at`` and
-``file_text``. Texts are decoded where they are read, and only their records are shuffled.
+``file_text``. Texts are decoded before any grouping, so only their records are shuffled.
 """
 
 from collections.abc import Sequence
@@ -50,7 +50,8 @@ def delivered_records(deliveries: DataFrame, months: Sequence[str] | None = None
 
 def keep_last_delivery(rows: DataFrame) -> DataFrame:
     """Of rows that stem from deliveries, those of the last delivery of each depot's month."""
-    last = rows.groupBy("folder", "file_month").agg(
+    deliveries = rows.select(*DELIVERY).distinct()
+    last = deliveries.groupBy("folder", "file_month").agg(
         F.max(F.struct("delivered_at", "delivery_id"))["delivery_id"].alias("delivery_id")
     )
     return rows.join(last.select("delivery_id"), "delivery_id", "left_semi").select(rows.columns)

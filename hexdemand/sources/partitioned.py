@@ -7,14 +7,18 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hexdemand.session import local_frame, parallelism
+from hexdemand.session import parallelism
 from hexdemand.sources import files
+from hexdemand.sources.commits import CommitLog
 from hexdemand.sources.scratch import stage
 
 Partition = tuple[str, ...]
 
+NO_ROWS = "_NO_ROWS"
+
 
 def spread_by_range(rows: DataFrame, *columns: str) -> DataFrame:
     """Lay out rows for writing many partitions: small ones share a task, a large one is split.
@@ -41,23 +45,36 @@ class PartitionedTable:
     def replace(self, rows: DataFrame, covering: Iterable[Partition] = ()) -> None:
         """Replace the partitions that `rows` fall in and leave all others.
 
-        `covering` names the partitions that `rows` are the whole result for. Those among them that
-        had rows before and get none now are replaced by an empty result.
+        `covering` names the partitions that `rows` are the whole result for. One of those that had
+        rows before and gets none now keeps its files, but is marked with a `NO_ROWS` file and reads
+        as empty until it is written again.
         """
         before = {partition: self.file_names(partition) for partition in covering}
-        writer = self._writer(rows.select(StructType.fromDDL(self.schema).names))
-        writer.partitionBy(*self.partition_by).save(self.folder, partitionOverwriteMode="dynamic")
-        for partition, names in before.items():
-            if names and names == self.file_names(partition):
-                nothing = local_frame(self.spark, [], self.schema).drop(*self.partition_by)
-                self._writer(nothing).save(self._path(partition))
+        rows.select(self._columns).write.partitionBy(*self.partition_by).save(
+            self.folder,
+            self.file_format,
+            mode="overwrite",
+            partitionOverwriteMode="dynamic",
+            ignoreNullFields=False,
+        )
+        outdated = [
+            partition
+            for partition, names in before.items()
+            if names and NO_ROWS not in names and names == self.file_names(partition)
+        ]
+        if outdated:
+            self._marks.commit({"partitions": self._emptied() + outdated})
+        for partition in outdated:
+            files.create_text(self.spark, self._mark_of(partition), "")
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions without listing the others."""
         paths = [self.folder] if partitions is None else map(self._path, partitions)
         present = files.existing(self.spark, paths)
         rows = files.scan(self.spark, present, self.schema, self.file_format, basePath=self.folder)
-        return rows.select(StructType.fromDDL(self.schema).names)
+        if emptied := ["/".join(partition) for partition in self._emptied()]:
+            rows = rows.where(~F.concat_ws("/", *self.partition_by).isin(emptied))
+        return rows.select(self._columns)
 
     def partition_values(self) -> list[str]:
         """The values of the first partition column that have a folder."""
@@ -75,6 +92,18 @@ class PartitionedTable:
         levels = zip(self.partition_by, partition, strict=True)
         return "/".join([self.folder, *[f"{column}={value}" for column, value in levels]])
 
-    def _writer(self, rows: DataFrame):
-        writer = rows.write.format(self.file_format).mode("overwrite")
-        return writer.option("ignoreNullFields", False)
+    def _mark_of(self, partition: Partition) -> str:
+        return f"{self._path(partition)}/{NO_ROWS}"
+
+    def _emptied(self) -> list[Partition]:
+        listed = map(tuple, self._marks.current().get("partitions", []))
+        return [entry for entry in listed if files.exists(self.spark, self._mark_of(entry))]
+
+    @property
+    def _marks(self) -> CommitLog:
+        """Where marks were placed, so that readers needn't look into every partition."""
+        return CommitLog(self.spark, f"{self.folder}/_marks")
+
+    @property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names

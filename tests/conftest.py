@@ -19,7 +19,8 @@ def spark():
     """A session whose zone is far from UTC and has summer time, which no result may depend on."""
     session = (
         session_builder("hexdemand-tests")
-        .master("local[4]")
+        .master("local[8]")
+        .config("spark.default.parallelism", "4")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "Australia/Adelaide")
         .config("spark.sql.codegen.cache.maxEntries", "5000")

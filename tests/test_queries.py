@@ -1,6 +1,7 @@
 """Every query against its SQL statement, on odd rows and on empty tables."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -17,22 +18,38 @@ def statement_of(name: str) -> str | None:
     return getattr(statements, name.removeprefix("stream_").removeprefix("approx_").upper(), None)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_matches_its_sql(spark, odd_dir, name):
-    result, expected = QUERIES[name](spark, odd_dir), run_sql(odd_dir, statement_of(name))
-    assert expected.num_rows > 0
-    assert_scalable(result)
-    assert_same_rows(result, expected)
+@pytest.fixture(scope="class")
+def started(request, spark):
+    """The selected queries of a test class, started side by side since tiny jobs mostly wait."""
+    data_dir = request.getfixturevalue(request.cls.tables)
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(QUERIES[name], spark, data_dir) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_A_MODEL])
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    every_training_anchor = 91 * 144
-    expected = every_training_anchor if name == "candidate_coverage" else 0
-    assert QUERIES[name](spark, empty_dir).toArrow().num_rows == expected
+class TestOddRows:
+    tables = "odd_dir"
 
+    @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
+    def test_query_matches_its_sql(self, started, odd_dir, name):
+        expected = run_sql(odd_dir, statement_of(name))
+        assert expected.num_rows > 0
+        assert_scalable(started[name].result())
+        assert_same_rows(started[name].result(), expected)
 
-@pytest.mark.parametrize("name", NEED_A_MODEL)
-def test_forecast_fails_without_a_model(spark, empty_dir, name):
-    with pytest.raises(NoModelError):
-        QUERIES[name](spark, empty_dir)
+
+class TestEmptyTables:
+    tables = "empty_dir"
+
+    @pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_A_MODEL])
+    def test_there_are_no_rows(self, started, name):
+        every_training_anchor = 91 * 144
+        expected = every_training_anchor if name == "candidate_coverage" else 0
+        assert started[name].result().toArrow().num_rows == expected
+
+    @pytest.mark.parametrize("name", NEED_A_MODEL)
+    def test_forecast_fails_without_a_model(self, started, name):
+        with pytest.raises(NoModelError):
+            started[name].result()

@@ -87,7 +87,12 @@ def test_replacing_partitions_leaves_the_others(spark, folder, file_format):
     table.replace(frame(spark, [("01", 1.0), ("02", None), ("03", 3.0)], schema))
     table.replace(frame(spark, [("01", 9.0)], schema), covering=[("01",), ("03",), ("04",)])
     assert rows_of(table.read()) == [("01", 9.0), ("02", None)]
-    assert rows_of(table.read([("02",), ("04",)])) == [("02", None)]
+    assert rows_of(table.read([("02",), ("03",), ("04",)])) == [("02", None)]
+
+    table.replace(frame(spark, [], schema), covering=[("02",), ("03",)])
+    assert rows_of(table.read()) == [("01", 9.0)]
+    table.replace(frame(spark, [("03", 4.0)], schema))
+    assert rows_of(table.read()) == [("01", 9.0), ("03", 4.0)]
 
 
 @pytest.mark.parametrize("partition", [(), ("",), ("01/../..",)])
