@@ -22,6 +22,11 @@ def compiled_apart(value: Column) -> Column:
     return F.get(F.transform(F.array(value), lambda same: same), 0)
 
 
+def task_group(groups: int = 64) -> Column:
+    """An extra grouping key, so that no single task has to merge the sketches of all others."""
+    return (F.spark_partition_id() % groups).alias("task_group")
+
+
 def shard_of(key: Column | str, shards: int) -> Column:
     """A number below `shards` that depends on the key alone, so retried tasks agree on it."""
     return F.pmod(F.xxhash64(key), shards).cast("int")

@@ -44,8 +44,8 @@ class ModelRun:
     def write_metrics(self, held_out: dict) -> None:
         """Record the model's `error_metrics` on examples that it was not fitted to."""
         record = {"id_date": str(self.id_date)}
-        record |= {name: held_out.get(name) for name in ("mae", "rmse", "r2")}
-        record |= {"n_test_samples": held_out.get("n_samples", 0), "model_file": self.model_file}
+        record |= {name: held_out[name] for name in ("mae", "rmse", "r2")}
+        record |= {"n_test_samples": held_out["n_samples"], "model_file": self.model_file}
         self.write_record("metrics", record)
 
     def write_report(self, name: str, rows: DataFrame) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hexdemand.columns import FEATURES, KEY, LAGS, MOVING_AVERAGES, YEAR_AGO
 from hexdemand.functions import clock
+from hexdemand.functions.evaluation import task_group
 from hexdemand.functions.scores import accuracy, error_metrics, rounded
 from hexdemand.operators.demand import PERCENTILES
 from hexdemand.operators.examples import anchor_month, anchor_slot
@@ -17,8 +18,8 @@ from hexdemand.sources.scratch import stage
 
 # Rules of thumb that a model should beat, and the feature that each one predicts.
 _BASELINES = {"last_hour": LAGS[0], "weekly_average": MOVING_AVERAGES[0], "year_ago": YEAR_AGO}
-# Estimated quantiles are off by at most the inverse of this, as a share of the rows.
-_QUANTILE_ACCURACY = 2_000
+# The rank of an estimated quantile is off by at most the inverse of this, as a share of the rows.
+_QUANTILES_KEPT = 1_000
 _HIGHEST_BAND = 5
 
 
@@ -81,14 +82,28 @@ def regression_metrics(rows: DataFrame) -> DataFrame:
 
 
 def error_quantiles(rows: DataFrame) -> DataFrame:
-    """The greatest error and estimated percentiles of the error, per month and for ``all``."""
-    shares = [percent / 100 for percent in PERCENTILES]
-    estimates = F.percentile_approx(_error(), shares, _QUANTILE_ACCURACY)
+    """The greatest error and estimated percentiles of the error, per month and for ``all``.
+
+    Each group of tasks boils its errors down to evenly spaced quantiles. These then stand for the
+    group's rows, weighted by their number.
+    """
+    spaced = ", ".join(f"{(step + 0.5) / _QUANTILES_KEPT}D" for step in range(_QUANTILES_KEPT))
+    summaries = (
+        rows.withColumn("error", _error())
+        .groupBy("score_month", task_group())
+        .agg(
+            F.count("*").alias("n"),
+            F.max("error").alias("max_error"),
+            F.expr(f"percentile_approx(error, array({spaced}), {2 * _QUANTILES_KEPT}) AS kept"),
+        )
+        .select("score_month", "n", "max_error", F.posexplode("kept").alias("step", "error"))
+    )
+    estimates = F.percentile("error", [percent / 100 for percent in PERCENTILES], F.col("n"))
     return (
-        rows.rollup("score_month")
+        summaries.rollup("score_month")
         .agg(
-            F.count("*").alias("n_rows"),
-            F.max(_error()).alias("max_error"),
+            F.sum(F.when(F.col("step") == 0, F.col("n"))).alias("n_rows"),
+            F.max("max_error").alias("max_error"),
             *[estimates[index].alias(f"p{percent}") for index, percent in enumerate(PERCENTILES)],
         )
         .fillna("all", "score_month")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hexdemand.models.rhythms import cell_profiles, cluster_profiles
 from hexdemand.operators.demand import hot_pickups
+from hexdemand.operators.quality import error_quantiles
 from hexdemand.operators.ranks import Distribution
 from hexdemand.operators.zones import label_zones
 from hexdemand.periods import slot_at
@@ -53,13 +54,12 @@ def test_hot_pickups_among_more_points_than_the_sketch_holds(spark):
     assert found == pytest.approx({0.0: 99_709, 1.0: 600}, abs=300)
 
 
-def test_error_quantiles_have_nearly_the_right_rank(spark, data_root):
-    data_dir, errors = str(data_root / "sf0.1"), defaultdict(list)
-    miss = F.abs(F.col("trip_count") - F.col("trip_count_predict"))
-    for month, error in rows_of(inputs.past_predictions(spark, data_dir), "score_month", miss):
+def assert_nearly_right_ranks(predictions, estimates):
+    errors, miss = defaultdict(list), F.abs(F.col("trip_count") - F.col("trip_count_predict"))
+    for month, error in rows_of(predictions, "score_month", miss):
         errors[month].append(error)
         errors["all"].append(error)
-    estimates = rows_of(reports.approx_error_quantiles(spark, data_dir))
+    estimates = rows_of(estimates)
     assert len(estimates) == len(errors)
     for month, n_rows, greatest, *quantiles in estimates:
         own = np.array(errors[month])
@@ -69,6 +69,25 @@ def test_error_quantiles_have_nearly_the_right_rank(spark, data_root):
             assert (own <= value).sum() >= (share - 0.002) * n_rows - 1
 
 
+def test_error_quantiles_of_the_tables(spark, data_root, odd_dir):
+    for data_dir in (str(data_root / "sf0.1"), odd_dir):
+        estimates = reports.approx_error_quantiles(spark, data_dir)
+        assert_nearly_right_ranks(inputs.past_predictions(spark, data_dir), estimates)
+
+
+def test_error_quantiles_of_tasks_with_unlike_sizes_and_errors(spark):
+    predictions = (
+        spark.range(0, 200_000, numPartitions=70)
+        .where("id % (1 + id div 5000) = 0")
+        .selectExpr(
+            "if(id % 7 = 0, '2025-01', '2025-02') AS score_month",
+            "0L AS trip_count",
+            "sqrt(id) AS trip_count_predict",
+        )
+    )
+    assert_nearly_right_ranks(predictions, error_quantiles(predictions))
+
+
 def test_ranks_are_exact_in_a_group_that_spans_many_blocks(spark):
     draw = random.Random(3)
     values = {

@@ -2,6 +2,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
 from hexdemand.columns import KEY, MODEL_INPUTS, RAW
@@ -125,6 +126,9 @@ def test_holdout_model(spark, data_dir, examples):
     assert errors.n_train == n_between(examples, "", "2025_04_30_23_00_00")
     assert errors.n_samples == n_between(examples, "2025_05", "2025_06")
     assert errors.r2 > 0.4
+    for metric in ("mae", "rmse", "r2"):
+        evaluator = RegressionEvaluator(predictionCol=RAW, labelCol="trip_count", metricName=metric)
+        assert errors[metric] == pytest.approx(evaluator.evaluate(predictions))
 
 
 def test_walk_forward_predicts_every_later_month(spark, data_dir, examples):
