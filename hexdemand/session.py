@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _MAX_CONCURRENT_JOBS = 6
 
 
@@ -30,10 +31,20 @@ def session_builder(name: str = "hexdemand") -> SparkSession.Builder:
     )
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def parallelism(spark: SparkSession) -> int:
-    """Tasks for a step whose work is far greater than its input size suggests."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    """Tasks for a step whose work is far greater than its input size suggests.
+
+    It is the number of shuffle partitions or of cores, whichever is greater. Spark's default of 200
+    partitions is meant for clusters, so it doesn't count on one machine.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if runs_on_one_machine(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), cores)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:

@@ -212,6 +212,21 @@ def test_forecasts_go_on_while_a_model_trains(spark, tmp_path, folder, feed, mon
     ]
 
 
+def test_a_failed_training_leaves_the_old_model_in_use(spark, folder, feed, monkeypatch, caplog):
+    may = date(2025, 5, 1)
+    registry = ModelRegistry(spark, f"{folder}/models")
+    registry.adopt(frame(spark, [(may, 0, 0, "leaf", 0.0, -1, -1, 1.0)], NODE_SCHEMA), may)
+
+    def failing_training(*_):
+        raise MemoryError
+
+    monkeypatch.setattr(rolling, "train_on_buckets", failing_training)
+    job = rolling.RetrainingForecast(spark, folder, BucketStore(spark, f"{folder}/none"), registry)
+    feed.add(messages((1, "2025-06-05T00:06", "2025-06-05T00:05Z"), (2, "2025-06-05T00:10", None)))
+    assert rows_of(job.catch_up(feed.stream), "id_date") == [(may,)]
+    assert "Training for 2025-06-01 failed" in caplog.text
+
+
 def test_a_replay_switches_to_the_retrained_model_after_a_day(spark, odd_dir):
     forecasts = streams.stream_retrain_and_swap(spark, odd_dir)
     expected = run_sql(odd_dir, streams_sql.ROLLING_FORECAST).select(KEY)
