@@ -110,7 +110,8 @@ def fit_classifier(
         return np.column_stack([features(rows[:, :-1]), rows[:, -1] - mean_label])
 
     sums = gram_matrix(examples, F.col("example"), design, n_features + 1)
-    inverse = np.linalg.inv(sums[:-1, :-1] + ridge * np.eye(n_features))
+    # By eigenvalues, since OpenBLAS's threaded LU can deadlock in a process that has forked a JVM.
+    inverse = np.linalg.pinv(sums[:-1, :-1] + ridge * np.eye(n_features), hermitian=True)
     weights = inverse @ sums[:-1, -1]
 
     def left_out_score(rows: np.ndarray) -> np.ndarray:
