@@ -132,6 +132,7 @@ def _compare_tiles(distinct: DataFrame, threshold: float, tile_rows: int) -> Dat
     axes = spark.sparkContext.broadcast(principal_axes(distinct))
 
     def compare(tiles: pa.Table) -> pa.Table:
+        tiles = tiles.sort_by("part")
         serials, ids, copies, parts = (
             tiles[name].to_numpy() for name in ("serial", "first_id", "copies", "part")
         )
