@@ -22,7 +22,7 @@ UNKNOWN_SENTENCE = "other"
 # A single line break only wraps a sentence, except before a line that starts a notice.
 _SENTENCE_END = "|".join(
     [
-        r"[.!?:](?<!\bv\.)(?<!identifier:)\s",
+        r"[.!?:](?=\s)(?<!\bv\.|identifier:)",
         r"\n[ \t\r/*#;-]*+\n",
         r"\n(?=[ \t/*#;-]*+(?:spdx|copyright [(©\d]|all rights|(?:licen[sc]|releas)ed under))",
     ]
@@ -55,7 +55,9 @@ def scan_licenses(
         known = F.transform(F.array(_normalise(sentence)), lambda words: _identify(words, sentences))
         return F.coalesce(F.when(has_cue(sentence), known[0]), F.lit(UNKNOWN_SENTENCE))
 
-    all_names = F.transform(F.split(lowered, _SENTENCE_END), name_of)
+    # What has no letter, such as the number of a list item, doesn't come between two sentences.
+    worded = F.filter(F.split(lowered, _SENTENCE_END), lambda sentence: sentence.rlike(r"\p{L}"))
+    all_names = F.transform(worded, name_of)
     none = F.array().cast("array<string>")
     return (
         docs.withColumn(lowered, F.lower(text_or_empty(text)))
