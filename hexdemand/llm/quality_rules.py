@@ -41,14 +41,14 @@ class QualityRules:
             return F.lit(0.0)
         return score_rows(_rule_statistics(statistics), self.forest.anomaly)
 
-    def keeps(self, statistics: Column) -> Column:
-        return ~base_failed(statistics) & (self.anomaly(statistics) < self.max_anomaly)
+    def keeps(self, statistics: Column, anomaly: Column) -> Column:
+        return ~base_failed(statistics) & (anomaly < self.max_anomaly)
 
     def apply(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """The rows that are kept, unchanged. Each is judged by its own text, without a shuffle."""
-        statistics = unused_name(docs, "statistics")
-        measured = docs.withColumn(statistics, text_statistics(text))
-        return measured.where(self.keeps(F.col(statistics))).drop(statistics)
+        name = unused_name(docs, "statistics")
+        is_kept = self.keeps(F.col(name), self.anomaly(F.col(name)))
+        return docs.withColumn(name, text_statistics(text)).where(is_kept).drop(name)
 
 
 def base_failed(statistics: Column) -> Column:

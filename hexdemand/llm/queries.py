@@ -36,7 +36,7 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.max("payload").alias("payload_bytes"), F.count("*").alias("n_pages")
     )
     return attach_groups(records, stage(payloads, "payloads"), ["payload_digest"], "n_pages").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 
 
@@ -101,10 +101,10 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     rules = fit_rules(measured, read_table(spark, sf_dir, "labels"))
     statistics = F.col("statistics")
     reported = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return measured.select(
+    return measured.withColumn("anomaly", rules.anomaly(statistics)).select(
         "doc_id",
         *[statistics[name].alias(name) for name in reported],
         base_failed(statistics).alias("base_failed"),
-        rules.keeps(statistics).alias("kept"),
-        rules.anomaly(statistics).alias("anomaly"),
+        rules.keeps(statistics, F.col("anomaly")).alias("kept"),
+        "anomaly",
     )

@@ -1,7 +1,10 @@
 """The steps from raw documents to training tokens, with their production settings.
 
-Each takes the session, the documents so far, and the folder that holds the ``labels`` table. All
-but the last return rows of their input unchanged, with whatever columns it has.
+Each takes the session, the documents so far, and the folder of tables. All but the last return
+rows of their input unchanged, with whatever columns it has.
+
+The quality models learn from the folder's ``documents`` and ``labels``. What an earlier filter kept
+would hold too few bad examples to learn from.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,13 +27,14 @@ MAX_EPOCHS = 3
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, too short, repetitive, or unlike those labelled good."""
-    return fit_rules(measure_documents(docs), read_table(spark, sf_dir, "labels")).apply(docs)
+    measured = measure_documents(read_table(spark, sf_dir, "documents"))
+    return fit_rules(measured, read_table(spark, sf_dir, "labels")).apply(docs)
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that score low. If none of them is labelled bad, none is dropped."""
-    classifier = fit_classifier(measure_documents(docs), training_labels(spark, sf_dir))
-    return classifier.apply(docs, MIN_QUALITY_SCORE)
+    """Drop documents that score low. A null text scores as an empty one does."""
+    measured = measure_documents(read_table(spark, sf_dir, "documents"))
+    return fit_classifier(measured, training_labels(spark, sf_dir)).apply(docs, MIN_QUALITY_SCORE)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
