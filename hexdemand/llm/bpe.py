@@ -52,7 +52,11 @@ def decode(
 
 
 def round_trip(
-    docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text", keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    *,
+    text: str = "text",
+    keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Encode and decode in one pass, to store the ids and check that they give the text back.
 

@@ -6,7 +6,7 @@ Adjacent turns of one role are merged into a message, which reads::
     first turn<|im_sep|>second turn<|im_end|>
 
 and ends with a line break. Inside a role or text, ``<|`` becomes ``<\\|`` and any such run that
-already has backslashes gets one more. So no text can forge a marker, and every text can be restored.
+already has backslashes gets one more. So no text can forge a marker, and each can be restored.
 """
 
 from __future__ import annotations
@@ -31,15 +31,15 @@ def format_chats(
 ) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one formatted text per conversation.
 
-    The result has ``conv_id``, ``part``, ``n_messages``, ``formatted`` and ``loss_spans``: where the
-    text of each turn of the `loss_roles` starts, counting code points from 0, and its length.
+    The result has ``conv_id``, ``part``, ``n_messages``, ``formatted`` and ``loss_spans``: where
+    the text of each turn of the `loss_roles` starts, counting code points from 0, and its length.
 
     So that no conversation outgrows a task, every `turns_per_part` turn numbers are a ``part`` with
-    a row of its own. Turns without a number form a last part, whose number is null. Ties are ordered
-    by role and text, and a repeated row is a repeated turn. Null roles and texts are empty, rows
-    without a ``conv_id`` are one conversation, and other columns are ignored.
+    a row of its own. Turns without a number form a last part, whose number is null. Ties are
+    ordered by role and text, and a repeated row is a repeated turn. Null roles and texts are empty,
+    rows without a ``conv_id`` are one conversation, and other columns are ignored.
     """
-    turn = F.struct("turn", text_or_empty("role").alias("role"), text_or_empty("text").alias("text"))
+    turn = F.struct("turn", *[text_or_empty(name).alias(name) for name in ("role", "text")])
     messages = F.col("messages")
     return (
         turns.groupBy("conv_id", _part(turns_per_part))

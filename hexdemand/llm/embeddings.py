@@ -127,7 +127,7 @@ def similar_strips(
 
 
 def _compare_tiles(distinct: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
-    """For each pair of tiles, the vectors with links: how many, and one link that stands for all."""
+    """Per pair of tiles, the vectors with links: how many, and one link that stands for all."""
     spark = distinct.sparkSession
     axes = spark.sparkContext.broadcast(principal_axes(distinct))
 

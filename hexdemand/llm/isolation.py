@@ -1,4 +1,4 @@
-"""An isolation forest (Liu, Ting and Zhou, 2008): random splits part odd rows from the rest early."""
+"""An isolation forest (Liu, Ting and Zhou, 2008): random splits soon set odd rows apart."""
 
 from __future__ import annotations
 
@@ -27,8 +27,8 @@ class IsolationForest:
     ) -> IsolationForest:
         """Grow each tree on `rows_per_tree` rows drawn from `sample`, which is not empty.
 
-        A split may fall up to a feature's margin outside the values at its node. Otherwise a row far
-        beyond the sample would always keep the company of the sample's outermost row.
+        A split may fall up to a feature's margin outside the values at its node. Otherwise a row
+        far beyond the sample would always keep the company of the sample's outermost row.
         """
         random = np.random.default_rng(seed)
         depth = math.ceil(math.log2(rows_per_tree))
@@ -46,8 +46,8 @@ class IsolationForest:
                     continue
                 feature = features[tree, node] = random.integers(len(margins))
                 values, margin = rows[:, feature], margins[feature]
-                thresholds[tree, node] = random.uniform(values.min() - margin, values.max() + margin)
-                right = values > thresholds[tree, node]
+                split = random.uniform(values.min() - margin, values.max() + margin)
+                thresholds[tree, node], right = split, values > split
                 open_nodes.append((2 * node, level + 1, rows[~right]))
                 open_nodes.append((2 * node + 1, level + 1, rows[right]))
         return cls(features, thresholds, path_lengths, rows_per_tree)

@@ -15,7 +15,7 @@ CATEGORIES = (
 
 
 class Rule(NamedTuple):
-    """`sentences` are identifiers that must follow each other; those ending in ``?`` may be absent."""
+    """`sentences` are identifiers that must follow each other; a final ``?`` makes one optional."""
 
     name: str
     category: str
@@ -23,7 +23,20 @@ class Rule(NamedTuple):
 
 
 # Every known sentence holds one of these in lower case, so sentences without any are passed over.
-CUES = ("licen", "right", "warrant", "permission", "distribut", "released", "domain", "commons", "©")
+CUES = (
+    "licen",
+    "right",
+    "permission",
+    "distribut",
+    "released",
+    "published",
+    "available",
+    "provided",
+    "shared",
+    "terms",
+    "domain",
+    "©",
+)
 
 _UNDER = (
     "(?:licensed|released|distributed|published|available|provided|shared|spdx license identifier)"

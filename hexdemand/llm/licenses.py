@@ -52,7 +52,7 @@ def scan_licenses(
 
     def name_of(sentence: Column) -> Column:
         # The array of one binds the normalised sentence, so that it is worked out only once.
-        known = F.transform(F.array(_normalise(sentence)), lambda words: _identify(words, sentences))
+        known = F.transform(F.array(_normalise(sentence)), lambda s: _identify(s, sentences))
         return F.coalesce(F.when(has_cue(sentence), known[0]), F.lit(UNKNOWN_SENTENCE))
 
     # What has no letter, such as the number of a list item, doesn't come between two sentences.

@@ -71,13 +71,13 @@ def fit_rules(
     """Learn the rules from the labelled rows of `measure_documents` that pass the fixed rules.
 
     The forest is grown on at most `sample_rows` good documents, drawn by hash from those with
-    distinct statistics, so that a large group of copies counts once. The threshold uses all labelled
-    rows: it misjudges the fewest while rejecting at most the share `max_good_lost` of good ones.
-    Unless both kinds are labelled, the forest rejects nothing. See `with_labels` for odd labels.
+    distinct statistics, so that a large group of copies counts once. The threshold uses all
+    labelled rows: it misjudges the fewest while rejecting at most the share `max_good_lost` of good
+    ones. Unless both kinds are labelled, the forest rejects nothing. See also `with_labels`.
     """
     statistics = F.col("statistics")
     labelled = with_labels(measured.where(~base_failed(statistics)), labels)
-    labelled = stage(labelled.select(_rule_statistics(statistics).alias("row"), "label"), "labelled")
+    labelled = stage(labelled.select(_rule_statistics(statistics).alias("row"), "label"), "labels")
     sample = _sample(labelled.where("label = 1"), sample_rows, seed)
     if not len(sample):
         return QualityRules()

@@ -35,7 +35,8 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     payloads = records.groupBy("payload_digest").agg(
         F.max("payload").alias("payload_bytes"), F.count("*").alias("n_pages")
     )
-    return attach_groups(records, stage(payloads, "payloads"), ["payload_digest"], "n_pages").select(
+    payloads = stage(payloads, "payloads")
+    return attach_groups(records, payloads, ["payload_digest"], "n_pages").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 
@@ -65,7 +66,7 @@ def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Tokenize and pack all documents into files, and describe each sequence read back from them."""
+    """Tokenize and pack all documents into files, and describe each sequence that is read back."""
     vocabulary = read_vocabulary()
     layout = Layout(SEQUENCE_LENGTH, vocabulary.special[END_OF_TEXT], len(vocabulary.tokens))
     packed = PackedFolder(spark, new_folder(spark, "packed"))
@@ -87,7 +88,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded text."""
-    return stages.tokenize(spark, read_table(spark, sf_dir, "documents"), sf_dir).drop("token_bytes")
+    docs = read_table(spark, sf_dir, "documents")
+    return stages.tokenize(spark, docs, sf_dir).drop("token_bytes")
 
 
 def simhash_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

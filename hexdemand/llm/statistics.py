@@ -23,7 +23,7 @@ _BYTE_CLASSES = {
     "n_exclamations": b"!",
     "n_stops": b".,;:?",
 }
-_IN_CLASS = np.array([[byte in kind for kind in _BYTE_CLASSES.values()] for byte in range(256)], int)
+_IN_CLASS = np.array([[int(b in kind) for kind in _BYTE_CLASSES.values()] for b in range(256)])
 _WORD_COUNTS = ("n_words", "n_distinct_words", "n_repeat_words", "n_lines", "n_dup_lines")
 STATISTICS = (*_WORD_COUNTS, *_BYTE_CLASSES)
 

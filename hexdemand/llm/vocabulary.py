@@ -77,7 +77,8 @@ class Vocabulary:
         fragments = _binary_array(data, cuts).dictionary_encode()
         encoded = self._encode_fragments(fragments.dictionary, match_special)
         ids = encoded.take(fragments.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values)
+        first_fragments = np.searchsorted(cuts, offsets)
+        return pa.ListArray.from_arrays(ids.offsets.take(first_fragments), ids.values)
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids. Null and unknown ids are skipped, a null list is empty, and
@@ -110,7 +111,7 @@ class Vocabulary:
         longest_first = sorted(self.special, key=len, reverse=True)
         pattern = re.compile(b"|".join(map(re.escape, longest_first)))
         texts = pairwise(offsets.tolist())
-        return [found.span() for start, end in texts for found in pattern.finditer(data, start, end)]
+        return [found.span() for bounds in texts for found in pattern.finditer(data, *bounds)]
 
     def _encode_fragments(self, fragments: pa.Array, match_special: bool) -> pa.ListArray:
         """Tokens are kept at the place of their first byte, with `_NO_TOKEN` at their others."""
@@ -141,7 +142,8 @@ class Vocabulary:
         before[offsets] = after[offsets - 1] = outside
         offers = np.empty(outside + 1, np.int64)
         while True:
-            ranks = self._ranks.get_indexer(ids[changed].astype(np.int64) << 32 | ids[after[changed]])
+            pairs = ids[changed].astype(np.int64) << 32 | ids[after[changed]]
+            ranks = self._ranks.get_indexer(pairs)
             offers[changed] = np.where(ranks < 0, _NO_MERGE, ranks << 32 | changed)
             best = np.minimum.reduceat(offers, offsets)
             best = best[best != _NO_MERGE]

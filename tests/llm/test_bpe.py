@@ -14,7 +14,7 @@ from tests.llm.support import DOCS, prose
 from tests.support import frame, plan_of, rows_of
 
 AWKWARD = [
-    *"'sStd  \n\t\r\x00\x1c\x85\xa0 　​aé中1²!.😀",
+    *"'sStd  \n\t\r\x00\x1c\x85\xa0\u2003\u3000\u200baé中1\u00b2!.😀",
     *["re", "ll", "ve", "<|endoftext|>", "<|endof", "text|>", "a" * 70, "the" * 30, "=" * 65],
 ]
 
@@ -42,7 +42,8 @@ def test_characters_of_every_plane_encode_as_the_library_does(vocabulary, tokeni
 
 def test_a_pair_that_no_token_holds_cuts_a_word(vocabulary):
     assert not any(b"qz" in token for token in vocabulary.tokens.to_pylist())
-    starts = vocabulary.fragment_starts(np.frombuffer(b"Iraqzone", np.uint8), np.array([0, 8]), True)
+    data = np.frombuffer(b"Iraqzone", np.uint8)
+    starts = vocabulary.fragment_starts(data, np.array([0, 8]), match_special=True)
     assert np.flatnonzero(starts).tolist() == [0, 4, 8]
 
 
@@ -60,7 +61,8 @@ def test_other_kinds_of_tokenizer_are_refused():
 
 def test_tables_go_there_and_back(spark, vocabulary, tokenizer, monkeypatch):
     monkeypatch.setattr(bpe, "_SLICE_SIZE", 1000)
-    rows = [(None, "x<|endoftext|>"), (1, None), (2, ""), *[(3, prose(1))] * 2, (4, prose(2, 50_000))]
+    short, long = prose(1), prose(2, 50_000)
+    rows = [(None, "x<|endoftext|>"), (1, None), (2, ""), (3, short), (3, short), (4, long)]
     docs = frame(spark, rows, DOCS).withColumn("token_ids", F.lit("clash")).coalesce(1)
     texts = [text or "" for _, text in rows]
     expected = list(zip([doc_id for doc_id, _ in rows], library_ids(tokenizer, texts), texts))
@@ -70,13 +72,13 @@ def test_tables_go_there_and_back(spark, vocabulary, tokenizer, monkeypatch):
     assert rows_of(bpe.decode(encoded, vocabulary)) == [(n, text) for n, _, text in expected]
     assert "Exchange" not in plan_of(encoded)
     assert rows_of(bpe.round_trip(docs, vocabulary)) == [
-        (doc_id, len(ids), struct.pack(f"<{len(ids)}I", *ids), text) for doc_id, ids, text in expected
+        (n, len(ids), struct.pack(f"<{len(ids)}I", *ids), text) for n, ids, text in expected
     ]
 
 
 def test_broken_input_has_a_defined_result(spark, vocabulary):
     # Bytes that are deliberately not UTF-8.
     broken = spark.sql("SELECT 1L AS doc_id, string(x'61ff62') AS text")
-    assert bpe.round_trip(broken, vocabulary).first().decoded == "a�b"
+    assert bpe.round_trip(broken, vocabulary).first().decoded == "a\ufffdb"
     ids = frame(spark, [(1, None), (2, [None, 64, -1])], "doc_id long, token_ids array<long>")
     assert rows_of(bpe.decode(ids, vocabulary)) == [(1, ""), (2, "a")]

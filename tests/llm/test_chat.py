@@ -46,10 +46,10 @@ def test_no_text_or_role_can_forge_a_turn(spark):
     def hostile() -> str:
         return "".join(draw.choices(HOSTILE, k=draw.randrange(6)))
 
-    chats = [
-        [(draw.choice(["user", "assistant", hostile()]), hostile()) for _ in range(draw.randint(1, 6))]
-        for _ in range(400)
-    ]
+    def turn() -> tuple[str, str]:
+        return draw.choice(["user", "assistant", hostile()]), hostile()
+
+    chats = [[turn() for _ in range(draw.randint(1, 6))] for _ in range(400)]
     turns = [(n, at, *turn) for n, chat in enumerate(chats) for at, turn in enumerate(chat)]
     text = F.col("formatted")
     read = format_chats(frame(spark, turns, TURNS).repartition(3)).select(
@@ -64,7 +64,7 @@ def test_no_text_or_role_can_forge_a_turn(spark):
 
 
 def test_a_long_conversation_is_formatted_in_parts(spark):
-    turns = spark.range(3000).selectExpr("1 AS conv_id", "id AS turn", "'user' AS role", "'a' AS text")
+    turns = frame(spark, [(1, number, "user", "a") for number in range(3000)], TURNS)
     parts = format_chats(turns).select("part", F.size(parse_turns(F.col("formatted"))))
     assert rows_of(parts) == [(0, 1024), (1, 1024), (2, 952)]
 
@@ -74,7 +74,8 @@ def test_odd_turns_are_read_back_in_order(spark, turns_per_part):
     long = prose(1, 100_000)
     in_order = {
         None: [(0, "user", "a"), (5, "assistant", "b")],
-        1: [(-1, None, "c"), (0, "assistant", None), *[(1, "assistant", "d")] * 2, (None, "user", "e")],
+        0: [(-1, None, "c"), (0, "assistant", None), (None, "user", "e")],
+        1: [(1, "assistant", "d"), (1, "assistant", "d")],
         2: [(7, "assistant", "z"), (7, "user", "x"), (7, "user", "y"), (8, "assistant", long)],
     }
     rows = [(conv_id, *turn) for conv_id, turns in in_order.items() for turn in turns]

@@ -15,7 +15,7 @@ def clustered(n_rows: int, length: int) -> np.ndarray:
     """Vectors around a few centres, with many cosines on both sides of 0.93."""
     random = np.random.default_rng(1)
     centres = random.normal(size=(n_rows // 8, length))
-    noisy = centres[random.integers(len(centres), size=n_rows)] + random.normal(0, 0.3, (n_rows, length))
+    noisy = random.normal(random.choice(centres, n_rows), 0.3)
     return noisy * np.geomspace(1, 0.2, length)
 
 
@@ -78,7 +78,8 @@ def test_a_cosine_equal_to_the_threshold_links():
     matrix, both = np.array([[1.0, 0.0], [4.0, 3.0]]), np.arange(2)
     axes = np.linalg.svd(matrix).Vh.T
     for threshold, n_pairs in ((0.8, 1), (math.nextafter(0.8, 1), 0)):
-        assert sum(len(i) for i, _ in similar_strips(matrix, axes, both, both, threshold)) == n_pairs
+        strips = similar_strips(matrix, axes, both, both, threshold)
+        assert sum(len(i) for i, _ in strips) == n_pairs
 
 
 def test_the_strongest_axis_comes_first(spark):

@@ -21,7 +21,7 @@ ENDORSEMENT = """ * 3. Neither the name of Example nor the names of its contribu
  *    to endorse or promote products derived from this software
  *    without specific prior written permission.
 """
-MIT_GRANT = "Permission is hereby granted, free of charge, to any\nperson obtaining a copy of this. "
+MIT_GRANT = "Permission is hereby granted, free of charge, to any\nperson obtaining a copy. "
 MIT_CONDITION = "The above copyright notice and this permission notice shall be included in all."
 GNU = """# This program is free software: you can redistribute it and/or modify
 # it under the terms of the GNU {}General Public License as published by
@@ -35,16 +35,17 @@ CASES = [
     ("This is not licensed under the MIT License.", [], None),
     (f"{prose(2)}\nReleased under the MIT License.\n{prose(3)}", ["MIT"], "permissive"),
     (f"{prose(4, 200_000)} junk | LICENCED UNDER  the\r\nMIT licence", ["MIT"], "permissive"),
-    ('Licensed under the Apache License, Version 2.0 (the "License");', ["Apache-2.0"], "permissive"),
-    ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "copyleft"),
+    ('Licensed under the Apache License, Version 2.0 ("License");', ["Apache-2.0"], "permissive"),
+    ("It is licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "copyleft"),
     (GNU.format("", 2), ["GPL-2.0"], "copyleft"),
     (GNU.format("Lesser ", 2.1), ["LGPL-2.1"], "weak_copyleft"),
     (GNU.format("Affero ", 3), ["AGPL-3.0"], "copyleft"),
-    ("It is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
+    ("Subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
     ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC"], "non_commercial"),
-    ("Available under the Creative Commons Attribution-ShareAlike License.", ["CC-BY-SA"], "copyleft"),
+    ("Available under Creative Commons Attribution-ShareAlike.", ["CC-BY-SA"], "copyleft"),
+    ("Shared under CC BY 4.0", ["CC-BY"], "permissive"),
     ("© 2020 Example, all rights reserved", ["All-Rights-Reserved"], "proprietary"),
-    ("Copyright 2020 Example. All rights reserved.\nLicensed under the MIT License.", ["MIT"], "permissive"),
+    ("Copyright 2020 Example. All rights reserved.\nLicensed under MIT.", ["MIT"], "permissive"),
     (BSD, ["BSD-2-Clause"], "permissive"),
     (BSD + ENDORSEMENT, ["BSD-3-Clause"], "permissive"),
     (ENDORSEMENT + BSD, ["BSD-2-Clause"], "permissive"),

@@ -41,7 +41,8 @@ def test_the_segment_tree_finds_what_a_search_of_all_sequences_finds(capacity):
 
 def test_the_files_of_a_worked_case(spark, folder):
     docs = [(1, [1] * 7), (2, [2, 2, 2]), (None, None), (4, [70_000] * 2)]
-    PackedFolder(spark, folder).write(frame(spark, docs, TOKENIZED).coalesce(1), Layout(6, 9, 70_001))
+    layout = Layout(sequence_length=6, end_id=9, n_ids=70_001)
+    PackedFolder(spark, folder).write(frame(spark, docs, TOKENIZED).coalesce(1), layout)
     cu_seqlens, ids, resets = (np.load(path) for path in sorted(Path(folder, "shards").iterdir()))
     assert ids.tolist() == [[1] * 6, [2, 2, 2, 9, 1, 9], [70_000, 70_000, 9, 9, 9, 9]]
     assert cu_seqlens.tolist() == [0, 6, 10, 12, 15, 16, 18]
@@ -76,5 +77,6 @@ def test_repeated_rows_are_packed_repeatedly(spark, folder):
 
 
 def test_an_id_that_would_not_fit_fails_the_job(spark, folder):
+    docs = frame(spark, [(1, [65_536])], TOKENIZED)
     with pytest.raises(Exception, match="Token ids must be"):
-        PackedFolder(spark, folder).write(frame(spark, [(1, [65_536])], TOKENIZED), Layout(4, 0, 10))
+        PackedFolder(spark, folder).write(docs, Layout(4, 0, 10))

@@ -46,7 +46,8 @@ def test_statistics_equal_a_plain_count(spark):
         words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
         windows = list(zip(words, words[1:], words[2:]))
         counts = Counter(windows)
-        repeated = {at + k for at, three in enumerate(windows) if counts[three] > 1 for k in range(3)}
+        twice = [at for at, three in enumerate(windows) if counts[three] > 1]
+        repeated = {at + step for at in twice for step in range(3)}
         assert (found.n_words, found.word_chars) == (len(words), len("".join(words)))
         assert found.n_symbols == sum(character in "#*$%&|<>" for character in text)
         assert found.n_dup_lines == sum(line in lines[:at] for at, line in enumerate(lines))
@@ -63,7 +64,8 @@ def test_the_fixed_rules_at_their_limits(spark):
     def text(n_words, n_repeated):
         return " ".join([*"a" * n_repeated, *map(str, range(n_words - n_repeated))])
 
-    docs = frame(spark, enumerate([text(49, 0), text(50, 0), text(50, 25), text(50, 26), None]), DOCS)
+    texts = [text(49, 0), text(50, 0), text(50, 25), text(50, 26), None]
+    docs = frame(spark, enumerate(texts), DOCS)
     failed = rows_of(measure_documents(docs).select("doc_id", base_failed(F.col("statistics"))))
     assert [verdict for _, verdict in failed] == [True, False, False, True, True]
 
@@ -105,15 +107,17 @@ def test_the_isotonic_curve_equals_the_max_min_formula():
     steps = [(score, draw.randint(0, min(5, 2 + score // 6)), 5 + score % 2) for score in range(30)]
 
     def mean(first, last):
-        return sum(s[1] for s in steps[first : last + 1]) / sum(s[2] for s in steps[first : last + 1])
+        _, totals, counts = zip(*steps[first : last + 1])
+        return sum(totals) / sum(counts)
 
     expected = [max(min(mean(a, b) for b in range(n, 30)) for a in range(n + 1)) for n in range(30)]
     np.testing.assert_allclose(np.interp(range(30), *isotonic_curve(steps[::-1])), expected)
 
 
-def test_the_classifier_judges_unlabelled_documents_however_they_are_laid_out(docs, measured, labels):
+def test_the_classifier_judges_unlabelled_documents_in_any_layout(docs, measured, labels):
     classifier = fit_classifier(measured, labels)
-    assert rows_of(classifier.apply(docs, 0.7), "doc_id") == [(n,) for n in range(600) if is_good(n)]
+    kept = classifier.apply(docs, 0.7)
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(600) if is_good(n)]
     again = fit_classifier(measured.repartition(7), labels)
     np.testing.assert_allclose(again.weights, classifier.weights, atol=1e-8)
 
@@ -121,8 +125,8 @@ def test_the_classifier_judges_unlabelled_documents_however_they_are_laid_out(do
 def test_scores_are_calibrated_to_noisy_labels(spark, measured):
     draw = random.Random(1)
     noisy = [(n, int(draw.random() < (0.8 if is_good(n) else 0.1))) for n in range(600)]
-    score = fit_classifier(measured, frame(spark, noisy, LABELS)).score(F.col("statistics")).alias("score")
-    scored = measured.select((F.col("doc_id") % 5 > 0).alias("good"), score)
+    score = fit_classifier(measured, frame(spark, noisy, LABELS)).score(F.col("statistics"))
+    scored = measured.select((F.col("doc_id") % 5 > 0).alias("good"), score.alias("score"))
     means = dict(scored.groupBy("good").avg("score").collect())
     assert means == pytest.approx({True: 0.8, False: 0.1}, abs=0.07)
 

@@ -101,7 +101,7 @@ def test_every_licence_line_is_found_and_nothing_else(spark, sample_dir):
         "All rights reserved": "All-Rights-Reserved",
     }
     documents = table_rows(sample_dir, "documents")
-    expected = [(row[0], name) for row in documents for words, name in names.items() if words in row[1]]
+    expected = [(n, names[words]) for n, text, *_ in documents for words in names if words in text]
     found = queries.license_scan(spark, sample_dir).select("doc_id", F.explode("licenses"))
     assert rows_of(found) == sorted(expected) != []
 
@@ -128,7 +128,8 @@ def test_held_out_documents_are_classified_without_their_labels(spark, sample_di
     held_out = {doc_id for (doc_id,) in rows_of(judged, "doc_id")}
     labels = [(n, q ^ (n in held_out), t) for n, q, t in table_rows(sample_dir, "labels")]
     documents = [(n, text, None, None, None) for n, text, *_ in table_rows(sample_dir, "documents")]
-    changed = queries.quality_scores(spark, write_tables(tmp_path, documents=documents, labels=labels))
+    changed_dir = write_tables(tmp_path, documents=documents, labels=labels)
+    changed = queries.quality_scores(spark, changed_dir)
     assert dict(rows_of(changed, "doc_id", "score")) == pytest.approx(
         dict(rows_of(scores, "doc_id", "score")), abs=1e-6
     )

@@ -25,7 +25,8 @@ def related_prints(n_prints: int) -> np.ndarray:
 def test_trees_find_exactly_the_pairs_within_the_radius(radius, mask):
     prints = related_prints(700)
     stored, probes = prints[:400], prints[300:]
-    found = [pair for hits in BKTrees.grow(stored, mask).search(probes, radius) for pair in zip(*hits)]
+    trees = BKTrees.grow(stored, mask)
+    found = [pair for hits in trees.search(probes, radius) for pair in zip(*hits)]
     near = (hamming(probes[:, None], stored) <= radius) & ((probes[:, None] ^ stored) & mask == 0)
     assert sorted(found) == list(zip(*np.nonzero(near)))
 
@@ -43,7 +44,8 @@ def test_links_connect_what_all_near_pairs_would(spark, shard_prints, threshold)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     prints = related_prints(600)
-    links = near_links(frame(session, enumerate(prints.tolist()), "id long, print long"), 3, shard_prints)
+    table = frame(session, enumerate(prints.tolist()), "id long, print long")
+    links = near_links(table, 3, shard_prints)
     assert ("BroadcastHashJoin" in plan_of(links)) == (threshold != "-1")
     near, nodes = np.argwhere(hamming(prints[:, None], prints) <= 3).tolist(), range(len(prints))
     assert smallest_reachable(nodes, rows_of(links)) == smallest_reachable(nodes, near)
@@ -52,7 +54,8 @@ def test_links_connect_what_all_near_pairs_would(spark, shard_prints, threshold)
 def test_groups_equal_brute_force(spark):
     base = prose(1, 400)
     texts = [
-        *[None, "", " \t\r\n\x0b\x0c", "One", "one", "one two", "ONE\ttwo ", "É", "é", "a\xa0b c\x1cd"],
+        *[None, "", " \t\r\n\x0b\x0c", "a\xa0b c\x1cd"],
+        *["One", "one", "one two", "ONE\ttwo ", "É", "é"],
         *["a b c d", "so " * 70_000 + "long", prose(2, 70_000)],
         *[base] * 30,
         *[f"{base} {prose(seed, seed % 20)}" for seed in range(40)],
@@ -69,7 +72,7 @@ def test_groups_equal_brute_force(spark):
 
 def test_one_row_of_each_group_stays(spark):
     a, b, c = prose(1), prose(2), prose(3)
-    rows = [(1, a), (1, a), (2, a), (2, b), (3, b), (4, c), (5, None), (6, ""), (None, a), (None, a)]
+    rows = [(1, a), (1, a), (2, a), (2, b), (3, b), (4, c), (5, None), (6, ""), *[(None, a)] * 2]
     clashing = {name: F.lit(name) for name in ("id", "rank", "print", "component_id")}
     docs = frame(spark, rows, DOCS).withColumns(clashing)
     kept = drop_near_duplicates(docs)

@@ -106,7 +106,7 @@ def test_ranges_are_joined_across_small_gaps_within_a_stripe():
 def test_small_payloads_can_be_exempt_from_revisits(spark, archive):
     pages = [(1, "a", "ab"), (2, "b", "ab"), (3, "c", "aé"), (4, "d", "aé")]
     archive.write(frame(spark, pages, PAGES), min_revisit_bytes=3)
-    assert dict(rows_of(archive.index(), "page_id", "refers_to")) == {1: None, 2: None, 3: None, 4: 3}
+    assert rows_of(archive.index().dropna(), "page_id", "refers_to") == [(4, 3)]
 
 
 def test_an_empty_archive_is_readable_and_never_written_over(spark, archive):
