@@ -25,10 +25,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files under a folder."""
+def largest_size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in the largest file of a folder."""
     system, location = locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    return max((status.getLen() for status in system.listStatus(location)), default=0)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -48,6 +48,31 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_head(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """The first bytes of a file, or of the first file in a folder that has any and isn't hidden."""
+    system, location = locate(spark, path)
+    listing = system.listFiles(location, False)
+    while listing.hasNext():
+        status = listing.next()
+        if status.getLen() and not status.getPath().getName().startswith(("_", ".")):
+            stream = system.open(status.getPath())
+            try:
+                return bytes(stream.readNBytes(n_bytes))
+            finally:
+                stream.close()
+    return b""
+
+
+def rewrite(spark: SparkSession, path: str, content: bytes) -> None:
+    """Give a file other contents."""
+    system, location = locate(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that readers see whole or not at all. An existing file is an error."""
     system, location = locate(spark, path)

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+import io
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hexdemand.session import parallelism
 from hexdemand.sources import files
-from hexdemand.sources.commits import CommitLog
 from hexdemand.sources.scratch import stage
 
 Partition = tuple[str, ...]
 
-NO_ROWS = "_NO_ROWS"
-
 
 def spread_by_range(rows: DataFrame, *columns: str) -> DataFrame:
     """Lay out rows for writing many partitions: small ones share a task, a large one is split.
@@ -30,7 +31,7 @@ def spread_by_range(rows: DataFrame, *columns: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table whose partitions are recomputed from their inputs and replaced whole.
+    """A table of Parquet or JSON whose partitions are recomputed and replaced whole.
 
     `schema` includes the partition columns. A job that stops half-way is simply run again. For
     tables that are updated from their own contents, see `VersionedTable`.
@@ -45,36 +46,33 @@ class PartitionedTable:
     def replace(self, rows: DataFrame, covering: Iterable[Partition] = ()) -> None:
         """Replace the partitions that `rows` fall in and leave all others.
 
-        `covering` names the partitions that `rows` are the whole result for. One of those that had
-        rows before and gets none now keeps its files, but is marked with a `NO_ROWS` file and reads
-        as empty until it is written again.
+        `covering` names the few partitions that `rows` are the whole result for. Spark passes over
+        those that get no rows, so their data files are rewritten without rows, for every reader.
         """
-        before = {partition: self.file_names(partition) for partition in covering}
+        before = [path for partition in covering for path in self.data_files(partition)]
         rows.select(self._columns).write.partitionBy(*self.partition_by).save(
             self.folder,
             self.file_format,
             mode="overwrite",
             partitionOverwriteMode="dynamic",
             ignoreNullFields=False,
+            timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         )
-        outdated = [
-            partition
-            for partition, names in before.items()
-            if names and NO_ROWS not in names and names == self.file_names(partition)
-        ]
-        if outdated:
-            self._marks.commit({"partitions": self._emptied() + outdated})
-        for partition in outdated:
-            files.create_text(self.spark, self._mark_of(partition), "")
+        self._rewrite_empty(files.existing(self.spark, before))
+
+    def withdraw(self, partitions: DataFrame) -> None:
+        """Leave no rows in any of `partitions`, a staged table. Only files with rows are opened."""
+        held = self._matching(partitions, F.col("_metadata.file_path")).distinct()
+        self._rewrite_empty([unquote(path) for (path,) in held.collect()])
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """All rows, or those of some partitions without listing the others."""
+        """All rows, or those of a few partitions without listing the others."""
         paths = [self.folder] if partitions is None else map(self._path, partitions)
-        present = files.existing(self.spark, paths)
-        rows = files.scan(self.spark, present, self.schema, self.file_format, basePath=self.folder)
-        if emptied := ["/".join(partition) for partition in self._emptied()]:
-            rows = rows.where(~F.concat_ws("/", *self.partition_by).isin(emptied))
-        return rows.select(self._columns)
+        return self._scan(paths).select(self._columns)
+
+    def read_matching(self, partitions: DataFrame) -> DataFrame:
+        """The rows of any number of partitions, given as a staged table of their values."""
+        return self._matching(partitions, *self._columns)
 
     def partition_values(self) -> list[str]:
         """The values of the first partition column that have a folder."""
@@ -82,9 +80,32 @@ class PartitionedTable:
         names = files.list_names(self.spark, self.folder)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
-    def file_names(self, partition: Partition) -> list[str]:
-        """A partition's files. Every write names its files anew."""
-        return files.list_names(self.spark, self._path(partition))
+    def data_files(self, partition: Partition) -> list[str]:
+        """The files that Spark wrote to a partition. Every write names its files anew."""
+        folder = self._path(partition)
+        names = files.list_names(self.spark, folder)
+        return [f"{folder}/{name}" for name in names if name.startswith("part-")]
+
+    def _matching(self, partitions: DataFrame, *columns) -> DataFrame:
+        """Their range prunes the scan, and the join prunes it further once it runs."""
+        finest = F.col(self.partition_by[-1])
+        in_range = finest.between(*partitions.agg(F.min(finest), F.max(finest)).first())
+        rows = self._scan([self.folder]).where(in_range)
+        rows = rows.select(*self.partition_by, F.struct(*columns).alias("wanted"))
+        matching = rows.join(partitions.where(in_range), list(self.partition_by), "left_semi")
+        return matching.select("wanted.*")
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        present = files.existing(self.spark, paths)
+        return files.scan(self.spark, present, self.schema, self.file_format, basePath=self.folder)
+
+    def _rewrite_empty(self, paths: list[str]) -> None:
+        content = io.BytesIO()
+        if paths and self.file_format == "parquet":
+            empty = to_arrow_schema(StructType.fromDDL(self.schema)).empty_table()
+            pq.write_table(empty.drop_columns(list(self.partition_by)), content)
+        for path in paths:
+            files.rewrite(self.spark, path, content.getvalue())
 
     def _path(self, partition: Partition) -> str:
         if not all(re.fullmatch(r"[\w-]+", value) for value in partition):
@@ -92,18 +113,6 @@ class PartitionedTable:
         levels = zip(self.partition_by, partition, strict=True)
         return "/".join([self.folder, *[f"{column}={value}" for column, value in levels]])
 
-    def _mark_of(self, partition: Partition) -> str:
-        return f"{self._path(partition)}/{NO_ROWS}"
-
-    def _emptied(self) -> list[Partition]:
-        listed = map(tuple, self._marks.current().get("partitions", []))
-        return [entry for entry in listed if files.exists(self.spark, self._mark_of(entry))]
-
-    @property
-    def _marks(self) -> CommitLog:
-        """Where marks were placed, so that readers needn't look into every partition."""
-        return CommitLog(self.spark, f"{self.folder}/_marks")
-
     @property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names

@@ -6,7 +6,6 @@ planner its true size.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -25,14 +24,14 @@ _stages_in_scope: ContextVar[list | None] = ContextVar("stages_in_scope", defaul
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which MLlib is made to use as well.
 
-    Only a session on a single machine may do without the setting; it gets a temporary folder.
+    Only a session on a single machine may do without the setting; it uses its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not runs_on_one_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="hexdemand-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
@@ -31,9 +32,13 @@ class VersionedTable:
     becomes visible together with its `Load` in one commit. Readers keep the version they opened.
 
     Partition values are dates, months or shard numbers, so lists of them stay small.
+
+    A long-running job stays bounded: the writes that this very object made are removed once no
+    version has needed them for `retention_seconds`, which is how long a reader may take.
     """
 
     max_writes = 24
+    retention_seconds = 6 * 3600
 
     def __init__(
         self,
@@ -49,6 +54,7 @@ class VersionedTable:
         self._partition_name = partition_name
         self._partition_value = partition_value.cast("string").alias(partition_name)
         self._log = CommitLog(spark, f"{folder}/_commits")
+        self._unneeded_since: dict[str, float | None] = {}
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows of all partitions or of the given ones."""
@@ -100,6 +106,8 @@ class VersionedTable:
         if load is not None:
             state["loads"][load.source] = {"number": load.number, "write": write}
         self._log.commit(state)
+        self._unneeded_since[write] = None
+        self._expire_own_writes(_needed_writes(state))
 
     def merge(self, rows: DataFrame, combine: Combine, load: Load | None = None) -> None:
         """Rewrite the partitions that `rows` fall in as ``combine(stored rows and new rows)``.
@@ -128,19 +136,25 @@ class VersionedTable:
             self.replace(scattered, combine(self.read(scattered)))
 
     def unused_folders(self) -> list[str]:
-        """Folders that the current version doesn't need, for a retention policy to expire.
-
-        The table itself removes nothing, since a reader of an older version may still be running.
-        """
-        state = self._state()
-        needed = {write for writes in state["partitions"].values() for write in writes}
-        needed |= {load["write"] for load in state["loads"].values()}
+        """Folders that the current version doesn't need. Those of earlier runs always stay."""
+        needed = _needed_writes(self._state())
         return [
             f"{self.folder}/{name}"
             for name in files.list_names(self.spark, self.folder)
             if name.startswith("write-") and name not in needed
         ]
 
+    def _expire_own_writes(self, needed: set[str]) -> None:
+        now = time.monotonic()
+        for write in self._unneeded_since.keys() - needed:
+            since = self._unneeded_since[write]
+            if since is None:
+                self._unneeded_since[write] = now
+            elif now - since >= self.retention_seconds:
+                system, location = files.locate(self.spark, f"{self.folder}/{write}")
+                system.delete(location, True)
+                del self._unneeded_since[write]
+
     def _state(self) -> dict:
         return self._log.current() or {"partitions": {}, "loads": {}}
 
@@ -159,3 +173,8 @@ class VersionedTable:
 
     def _scan(self, paths: list[str]) -> DataFrame:
         return files.scan(self.spark, paths, self.schema, "parquet")
+
+
+def _needed_writes(state: dict) -> set[str]:
+    in_partitions = {write for writes in state["partitions"].values() for write in writes}
+    return in_partitions | {load["write"] for load in state["loads"].values()}

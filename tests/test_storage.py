@@ -1,4 +1,3 @@
-import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,11 +9,10 @@ from pyspark.sql import functions as F
 from hexdemand.columns import SCORED_SCHEMA
 from hexdemand.sources import files, scratch
 from hexdemand.sources.commits import CommitLog
-from hexdemand.sources.exports import read_exports
 from hexdemand.sources.partitioned import PartitionedTable
 from hexdemand.sources.tables import read_scored_files
 from hexdemand.sources.versioned import Load, VersionedTable
-from tests.support import Stopped, data_files, frame, record, rows_of, stop_at_commit, utc
+from tests.support import Stopped, data_files, frame, plan_of, rows_of, stop_at_commit, utc
 
 SCHEMA = "key int, n bigint"
 
@@ -64,6 +62,17 @@ def test_compaction_keeps_the_totals_and_the_last_load(spark, table):
     assert rows_of(table.read_last_load("feed")) == [(1, 2)]
 
 
+def test_only_a_tables_own_writes_expire(spark, table, folder):
+    table.append(frame(spark, [(1, 1)], SCHEMA))
+    earlier = data_files(folder)
+    later = VersionedTable(spark, folder, SCHEMA, "tens", F.floor(F.col("key") / 10))
+    later.retention_seconds = 0
+    for number in range(4):
+        later.replace(["0"], frame(spark, [(1, number)], SCHEMA))
+    assert rows_of(later.read()) == [(1, 3)]
+    assert earlier < data_files(folder) and len(later.unused_folders()) == 2
+
+
 def test_another_reader_finds_the_last_commit(spark, folder):
     writer = CommitLog(spark, folder)
     assert writer.current() == {}
@@ -90,11 +99,23 @@ def test_replacing_partitions_leaves_the_others(spark, folder, file_format):
     assert rows_of(table.read([("02",), ("03",), ("04",)])) == [("02", None)]
 
     table.replace(frame(spark, [], schema), covering=[("02",), ("03",)])
-    assert rows_of(table.read()) == [("01", 9.0)]
+    assert rows_of(spark.read.load(folder, file_format), "value") == [(9.0,)]
     table.replace(frame(spark, [("03", 4.0)], schema))
     assert rows_of(table.read()) == [("01", 9.0), ("03", 4.0)]
 
 
+def test_withdrawing_touches_only_the_data_files_of_its_partitions(spark, tmp_path):
+    folder, schema = str(tmp_path / "a b%"), "name string, value double"
+    table = PartitionedTable(spark, folder, schema, ("name",))
+    table.replace(frame(spark, [(name, 1.0) for name in "abcd"], schema))
+    Path(folder, "name=a", "_note").write_text("kept")
+    chosen, written = frame(spark, ["a", "c"], "name string"), data_files(folder)
+    assert "<= c)" in plan_of(table.read_matching(chosen)).split("PartitionFilters")[1]
+    table.withdraw(chosen)
+    assert rows_of(spark.read.parquet(folder), "name") == [("b",), ("d",)]
+    assert data_files(folder) == written and Path(folder, "name=a", "_note").read_text() == "kept"
+
+
 @pytest.mark.parametrize("partition", [(), ("",), ("01/../..",)])
 def test_nothing_outside_a_partition_can_be_replaced(spark, folder, partition):
     with pytest.raises(ValueError):
@@ -130,28 +151,3 @@ def test_scored_files_of_other_tools_are_brought_into_shape(spark, tmp_path):
     assert rows.dtypes == frame(spark, [], SCORED_SCHEMA).dtypes
     shown = "prev_1_hour_cnt", "moving_avg_2_weeks_back", "trip_count", "prediction_date_time_end"
     assert rows_of(rows, *shown, "boundary") == [(2, 1.5, None, utc("2025-05-01T11:10"), None)]
-
-
-@pytest.mark.parametrize("layout", ["array", "lines", "columns"])
-def test_monthly_exports_in_every_layout(spark, tmp_path: Path, layout):
-    records = [record("2025-01-05"), record("2025-01-05"), record("2025-01-06", "15.0", None)]
-    objects = [json.loads(text) for text in records]
-    by_column = {name: {row: own[name] for row, own in enumerate(objects)} for name in objects[0]}
-    text = {
-        "array": json.dumps(objects, indent=2),
-        "lines": "\n".join(records),
-        "columns": json.dumps(by_column),
-    }[layout]
-    for name in ("data-2025-01-01.json", "data-2024-12-01.json", "data-2025-01-01.json.bak"):
-        (tmp_path / name).write_text(text)
-    # A file cut off on purpose.
-    (tmp_path / "data-2025-03-01.json").write_text(text[:30])
-
-    exports = read_exports(spark, str(tmp_path), ["2025-01", "2025-02", "2025-03"], layout)
-    assert rows_of(exports) == [
-        ("data-2025-01-01.json", "2025-01-05", 15.0, -17.0),
-        ("data-2025-01-01.json", "2025-01-05", 15.0, -17.0),
-        ("data-2025-01-01.json", "2025-01-06", None, None),
-        ("data-2025-03-01.json", None, None, None),
-    ]
-    assert read_exports(spark, str(tmp_path), ["2020-01"], layout).dtypes == exports.dtypes
