@@ -4,7 +4,7 @@ A field of the wrong JSON type costs only that field, never the record or its ne
 coordinate is null, and such a start keeps its JSON text, which is never a readable start.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,18 +28,29 @@ def trip_fields(record: Column) -> list[Column]:
     return [record[field].alias(name) for field, name in zip(FIELD_TYPES, _COLUMNS, strict=True)]
 
 
-def decode_record(text: Column) -> Column:
+def decode_record(text: Column, schema: str = RECORD_SCHEMA) -> Column:
     """The record in a text that is exactly one JSON object, else null."""
-    return _decode_whole(text, f"struct<{RECORD_SCHEMA}>", _END_RECORD, lambda _, end: _is_end(end))
+    return _decode_whole(text, f"struct<{schema}>", _END_RECORD, lambda _, end: _is_end(end))
 
 
-def decode_records(text: Column) -> Column:
+def decode_records(text: Column, schema: str = RECORD_SCHEMA) -> Column:
     """The records in a text that is exactly one JSON array of objects, else null."""
 
     def accept(records: Column, end: Column) -> Column:
         return _is_end(F.get(end, 0)) & F.forall(records, lambda record: record.isNotNull())
 
-    return _decode_whole(text, f"array<struct<{RECORD_SCHEMA}>>", f"[{_END_RECORD}]", accept)
+    return _decode_whole(text, f"array<struct<{schema}>>", f"[{_END_RECORD}]", accept)
+
+
+def decode_columns(text: Column, fields: Iterable[str]) -> Column:
+    """Each field's values by row label, in a text that is exactly one JSON object, else null."""
+
+    def accept(_: Column, end: Column) -> Column:
+        return F.map_contains_key(end["SpecifiedStartDate"], _END_MARK)
+
+    schema = ", ".join(f"{name} map<string, variant>" for name in fields)
+    end_value = f'{{"SpecifiedStartDate": {{"{_END_MARK}": 0}}}}'
+    return _decode_whole(text, f"struct<{schema}>", end_value, accept)
 
 
 def _decode_whole(

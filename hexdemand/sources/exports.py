@@ -1,66 +1,118 @@
-"""Monthly JSON exports of trips, named ``data-YYYY-MM-01.json``."""
+"""Monthly JSON exports of trips, named ``data-YYYY-MM-01.json``.
+
+An export is a file, or a folder of files, in one of three layouts, which its content tells:
+
+* ``array``: one JSON array of objects.
+* ``lines``: one object per line.
+* ``columns``: one object of fields, each mapping row labels to values, as pandas writes it.
+
+Lines, and arrays whose records hold no braces, are split across tasks and may have any size. Other
+files are read by one task each, so they may be no larger than `MAX_UNSPLIT_BYTES`.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import codecs
+import logging
+import re
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexdemand.functions.records import FIELD_TYPES, RECORD_SCHEMA, trip_fields
-from hexdemand.session import local_frame
-from hexdemand.sources import files
-
-LAYOUTS = ("array", "lines", "columns")
-
+from hexdemand.functions.records import trip_fields
+from hexdemand.session import concurrently, local_frame
+from hexdemand.sources import files, json_layouts
+from hexdemand.sources.scratch import stage
+
+log = logging.getLogger(__name__)
+
+MAX_UNSPLIT_BYTES = 1 << 30
+
+_NAME = r"data-[0-9]{4}-(?:0[1-9]|1[0-2])-01\.json"
+_OPENS_LIKE_COLUMNS = re.compile(rb'\{\s*"(?:[^"\\]|\\.)*"\s*:\s*\{')
+_HEAD_BYTES = 1 << 16
+_LAYOUT_OF = {
+    json_layouts.read_flat_array: "array",
+    json_layouts.read_array: "array",
+    json_layouts.read_columns: "columns",
+    json_layouts.read_lines: "lines",
+}
+_UNSPLIT_READERS = (json_layouts.read_array, json_layouts.read_columns)
 _EXPORT_SCHEMA = (
-    "source_file string, specified_start_date string, latitude_start double, longitude_start double"
+    "trip_id bigint, source_file string, layout string, specified_start_date string, "
+    "latitude_start double, longitude_start double"
 )
 
 
+class BrokenExportError(ValueError):
+    """An export is cut off, has trailing text, or is otherwise not wholly one layout."""
+
+
+@dataclass(frozen=True)
+class ExportScan:
+    """The `records` of the whole exports, each one's layout, and why each other one is `broken`."""
+
+    records: DataFrame
+    layouts: dict[str, str]
+    broken: dict[str, str]
+
+
 def export_name(month: str) -> str:
     return f"data-{month}-01.json"
 
 
 def read_exports(
-    spark: SparkSession, folder: str, months: Iterable[str] | None = None, layout: str = "array"
+    spark: SparkSession, folder: str, months: Iterable[str] | None = None, skip_broken: bool = False
 ) -> DataFrame:
     """The records of a folder's exports, with the name of each one's file as ``source_file``.
 
-    Months without a file are skipped. `layout` says how a file holds its records:
-
-    * ``array``: one JSON array of objects. A file is read by one task.
-    * ``lines``: one object per line. Files are split across tasks, so choose it for large months.
-    * ``columns``: one object of fields, each mapping row labels to values, as pandas writes it.
-
-    An export may also be a folder of such files. A broken file gives one record without values.
+    Months without a file are skipped. A broken export raises, so that no job quietly runs on part
+    of the trips. With `skip_broken` it is left out whole, with a warning.
     """
-    if layout not in LAYOUTS:
-        raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
-    names = [name for name in files.list_names(spark, folder) if name == export_name(name[5:12])]
+    scan = scan_exports(spark, folder, months)
+    if scan.broken and not skip_broken:
+        raise BrokenExportError("; ".join(f"{name}: {why}" for name, why in scan.broken.items()))
+    for name, reason in scan.broken.items():
+        log.warning("Leaving out %s: %s", name, reason)
+    return scan.records
+
+
+def scan_exports(
+    spark: SparkSession, folder: str, months: Iterable[str] | None = None
+) -> ExportScan:
+    """Parse the exports once into staged tables, and find out which of them are whole."""
+    names = [name for name in files.list_names(spark, folder) if re.fullmatch(_NAME, name)]
     if months is not None:
         names = sorted(set(names) & {export_name(month) for month in months})
-    if not names:
-        return local_frame(spark, [], _EXPORT_SCHEMA)
-
-    paths = [f"{folder}/{name}" for name in names]
-    if layout == "columns":
-        records = _read_by_column(spark, paths)
-    else:
-        records = spark.read.json(paths, RECORD_SCHEMA, multiLine=layout == "array").select(
-            "_metadata.file_path", *FIELD_TYPES
-        )
-    name = F.regexp_extract("file_path", r".*/(data-[^/]{7}-01\.json)(?:/|$)", 1)
-    return records.select(name.alias("source_file"), *trip_fields(F.struct(*FIELD_TYPES)))
-
-
-def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """The files under `root` as deliveries, in the layout of the ``trip_files`` table.
+    untried = {name: _likely_readers(spark, f"{folder}/{name}") for name in names}
+    records, layouts, broken = local_frame(spark, [], _EXPORT_SCHEMA), {}, {}
+
+    while untried := {name: left for name, left in untried.items() if left and name not in layouts}:
+        turns: dict[Callable, list[str]] = {}
+        for name, readers in untried.items():
+            reader = readers.pop(0)
+            if reader in _UNSPLIT_READERS and _is_too_large(spark, f"{folder}/{name}"):
+                broken[name] = "too_large_to_read_unsplit"
+            else:
+                broken.setdefault(name, f"broken_{_LAYOUT_OF[reader]}")
+                turns.setdefault(reader, []).append(name)
+        attempts = [partial(_read_whole, spark, folder, *turn) for turn in turns.items()]
+        for found, whole in concurrently(spark, attempts):
+            records, layouts = records.union(found), layouts | whole
+    return ExportScan(records, layouts, {n: why for n, why in broken.items() if n not in layouts})
+
+
+def read_deliveries(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
+    """The files in or under `roots` as deliveries: the ``trip_files`` table, plus each ``path``.
 
     The folder that directly holds a file names its depot, and the file's modification time is when
     it was delivered. So ``<root>/<any drop>/<depot>/<file>`` can keep repeated deliveries.
     """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root) for root in roots]
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal)
     segments = F.split("path", "/")
     return found.select(
         F.xxhash64("path", "modificationTime").alias("delivery_id"),
@@ -68,22 +120,34 @@ def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
         F.element_at(segments, -1).alias("file_name"),
         F.col("modificationTime").alias("delivered_at"),
         F.col("content").cast("string").alias("file_text"),
+        "path",
     )
 
 
-def _read_by_column(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each field's values become rows of their own, which are then gathered by row label."""
-    schema = ", ".join(f"{name} map<string, variant>" for name in FIELD_TYPES)
-    fields = ", ".join(f"('{name}' AS field, {name} AS by_label)" for name in FIELD_TYPES)
-    values = (
-        spark.read.json(paths, schema, multiLine=True)
-        .selectExpr("_metadata.file_path", f"inline(array({fields}))")
-        .selectExpr("file_path", "field", "explode_outer(by_label) AS (label, value)")
+def _likely_readers(spark: SparkSession, path: str) -> list[Callable]:
+    """The readers worth trying, in order, for a file that starts as this one does."""
+    head = files.read_head(spark, path, _HEAD_BYTES).removeprefix(codecs.BOM_UTF8).lstrip()
+    if head.startswith(b"["):
+        return [json_layouts.read_flat_array, json_layouts.read_array]
+    if _OPENS_LIKE_COLUMNS.match(head):
+        return [json_layouts.read_columns, json_layouts.read_lines]
+    return [json_layouts.read_lines]
+
+
+def _is_too_large(spark: SparkSession, path: str) -> bool:
+    return files.largest_size(spark, path) > MAX_UNSPLIT_BYTES
+
+
+def _read_whole(
+    spark: SparkSession, folder: str, reader: Callable, names: list[str]
+) -> tuple[DataFrame, dict[str, str]]:
+    """The records and the layout of those exports that `reader` accounts for in full."""
+    layout = _LAYOUT_OF[reader]
+    export = F.regexp_extract("file_path", rf".*/({_NAME})(?:/|$)", 1).alias("source_file")
+    rows = stage(reader(spark, [f"{folder}/{name}" for name in names]), "export-records")
+    faulty = json_layouts.faulty_files(rows).select(export).distinct()
+    whole = sorted(set(names) - {name for (name,) in faulty.collect()})
+    records = rows.where(F.col("record").isNotNull()).select(
+        "record.TripId", export, F.lit(layout), *trip_fields(F.col("record"))
     )
-    # A cast alone would read numbers out of texts and booleans.
-    fits = {"string": "true", "double": "schema_of_variant(value) NOT IN ('STRING', 'BOOLEAN')"}
-    gathered = [
-        f"max(if(field = '{name}' AND {fits[kind]}, try_cast(value AS {kind}), NULL)) AS {name}"
-        for name, kind in FIELD_TYPES.items()
-    ]
-    return values.groupBy("file_path", "label").agg(*map(F.expr, gathered))
+    return records.where(F.col("source_file").isin(whole)), dict.fromkeys(whole, layout)
