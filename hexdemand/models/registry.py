@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexdemand.columns import NODE_SCHEMA
+from hexdemand.grids import Grid
 from hexdemand.sources import files
 from hexdemand.sources.commits import CommitLog
+from hexdemand.sources.grid_record import grid_to_json, recorded_grid, settle_grid
 
 METRICS_SCHEMA = (
     "id_date date, mae double, rmse double, r2 double, n_test_samples bigint, model_file string"
@@ -32,8 +34,13 @@ class ModelRun:
         """The Parquet table of the model's nodes, which is all that scoring needs."""
         return f"{self.folder}/nodes"
 
+    @property
+    def grid(self) -> Grid | None:
+        """The grid of the cells that the model was fitted to, if it is known."""
+        return recorded_grid(self.spark, self.folder)
+
     def nodes(self) -> DataFrame:
-        return self.spark.read.schema(NODE_SCHEMA).parquet(self.model_file)
+        return _read_nodes(self.spark, [self.model_file], self.grid)
 
     def write_record(self, name: str, record: dict) -> None:
         files.create_text(self.spark, f"{self.folder}/{name}.json", json.dumps(record) + "\n")
@@ -58,6 +65,9 @@ class ModelRegistry:
     Each run writes to a folder of its own and counts only once it is archived or published, which
     is a single commit. So a run that stops leaves the current model as it was, and no run ever
     overwrites the files of another.
+
+    All models of a registry share one grid. Their node tables name it in a ``grid`` column, which
+    every job that scores with them checks.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -65,8 +75,15 @@ class ModelRegistry:
         self.folder = folder
         self._log = CommitLog(spark, f"{folder}/_commits")
 
+    @property
+    def grid(self) -> Grid | None:
+        return recorded_grid(self.spark, self.folder)
+
     def new_run(self, id_date: date) -> ModelRun:
-        return self._run(f"{id_date}/run-{uuid.uuid4().hex}")
+        run = self._run(f"{id_date}/run-{uuid.uuid4().hex}")
+        if grid := self.grid:
+            settle_grid(self.spark, [run.folder], grid)
+        return run
 
     def archive(self, run: ModelRun) -> None:
         """Make `run` the model of its date, without making it current."""
@@ -76,11 +93,13 @@ class ModelRegistry:
         """Archive `run` and make it the current model."""
         self._log.commit(self._with_run(run) | {"current": self._name(run)})
 
-    def adopt(self, nodes: DataFrame, id_date: date) -> ModelRun:
+    def adopt(self, nodes: DataFrame, id_date: date, grid: Grid | None = None) -> ModelRun:
         """Publish a model that was trained elsewhere, from a table that holds its nodes."""
         model = nodes.where(F.col("id_date") == id_date)
         if model.isEmpty():
             raise ValueError(f"There is no model of {id_date} to adopt")
+        if grid is not None:
+            settle_grid(self.spark, [self.folder], grid)
         run = self.new_run(id_date)
         model.write.parquet(run.model_file)
         self.publish(run)
@@ -97,11 +116,11 @@ class ModelRegistry:
     def current_nodes(self) -> DataFrame:
         """The current model; no rows if none was published."""
         run = self.current()
-        return files.scan(self.spark, [run.model_file] if run else [], NODE_SCHEMA, "parquet")
+        return _read_nodes(self.spark, [run.model_file] if run else [], self.grid)
 
     def archived_nodes(self) -> DataFrame:
         paths = [run.model_file for run in self.runs().values()]
-        return files.scan(self.spark, paths, NODE_SCHEMA, "parquet")
+        return _read_nodes(self.spark, paths, self.grid)
 
     def metrics(self) -> DataFrame:
         """The metrics records of all archived runs as one table."""
@@ -118,3 +137,8 @@ class ModelRegistry:
         state = self._log.current()
         state.setdefault("runs", {})[str(run.id_date)] = self._name(run)
         return state
+
+
+def _read_nodes(spark: SparkSession, paths: list[str], grid: Grid | None) -> DataFrame:
+    named = F.lit(grid and grid_to_json(grid)).cast("string")
+    return files.scan(spark, paths, NODE_SCHEMA, "parquet").withColumn("grid", named)

@@ -9,40 +9,47 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hexdemand.columns import MODEL_INPUTS, RAW
 from hexdemand.functions import clock
+from hexdemand.models.tree_walk import Tree, as_doubles, by_model, leaf_values
 from hexdemand.operators.anchors import Anchors
 from hexdemand.operators.examples import anchor_slot
 from hexdemand.periods import DAY, date_at, slot_at
-from hexdemand.sources.scratch import stage
+from hexdemand.session import concurrently
+from hexdemand.sources.grid_record import grid_from_json
 
 LEAF = "leaf"
 
-# About thirty models of 500 trees, or 40 MB once pickled.
+# Thirty times the largest model of the default settings, or 40 MB once pickled.
 MAX_BROADCAST_NODES = 2_000_000
 
 
 class TreeModels:
     """The models in a node table.
 
-    The models that a call needs are broadcast if they have at most `max_broadcast_nodes` nodes, and
-    examples are then scored where they lie, without a shuffle. Beyond that size, examples are
-    joined to the nodes one tree level at a time.
+    Examples are scored where they lie, without a shuffle. Each model is a broadcast of its own, of
+    at most `max_broadcast_nodes` nodes, and a task unpacks only those that its rows name. So the
+    archive may have any size. `grids` are those that the table's ``grid`` column names, if any.
     """
 
     def __init__(self, nodes: DataFrame, max_broadcast_nodes: int = MAX_BROADCAST_NODES):
         self._nodes = nodes
         self._max_broadcast_nodes = max_broadcast_nodes
-        self._sizes: dict[date, int] = dict(nodes.groupBy("id_date").count().collect())
+        grid = F.max("grid") if "grid" in nodes.columns else F.lit(None)
+        models = nodes.groupBy("id_date").agg(F.count("*"), grid).collect()
+        self._sizes: dict[date, int] = {trained: size for trained, size, _ in models}
         self.dates = sorted(self._sizes)
+        self.grids = {grid_from_json(text) for _, _, text in models if text}
 
     def in_force(self, anchors: Anchors) -> list[date]:
         """The models that are the newest at some moment from the first anchor to the last."""
@@ -52,13 +59,16 @@ class TreeModels:
 
     def predict(self, rows: DataFrame, dates: Sequence[date] | None = None) -> DataFrame:
         """Add the prediction of the model that each row's ``id_date`` names, one of `dates`."""
-        dates = self.dates if dates is None else dates
-        if self._can_broadcast(dates):
-            return rows.withColumn(RAW, _walk_in_tasks(rows.sparkSession, self._load(dates)))
-        numbered = _numbered(rows)
-        leaves = self._walk_by_joins(numbered)
-        sums = leaves.groupBy("example_no").agg(F.sum("leaf_value").alias(RAW))
-        return numbered.join(sums, "example_no", "left").select(*rows.columns, RAW)
+        forests = self.broadcasts(self.dates if dates is None else dates)
+
+        @F.arrow_udf("double")
+        def totals(model_day: pa.Array, *columns: pa.Array) -> pa.Array:
+            total = np.zeros(len(model_day))
+            for day, members, inputs in by_model(model_day, columns):
+                total[members] = sum(leaf_values(tree, inputs) for tree in forests[day].value)
+            return pa.array(total, mask=model_day.is_null().to_numpy(zero_copy_only=False))
+
+        return rows.withColumn(RAW, totals(F.unix_date("id_date"), *MODEL_INPUTS))
 
     def predict_with(self, examples: DataFrame, id_date: date) -> DataFrame:
         """Add the prediction of one model, whatever the anchor."""
@@ -70,7 +80,7 @@ class TreeModels:
         Both are null before the first model. Naming the `anchors` saves loading other models.
         """
         dates = self.dates if anchors is None else self.in_force(anchors)
-        return self.predict(examples.withColumn("id_date", _newest_by_anchor(dates)), dates)
+        return self.predict(examples.withColumn("id_date", newest_by_anchor(dates)), dates)
 
     def predict_with_each_older(self, examples: DataFrame) -> DataFrame:
         """One row per example and model that existed on its anchor's date."""
@@ -79,57 +89,32 @@ class TreeModels:
 
     def predict_by_stage(self, examples: DataFrame, id_date: date) -> DataFrame:
         """One row per example and ``n_trees``, predicted by that many first trees of a model."""
-        rows = examples.withColumn("id_date", F.lit(id_date))
-        if self._can_broadcast([id_date]):
-            sums = _walk_in_tasks(rows.sparkSession, self._load([id_date]), by_stage=True)
-            stages = rows.select("*", F.posexplode_outer(sums).alias("tree_no", RAW))
-        else:
-            rows = _numbered(rows)
-            so_far = F.sum("leaf_value").over(Window.partitionBy("example_no").orderBy("tree_no"))
-            stages = rows.join(self._walk_by_joins(rows).withColumn(RAW, so_far), "example_no")
+        (forest,) = self.broadcasts([id_date]).values()
+
+        @F.arrow_udf("array<double>")
+        def running_totals(*columns: pa.Array) -> pa.Array:
+            inputs = as_doubles(columns)
+            sums = np.cumsum([leaf_values(tree, inputs) for tree in forest.value], axis=0).T
+            return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * sums.shape[1], sums.ravel())
+
+        by_tree = F.posexplode_outer(running_totals(*MODEL_INPUTS)).alias("tree_no", RAW)
+        stages = examples.withColumn("id_date", F.lit(id_date)).select("*", by_tree)
         n_trees = (F.col("tree_no") + 1).alias("n_trees")
         return stages.select(*examples.columns, "id_date", n_trees, RAW)
 
-    def _can_broadcast(self, dates: Sequence[date]) -> bool:
-        return sum(self._sizes[trained] for trained in dates) <= self._max_broadcast_nodes
-
-    def _load(self, dates: Sequence[date]) -> dict[int, list[tuple]]:
-        """The trees of each model, under the day number of its date."""
-        nodes = self._nodes.where(F.col("id_date").isin(list(dates))).toArrow().to_pylist()
-        nodes.sort(key=itemgetter("id_date", "tree_no", "node_no"))
-        forests: dict[int, list[tuple]] = {}
-        for (trained, _), tree in groupby(nodes, itemgetter("id_date", "tree_no")):
-            forests.setdefault(slot_at(trained) // DAY, []).append(_flatten(list(tree)))
-        return forests
-
-    def _walk_by_joins(self, rows: DataFrame) -> DataFrame:
-        """The ``leaf_value`` that each ``example_no`` reaches in each ``tree_no`` of its model."""
-        inputs = F.array(*[F.col(name).cast("double") for name in MODEL_INPUTS]).alias("inputs")
-        tested = F.col("inputs")[F.array_position(F.lit(list(MODEL_INPUTS)), F.col("feature")) - 1]
-        onward = F.when(tested <= F.col("threshold"), F.col("left_no")).otherwise(F.col("right_no"))
-        is_split = F.col("feature") != LEAF
-        last_tree = self._nodes.groupBy("id_date").agg(F.max("tree_no").alias("last_tree"))
-        walking = (
-            rows.select("example_no", "id_date", inputs)
-            .join(stage(last_tree, "models"), "id_date")
-            .withColumn("tree_no", F.explode(F.sequence(F.lit(0), "last_tree")))
-            .withColumn("node_no", F.lit(0))
-        )
-        arrived = None
-        while arrived is None or not walking.isEmpty():
-            step = walking.join(self._nodes, ["id_date", "tree_no", "node_no"]).select(
-                "example_no",
-                "id_date",
-                "tree_no",
-                F.when(is_split, F.col("inputs")).alias("inputs"),
-                F.when(is_split, onward).alias("node_no"),
-                "leaf_value",
-            )
-            step = stage(step, "tree-level")
-            leaves = step.where("node_no IS NULL").select("example_no", "tree_no", "leaf_value")
-            arrived = leaves if arrived is None else arrived.unionByName(leaves)
-            walking = step.where("node_no IS NOT NULL").drop("leaf_value")
-        return arrived
+    def broadcasts(self, dates: Sequence[date]) -> dict[int, Broadcast]:
+        """The list of trees of each model, under the day number of its date."""
+        if oversized := [day for day in dates if self._sizes[day] > self._max_broadcast_nodes]:
+            raise ValueError(f"The model of {oversized[0]} is too large to broadcast")
+        spark = self._nodes.sparkSession
+        loaded = concurrently(spark, [partial(self._broadcast, trained) for trained in dates])
+        return {slot_at(trained) // DAY: trees for trained, trees in zip(dates, loaded)}
+
+    def _broadcast(self, id_date: date) -> Broadcast:
+        nodes = self._nodes.where(F.col("id_date") == id_date).drop("grid").toArrow().to_pylist()
+        nodes.sort(key=itemgetter("tree_no", "node_no"))
+        trees = [_flatten(list(tree)) for _, tree in groupby(nodes, itemgetter("tree_no"))]
+        return self._nodes.sparkSession.sparkContext.broadcast(trees)
 
 
 def split_importance(nodes: DataFrame, top: int = 20) -> DataFrame:
@@ -152,20 +137,16 @@ def split_importance(nodes: DataFrame, top: int = 20) -> DataFrame:
     )
 
 
-def _newest_by_anchor(dates: Sequence[date]) -> Column:
-    slot = anchor_slot()
+def newest_by_anchor(dates: Sequence[date], slot: Column | None = None) -> Column:
+    """The last of the sorted `dates` that has begun by `slot`, by default an example's anchor."""
+    slot = anchor_slot() if slot is None else slot
     newest = F.when(slot.isNull(), F.lit(None).cast("date"))
     for trained in reversed(dates):
         newest = newest.when(slot >= slot_at(trained), F.lit(trained))
     return newest
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    """The numbers are staged, so that every later read agrees on them."""
-    return stage(rows.withColumn("example_no", F.monotonically_increasing_id()), "examples")
-
-
-def _flatten(tree: list[dict]) -> tuple[list[tuple], np.ndarray]:
+def _flatten(tree: list[dict]) -> Tree:
     """A tree's splits, children before parents, and its values by node number."""
     splits, pending = [], [0]
     while pending:
@@ -178,44 +159,3 @@ def _flatten(tree: list[dict]) -> tuple[list[tuple], np.ndarray]:
         if len(splits) > len(tree):
             raise ValueError(f"Tree {node['tree_no']} of the model {node['id_date']} has a cycle")
     return splits[::-1], np.array([node["leaf_value"] for node in tree])
-
-
-def _walk_in_tasks(
-    spark: SparkSession, forests: dict[int, list[tuple]], by_stage: bool = False
-) -> Column:
-    """Predictions computed on Arrow batches, or with `by_stage` their running sums over trees.
-
-    The functions are local so that they travel with the task and need only NumPy and Arrow there.
-    """
-    shared = spark.sparkContext.broadcast(forests)
-
-    def leaf_values(tree: tuple, inputs: list[np.ndarray]) -> np.ndarray:
-        splits, values = tree
-        number = np.min_scalar_type(-len(values)).type
-        reached = {}
-        for node, position, threshold, left, right in splits:
-            if_left, if_right = reached.pop(left, number(left)), reached.pop(right, number(right))
-            reached[node] = if_right + (inputs[position] <= threshold) * (if_left - if_right)
-        return np.broadcast_to(values[reached.get(0, 0)], len(inputs[0]))
-
-    def as_doubles(columns: Sequence[pa.Array]) -> list[np.ndarray]:
-        return [column.to_numpy(zero_copy_only=False).astype(np.float64) for column in columns]
-
-    def totals(model_day: pa.Array, *columns: pa.Array) -> pa.Array:
-        days, *inputs = as_doubles([model_day, *columns])
-        total = np.zeros(len(days))
-        for day in np.unique(days[~np.isnan(days)]):
-            members = np.flatnonzero(days == day)
-            own = [column[members] for column in inputs]
-            total[members] = sum(leaf_values(tree, own) for tree in shared.value[int(day)])
-        return pa.array(total, mask=np.isnan(days))
-
-    def running_totals(*columns: pa.Array) -> pa.Array:
-        (trees,) = shared.value.values()
-        inputs = as_doubles(columns)
-        sums = np.cumsum([leaf_values(tree, inputs) for tree in trees], axis=0).T
-        return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * len(trees), sums.ravel())
-
-    if by_stage:
-        return F.arrow_udf(running_totals, "array<double>")(*MODEL_INPUTS)
-    return F.arrow_udf(totals, "double")(F.unix_date("id_date"), *MODEL_INPUTS)

@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import numpy as np
@@ -5,17 +6,30 @@ import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
-from hexdemand.columns import KEY, MODEL_INPUTS, RAW
+from hexdemand.columns import KEY, LAGS, MODEL_INPUTS, RAW
 from hexdemand.functions.scores import error_metrics
+from hexdemand.grids import CITY_GRID
 from hexdemand.models.boosting import BoostingSettings, fit_boosted_trees
 from hexdemand.models.registry import ModelRegistry
 from hexdemand.models.trees import TreeModels
 from hexdemand.plans import experiments
+from hexdemand.plans.backtest import ScoredHistory
+from hexdemand.plans.seasonal import train_and_backtest
 from hexdemand.plans.training import train_model
-from hexdemand.queries import features_sql, forecasts, forecasts_sql, inputs, models
+from hexdemand.queries import features_sql, forecasts, forecasts_sql, inputs, models, models_sql
 from hexdemand.sources.scratch import stage
-from hexdemand.sources.tables import read_table
-from tests.support import Stopped, assert_same_rows, rows_of, run_sql, stop_at_commit
+from hexdemand.sources.tables import SCHEMAS, read_table
+from tests.odd_rows import exported
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    frame,
+    plan_of,
+    rows_of,
+    run_sql,
+    stop_at_commit,
+    write_tables,
+)
 
 SMALL = BoostingSettings(n_trees=3, max_leaves=8)
 
@@ -46,25 +60,31 @@ def test_default_settings(spark):
 
 
 def test_saved_nodes_predict_like_the_fitted_model_whatever_the_cells(spark, examples, folder):
-    n_examples = examples.count()
     run = ModelRegistry(spark, folder).new_run(date(2025, 1, 1))
-    fit_boosted_trees(examples, n_examples, SMALL).save(run)
+    fit_boosted_trees(examples, SMALL).save(run)
     renamed = examples.withColumn("h3_cell", F.md5("h3_cell")).repartition(3, "h3_cell")
     assert_same_rows(
         TreeModels(run.nodes()).predict_with(examples, run.id_date).select(*KEY, RAW),
-        fit_boosted_trees(renamed, n_examples, SMALL).predict(examples).select(*KEY, RAW),
+        fit_boosted_trees(renamed, SMALL).predict(examples).select(*KEY, RAW),
     )
 
 
-def test_models_too_large_to_broadcast_predict_the_same(spark, odd_dir):
-    nodes = read_table(spark, odd_dir, "model_nodes").where("tree_no < 2")
-    examples = inputs.past_examples(spark, odd_dir)
-    broadcast, joined = TreeModels(nodes), TreeModels(nodes, max_broadcast_nodes=0)
-    assert_same_rows(joined.predict_in_force(examples), broadcast.predict_in_force(examples))
-    newest = joined.dates[-1]
-    assert_same_rows(
-        joined.predict_by_stage(examples, newest), broadcast.predict_by_stage(examples, newest)
-    )
+def test_an_archive_larger_than_one_broadcast_is_scored_in_place(spark, odd_dir):
+    nodes = read_table(spark, odd_dir, "model_nodes")
+    largest = max(size for _, size in nodes.groupBy("id_date").count().collect())
+    assert nodes.count() > 3 * largest
+    examples = stage(inputs.past_examples(spark, odd_dir), "examples")
+    predicted = TreeModels(nodes, max_broadcast_nodes=largest).predict_in_force(examples)
+    assert not re.search("Exchange|Generate|Join", plan_of(predicted))
+    expected = run_sql(odd_dir, models_sql.HISTORY_RESCORING).drop_columns("trip_count_predict")
+    assert_same_rows(predicted.select(expected.column_names), expected)
+    with pytest.raises(ValueError, match="too large"):
+        TreeModels(nodes, max_broadcast_nodes=largest - 1).predict_in_force(examples)
+
+
+def test_a_single_anchor_is_enough_to_converge(examples):
+    anchor = examples.first().id_timestamp
+    assert fit_boosted_trees(examples.where(F.col("id_timestamp") == anchor)).n_trees < 10
 
 
 def test_monthly_training_beats_the_mean_and_writes_its_reports(spark, data_dir):
@@ -120,9 +140,41 @@ def test_the_published_model_forecasts_every_candidate(spark, odd_dir):
         assert (row.id_date, row.trip_count_predict) == (date(2025, 5, 1), round(row[RAW]))
 
 
-def test_holdout_model(spark, data_dir, examples):
+def test_a_model_of_h3_cells_forecasts_h3_cells(spark, tmp_path):
+    starts = [f"2025-04-{day:02d}T10:05Z" for day in range(1, 31)] + ["2025-05-01T10:05Z"] * 2
+    trips = [exported(start, (37.3615593, -122.0553238)) for start in starts]
+    tables = write_tables(tmp_path, raw_trips=trips)
+    (row,) = forecasts.true_h3_train_then_forecast(spark, tables).collect()
+    assert row[:5] == ("2025_05_01_10_10_00", "87283472bffffff", date(2025, 5, 1), "h3", 7)
+    assert row.n_total == 6 * (30 + 23)
+    assert (row.prev_1_hour_cnt, row.h3_cell_1_week_popularity) == (2, 1)
+
+
+def test_a_seasonal_model_also_learns_from_the_month_a_year_earlier(spark, tmp_path, folder):
+    def backtest(*starts):
+        exports = frame(spark, [exported(start) for start in starts], SCHEMAS["raw_trips"])
+        return train_and_backtest(exports, "2025-05", registry, history, SMALL, CITY_GRID)
+
+    registry, history = ModelRegistry(spark, folder), ScoredHistory(spark, f"{tmp_path}/scored")
+    past = "2024-05-20T10:05Z", "2024-08-01T10:05Z", "2025-04-30T10:05Z"
+    assert rows_of(backtest(*past), "n_train") == [(12 + 6,)] * 4 * 6
+    (first,) = registry.runs().values()
+    assert first.read_record("training_errors")["n_samples"] == 18
+    assert first.read_record("metrics")["n_test_samples"] == 24
+    assert rows_of(spark.read.json(f"{first.folder}/label_histogram"), "n_rows") == [(18,)]
+
+    scored = backtest(*past, "2025-05-07T10:05Z")
+    assert scored.groupBy().sum("trip_count").first()[0] == 6 and len(scored.first().boundary) == 7
+    assert_same_rows(registry.archived_nodes(), first.nodes())
+    assert registry.current() is None
+
+
+def test_the_holdout_model_converges_and_beats_ten_trees(spark, data_dir, examples):
     predictions = models.time_holdout_model(spark, data_dir)
-    (errors,) = errors_of(predictions, "n_train")
+    (errors,) = errors_of(predictions, "n_train", "n_trees")
+    fold = experiments.Fold.of_latest_month(examples)
+    assert 10 < errors.n_trees < 500
+    assert errors.rmse < fold.evaluate(fold.fit(BoostingSettings(n_trees=10)))["rmse"]
     assert errors.n_train == n_between(examples, "", "2025_04_30_23_00_00")
     assert errors.n_samples == n_between(examples, "2025_05", "2025_06")
     assert errors.r2 > 0.4
@@ -131,6 +183,30 @@ def test_holdout_model(spark, data_dir, examples):
         assert errors[metric] == pytest.approx(evaluator.evaluate(predictions))
 
 
+@pytest.mark.parametrize("experiment", [experiments.holdout_predictions, experiments.walk_forward])
+def test_no_label_of_an_hour_that_reaches_into_the_month_affects_it(
+    spark, examples, tmp_path, experiment
+):
+    def predictions(changed_from):
+        label = F.when(F.col("id_timestamp") >= changed_from, 99).otherwise(F.col("trip_count"))
+        changed = examples.where("id_timestamp < '2025_02'").withColumn("trip_count", label)
+        registry = ModelRegistry(spark, f"{tmp_path}/{changed_from}")
+        return rows_of(experiment(changed, registry, SMALL), *KEY, RAW)
+
+    unchanged = predictions("2026")
+    assert predictions("2024_12_31_23_10_00") == unchanged != predictions("2024_12_29")
+
+
+def test_a_left_out_input_does_not_affect_its_row(examples):
+    def errors(rows):
+        found = experiments.ablate_groups(rows, SMALL, {"recent": LAGS})
+        return dict(rows_of(found, "left_out", "rmse"))
+
+    before, after = errors(examples), errors(examples.withColumn(LAGS[0], F.col("trip_count")))
+    assert after["recent"] == pytest.approx(before["recent"], rel=1e-12)
+    assert after["none"] < 0.9 * before["none"]
+
+
 def test_walk_forward_predicts_every_later_month(spark, data_dir, examples):
     predictions = models.walk_forward_retraining(spark, data_dir)
     months = sorted(errors_of(predictions, "id_date", "n_train"))
@@ -151,6 +227,7 @@ def test_walk_forward_skips_archived_months(spark, examples, folder):
 def test_search_marks_the_setting_with_the_least_error(spark, data_dir):
     trials = models.hyperparameter_search(spark, data_dir).collect()
     assert {trial[:2] for trial in trials} == {(8, 0.05), (8, 0.2), (70, 0.05), (70, 0.2)}
+    assert len({trial.n_trees for trial in trials}) == 1
     (best,) = [trial for trial in trials if trial.is_best]
     assert best.rmse == min(trial.rmse for trial in trials) and best.r2 > 0.4
 
