@@ -57,6 +57,15 @@ def keep_last_delivery(rows: DataFrame) -> DataFrame:
     return rows.join(last.select("delivery_id"), "delivery_id", "left_semi").select(rows.columns)
 
 
+def first_readable(deliveries: DataFrame) -> DataFrame:
+    """The first readable delivery of each depot's month."""
+    readable = _decode(deliveries, None).where(F.col("records").isNotNull())
+    first = readable.groupBy("folder", "file_month").agg(
+        F.min(F.struct("delivered_at", "delivery_id"))["delivery_id"].alias("delivery_id")
+    )
+    return deliveries.join(first.select("delivery_id"), "delivery_id", "left_semi")
+
+
 def month_status(deliveries: DataFrame, months: Sequence[str]) -> DataFrame:
     """For every depot and each of `months`: whether its file is ok, unreadable or missing."""
     records, last = F.col("records"), F.col("last")

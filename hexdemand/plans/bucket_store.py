@@ -2,16 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexdemand.functions import clock
+from hexdemand.grids import Grid
 from hexdemand.operators.anchors import ALL_ANCHORS, Anchors
 from hexdemand.operators.buckets import BUCKET_SCHEMA, count_buckets
 from hexdemand.operators.features import days_read
+from hexdemand.operators.trips import valid_trips
 from hexdemand.periods import date_at
+from hexdemand.session import local_frame
+from hexdemand.sources.exports import export_name
+from hexdemand.sources.grid_record import agreed_grid, recorded_grid, settle_grid
+from hexdemand.sources.scratch import stage
 from hexdemand.sources.versioned import Load, VersionedTable
 
+# The partition that lists each file's version and months. It is committed with the counts.
+_CATALOGUE = "catalogue"
+_SHARE_SCHEMA = (
+    f"source_file string, {BUCKET_SCHEMA}, "
+    "delivered_at timestamp, delivery_id bigint, has_month string"
+)
+
 
 def read_for_anchors(table: VersionedTable, anchors: Anchors) -> DataFrame:
     """Of a table partitioned by date or month, the partitions that the anchors' features read."""
@@ -24,39 +39,82 @@ def read_for_anchors(table: VersionedTable, anchors: Anchors) -> DataFrame:
 
 
 class BucketStore:
-    """One row per cell and slot with trips, partitioned by month."""
+    """Trips per cell and slot on one `grid`, partitioned by the month in which they start.
+
+    Trips come as *loads*, which only ever add, or from *files*, whose counts are kept apart so that
+    a file that grows, shrinks or comes again can replace its share.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, grid: Grid | None = None):
+        self.spark, self.folder = spark, folder
+        self.grid = agreed_grid(grid, recorded_grid(spark, folder))
+        month = clock.month_of(F.col("slot"))
         schema = f"{BUCKET_SCHEMA}, first_load int, last_load int"
-        self._table = VersionedTable(spark, folder, schema, "month", clock.month_of(F.col("slot")))
+        self._loads = VersionedTable(spark, folder, schema, "month", month)
+        month = F.coalesce(month, F.lit(_CATALOGUE))
+        self._shares = VersionedTable(spark, f"{folder}/shares", _SHARE_SCHEMA, "month", month)
 
     def merge(self, trips: DataFrame, load_name: str) -> None:
-        """Add valid trips, rewriting only the months they start in.
+        """Add valid trips on the store's grid, rewriting only the months they start in.
 
         A load is applied whole or not at all, and a name that was merged before is ignored.
         """
-        loads = self._table.load_sources()
+        loads = self._loads.load_sources()
         if load_name in loads:
             return
+        settle_grid(self.spark, [self.folder], self.grid)
         number = F.lit(len(loads))
         arrived = count_buckets(trips).withColumns({"first_load": number, "last_load": number})
-        self._table.merge(arrived, _add_up, Load(load_name, len(loads)))
+        self._loads.merge(arrived, _add_up, Load(load_name, len(loads)))
+
+    def replace_exports(self, exports: DataFrame, months: Iterable[str]) -> None:
+        """Count the exports of `months` as they are now, in place of what they held before."""
+        names = [export_name(month) for month in months]
+        trips = valid_trips(exports.where(F.col("source_file").isin(names)), self.grid)
+        listed = [{"source_file": name} for name in names]
+        self.replace_files(local_frame(self.spark, listed, "source_file string"), trips)
+
+    def replace_files(self, versions: DataFrame, trips: DataFrame) -> None:
+        """Make `trips` all that each ``source_file`` in `versions` brings, in one commit.
+
+        `versions` is a staged table with a row per file, which may say when it was delivered. Only
+        the months that these files had trips in before are rewritten.
+        """
+        settle_grid(self.spark, [self.folder], self.grid)
+        fresh = stage(count_buckets(trips, "source_file"), "file-buckets")
+        months = fresh.select("source_file", clock.month_of(F.col("slot")).alias("has_month"))
+        entries = versions.join(months.distinct(), "source_file", "left")
+
+        replaced = self._shares.read([_CATALOGUE]).join(versions, "source_file", "left_semi")
+        earlier_months = replaced.select("has_month").dropna().distinct().collect()
+        touched = [_CATALOGUE, *(month for (month,) in earlier_months)]
+        rows = self._shares.read(touched).join(versions, "source_file", "left_anti")
+        for added in (fresh, entries):
+            rows = rows.unionByName(added, allowMissingColumns=True)
+        self._shares.replace(touched, rows)
+        self._shares.compact()
+
+    def file_versions(self) -> DataFrame:
+        """The ``delivered_at`` and ``delivery_id`` of every ``source_file`` that is counted."""
+        entries = self._shares.read([_CATALOGUE])
+        return entries.select("source_file", "delivered_at", "delivery_id").distinct()
 
     def buckets(self, anchors: Anchors = ALL_ANCHORS) -> DataFrame:
-        """The buckets of the months that the anchors need."""
-        return read_for_anchors(self._table, anchors).drop("first_load", "last_load")
+        """The buckets of the months that the anchors need. Those of one cell and slot add up."""
+        loaded = read_for_anchors(self._loads, anchors).drop("first_load", "last_load")
+        return loaded.union(read_for_anchors(self._shares, anchors).select(loaded.columns))
 
     def effect_of(self, load_name: str) -> DataFrame:
-        """The table, with whether the latest load kept, inserted or updated each bucket."""
-        number = self._table.last_load_number(load_name)
-        if number != len(self._table.load_sources()) - 1:
+        """The loads' counts, with whether the latest kept, inserted or updated each bucket."""
+        number = self._loads.last_load_number(load_name)
+        if number != len(self._loads.load_sources()) - 1:
             raise ValueError(f"{load_name!r} is not the latest load")
         action = (
             F.when(F.col("last_load") < number, "kept")
             .when(F.col("first_load") == number, "inserted")
             .otherwise("updated")
         )
-        return self._table.read().select(
+        return self._loads.read().select(
             "h3_cell",
             clock.start_of(F.col("slot")).alias("bucket_start"),
             "n_trips",
