@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hexdemand.functions.evaluation import once
 from hexdemand.functions.records import decode_record, trip_fields
-from hexdemand.grids import CITY_GRID, Grid
+from hexdemand.grids import DEFAULT_GRID, Grid
 from hexdemand.operators.trips import is_valid, validate
 
 FEED_TRIP_SCHEMA = (
@@ -26,7 +26,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return checked.withColumn("verdict", verdict).drop("record")
 
 
-def accepted_trips(decoded: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
+def accepted_trips(decoded: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """One trip per valid decoded message."""
     trips = decoded.where(is_valid()).select(
         "message_id", "received_at", "start_date_full", "latitude_start", "longitude_start"
@@ -43,6 +43,6 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
     )
 
 
-def feed_trips(messages: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
+def feed_trips(messages: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """One trip per valid message, however late or early it came."""
     return accepted_trips(decode_messages(messages), grid)

@@ -11,6 +11,7 @@ from hexdemand.operators.anchors import ALL_ANCHORS, Anchors, may_be_in, slots_o
 from hexdemand.operators.buckets import KNOWN_FROM
 from hexdemand.periods import DAY
 from hexdemand.session import parallelism
+from hexdemand.sources.scratch import stage
 
 _LONGEST_MONTH = 31
 _SUMS = (
@@ -35,28 +36,21 @@ def daily_popularity(buckets: DataFrame, anchors: Anchors = ALL_ANCHORS) -> Data
 def with_popularity(rows: DataFrame, buckets: DataFrame, anchors: Anchors) -> DataFrame:
     """Add both popularities to the rows of `gather_signals`; 0 where a cell had no trips.
 
-    The rows are many and wide, so they stay where they are: the counts come to their cell and lane,
-    and each row picks the one version that holds at its anchor.
+    Counts are joined by cell and day. They grow with the cells and Spark underestimates them, so
+    they are staged, and it chooses the join by their true size.
     """
-    # The join implies this filter for the counts. Stating it lets the peaks reuse their shuffle.
-    buckets = buckets.where("h3_cell IS NOT NULL")
+    dated, keys = rows.selectExpr("*", f"int(slot div {DAY}) AS day"), ["h3_cell", "day"]
     if KNOWN_FROM in buckets.columns:
-        versions = _counts_as_known(buckets, anchors)
-        joined = _join_in_lane(rows, versions).join(F.broadcast(_peaks(versions)), "slot", "left")
+        versions = stage(_counts_as_known(buckets, anchors), "popularity")
+        holds = [dated[key] == versions[key] for key in keys]
+        holds.append(F.expr("slot BETWEEN since AND until"))
+        joined = dated.join(versions, holds, "left").drop(versions["h3_cell"])
+        joined = joined.join(F.broadcast(_peaks(versions)), "slot", "left")
     else:
-        counts = _daily_counts(buckets, anchors)
-        versions = counts.selectExpr("*", f"{_DAY_START} AS since", f"{_DAY_END} AS until")
-        joined = _join_in_lane(rows, versions)
+        joined = dated.join(stage(_daily_counts(buckets, anchors), "popularity"), keys, "left")
     return joined.selectExpr(*rows.columns, *_RATIOS)
 
 
-def _join_in_lane(rows: DataFrame, versions: DataFrame) -> DataFrame:
-    """The counts grow with the cells and Spark underestimates them, so they are not broadcast."""
-    laned = versions.selectExpr("* EXCEPT (h3_cell)", "h3_cell AS of_cell", "day % 7 AS of_lane")
-    holds = "h3_cell = of_cell AND lane = of_lane AND slot >= since AND slot <= until"
-    return rows.join(laned.hint("shuffle_hash"), F.expr(holds), "left")
-
-
 def _daily_counts(buckets: DataFrame, anchors: Anchors) -> DataFrame:
     sent = _send_to_later_days(buckets, anchors)
     counts = sent.groupBy("h3_cell", "day").agg(*map(F.expr, _SUMS))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hexdemand.functions import clock
 from hexdemand.functions.evaluation import once
 from hexdemand.functions.parsing import export_month, parse_start
-from hexdemand.grids import CITY_GRID, Grid
+from hexdemand.grids import DEFAULT_GRID, Grid
 from hexdemand.grids.base import IS_ON_GLOBE
 
 REJECTIONS = ("missing_start", "bad_start", "missing_position", "bad_position")
@@ -41,7 +41,7 @@ def start_slot() -> Column:
     return clock.slot_of("start_date_full")
 
 
-def valid_trips(records: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
+def valid_trips(records: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """The usable records, with ``start_date_full`` and ``h3_cell``."""
     return grid.with_cell(validate(records).where(is_valid()).drop("verdict"))
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from hexdemand.columns import FEATURE_SCHEMA, KEY
 from hexdemand.functions import clock
-from hexdemand.grids import CITY_GRID, Grid
+from hexdemand.grids import Grid
 from hexdemand.operators.examples import anchor_slot
 from hexdemand.operators.features import build_features
 from hexdemand.periods import TrainingPeriod
 from hexdemand.plans.history import TripHistory, load_training_history, training_anchors
+from hexdemand.sources.grid_record import settle_grid
 from hexdemand.sources.scratch import stage
 from hexdemand.sources.versioned import VersionedTable
 
@@ -40,13 +41,14 @@ def feature_store(spark: SparkSession, folder: str) -> VersionedTable:
 
 
 def backfill(
-    exports: DataFrame, period: TrainingPeriod, store: VersionedTable, grid: Grid = CITY_GRID
+    exports: DataFrame, period: TrainingPeriod, store: VersionedTable, grid: Grid | None = None
 ) -> Backfill:
     """Build the labelled features of every anchor of a training period and store them.
 
     The period's dates are replaced in one commit and other dates are left alone. A run that stops
     before the commit changes nothing and is simply run again.
     """
+    grid = settle_grid(store.spark, [store.folder], grid)
     history = load_training_history(exports, period, grid)
     store.replace(period.dates, build_features(history.buckets, training_anchors(period)))
     features = store.read(period.dates)
@@ -56,12 +58,13 @@ def backfill(
 
 
 def roll_forward(
-    exports: DataFrame, period: TrainingPeriod, store: VersionedTable, grid: Grid = CITY_GRID
+    exports: DataFrame, period: TrainingPeriod, store: VersionedTable, grid: Grid | None = None
 ) -> DataFrame:
     """Make the store equal a fresh backfill of `period`, rewriting only the dates that differ.
 
     Dates outside the period are dropped. Returns the changes per date, as `compare_features` does.
     """
+    grid = settle_grid(store.spark, [store.folder], grid)
     history = load_training_history(exports, period, grid)
     fresh = stage(build_features(history.buckets, training_anchors(period)), "features")
     changes = stage(compare_features(store.read(), fresh), "changes")

@@ -145,6 +145,7 @@ def test_feature_rows_are_never_shuffled(spark):
     buckets = stage_buckets(trips_at(spark, [("A", "2025-03-01T10:00", 1)]), anchors)
     features = build_features(buckets, anchors)
     assert_scalable(features)
+    assert "ShuffledHashJoin" not in plan_of(features)
     from_buckets_up = plan_of(features).split("FileScan")[0]
     assert from_buckets_up.count("Exchange") == 1
     assert from_buckets_up.split("Exchange")[0].count("Generate explode") == 2
