@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from hexdemand.functions import clock
 from hexdemand.grids import Grid
 from hexdemand.operators.messages import FEED_TRIP_SCHEMA, feed_trips
+from hexdemand.sources.grid_record import settle_grid
 from hexdemand.sources.scratch import short_lived_stages
 from hexdemand.sources.versioned import Load, VersionedTable
 
@@ -43,6 +44,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of its last finished batch. It can be read while the job runs."""
 
+    def _settle_grid(self, grid: Grid | None) -> Grid:
+        """The job's grid, which is that of its earlier runs if none is given."""
+        return settle_grid(self.spark, [self.folder], grid)
+
     @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter: ...
 
@@ -78,7 +83,8 @@ class BatchwiseJob(StreamJob):
         table = self._table_by_date(name, schema, clock.date_of(clock.slot_of("received_at")))
         return MessageLedger(table, extract)
 
-    def _trip_ledger(self, grid: Grid) -> MessageLedger:
+    def _trip_ledger(self, grid: Grid | None) -> MessageLedger:
+        grid = self._settle_grid(grid)
         return self._ledger("trips", FEED_TRIP_SCHEMA, lambda batch: feed_trips(batch, grid))
 
 

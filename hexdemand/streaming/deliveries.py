@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hexdemand.functions import clock
 from hexdemand.functions.evaluation import shard_of
-from hexdemand.grids import CITY_GRID, Grid
+from hexdemand.grids import Grid
 from hexdemand.operators.deliveries import (
     DELIVERY,
     UNREADABLE_FILE,
@@ -32,9 +32,11 @@ class FileDeliveries(BatchwiseJob):
     stay the same for the life of the folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grid: Grid = CITY_GRID, shards: int = 16):
+    def __init__(
+        self, spark: SparkSession, folder: str, grid: Grid | None = None, shards: int = 16
+    ):
         super().__init__(spark, folder)
-        self._grid = grid
+        self._grid = self._settle_grid(grid)
         shard = shard_of("folder", shards)
         self._contents = self._table_by_shard("contents", _CONTENT_SCHEMA, shard)
         self._daily = self._table_by_shard("daily", _DAILY_SCHEMA, shard)

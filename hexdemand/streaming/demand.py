@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hexdemand.columns import MOVING_AVERAGES
 from hexdemand.functions import clock
-from hexdemand.grids import CITY_GRID, Grid
+from hexdemand.grids import Grid
 from hexdemand.operators.anchors import Anchors
 from hexdemand.operators.buckets import BUCKET_SCHEMA, count_buckets, sum_buckets
 from hexdemand.operators.messages import decode_messages
@@ -40,7 +40,7 @@ class BucketCounts(BatchwiseJob):
     A batch appends its own counts; they are added up on reading, and on disk now and then.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grid: Grid = CITY_GRID):
+    def __init__(self, spark: SparkSession, folder: str, grid: Grid | None = None):
         super().__init__(spark, folder)
         self._trips = self._trip_ledger(grid)
         self._buckets = self._table_by_date("buckets", BUCKET_SCHEMA)
@@ -63,10 +63,10 @@ class SlidingDemand(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, grid: Grid = CITY_GRID, grace_slots: int = 3
+        self, spark: SparkSession, folder: str, grid: Grid | None = None, grace_slots: int = 3
     ):
         super().__init__(spark, folder)
-        self._grid = grid
+        self._grid = self._settle_grid(grid)
         self._open_slots = HOUR + grace_slots
         self._windows = f"{folder}/windows"
 
@@ -119,13 +119,12 @@ class SurgeAlerts(BatchwiseJob):
         spark: SparkSession,
         folder: str,
         history: BucketStore,
-        grid: Grid = CITY_GRID,
         factor: int = 3,
         min_trips: int = 3,
     ):
         super().__init__(spark, folder)
         self._history, self._factor, self._min_trips = history, factor, min_trips
-        self._trips = self._trip_ledger(grid)
+        self._trips = self._trip_ledger(history.grid)
         self._counts = self._table_by_date("hour_counts", _HOUR_COUNT_SCHEMA)
         alert_date = clock.date_of(clock.slot_of("hour_start"))
         self._alerts = self._table_by_date("alerts", _ALERT_SCHEMA, alert_date)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from hexdemand.columns import RAW
 from hexdemand.functions import clock
 from hexdemand.functions.evaluation import shard_of
-from hexdemand.grids import CITY_GRID, Grid
 from hexdemand.operators import forecast_log
 from hexdemand.operators.buckets import BUCKET_SCHEMA, count_buckets, sum_buckets
 from hexdemand.operators.trips import start_slot
@@ -49,12 +48,10 @@ class ForecastAccuracy(BatchwiseJob):
     It reads the two streams as one, made by `interleave`, so they share a checkpoint.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, history: BucketStore, grid: Grid = CITY_GRID
-    ):
+    def __init__(self, spark: SparkSession, folder: str, history: BucketStore):
         super().__init__(spark, folder)
         self._history = history
-        self._trips = self._trip_ledger(grid)
+        self._trips = self._trip_ledger(history.grid)
         self._buckets = self._table_by_date("buckets", BUCKET_SCHEMA)
         self._runs = self._table_by_date("runs", SCHEMAS["forecast_log"], clock.date_of_id())
         self._figures = self._table_by_date("figures", _ACCURACY_SCHEMA, clock.date_of_id())

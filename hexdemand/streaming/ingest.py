@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexdemand.functions import clock
-from hexdemand.grids import CITY_GRID, Grid
+from hexdemand.grids import Grid
 from hexdemand.operators.messages import (
     FEED_TRIP_SCHEMA,
     accepted_trips,
@@ -27,8 +27,9 @@ _HEALTH_COUNTS = ("n_messages", "n_rejected", "n_early", "n_missed_forecast")
 class TripIngest(BatchwiseJob):
     """Puts every message exactly once into the trip table or, with a reason, into quarantine."""
 
-    def __init__(self, spark: SparkSession, folder: str, grid: Grid = CITY_GRID):
+    def __init__(self, spark: SparkSession, folder: str, grid: Grid | None = None):
         super().__init__(spark, folder)
+        grid = self._settle_grid(grid)
         self._trips = self._ledger("trips", FEED_TRIP_SCHEMA, partial(accepted_trips, grid=grid))
         self._quarantine = self._ledger("quarantine", _QUARANTINE_SCHEMA, rejected_messages)
 

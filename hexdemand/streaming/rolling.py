@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import logging
+import threading
 from collections.abc import Callable
-from concurrent.futures import Future, ThreadPoolExecutor, wait
-from datetime import date
+from datetime import UTC, datetime
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from hexdemand.columns import RAW
 from hexdemand.functions import clock
-from hexdemand.grids import CITY_GRID, Grid
-from hexdemand.models.boosting import BoostingSettings
-from hexdemand.models.registry import ModelRegistry
-from hexdemand.models.trees import TreeModels
+from hexdemand.models.trees import TreeModels, newest_by_anchor
 from hexdemand.operators.anchors import EARLIEST, LATEST, Anchors
 from hexdemand.operators.buckets import (
     ALWAYS_KNOWN,
@@ -24,148 +23,204 @@ from hexdemand.operators.buckets import (
     sum_buckets,
 )
 from hexdemand.operators.features import build_features
-from hexdemand.periods import DAY, TrainingPeriod, add_months, anchor_label, date_at, slot_at
+from hexdemand.periods import DAY, SLOT_SECONDS, WEEK, anchor_label, date_at, slot_at
 from hexdemand.plans.bucket_store import BucketStore, read_for_anchors
 from hexdemand.plans.forecasting import score_features
-from hexdemand.plans.history import training_anchors
-from hexdemand.plans.training import train_on_buckets
 from hexdemand.sources.commits import CommitLog
+from hexdemand.sources.grid_record import agreed_grid, settle_grid
 from hexdemand.sources.partitioned import PartitionedTable
 from hexdemand.sources.scratch import short_lived_stages
-from hexdemand.sources.versioned import Load
+from hexdemand.sources.versioned import Load, VersionedTable
 from hexdemand.streaming.base import BatchwiseJob
-
-log = logging.getLogger(__name__)
+from hexdemand.streaming.retraining import MonthlyRetrainer
 
 _ISSUED_SCHEMA = (
     "id_timestamp string, h3_cell string, id_date date, trip_count_predict_raw double, "
-    "trip_count_predict bigint, from_anchor string"
+    "trip_count_predict bigint"
+)
+_RUN_SCHEMA = (
+    "id_timestamp string, id_date date, last_received_at timestamp, n_cells bigint, "
+    "expected_trips double, rounded_trips bigint"
 )
 
 
 class RollingForecast(BatchwiseJob):
     """Forecasts every anchor once, as soon as a message shows that the feed has reached it.
 
-    Messages arrive in order of receipt. An anchor sees `history` and the trips received strictly
-    before it, so a batch that spans weeks gives the forecasts that ten-minute batches would have
-    given, in one plan.
+    Messages arrive in order of receipt. An anchor sees `history`, on whose grid the job works, and
+    the trips received strictly before it. So a backlog gives the forecasts that ten-minute batches
+    would have given, and it is worked off `step_slots` anchors at a time.
 
-    Each write goes to ``forecasts/from_anchor=<id>`` as JSON Lines and is then recorded as done.
-    A write that was stopped is repeated into the same folder, so no anchor appears twice.
-    `load_nodes` is called before every write, so a newer model is taken up without a restart.
+    Each step goes to ``forecasts/from_anchor=<id>`` as JSON Lines and is then recorded as done.
+    A step that was stopped is repeated into the same folder, so no anchor appears twice.
+    `load_nodes` is called before every step, so a newer model is taken up without a restart.
     """
 
+    step_slots = WEEK
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         history: BucketStore,
         load_nodes: Callable[[], DataFrame],
-        grid: Grid = CITY_GRID,
+        retrainer: MonthlyRetrainer | None = None,
     ):
         super().__init__(spark, folder)
-        self._history, self._load_nodes = history, load_nodes
-        self._trips = self._trip_ledger(grid)
+        self._history, self._load_nodes, self._retrainer = history, load_nodes, retrainer
+        if retrainer is not None:
+            settle_grid(spark, [folder, retrainer.registry.folder], history.grid)
+        self._trips = self._trip_ledger(history.grid)
         self._live = self._table_by_date("buckets", f"{BUCKET_SCHEMA}, {KNOWN_FROM} int")
-        self._issued = PartitionedTable(
-            spark, f"{folder}/forecasts", _ISSUED_SCHEMA, ("from_anchor",), "json"
-        )
+        self._issued = self._table_by_step("forecasts", _ISSUED_SCHEMA)
         self._progress = CommitLog(spark, f"{folder}/progress/_commits")
+        self._replaying = True
 
-    def process(self, batch: DataFrame, load: Load) -> None:
-        fresh = self._trips.admit(batch, load)
-        self._live.append(count_buckets_as_received(fresh), load)
-        self._live.compact(sum_buckets)
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        self._replaying = every is None
+        return super().start(stream, every)
 
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        try:
+            return super().catch_up(stream)
+        finally:
+            self._finish_training()
+
+    def process(self, batch: DataFrame, load: Load) -> None:
+        self._count_trips(batch, load)
         received = clock.slot_of("received_at")
         next_anchor = received + (~clock.is_on_anchor("received_at")).cast("int")
         first, last = batch.agg(F.min(next_anchor), F.max(received)).first()
-        if last is None:
-            return
-        issued_through = self._progress.current().get("issued_through")
-        first = max(first if issued_through is None else issued_through + 1, EARLIEST)
-        last = min(last, LATEST)
-        while first <= last:
-            first = self._advance(first, last) + 1
+        if last is not None:
+            self._issue_through(last, first, self._replaying)
 
     def result(self) -> DataFrame:
         return self._issued.read().drop("from_anchor")
 
-    def _advance(self, first: int, last: int) -> int:
-        """Issue anchors from `first` on, up to `last` at most, and return the last one issued."""
-        self._issue(Anchors.between(first, last), TreeModels(self._load_nodes()))
-        return last
+    def _count_trips(self, batch: DataFrame, load: Load) -> None:
+        fresh = self._trips.admit(batch, load)
+        self._live.append(count_buckets_as_received(fresh), load)
+        self._live.compact(sum_buckets)
+
+    def _issue_through(self, last: int, first_if_new: int, replaying: bool) -> None:
+        issued_through = self._progress.current().get("issued_through", first_if_new - 1)
+        first, last = max(issued_through + 1, EARLIEST), min(last, LATEST)
+        while first <= last:
+            until = min(last, first + self.step_slots - 1)
+            if self._retrainer is not None:
+                self._retrainer.start_if_due(first, self._known_buckets)
+                if replaying:
+                    until = min(until, self._retrainer.pace_replay(first))
+            with short_lived_stages():
+                self._issue(Anchors.between(first, until), TreeModels(self._load_nodes()))
+            self._progress.commit({"issued_through": until})
+            first = until + 1
 
     def _issue(self, anchors: Anchors, models: TreeModels) -> None:
+        agreed_grid(self._history.grid, *models.grids)
         features = build_features(self._known_buckets(anchors), anchors, labelled=False)
         forecasts = score_features(features, models, anchors).where(F.col("id_date").isNotNull())
-        from_anchor = F.lit(anchor_label(anchors.first))
-        self._issued.replace(forecasts.withColumn("from_anchor", from_anchor))
-        self._progress.commit({"issued_through": anchors.last})
+        _write_step(self._issued, forecasts, anchors)
 
     def _known_buckets(self, anchors: Anchors) -> DataFrame:
         stored = self._history.buckets(anchors).withColumn(KNOWN_FROM, F.lit(ALWAYS_KNOWN))
         return stored.unionByName(read_for_anchors(self._live, anchors))
 
+    def _finish_training(self) -> None:
+        if self._retrainer is not None:
+            self._retrainer.wait()
 
-class RetrainingForecast(RollingForecast):
-    """A rolling forecast with the registry's current model, retrained every month beside it.
+    def _table_by_step(self, name: str, schema: str) -> PartitionedTable:
+        folder, schema = f"{self.folder}/{name}", f"{schema}, from_anchor string"
+        return PartitionedTable(self.spark, folder, schema, ("from_anchor",), "json")
 
-    When the feed enters a month that the current model is older than, training starts in the
-    background on history and feed up to the end of the previous month. Forecasts go on with the old
-    model and switch once the new one is published. A failed training leaves the old one in use.
 
-    A replayed feed runs far ahead of the wall clock. So that it doesn't cover the month with the
-    old model, forecasting waits for the training once it is `patience_slots` into the month.
+class ClockForecast(RollingForecast):
+    """A rolling forecast that follows the clock, so it goes on while the feed is silent.
+
+    Every tick is logged under ``runs`` with its totals and the last receipt before it, which shows
+    how fresh its data was. After a stop, it continues with the first tick that wasn't logged.
     """
 
-    def __init__(
+    def run_live(
         self,
-        spark: SparkSession,
-        folder: str,
-        history: BucketStore,
-        registry: ModelRegistry,
-        settings: BoostingSettings = BoostingSettings(),
-        grid: Grid = CITY_GRID,
-        patience_slots: int = DAY,
-    ):
-        super().__init__(spark, folder, history, registry.current_nodes, grid)
-        self._registry, self._settings, self._patience = registry, settings, patience_slots
-        self._trainer = ThreadPoolExecutor(max_workers=1)
-        self._trainings: dict[date, Future] = {}
+        stream: DataFrame,
+        stop: threading.Event | None = None,
+        now: Callable[[], datetime] = partial(datetime.now, UTC),
+    ) -> None:
+        """`tick` at once and then at every anchor of the UTC clock, until `stop` is set."""
+        stop, pause = stop or threading.Event(), 0.0
+        while not stop.wait(pause):
+            self.tick(stream, moment := now())
+            pause = max(0.0, (slot_at(moment) + 1) * SLOT_SECONDS - now().timestamp())
+
+    def tick(self, stream: DataFrame, moment: datetime) -> None:
+        """Take in whatever has arrived, and publish the ticks up to `moment`."""
+        self.start(stream).awaitTermination()
+        self._issue_through(slot_at(moment), slot_at(moment), replaying=False)
+
+    def replay(self, stream: DataFrame, ticks: Anchors) -> DataFrame:
+        """Publish the ticks of a past period as they would have been, and return the run log."""
+        self.start(stream).awaitTermination()
+        self._issue_through(ticks.last, ticks.first, replaying=True)
+        self._finish_training()
+        return self.runs()
+
+    def runs(self) -> DataFrame:
+        return self._runs.read().drop("from_anchor")
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        try:
-            return super().catch_up(stream)
-        finally:
-            wait(self._trainings.values())
-
-    def _advance(self, first: int, last: int) -> int:
-        month = date_at(first // DAY).replace(day=1)
-        deadline = slot_at(month) + self._patience
-        last = min(last, slot_at(add_months(month, 1)) - 1)
-
-        models = TreeModels(self._load_nodes())
-        if not models.dates or models.dates[-1] < month:
-            if month not in self._trainings:
-                period = TrainingPeriod(month)
-                buckets = self._known_buckets(training_anchors(period))
-                self._trainings[month] = self._trainer.submit(self._retrain, buckets, period)
-            if first < deadline:
-                last = min(last, deadline - 1)
-            else:
-                wait([self._trainings[month]])
-                models = TreeModels(self._load_nodes())
-        self._issue(Anchors.between(first, last), models)
-        return last
-
-    def _retrain(self, buckets: DataFrame, period: TrainingPeriod) -> None:
-        """Under the fair scheduler, the training's own pool leaves cores for the forecasts."""
-        self.spark.sparkContext.setLocalProperty("spark.scheduler.pool", "retraining")
-        run_slot = slot_at(period.run_date)
-        known = buckets.where((F.col("slot") < run_slot) & (F.col(KNOWN_FROM) <= run_slot))
-        try:
-            with short_lived_stages():
-                train_on_buckets(known.drop(KNOWN_FROM), period, self._registry, self._settings)
-        except Exception:
-            log.exception("Training for %s failed; the current model stays", period.run_date)
+    def process(self, batch: DataFrame, load: Load) -> None:
+        self._count_trips(batch, load)
+        self._receipts.append(_last_receipts(batch), load)
+        self._receipts.compact(_last_receipts)
+
+    def _issue(self, anchors: Anchors, models: TreeModels) -> None:
+        super()._issue(anchors, models)
+        published = self._issued.read([(anchor_label(anchors.first),)])
+        totals = published.groupBy("id_timestamp").agg(
+            F.count("*").alias("n_cells"),
+            F.sum(RAW).alias("expected_trips"),
+            F.sum("trip_count_predict").alias("rounded_trips"),
+        )
+        slot = F.col("slot")
+        runs = (
+            anchors.to_frame(self.spark)
+            .select(slot, clock.anchor_id(slot))
+            .withColumn("id_date", newest_by_anchor(models.dates, slot))
+            .join(self._freshness(anchors), "slot", "left")
+            .join(totals, "id_timestamp", "left")
+        )
+        _write_step(self._runs, runs.fillna(0), anchors)
+
+    def _freshness(self, anchors: Anchors) -> DataFrame:
+        """``last_received_at`` before each ``slot``. Of earlier dates, only the last can matter."""
+        first, last = (str(date_at(slot // DAY)) for slot in (anchors.first, anchors.last))
+        dates = self._receipts.partitions()
+        needed = [day for day in dates if day < first][-1:]
+        needed += [day for day in dates if first <= day <= last]
+        later_ticks = f"explode(sequence(greatest(slot + 1, {anchors.first}), {anchors.last}))"
+        return (
+            self._receipts.read(needed)
+            .where(F.col("slot") < anchors.last)
+            .selectExpr(f"{later_ticks} AS slot", "received_at")
+            .groupBy("slot")
+            .agg(F.max("received_at").alias("last_received_at"))
+        )
+
+    @cached_property
+    def _receipts(self) -> VersionedTable:
+        return self._table_by_date("receipts", "slot int, received_at timestamp")
+
+    @cached_property
+    def _runs(self) -> PartitionedTable:
+        return self._table_by_step("runs", _RUN_SCHEMA)
+
+
+def _last_receipts(messages: DataFrame) -> DataFrame:
+    by_slot = messages.groupBy(clock.slot_of("received_at").alias("slot"))
+    return by_slot.agg(F.max("received_at").alias("received_at"))
+
+
+def _write_step(table: PartitionedTable, rows: DataFrame, anchors: Anchors) -> None:
+    label = anchor_label(anchors.first)
+    table.replace(rows.withColumn("from_anchor", F.lit(label)), [(label,)])

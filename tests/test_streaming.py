@@ -14,17 +14,21 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hexdemand.columns import KEY, NODE_SCHEMA
+from hexdemand.grids import CITY_GRID
 from hexdemand.models.registry import ModelRegistry
+from hexdemand.operators.anchors import Anchors
+from hexdemand.periods import DAY, slot_at
 from hexdemand.plans.bucket_store import BucketStore
 from hexdemand.queries import inputs, streams, streams_sql
 from hexdemand.sources.tables import SCHEMAS, read_table, stream_table
 from hexdemand.sources.versioned import VersionedTable
-from hexdemand.streaming import rolling
+from hexdemand.streaming import retraining, rolling
 from hexdemand.streaming.deliveries import FileDeliveries
 from hexdemand.streaming.demand import BucketCounts, SlidingDemand, SurgeAlerts
 from hexdemand.streaming.forecasts import ForecastAccuracy, LatestForecast
 from hexdemand.streaming.ingest import ArrivalDelays, TripIngest
 from tests.support import (
+    Stopped,
     arrow_table,
     assert_same_rows,
     frame,
@@ -35,6 +39,8 @@ from tests.support import (
     utc,
 )
 
+MAY, JUNE = date(2025, 5, 1), date(2025, 6, 1)
+
 
 class Inbox:
     """A table that grows by one file at a time."""
@@ -99,7 +105,8 @@ def replay(monkeypatch):
 
 
 def test_each_message_ends_in_the_table_or_the_quarantine(spark, odd_dir, folder, feed, replay):
-    new_job, batches = partial(TripIngest, spark, folder), in_any_order(odd_dir, "trip_feed")
+    new_job = partial(TripIngest, spark, folder, CITY_GRID)
+    batches = in_any_order(odd_dir, "trip_feed")
     trips = replay(new_job, feed, batches, ["quarantine"])
     assert_same_rows(trips, run_sql(odd_dir, streams_sql.TRIP_INGEST))
 
@@ -113,10 +120,10 @@ def test_each_message_ends_in_the_table_or_the_quarantine(spark, odd_dir, folder
 @pytest.mark.parametrize(
     ("job", "source", "stop_at", "statement"),
     [
-        (BucketCounts, "trip_feed", ["trips", "buckets"], "BUCKET_COUNTS"),
+        (partial(BucketCounts, grid=CITY_GRID), "trip_feed", ["trips", "buckets"], "BUCKET_COUNTS"),
         (ArrivalDelays, "trip_feed", ["hours"], "ARRIVAL_DELAYS"),
         (LatestForecast, "forecast_log", ["cells"], "LATEST_FORECAST"),
-        (FileDeliveries, "trip_files", ["daily"], "FILE_DELIVERIES"),
+        (partial(FileDeliveries, grid=CITY_GRID), "trip_files", ["daily"], "FILE_DELIVERIES"),
     ],
 )
 def test_arrival_order_does_not_matter(
@@ -140,12 +147,13 @@ def test_an_empty_redelivery_withdraws_the_days_of_its_file(spark, tmp_path, fol
 
 
 def test_sliding_windows_are_emitted_once(spark, odd_dir, folder, feed, replay):
-    windows = replay(partial(SlidingDemand, spark, folder), feed, in_receipt_order(odd_dir))
+    new_job = partial(SlidingDemand, spark, folder, CITY_GRID)
+    windows = replay(new_job, feed, in_receipt_order(odd_dir))
     assert_same_rows(windows, run_sql(odd_dir, streams_sql.SLIDING_DEMAND))
 
 
 def test_a_window_closes_exactly_ninety_minutes_after_it_opens(spark, folder, feed):
-    job = SlidingDemand(spark, folder)
+    job = SlidingDemand(spark, folder, CITY_GRID)
     feed.add(messages((1, "2025-06-01T11:29:59.999999", "2025-06-01T10:55Z")))
     assert job.catch_up(feed.stream).isEmpty()
     feed.add(messages((2, "2025-06-01T11:30", "2025-06-01T10:55Z")))
@@ -180,50 +188,111 @@ def test_rolling_forecast_issues_each_anchor_once(spark, odd_dir, folder, feed,
     assert_same_rows(forecasts, run_sql(odd_dir, streams_sql.ROLLING_FORECAST))
 
 
-def test_forecasts_go_on_while_a_model_trains(spark, tmp_path, folder, feed, monkeypatch):
-    may, june = date(2025, 5, 1), date(2025, 6, 1)
-    leaves = [(day, 0, 0, "leaf", 0.0, -1, -1, 1.0) for day in (may, june)]
-    nodes = frame(spark, leaves, NODE_SCHEMA)
+def test_the_clock_logs_each_tick_once(spark, odd_dir, folder, feed, history, monkeypatch):
+    def replay(last):
+        job = rolling.ClockForecast(spark, folder, history, load_nodes)
+        job.step_slots = 31 * DAY
+        return job.replay(feed.stream, Anchors.between(slot_at(JUNE), slot_at(utc(last)))), job
+
+    load_nodes = partial(read_table, spark, odd_dir, "model_nodes")
+    earlier, later = in_receipt_order(odd_dir)
+    feed.add(earlier)
+    replay("2025-06-10T12:00")
+    feed.add(later)
+    with stop_at_commit(monkeypatch, "progress"), pytest.raises(Stopped):
+        replay("2025-06-11T00:00")
+    runs, job = replay("2025-06-22T23:50")
+    assert_same_rows(runs, run_sql(odd_dir, streams_sql.CLOCK_FORECAST))
+    assert runs.groupBy().sum("n_cells").first()[0] == job.result().count()
+
+
+def test_a_long_stream_keeps_a_bounded_number_of_folders(spark, tmp_path, folder, monkeypatch):
+    monkeypatch.setattr(VersionedTable, "retention_seconds", 0)
+    job, log = LatestForecast(spark, folder), Inbox(spark, tmp_path, "forecast_log")
+    for hour in range(6):
+        forecast = (f"2025_06_01_0{hour}_00_00", "a", float(hour), utc("2025-06-01"))
+        log.add(arrow_table([forecast], SCHEMAS["forecast_log"]))
+        assert rows_of(job.catch_up(log.stream), "trip_count_predict") == [(hour,)]
+        assert len(list(Path(folder).glob("cells/write-*"))) <= 2
+
+
+@pytest.fixture
+def registry(spark, tmp_path):
     registry = ModelRegistry(spark, str(tmp_path / "models"))
-    registry.adopt(nodes, may)
-    may_finish, finished = threading.Event(), threading.Event()
+    publish(registry, MAY)
+    return registry
+
+
+def publish(registry, trained):
+    nodes = frame(registry.spark, [(trained, 0, 0, "leaf", 0.0, -1, -1, 1.0)], NODE_SCHEMA)
+    registry.adopt(nodes, trained)
+
+
+def new_forecast(kind, folder, registry, retrainer=None):
+    history = BucketStore(registry.spark, f"{folder}/none", CITY_GRID)
+    return kind(registry.spark, folder, history, registry.current_nodes, retrainer)
+
+
+def test_a_silent_feed_still_gets_its_forecasts(folder, feed, registry):
+    job, stop = new_forecast(rolling.ClockForecast, folder, registry), threading.Event()
+    feed.add(messages((1, "2025-06-05T00:06", "2025-06-05T00:05Z")))
+    readings = ["00:19:59", "00:19:59.9", "00:20:00", "00:45:00", "00:45:00", "00:45:01"]
+
+    def now():
+        if len(readings) == 1:
+            stop.set()
+        return utc(f"2025-06-05T{readings.pop(0)}")
+
+    job.run_live(feed.stream, stop, now)
+    ticks = [f"2025_06_05_00_{minute}_00" for minute in (10, 20, 30, 40)]
+    assert rows_of(job.result()) == [(tick, "0_0", MAY, 1.0, 1) for tick in ticks]
+    received = utc("2025-06-05T00:06")
+    assert rows_of(job.runs()) == [(tick, MAY, received, 1, 1.0, 1) for tick in ticks]
+
+
+def test_live_forecasts_go_on_while_a_model_trains(folder, feed, registry, monkeypatch):
+    may_finish, retrainer = threading.Event(), retraining.MonthlyRetrainer(registry)
 
     def slow_training(*_):
-        may_finish.wait(300)
-        registry.adopt(nodes, june)
-        finished.set()
+        assert may_finish.wait(120)
+        publish(registry, JUNE)
 
-    monkeypatch.setattr(rolling, "train_on_buckets", slow_training)
-    job = rolling.RetrainingForecast(spark, folder, BucketStore(spark, f"{folder}/none"), registry)
-    feed.add(messages((1, "2025-06-01T00:10", "2025-06-01T00:05Z"), (2, "2025-06-01T00:20", None)))
+    monkeypatch.setattr(retraining, "train_on_buckets", slow_training)
+    job = new_forecast(rolling.RollingForecast, folder, registry, retrainer)
+    feed.add(messages((1, "2025-06-05T00:10", "2025-06-05T00:05Z"), (2, "2025-06-05T00:20", None)))
     query = job.start(feed.stream, every="1 second")
     try:
         query.processAllAvailable()
         may_finish.set()
-        assert finished.wait(300)
-        feed.add(messages((3, "2025-06-01T00:35", None)))
+        retrainer.wait()
+        feed.add(messages((3, "2025-06-05T00:35", None)))
         query.processAllAvailable()
     finally:
         may_finish.set()
         query.stop()
     assert rows_of(job.result(), "id_timestamp", "id_date") == [
-        ("2025_06_01_00_20_00", may),
-        ("2025_06_01_00_30_00", june),
+        ("2025_06_05_00_20_00", MAY),
+        ("2025_06_05_00_30_00", JUNE),
     ]
 
 
-def test_a_failed_training_leaves_the_old_model_in_use(spark, folder, feed, monkeypatch, caplog):
-    may = date(2025, 5, 1)
-    registry = ModelRegistry(spark, f"{folder}/models")
-    registry.adopt(frame(spark, [(may, 0, 0, "leaf", 0.0, -1, -1, 1.0)], NODE_SCHEMA), may)
-
-    def failing_training(*_):
-        raise MemoryError
-
-    monkeypatch.setattr(rolling, "train_on_buckets", failing_training)
-    job = rolling.RetrainingForecast(spark, folder, BucketStore(spark, f"{folder}/none"), registry)
-    feed.add(messages((1, "2025-06-05T00:06", "2025-06-05T00:05Z"), (2, "2025-06-05T00:10", None)))
-    assert rows_of(job.catch_up(feed.stream), "id_date") == [(may,)]
+def test_a_failed_training_keeps_the_old_model_and_is_retried(
+    folder, feed, registry, monkeypatch, caplog
+):
+    outcomes = iter([MemoryError(), None])
+
+    def flaky_training(*_):
+        if failure := next(outcomes):
+            raise failure
+        publish(registry, JUNE)
+
+    monkeypatch.setattr(retraining, "train_on_buckets", flaky_training)
+    retrainer = retraining.MonthlyRetrainer(registry, retry_slots=2)
+    job = new_forecast(rolling.RollingForecast, folder, registry, retrainer)
+    job.step_slots = 1
+    feed.add(messages((1, "2025-06-05T00:06", "2025-06-05T00:05Z"), (2, "2025-06-05T00:30", None)))
+    issued = rows_of(job.catch_up(feed.stream), "id_timestamp", "id_date")
+    assert [trained for _, trained in issued] == [MAY, MAY, JUNE]
     assert "Training for 2025-06-01 failed" in caplog.text
 
 
