@@ -11,27 +11,33 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hexdemand.columns import NODE_SCHEMA
-from hexdemand.grids import FlatGrid, Grid, H3Grid
+from hexdemand.grids import DEFAULT_GRID, GRID_TYPES, Grid
 from hexdemand.models.boosting import BoostingSettings
 from hexdemand.models.registry import ModelRegistry
 from hexdemand.operators import quality, scored, viewer
 from hexdemand.operators.anchors import Anchors
 from hexdemand.operators.trips import valid_trips
-from hexdemand.periods import TrainingPeriod
+from hexdemand.periods import TrainingPeriod, slot_at
 from hexdemand.plans import feature_store, forecasting
 from hexdemand.plans.backtest import ScoredHistory, backtest_month
+from hexdemand.plans.bucket_refresh import refresh_from_folders
 from hexdemand.plans.bucket_store import BucketStore
-from hexdemand.plans.ingest import ingest_folders
+from hexdemand.plans.ingest import ingest_exports, ingest_folders
+from hexdemand.plans.seasonal import train_and_backtest
 from hexdemand.plans.snapshots import SnapshotStore, collect_snapshots
 from hexdemand.plans.training import train_model
 from hexdemand.queries.catalog import all_queries
 from hexdemand.session import local_frame, session_builder
-from hexdemand.sources.exports import LAYOUTS, export_name, read_exports
+from hexdemand.sources.exports import export_name, read_exports
+from hexdemand.sources.grid_record import agreed_grid, recorded_grid
 from hexdemand.sources.tables import SCHEMAS, read_scored_files
-from hexdemand.streaming.rolling import RetrainingForecast, RollingForecast
+from hexdemand.streaming.retraining import MonthlyRetrainer
+from hexdemand.streaming.rolling import ClockForecast
 
 Arguments = argparse.Namespace
 
+_FEED_BYTES_PER_BATCH = 16 << 30
+
 
 def train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train on the three months before the run date, then archive and publish the model."""
@@ -50,25 +56,22 @@ def forecast(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def forecast_stored(spark: SparkSession, args: Arguments) -> DataFrame:
     """Forecast the coming hour from the bucket store with the current model."""
-    buckets = BucketStore(spark, args.buckets).buckets(Anchors.at(args.as_of))
     nodes = ModelRegistry(spark, args.models).current_nodes()
-    outputs = _forecast_outputs(spark, args)
-    return forecasting.forecast_from_buckets(buckets, nodes, args.as_of, *outputs).published
+    store, outputs = BucketStore(spark, args.buckets), _forecast_outputs(spark, args)
+    return forecasting.forecast_from_buckets(store, nodes, args.as_of, *outputs).published
 
 
 def forecast_live(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Forecast every ten minutes from the bucket store and a growing folder of feed messages."""
+    """Forecast at every ten-minute tick from the bucket store and a folder of feed messages."""
     history, registry = BucketStore(spark, args.buckets), ModelRegistry(spark, args.models)
-    grid = _grid(args)
-    if args.retrain:
-        job = RetrainingForecast(spark, args.output, history, registry, _settings(args), grid)
-    else:
-        job = RollingForecast(spark, args.output, history, registry.archived_nodes, grid)
-    feed = spark.readStream.schema(SCHEMAS["trip_feed"]).parquet(args.feed)
-    if args.every is None:
-        return job.catch_up(feed)
-    job.start(feed, args.every).awaitTermination()
-    return job.result()
+    retrainer = MonthlyRetrainer(registry, _settings(args)) if args.retrain else None
+    job = ClockForecast(spark, args.output, history, registry.archived_nodes, retrainer)
+    reader = spark.readStream.schema(SCHEMAS["trip_feed"])
+    feed = reader.option("maxBytesPerTrigger", _FEED_BYTES_PER_BATCH).parquet(args.feed)
+    if args.replay:
+        return job.replay(feed, Anchors.between(*map(slot_at, args.replay)))
+    job.run_live(feed)
+    return job.runs()
 
 
 def backfill(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -88,15 +91,24 @@ def roll_forward(spark: SparkSession, args: Arguments) -> DataFrame:
 def snapshots(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store the features of the moments in a table of requests."""
     requests = spark.read.schema(SCHEMAS["snapshot_requests"]).parquet(args.requests)
-    trips = valid_trips(_exports(spark, args), _grid(args))
-    return collect_snapshots(trips, requests, SnapshotStore(spark, args.snapshots)).features
+    grid = agreed_grid(_grid(args), recorded_grid(spark, args.snapshots))
+    trips = valid_trips(_exports(spark, args), grid)
+    return collect_snapshots(trips, requests, SnapshotStore(spark, args.snapshots), grid).features
 
 
 def backtest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score a past month with the archived models and publish it as scored history."""
-    trips = valid_trips(_exports(spark, args), _grid(args))
-    nodes = ModelRegistry(spark, args.models).archived_nodes()
-    return backtest_month(trips, nodes, args.month, ScoredHistory(spark, args.scored), _grid(args))
+    registry, history = ModelRegistry(spark, args.models), ScoredHistory(spark, args.scored)
+    grid = agreed_grid(_grid(args), registry.grid, recorded_grid(spark, args.scored))
+    trips = valid_trips(_exports(spark, args), grid)
+    return backtest_month(trips, registry.archived_nodes(), args.month, history, grid)
+
+
+def seasonal_backtest(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Train on the three months before a month and on that month last year, then score it."""
+    outputs = ModelRegistry(spark, args.models), ScoredHistory(spark, args.scored)
+    exports = _exports(spark, args)
+    return train_and_backtest(exports, args.month, *outputs, _settings(args), _grid(args))
 
 
 def publish_scored(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -125,17 +137,29 @@ def ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     return ingest_folders(spark, args.deliveries, months, args.output, _grid(args)).trips
 
 
+def load_exports(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load a folder of JSON exports of any layouts into one trip table, and report on each file."""
+    return ingest_exports(spark, args.exports, args.output, _grid(args)).report
+
+
 def merge_buckets(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Add one month's export to the bucket store, unless it was added before."""
-    store = BucketStore(spark, args.buckets)
-    store.merge(valid_trips(_exports(spark, args, [args.month]), _grid(args)), args.month)
+    """Count one month's export into the bucket store, in place of any earlier copy of it."""
+    store = BucketStore(spark, args.buckets, _grid(args))
+    store.replace_exports(_exports(spark, args, [args.month]), [args.month])
     return store.buckets()
 
 
+def refresh_buckets(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Bring the bucket store in step with the depots' new and changed monthly files."""
+    store = BucketStore(spark, args.buckets, _grid(args))
+    refresh_from_folders(store, args.deliveries)
+    return store.file_versions()
+
+
 def adopt_model(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the model of a run date from a table of tree nodes."""
     nodes = spark.read.schema(NODE_SCHEMA).parquet(args.nodes)
-    return ModelRegistry(spark, args.models).adopt(nodes, args.run_date).nodes()
+    return ModelRegistry(spark, args.models).adopt(nodes, args.run_date, _grid(args)).nodes()
 
 
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -156,16 +180,20 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _exports(spark: SparkSession, args: Arguments, months: list[str] | None = None) -> DataFrame:
-    if args.layout in LAYOUTS:
-        return read_exports(spark, args.exports, months, args.layout)
+    if args.format == "json":
+        return read_exports(spark, args.exports, months, getattr(args, "skip_broken", False))
     table = spark.read.schema(SCHEMAS["raw_trips"]).parquet(args.exports)
     if months is None:
         return table
     return table.where(table.source_file.isin([export_name(month) for month in months]))
 
 
-def _grid(args: Arguments) -> Grid:
-    return H3Grid(args.resolution) if args.grid == "h3" else FlatGrid(args.resolution)
+def _grid(args: Arguments) -> Grid | None:
+    """None unless one is asked for, so that a job keeps to the grid of its models and stores."""
+    if args.grid is None and args.resolution is None:
+        return None
+    kind = GRID_TYPES.get(args.grid, type(DEFAULT_GRID))
+    return kind() if args.resolution is None else kind(args.resolution)
 
 
 def _settings(args: Arguments) -> BoostingSettings:
@@ -203,10 +231,16 @@ def _options() -> dict[str, dict]:
         },
         "run_date": {"type": date.fromisoformat, "default": now.date(), "help": "today in UTC"},
         "as_of": {"type": datetime.fromisoformat, "default": now, "help": "now; no zone means UTC"},
-        "layout": {"choices": [*LAYOUTS, "parquet"], "default": "array"},
-        "grid": {"choices": ["h3", "flat"], "default": "h3"},
-        "resolution": {"type": int, "default": 7},
-        "every": {"help": "such as '10 minutes'; without it the job stops when input runs out"},
+        "format": {"choices": ["json", "parquet"], "default": "json"},
+        "skip_broken": {"action": "store_true", "help": "leave broken exports out; else they fail"},
+        "grid": {"choices": GRID_TYPES, "help": "that of the models and stores, or else h3"},
+        "resolution": {"type": int, "help": "that of the models and stores, or else 7"},
+        "replay": {
+            "type": datetime.fromisoformat,
+            "nargs": 2,
+            "metavar": ("FIRST", "LAST"),
+            "help": "publish the ticks of this period and stop, instead of following the clock",
+        },
         "retrain": {"action": "store_true", "help": "retrain at the start of each month"},
         "anchor": {"help": "such as 2025_05_01_10_10_00"},
         "cell": {"help": "a cell of that anchor"},
@@ -218,24 +252,27 @@ def _options() -> dict[str, dict]:
 
 def _parser() -> argparse.ArgumentParser:
     grid = ["grid", "resolution"]
-    exports = ["exports", "layout", *grid]
+    exports = ["exports", "format", "skip_broken", *grid]
     boosting = [field.name for field in fields(BoostingSettings)]
     forecasts = ["as_of", "models", "snapshots", "results"]
-    live = ["feed", "buckets", "models", "output", "every", "retrain"]
+    live = ["feed", "buckets", "models", "output", "replay", "retrain"]
     jobs = {
         train: [*exports, "run_date", "models", *boosting],
         forecast: [*exports, *forecasts],
         forecast_stored: ["buckets", *forecasts],
-        forecast_live: [*live, *grid, *boosting],
+        forecast_live: [*live, *boosting],
         backfill: [*exports, "run_date", "features"],
         roll_forward: [*exports, "run_date", "features"],
         snapshots: [*exports, "requests", "snapshots"],
         backtest: [*exports, "month", "models", "scored"],
+        seasonal_backtest: [*exports, "month", "models", "scored", *boosting],
         publish_scored: ["files", "scored"],
         view: ["scored", "month", "anchor", "cell"],
         ingest: ["deliveries", "run_date", "output", *grid],
-        merge_buckets: [*exports, "month", "buckets"],
-        adopt_model: ["nodes", "run_date", "models"],
+        load_exports: ["exports", "output", *grid],
+        merge_buckets: ["exports", "format", *grid, "month", "buckets"],
+        refresh_buckets: ["deliveries", "buckets", *grid],
+        adopt_model: ["nodes", "run_date", "models", *grid],
         query: ["name", "tables", "save"],
     }
     options = _options()

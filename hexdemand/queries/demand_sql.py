@@ -2,14 +2,17 @@
 
 from hexdemand.queries.features_sql import HOURLY_DEMAND
 from hexdemand.queries.inputs_sql import (
+    DELIVERIES,
     EXPORTED,
     FEED,
     ID_FORMAT,
     anchors_around,
     file_month,
     placed,
+    record_fields,
     ten_minutes,
     trips_in,
+    valid,
 )
 
 RESOLUTION_COMPARISON = f"""
@@ -87,3 +90,19 @@ SELECT h3_cell, len(counts) AS n_windows, counts[-1] AS max_trips,
     counts[(99 * n_windows + 99) // 100] AS p99
 FROM (SELECT h3_cell, list(trip_count ORDER BY trip_count) AS counts
       FROM ({HOURLY_DEMAND}) GROUP BY ALL)"""
+
+BUCKET_STORE_REFRESH = f"""
+WITH {DELIVERIES},
+first_deliveries AS (
+    SELECT records FROM deliveries WHERE records IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY folder, file_month ORDER BY delivered_at, delivery_id) = 1
+), first_records AS (
+    SELECT {record_fields("record")} FROM (SELECT unnest(records) AS record FROM first_deliveries)
+)
+SELECT h3_cell, {ten_minutes("t")} AS bucket_start, count(*) FILTER (earlier) AS n_trips_before,
+    count(*) FILTER (NOT earlier) AS n_trips,
+    count(*) FILTER (NOT earlier AND t = {ten_minutes("t")}) AS n_on_edge
+FROM (SELECT h3_cell, start_date_full AS t, true AS earlier FROM {valid("first_records")}
+      UNION ALL SELECT h3_cell, start_date_full, false FROM delivered)
+GROUP BY 1, 2"""

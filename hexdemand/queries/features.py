@@ -5,14 +5,21 @@ from pyspark.sql import functions as F
 
 from hexdemand import columns
 from hexdemand.functions import clock
+from hexdemand.grids import CITY_GRID
 from hexdemand.operators import candidates, examples, quality, signals
 from hexdemand.operators.buckets import count_buckets
 from hexdemand.operators.popularity import daily_popularity
 from hexdemand.operators.trips import start_slot
 from hexdemand.plans.feature_store import backfill, feature_store, roll_forward
-from hexdemand.plans.history import load_training_history, training_anchors
+from hexdemand.plans.history import training_anchors
 from hexdemand.plans.snapshots import SnapshotStore, collect_snapshots
-from hexdemand.queries.inputs import PREVIOUS_TRAINING, TRAINING, exported_trips, past_examples
+from hexdemand.queries.inputs import (
+    PREVIOUS_TRAINING,
+    TRAINING,
+    exported_trips,
+    past_examples,
+    training_buckets,
+)
 from hexdemand.sources.scratch import new_folder
 from hexdemand.sources.tables import read_table
 
@@ -51,42 +58,41 @@ def cell_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three months of labelled features for every anchor and active cell, as stored by date."""
     store = feature_store(spark, new_folder(spark, "features"))
-    return backfill(read_table(spark, data_dir, "raw_trips"), TRAINING, store).features
+    return backfill(read_table(spark, data_dir, "raw_trips"), TRAINING, store, CITY_GRID).features
 
 
 def feature_store_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes per date that bring last month's stored features up to this month's run."""
     exports = read_table(spark, data_dir, "raw_trips")
     store = feature_store(spark, new_folder(spark, "features"))
-    backfill(exports, PREVIOUS_TRAINING, store)
-    return roll_forward(exports, TRAINING, store)
+    backfill(exports, PREVIOUS_TRAINING, store, CITY_GRID)
+    return roll_forward(exports, TRAINING, store, CITY_GRID)
 
 
 def feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features at each requested moment, labelled unless requested for scoring."""
     requests = read_table(spark, data_dir, "snapshot_requests")
     store = SnapshotStore(spark, new_folder(spark, "snapshots"))
-    return collect_snapshots(exported_trips(spark, data_dir), requests, store).features
+    return collect_snapshots(exported_trips(spark, data_dir), requests, store, CITY_GRID).features
 
 
 def label_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each trip count occurs among the training examples."""
-    history = load_training_history(read_table(spark, data_dir, "raw_trips"), TRAINING)
-    return candidates.label_histogram(history.buckets, training_anchors(TRAINING))
+    buckets = training_buckets(spark, data_dir)
+    return candidates.label_histogram(buckets, training_anchors(TRAINING))
 
 
 def candidate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every training anchor, how much demand falls in cells that get no forecast."""
-    history = load_training_history(read_table(spark, data_dir, "raw_trips"), TRAINING)
-    return candidates.candidate_coverage(history.buckets, training_anchors(TRAINING))
+    buckets = training_buckets(spark, data_dir)
+    return candidates.candidate_coverage(buckets, training_anchors(TRAINING))
 
 
 def year_ago_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and demand gained by also forecasting cells active in that month last year."""
     anchors = training_anchors(TRAINING)
-    exports = read_table(spark, data_dir, "raw_trips")
-    history = load_training_history(exports, TRAINING, also=candidates.days_of_last_year(anchors))
-    return candidates.year_ago_candidates(history.buckets, anchors)
+    buckets = training_buckets(spark, data_dir, also=candidates.days_of_last_year(anchors))
+    return candidates.year_ago_candidates(buckets, anchors)
 
 
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

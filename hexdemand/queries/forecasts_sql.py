@@ -32,10 +32,7 @@ trips AS (SELECT * FROM exported WHERE {file_month("source_file")} BETWEEN '2023
 anchors AS (SELECT TIMESTAMP '2025-05-01 10:10:00' AS t), {_PREDICTIONS}
 SELECT id_timestamp, h3_cell, {FORECAST_COLUMNS} FROM predictions"""
 
-BUCKET_STORE_FORECAST = f"""
-WITH RECURSIVE {EXPORTED}, trips AS (SELECT * FROM exported),
-anchors AS (SELECT TIMESTAMP '2025-05-01 10:10:00' AS t), {_PREDICTIONS}
-SELECT id_timestamp, h3_cell, {FORECAST_COLUMNS} FROM predictions"""
+BUCKET_STORE_FORECAST = NEXT_HOUR_FORECAST
 
 MONTHLY_BACKTEST = f"""
 WITH RECURSIVE {EXPORTED}, trips AS (SELECT * FROM exported),

@@ -1,16 +1,18 @@
-"""The dates, settings and derived inputs that the queries share."""
+"""The dates and derived inputs that the queries share. Cells are those of the flat city grid."""
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hexdemand.grids import CITY_GRID, Grid
-from hexdemand.models.boosting import BoostingSettings
+from hexdemand.operators.anchors import Span
 from hexdemand.operators.messages import feed_trips
 from hexdemand.operators.scored import predicted_rows, stored_examples
 from hexdemand.operators.trips import valid_trips
 from hexdemand.periods import TrainingPeriod
 from hexdemand.plans.bucket_store import BucketStore
+from hexdemand.plans.history import load_training_history
 from hexdemand.sources.scratch import new_folder
 from hexdemand.sources.tables import read_table
 
@@ -18,11 +20,7 @@ TRAINING = TrainingPeriod(date(2025, 5, 1))
 PREVIOUS_TRAINING = TrainingPeriod(date(2025, 4, 1))
 AS_OF = datetime(2025, 5, 1, 10, 12, tzinfo=UTC)
 BACKTEST_MONTH = "2025-05"
-
-# MLlib runs a Spark job for every level of every tree, and its first tree already fits the label in
-# full. Queries are meant to answer in seconds, so they stop after ten trees. The jobs and the
-# command line default to all 500.
-QUERY_BOOSTING = BoostingSettings(n_trees=10)
+CLOCK_DATES = (date(2025, 6, 1), date(2025, 6, 22))
 
 
 def exported_trips(spark: SparkSession, data_dir: str, grid: Grid = CITY_GRID) -> DataFrame:
@@ -33,13 +31,19 @@ def exported_trips(spark: SparkSession, data_dir: str, grid: Grid = CITY_GRID) -
 def all_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start and the cell of every valid trip, exported or received live."""
     columns = ["start_date_full", "h3_cell"]
-    live = feed_trips(read_table(spark, data_dir, "trip_feed"))
+    live = feed_trips(read_table(spark, data_dir, "trip_feed"), CITY_GRID)
     return exported_trips(spark, data_dir).select(columns).union(live.select(columns))
 
 
+def training_buckets(spark: SparkSession, data_dir: str, also: Sequence[Span] = ()) -> DataFrame:
+    """The buckets that the training run reads, and those of the days in `also`."""
+    exports = read_table(spark, data_dir, "raw_trips")
+    return load_training_history(exports, TRAINING, CITY_GRID, also).buckets
+
+
 def stored_history(spark: SparkSession, data_dir: str) -> BucketStore:
     """A new bucket store that holds the valid trips of all exports."""
-    store = BucketStore(spark, new_folder(spark, "buckets"))
+    store = BucketStore(spark, new_folder(spark, "buckets"), CITY_GRID)
     store.merge(exported_trips(spark, data_dir), "exports")
     return store
 

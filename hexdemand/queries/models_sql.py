@@ -46,3 +46,33 @@ stages AS (
     FROM leaves JOIN pairs USING (pair_no)
 )
 SELECT n_trees, id_date, {MEAN_ERRORS} FROM stages GROUP BY 1, 2"""
+
+_EFFECTS = ", ".join(
+    f"coalesce(sum(credit) FILTER (starts_with(tested, '{prefix}')), 0) AS {group}_effect"
+    for group, prefix in {
+        "recent": "prev_",
+        "weekly": "moving_avg_",
+        "popularity": "h3_cell_",
+        "year_ago": "trip_count_",
+        "calendar": "is_",
+    }.items()
+)
+
+FORECAST_EXPLANATIONS = f"""
+WITH RECURSIVE {PAST_EXAMPLES}, {PREDICTIONS_IN_FORCE},
+node_values AS MATERIALIZED (
+    SELECT id_date, tree_no, node_no, avg(leaf_value) AS level
+    FROM walk JOIN leaves USING (pair_no, tree_no) GROUP BY ALL
+), steps AS (
+    SELECT id_date, tree_no, unnest([left_no, right_no]) AS node_no, feature AS tested,
+        level AS parent_level
+    FROM model_nodes JOIN node_values USING (id_date, tree_no, node_no) WHERE feature <> 'leaf'
+), parts AS (
+    SELECT pair_no, sum(level) FILTER (node_no = 0) AS base_value, {_EFFECTS}
+    FROM (SELECT *, level - parent_level AS credit
+          FROM walk JOIN node_values USING (id_date, tree_no, node_no)
+          LEFT JOIN steps USING (id_date, tree_no, node_no))
+    GROUP BY pair_no
+)
+SELECT id_timestamp, h3_cell, id_date, p AS trip_count_predict_raw, parts.* EXCLUDE (pair_no)
+FROM predictions JOIN parts USING (pair_no)"""

@@ -6,20 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexdemand.functions import clock
+from hexdemand.grids import CITY_GRID
 from hexdemand.models.registry import ModelRegistry
-from hexdemand.queries.inputs import QUERY_BOOSTING, stored_history
+from hexdemand.operators.anchors import Anchors
+from hexdemand.queries.inputs import CLOCK_DATES, stored_history
 from hexdemand.sources.scratch import new_folder
 from hexdemand.sources.tables import read_table, stream_table
 from hexdemand.streaming.deliveries import FileDeliveries
 from hexdemand.streaming.demand import BucketCounts, SlidingDemand, SurgeAlerts
 from hexdemand.streaming.forecasts import ForecastAccuracy, LatestForecast
 from hexdemand.streaming.ingest import ArrivalDelays, TripIngest
-from hexdemand.streaming.rolling import RetrainingForecast, RollingForecast
+from hexdemand.streaming.retraining import MonthlyRetrainer
+from hexdemand.streaming.rolling import ClockForecast, RollingForecast
 
 
 def stream_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed as a validated trip table, each message exactly once."""
-    return TripIngest(spark, new_folder(spark, "ingest")).catch_up(_feed(spark, data_dir))
+    job = TripIngest(spark, new_folder(spark, "ingest"), CITY_GRID)
+    return job.catch_up(_feed(spark, data_dir))
 
 
 def stream_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,12 +33,14 @@ def stream_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute counts per cell from the live feed, late trips included."""
-    return BucketCounts(spark, new_folder(spark, "counts")).catch_up(_feed(spark, data_dir))
+    job = BucketCounts(spark, new_folder(spark, "counts"), CITY_GRID)
+    return job.catch_up(_feed(spark, data_dir))
 
 
 def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's final demand in every sliding hour that has closed."""
-    return SlidingDemand(spark, new_folder(spark, "sliding")).catch_up(_feed(spark, data_dir))
+    job = SlidingDemand(spark, new_folder(spark, "sliding"), CITY_GRID)
+    return job.catch_up(_feed(spark, data_dir))
 
 
 def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +51,7 @@ def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily demand per depot from the last readable delivery of each monthly file."""
-    job = FileDeliveries(spark, new_folder(spark, "deliveries"))
+    job = FileDeliveries(spark, new_folder(spark, "deliveries"), CITY_GRID)
     return job.catch_up(stream_table(spark, data_dir, "trip_files"))
 
 
@@ -70,6 +76,14 @@ def stream_rolling_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(_feed(spark, data_dir))
 
 
+def stream_clock_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of a forecast at every tick of the clock, silent feed or not, and its data's age."""
+    load_nodes = partial(read_table, spark, data_dir, "model_nodes")
+    history = stored_history(spark, data_dir)
+    job = ClockForecast(spark, new_folder(spark, "clock"), history, load_nodes)
+    return job.replay(_feed(spark, data_dir), Anchors.of_dates(*CLOCK_DATES))
+
+
 def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling forecasts that start with an archived model and switch to each retrained one.
 
@@ -84,8 +98,9 @@ def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     if in_force is not None:
         registry.adopt(nodes, in_force)
 
-    history = stored_history(spark, data_dir)
-    job = RetrainingForecast(spark, new_folder(spark, "rolling"), history, registry, QUERY_BOOSTING)
+    folder, history = new_folder(spark, "rolling"), stored_history(spark, data_dir)
+    retrainer = MonthlyRetrainer(registry)
+    job = RollingForecast(spark, folder, history, registry.current_nodes, retrainer)
     return job.catch_up(_feed(spark, data_dir))
 
 

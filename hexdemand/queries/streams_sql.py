@@ -95,3 +95,15 @@ anchors AS MATERIALIZED (
 ), {features(as_received=True)}, {examples("features")}, {PREDICTIONS_IN_FORCE}
 SELECT id_timestamp, h3_cell, id_date, {FORECAST_COLUMNS} FROM predictions
 WHERE id_date IS NOT NULL"""
+
+CLOCK_FORECAST = f"""
+WITH RECURSIVE {ALL_TRIPS},
+anchors AS MATERIALIZED (
+    {anchors_between("TIMESTAMP '2025-06-01'", "TIMESTAMP '2025-06-22 23:50:00'")}
+), {features(as_received=True)}, {examples("features")}, {PREDICTIONS_IN_FORCE}
+SELECT strftime(t, {ID_FORMAT}) AS id_timestamp,
+    (SELECT max(id_date) FROM model_nodes WHERE id_date <= t::DATE) AS id_date,
+    (SELECT max(received_at) FROM messages WHERE received_at < t) AS last_received_at,
+    count(p) AS n_cells, coalesce(sum(p), 0) AS expected_trips,
+    coalesce(sum(whole), 0)::BIGINT AS rounded_trips
+FROM anchors LEFT JOIN predictions USING (t) GROUP BY t"""

@@ -22,7 +22,7 @@ def trip_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid trip with its calendar attributes and cell, as stored by month."""
     exports = read_table(spark, data_dir, "raw_trips").drop("pickup_note", "source_file")
-    return ingest.store_enriched_trips(exports, new_folder(spark, "trips")).trips.select(
+    return ingest.store_enriched_trips(exports, new_folder(spark, "trips"), CITY_GRID).trips.select(
         "trip_id",
         "start_date_full",
         "start_date",
@@ -72,7 +72,7 @@ def monthly_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid trips in the last readable delivery of each depot's 25 monthly files."""
     delivered = read_table(spark, data_dir, "trip_files")
     folder = new_folder(spark, "delivered")
-    return ingest.ingest_deliveries(delivered, TRAINING.export_months, folder).trips
+    return ingest.ingest_deliveries(delivered, TRAINING.export_months, folder, CITY_GRID).trips
 
 
 def missing_month_report(spark: SparkSession, data_dir: str) -> DataFrame:

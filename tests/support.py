@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import io
 import json
 import math
 import os
 import re
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -96,9 +95,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def plan_of(table: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        table.explain()
-    return printed.getvalue()
+    return table._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_scalable(table: DataFrame) -> None:

@@ -11,7 +11,7 @@ from hexdemand.sources.tables import SCHEMAS
 from tests.odd_rows import exported, scored
 from tests.support import arrow_table, record, utc, write_tables
 
-EXPORT_TABLE = "--exports @raw_trips.parquet --layout parquet --grid flat"
+EXPORT_TABLE = "--exports @raw_trips.parquet --format parquet --grid flat"
 
 
 @pytest.fixture
@@ -56,6 +56,12 @@ def test_from_json_files_to_the_detail_panel(run):
     assert "|prev_1_hour_cnt|" in run(f"{anchor} --cell 87283472bffffff")
 
 
+def test_seasonal_backtest(run):
+    shared = "--month 2025-05 --scored @scored"
+    run(f"seasonal-backtest {EXPORT_TABLE} --models @models --n-trees 1 {shared}")
+    assert "|2025-05|all|24|" in run(f"view {shared}")
+
+
 def test_forecasts_from_the_bucket_store(run, tmp_path):
     run(f"merge-buckets {EXPORT_TABLE} --month 2025-04 --buckets @buckets")
     run("adopt-model --nodes @model_nodes.parquet --run-date 2025-05-01 --models @models")
@@ -66,8 +72,9 @@ def test_forecasts_from_the_bucket_store(run, tmp_path):
     (tmp_path / "feed").mkdir()
     message = arrow_table([(1, utc("2025-05-07T10:00"), None)], SCHEMAS["trip_feed"])
     pq.write_table(message, tmp_path / "feed" / "0.parquet")
-    live = f"forecast-live {shared} --feed @feed --output @live --grid flat"
-    assert f"{expected}2025-05-01|2.5|2|" in run(live)
+    live = f"forecast-live {shared} --feed @feed --output @live"
+    logged = run(f"{live} --replay 2025-05-07T10:00 2025-05-07T10:10")
+    assert "|2025_05_07_10_00_00|2025-05-01|NULL|1|2.5|2|" in logged
 
 
 def test_feature_commands(run):
@@ -81,5 +88,9 @@ def test_feature_commands(run):
 def test_loading_commands(run):
     ingest = "ingest --deliveries @depots --run-date 2025-05-01 --output @ingested --grid flat"
     assert "|north|2025-04|" in run(ingest)
+    report = run("load-exports --exports @depots/north --output @loaded")
+    assert "|array|NULL|150|0|2025-04|" in report
+    refreshed = run("refresh-buckets --deliveries @depots --buckets @buckets --grid flat")
+    assert "|north/data-2025-05-01.json|" in refreshed
     assert "|2025-03|1|0|" in run("publish-scored --files @scored_history.parquet --scored @scored")
     assert "|2025-03|all|1|0.5|" in run("query --name accuracy_report --tables @ --save @report")

@@ -4,6 +4,7 @@ import importlib
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hexdemand.plans.forecasting import NoModelError
 from hexdemand.queries.catalog import all_queries
@@ -20,11 +21,21 @@ def statement_of(name: str) -> str | None:
 
 @pytest.fixture(scope="class")
 def started(request, spark):
-    """The selected queries of a test class, started side by side since tiny jobs mostly wait."""
+    """The selected queries of a test class, started side by side since tiny jobs mostly wait.
+
+    Whatever they stage or store on the way has its plan checked before it is written.
+    """
+    new_writer = DataFrameWriter.__init__
+
+    def checking(writer, table):
+        assert_scalable(table)
+        new_writer(writer, table)
+
     data_dir = request.getfixturevalue(request.cls.tables)
     selected = [item for item in request.session.items if item.cls is request.cls]
     names = [item.callspec.params["name"] for item in selected]
-    with ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(DataFrameWriter, "__init__", checking)
         yield {name: pool.submit(QUERIES[name], spark, data_dir) for name in names}
         pool.shutdown(cancel_futures=True)
 
@@ -45,9 +56,8 @@ class TestEmptyTables:
 
     @pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_A_MODEL])
     def test_there_are_no_rows(self, started, name):
-        every_training_anchor = 91 * 144
-        expected = every_training_anchor if name == "candidate_coverage" else 0
-        assert started[name].result().toArrow().num_rows == expected
+        days_of_anchors = {"candidate_coverage": 91, "stream_clock_forecast": 22}
+        assert started[name].result().toArrow().num_rows == 144 * days_of_anchors.get(name, 0)
 
     @pytest.mark.parametrize("name", NEED_A_MODEL)
     def test_forecast_fails_without_a_model(self, started, name):
