@@ -16,10 +16,13 @@ JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePa
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session whose zone is far from UTC and has summer time, which no result may depend on."""
+    """A session whose zone is far from UTC and has summer time, which no result may depend on.
+
+    A task that fails is tried again, as on a cluster.
+    """
     session = (
         session_builder("hexdemand-tests")
-        .master("local[8]")
+        .master("local[8,2]")
         .config("spark.default.parallelism", "4")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "Australia/Adelaide")
