@@ -13,7 +13,6 @@ which leaves hardly any padding and needs no shuffle. A shard is three ``.npy``
 
 from __future__ import annotations
 
-import hashlib
 import io
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
@@ -24,13 +23,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hexdemand.llm.bpe import slices, valid_utf8
-from hexdemand.llm.task_files import Draft, folder_uri, open_file
+from hexdemand.llm.task_files import DRAFT, commit, create_file, folder_uri, new_names, open_file
 from hexdemand.llm.vocabulary import Vocabulary
 from hexdemand.session import parallelism
 
@@ -52,7 +50,7 @@ SEQUENCE_SCHEMA = pa.schema(
     ]
 )
 
-_ARRAYS = ("ids", "cu_seqlens", "resets")
+_SUFFIXES = (".ids.npy", ".cu_seqlens.npy", ".resets.npy")
 _MAX_SHARD_SEGMENTS = 250_000
 _ROWS_PER_BATCH = 512
 
@@ -105,7 +103,8 @@ class PackedFolder:
         content = F.col("token_ids") if vocabulary is None else valid_utf8("text")
         rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), content.alias("content"))
         write = partial(_write_shards, self._shards, layout, vocabulary)
-        rows.mapInArrow(write, from_arrow_schema(INDEX_SCHEMA)).write.parquet(self._index)
+        entries = rows.mapInArrow(write, from_arrow_schema(INDEX_SCHEMA.append(DRAFT)))
+        commit(entries, self._shards, self._index, "shard", _SUFFIXES)
 
     def index(self) -> DataFrame:
         """A row per sequence: its place, and each segment's document and token offset in that."""
@@ -187,15 +186,25 @@ def position_ids(resets: np.ndarray, sequence_length: int) -> np.ndarray:
 def _write_shards(
     uri: str, layout: Layout, vocabulary: Vocabulary | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    for number, pool in enumerate(_pools(_segments(layout, vocabulary, batches), layout)):
+        (draft, shard), (arrays, entries) = new_names(number), _pack(pool, layout)
+        for suffix, array in zip(_SUFFIXES, arrays, strict=True):
+            with create_file(uri, draft + suffix) as stream:
+                np.save(stream, array)
+        named = [entry | {"draft": draft, "shard": shard} for entry in entries]
+        yield pa.RecordBatch.from_pylist(named, INDEX_SCHEMA.append(DRAFT))
+
+
+def _pools(segments: Iterable[Segment], layout: Layout) -> Iterator[list[Segment]]:
     pool, n_tokens = [], 0
-    for segment in _segments(layout, vocabulary, batches):
+    for segment in segments:
         pool.append(segment)
         n_tokens += len(segment.ids)
         if n_tokens >= layout.shard_tokens or len(pool) == _MAX_SHARD_SEGMENTS:
-            yield _write_shard(uri, layout, pool)
+            yield pool
             pool, n_tokens = [], 0
     if pool:
-        yield _write_shard(uri, layout, pool)
+        yield pool
 
 
 def _segments(
@@ -217,7 +226,8 @@ def _segments(
                 yield Segment(doc_id, offset, closed[offset : offset + layout.sequence_length])
 
 
-def _write_shard(uri: str, layout: Layout, pool: list[Segment]) -> pa.RecordBatch:
+def _pack(pool: list[Segment], layout: Layout) -> tuple[list[np.ndarray], list[dict]]:
+    """The three arrays of a shard, and an index entry for each of its rows."""
     places = best_fit_decreasing([len(segment.ids) for segment in pool], layout.sequence_length)
     ids = np.full((len(places), layout.sequence_length), layout.end_id, layout.id_type)
     resets, entries = np.zeros(ids.shape, bool), []
@@ -229,20 +239,13 @@ def _write_shard(uri: str, layout: Layout, pool: list[Segment]) -> pa.RecordBatc
         entries.append(dict(row=row, n_tokens=bounds[-1], doc_ids=doc_ids, doc_offsets=offsets))
 
     cu_seqlens = np.append(np.flatnonzero(resets), ids.size).astype("<i4")
-    checksum = hashlib.sha256(ids)
-    checksum.update(cu_seqlens)
-    shard = f"{TaskContext.get().partitionId():05d}-{checksum.hexdigest()[:24]}"
-    for name, array in zip(_ARRAYS, (ids, cu_seqlens, np.packbits(resets, axis=1)), strict=True):
-        draft = Draft(uri)
-        np.save(draft.stream, array)
-        draft.publish(f"{shard}.{name}.npy")
-    return pa.RecordBatch.from_pylist([entry | {"shard": shard} for entry in entries], INDEX_SCHEMA)
+    return [ids, cu_seqlens, np.packbits(resets, axis=1)], entries
 
 
 def _read_shards(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
     for shard, entries in groupby(rows, lambda entry: entry["shard"]):
-        arrays = [_load(uri, f"{shard}.{name}.npy") for name in _ARRAYS]
+        arrays = [_load(uri, shard + suffix) for suffix in _SUFFIXES]
         for _, some in groupby(entries, lambda entry: entry["row"] // _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist([_sequence(e, *arrays) for e in some], SEQUENCE_SCHEMA)
 

@@ -1,17 +1,24 @@
 """Binary files that tasks write to, and read from, a shared folder.
 
-A file is written under a hidden name and appears whole, named after its contents. A task that is
-run again therefore writes the same file again or a new one, and never changes one that is in use.
-Which files count is told by a Parquet index, which Spark commits once all tasks have succeeded.
+Every attempt of a task writes hidden drafts of its own and names them in its rows. Spark keeps the
+rows of one attempt per task, and only their drafts are then made visible. So a lost or repeated
+task never shows, and the index, which is written last, marks the folder as complete.
 """
 
 import uuid
+from collections.abc import Iterator, Sequence
+from itertools import product
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyarrow.fs import FileSystem, FileType
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from hexdemand.session import parallelism
 from hexdemand.sources import files
+from hexdemand.sources.scratch import stage
+
+DRAFT = pa.field("draft", pa.string())
 
 
 def folder_uri(spark: SparkSession, folder: str) -> str:
@@ -20,20 +27,42 @@ def folder_uri(spark: SparkSession, folder: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def new_names(number: int) -> tuple[str, str]:
+    """The name of a draft and the final name for a task's file of this `number`."""
+    return f"_draft-{uuid.uuid4().hex}", f"{TaskContext.get().partitionId():06d}-{number:04d}"
+
+
+def create_file(uri: str, name: str) -> pa.NativeFile:
+    system, folder = FileSystem.from_uri(uri)
+    system.create_dir(folder)
+    return system.open_output_stream(f"{folder}/{name}", compression=None, buffer_size=1 << 20)
+
+
 def open_file(uri: str, name: str) -> pa.NativeFile:
     system, folder = FileSystem.from_uri(uri)
     return system.open_input_file(f"{folder}/{name}")
 
 
-class Draft:
-    """A file whose `stream` is being written."""
+def commit(
+    entries: DataFrame, uri: str, index: str, name_column: str, suffixes: Sequence[str] = ("",)
+) -> None:
+    """Run the tasks behind `entries`, name their drafts, and store the rows as the `index`.
+
+    The folder must be new, so that no file of another run is ever written over.
+    """
+    spark = entries.sparkSession
+    system, folder = FileSystem.from_uri(uri)
+    if files.exists(spark, index) or system.get_file_info(folder).type != FileType.NotFound:
+        raise FileExistsError(f"{uri} or its index exists already")
 
-    def __init__(self, uri: str):
-        self._system, self._folder = FileSystem.from_uri(uri)
-        self._system.create_dir(self._folder)
-        self._path = f"{self._folder}/_draft-{uuid.uuid4().hex}"
-        self.stream = self._system.open_output_stream(self._path, buffer_size=1 << 20)
+    def reveal(rows: Iterator[Row]) -> None:
+        system, folder = FileSystem.from_uri(uri)
+        for (draft, name), suffix in product(rows, suffixes):
+            # An earlier attempt of this very task may have moved it.
+            if system.get_file_info(f"{folder}/{draft}{suffix}").type != FileType.NotFound:
+                system.move(f"{folder}/{draft}{suffix}", f"{folder}/{name}{suffix}")
 
-    def publish(self, name: str) -> None:
-        self.stream.close()
-        self._system.move(self._path, f"{self._folder}/{name}")
+    entries = stage(entries, "index")
+    moves = entries.select(DRAFT.name, name_column).distinct()
+    moves.repartition(parallelism(spark), name_column).foreachPartition(reveal)
+    entries.drop(DRAFT.name).write.parquet(index)

@@ -3,12 +3,15 @@
 Each record is a gzip member of its own, as in public crawls. The index is a Parquet table with the
 file, offset, length, URL and digest of every record. To read, filter the index and pass what is
 left to `WarcFolder.read`, which fetches neighbouring records together and touches nothing else.
+Archives that a crawler wrote get their index from `WarcFolder.build_index`.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import io
+import re
 import string
 import uuid
 import zlib
@@ -16,18 +19,17 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain, groupby
+from itertools import batched, chain, groupby
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hexdemand.llm.columns import utf8
 from hexdemand.llm.groups import attach_groups
-from hexdemand.llm.task_files import Draft, folder_uri, open_file
+from hexdemand.llm.task_files import DRAFT, commit, create_file, folder_uri, new_names, open_file
 from hexdemand.session import parallelism
 from hexdemand.sources.scratch import stage
 
@@ -47,6 +49,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = zlib.MAX_WBITS | 16
 _MAX_FILE_RECORDS = 100_000
+_SCAN_BYTES = 64 << 10
 
 
 @dataclass(frozen=True)
@@ -64,7 +67,7 @@ class WarcFolder:
         min_revisit_bytes: int = 0,
         file_bytes: int = 1 << 30,
     ) -> None:
-        """Write a record per row of ``page_id``, ``url`` and ``html``. The folder has no index yet.
+        """Write a record per row of ``page_id``, ``url`` and ``html``, to a new folder.
 
         Of pages with equal payloads of `min_revisit_bytes` or more, that with the smallest id is
         stored as a response and the others as revisits of it. Rows that tie for the smallest id are
@@ -77,7 +80,15 @@ class WarcFolder:
         date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
         write = partial(_write_files, self._archives, date, file_bytes)
         records = _with_originals(pages, min_revisit_bytes)
-        records.mapInArrow(write, from_arrow_schema(INDEX_SCHEMA)).write.parquet(self._index)
+        entries = records.mapInArrow(write, from_arrow_schema(INDEX_SCHEMA.append(DRAFT)))
+        commit(entries, self._archives, self._index, "file")
+
+    def build_index(self) -> None:
+        """Index every record of archives written elsewhere. A task streams whole files."""
+        reader = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz")
+        names = reader.load(f"{self.folder}/archives").select(F.substring_index("path", "/", -1))
+        scan = partial(_scan_files, self._archives)
+        names.mapInArrow(scan, from_arrow_schema(INDEX_SCHEMA)).write.parquet(self._index)
 
     def index(self) -> DataFrame:
         return self.spark.read.schema(from_arrow_schema(INDEX_SCHEMA)).parquet(self._index)
@@ -91,11 +102,11 @@ class WarcFolder:
     def read(
         self, entries: DataFrame, *, gap_bytes: int = 64 << 10, stripe_bytes: int = 4 << 20
     ) -> DataFrame:
-        """The record of each given index row, with its ``payload``, which is null for a revisit.
+        """The record of each given index row, with its ``payload``, which only a response has.
 
         Files are dealt to tasks in stripes of `stripe_bytes`. Within a stripe, records that are at
-        most `gap_bytes` apart are fetched by one read. A payload that doesn't match its digest
-        fails the job.
+        most `gap_bytes` apart are fetched by one read. A payload that doesn't match its SHA-1
+        digest fails the job.
         """
         stripe = F.floor(F.col("offset") / stripe_bytes).alias("stripe")
         read = partial(_read_ranges, self._archives, gap_bytes)
@@ -159,22 +170,45 @@ def _write_files(
     uri: str, date: str, file_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     pages = _rows(batches)
-    for first in pages:
-        draft, checksum, entries, offset = Draft(uri), hashlib.sha256(), [], 0
-        for page in chain([first], pages):
-            payload = page.pop("payload")
-            page["payload_digest"] = _digest(payload)
-            page["record_type"] = "response" if page["refers_to"] is None else "revisit"
-            member = zlib.compress(_format_record(page, payload, date), wbits=_GZIP)
-            draft.stream.write(member)
-            checksum.update(member)
-            entries.append(page | {"offset": offset, "length": len(member)})
-            offset += len(member)
-            if offset >= file_bytes or len(entries) == _MAX_FILE_RECORDS:
-                break
-        name = f"{TaskContext.get().partitionId():05d}-{checksum.hexdigest()[:24]}.warc.gz"
-        draft.publish(name)
-        yield pa.RecordBatch.from_pylist([row | {"file": name} for row in entries], INDEX_SCHEMA)
+    for number, first in enumerate(pages):
+        (draft, name), entries, offset = new_names(number), [], 0
+        names = {"draft": draft, "file": f"{name}.warc.gz"}
+        with create_file(uri, draft) as archive:
+            for page in chain([first], pages):
+                payload = page.pop("payload")
+                page["payload_digest"] = _digest(payload)
+                page["record_type"] = "response" if page["refers_to"] is None else "revisit"
+                member = zlib.compress(_format_record(page, payload, date), wbits=_GZIP)
+                entries.append(page | names | {"offset": offset, "length": len(member)})
+                offset += archive.write(member)
+                if offset >= file_bytes or len(entries) == _MAX_FILE_RECORDS:
+                    break
+        yield pa.RecordBatch.from_pylist(entries, INDEX_SCHEMA.append(DRAFT))
+
+
+def _scan_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for name in chain.from_iterable(batch[0].to_pylist() for batch in batches):
+        with open_file(uri, name) as archive:
+            entries = _entries_of(name, io.BufferedReader(archive, 64 * _SCAN_BYTES))
+            for some in batched(entries, _MAX_FILE_RECORDS):
+                yield pa.RecordBatch.from_pylist(some, INDEX_SCHEMA)
+
+
+def _entries_of(name: str, stream: io.BufferedReader) -> Iterator[dict]:
+    """A gzip member's end is found only by unpacking it, so a file is read from start to end."""
+    offset, data = 0, b""
+    while data := data or stream.read(_SCAN_BYTES):
+        member = zlib.decompressobj(_GZIP)
+        parts = [member.decompress(data)]
+        while not member.eof:
+            if not (data := stream.read(_SCAN_BYTES)):
+                raise ValueError(f"{name} is cut off in the record at byte {offset}")
+            parts.append(member.decompress(data))
+        data = member.unused_data
+        end = stream.tell() - len(data)
+        location = {"file": name, "offset": offset, "length": end - offset, "payload": None}
+        yield _parse_record(b"".join(parts)) | location
+        offset = end
 
 
 def _read_ranges(
@@ -216,17 +250,26 @@ def _format_record(page: dict, payload: bytes, date: str) -> bytes:
 
 def _parse_record(record: bytes) -> dict:
     head, _, rest = record.partition(_BLANK_LINE)
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    digest, payload = fields["WARC-Payload-Digest"].removeprefix("sha1:"), None
-    if fields["WARC-Type"] == "response":
-        payload = rest[: int(fields["Content-Length"])].partition(_BLANK_LINE)[2]
-        if _digest(payload) != digest:
-            raise ValueError(f"The payload of {fields['WARC-Record-ID']} doesn't match its digest")
-    page_id, refers_to = fields.get("Page-ID"), fields.get("Refers-To-Page-ID")
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    fields = {name.lower(): value.strip() for name, _, value in lines}
+    name, block_bytes = fields["warc-record-id"], int(fields["content-length"])
+    if rest[block_bytes:] != _BLANK_LINE:
+        raise ValueError(f"The gzip member of {name} doesn't hold exactly one record")
+
+    declared = re.fullmatch("sha1:([A-Z2-7]{32})", fields.get("warc-payload-digest", ""))
+    digest, payload = declared and declared[1], None
+    if fields["warc-type"] == "response":
+        payload = rest[:block_bytes]
+        if fields.get("content-type", "").startswith("application/http"):
+            payload = payload.partition(_BLANK_LINE)[2]
+        digest = _digest(payload)
+        if declared and digest != declared[1]:
+            raise ValueError(f"The payload of {name} doesn't match its digest")
+    page_id, refers_to = fields.get("page-id"), fields.get("refers-to-page-id")
     return {
         "page_id": page_id and int(page_id),
-        "url": fields["WARC-Target-URI"],
-        "record_type": fields["WARC-Type"],
+        "url": fields.get("warc-target-uri"),
+        "record_type": fields["warc-type"],
         "refers_to": refers_to and int(refers_to),
         "payload_digest": digest,
         "payload": payload,

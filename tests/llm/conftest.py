@@ -11,6 +11,14 @@ def vocabulary():
     return read_vocabulary()
 
 
+@pytest.fixture
+def small_batches(spark):
+    """A session that hands rows to Python ten at a time."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    return session
+
+
 @pytest.fixture
 def tokenizer():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import xxhash
+from pyspark import TaskContext
 
 from hexdemand.llm.tables import SCHEMAS
 from tests.support import arrow_table, plan_of
@@ -73,3 +75,15 @@ def run_sql(folder: str, statement: str) -> pa.Table:
 
 def assert_native(table) -> None:
     assert not re.search("Python|Pandas|Arrow", plan_of(table))
+
+
+def lost_once(rows):
+    """The same rows, from tasks whose first attempt is lost after it has handed them all on."""
+
+    def lose(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            time.sleep(1)
+            raise OSError("This task is lost on purpose")
+
+    return rows.mapInArrow(lose, rows.schema)

@@ -3,11 +3,11 @@ import re
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException, PythonException
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from hexdemand.llm.warc import WarcFolder, coalesce_ranges
-from tests.llm.support import prose
+from tests.llm.support import lost_once, prose
 from tests.support import frame, rows_of, utc
 
 PAGES = "page_id bigint, url string, html string"
@@ -112,5 +112,58 @@ def test_small_payloads_can_be_exempt_from_revisits(spark, archive):
 def test_an_empty_archive_is_readable_and_never_written_over(spark, archive):
     archive.write(frame(spark, [], PAGES))
     assert archive.read(archive.index()).collect() == []
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError):
         archive.write(frame(spark, [(1, "a", "b")], PAGES))
+
+
+def test_a_lost_task_leaves_every_record_once(small_batches, archive):
+    pages = [(n, f"http://example.org/{n}", prose(n, 1000)) for n in range(200)]
+    archive.write(lost_once(frame(small_batches, pages, PAGES).coalesce(1)), file_bytes=50_000)
+    records = archive.read(archive.index())
+    assert rows_of(records, "page_id", "payload") == [(n, html.encode()) for n, _, html in pages]
+    visible = {(path.name,) for path in files_of(archive) if not path.name.startswith("_")}
+    assert visible == set(rows_of(archive.index(), "file"))
+
+
+@pytest.fixture
+def crawled():
+    """Made-up records of a crawler, without this library's own fields."""
+
+    def record(kind, block, *fields):
+        lines = "WARC/1.0", f"warc-type:{kind}", "WARC-Record-ID: <urn:x>", *fields
+        return "\r\n".join([*lines, f"Content-Length: {len(block.encode())}", "", block, "", ""])
+
+    http = "WARC-Target-URI: http://example.org/", "Content-Type: application/http"
+    return [
+        record("warcinfo", "software: none").encode(),
+        record("request", "GET / HTTP/1.1\r\n\r\n", *http).encode(),
+        record("response", f"HTTP/1.1 200 OK\r\n\r\n{prose(1, 100_000)}", *http).encode(),
+        record("response", "192.0.2.1", "WARC-Target-URI: dns:example.org").encode(),
+    ]
+
+
+def deliver(archive, data):
+    Path(archive.folder, "archives").mkdir(parents=True, exist_ok=True)
+    Path(archive.folder, "archives", "first one.warc.gz").write_bytes(data)
+
+
+def test_a_crawlers_archives_can_be_indexed(archive, crawled):
+    members = [gzip.compress(record) for record in crawled]
+    deliver(archive, b"".join(members))
+    archive.build_index()
+    assert [n for _, n in rows_of(archive.index(), "offset", "length")] == [*map(len, members)]
+    assert rows_of(archive.read(archive.index()), "url", "record_type", "payload") == [
+        (None, "warcinfo", None),
+        ("dns:example.org", "response", b"192.0.2.1"),
+        ("http://example.org/", "request", None),
+        ("http://example.org/", "response", prose(1, 100_000).encode()),
+    ]
+
+
+@pytest.mark.parametrize(("n_lost", "message"), [(9, "cut off"), (0, "exactly one record")])
+def test_indexing_loses_no_record_quietly(archive, crawled, n_lost, message):
+    # All records are deliberately packed as one member, which may also lose its end.
+    data = gzip.compress(b"".join(crawled))
+    deliver(archive, data[: len(data) - n_lost])
+    with pytest.raises(Exception, match=message):
+        archive.build_index()
