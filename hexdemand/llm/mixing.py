@@ -21,8 +21,9 @@ from hexdemand.llm.columns import text_or_empty, unused_name
 from hexdemand.llm.groups import attach_groups
 from hexdemand.sources.scratch import stage
 
-# No band of keys is expected to hold more than one in 16,000 of a source's documents.
-_BANDS_PER_OCTAVE = 4096
+# A source has a few hundred wide bands of keys, and each of those has 1,024 narrow ones. No narrow
+# band is expected to hold more than one in 30,000 of its documents.
+_BANDS_PER_OCTAVE = (8, 8192)
 _QUALITY_RANGE = (1e-12, 1e12)
 
 
@@ -153,29 +154,30 @@ def _with_targets(sources: DataFrame, budget: float | None, max_epochs: float) -
 def _last_keys(keyed: DataFrame, targets: DataFrame) -> DataFrame:
     """The key at which each source's running sum of sizes comes nearest to what its epochs leave.
 
-    The sum runs over narrow bands of keys first, and then over the documents of the one band in
-    which it reaches the goal. So no task ever sorts a whole source.
+    The sum runs over wide bands of keys, then over the narrow bands within the one in which it
+    reaches the goal, and last over the documents of one narrow band. No task sorts a whole source.
     """
-    band = F.floor(F.log2("key") * _BANDS_PER_OCTAVE)
-    banded = keyed.withColumn("band", band)
     missing = F.col("target") - F.col("epochs") * F.col("source_size")
-    earlier = F.sum("band_size").over(Window.partitionBy("source").orderBy("band"))
-    last_bands = (
-        banded.groupBy("source", "band")
-        .agg(F.sum("size").alias("band_size"), F.count("*").alias("n"), F.max("key").alias("top"))
-        .withColumn("before", earlier - F.col("band_size"))
-        .withColumn("key_before", F.lag("top").over(Window.partitionBy("source").orderBy("band")))
-        .join(targets, "source")
-        .withColumn("missing", missing - F.col("before"))
-        .where("missing > 0 AND missing <= band_size")
-        .select("source", "band", "n", "key_before", "missing")
+    no_key = F.lit(None).cast("double")
+    goals = targets.select("source", missing.alias("missing"), no_key.alias("key_before"))
+    for per_octave in _BANDS_PER_OCTAVE:
+        banded = keyed.withColumn("band", F.floor(F.log2("key") * per_octave))
+        goals = stage(_band_at_goal(banded, goals), "goals")
+        keyed = attach_groups(banded, goals, ["source", "band"], "n_docs").select(keyed.columns)
+    last_key = F.expr("if(band_size / 2 <= missing, band, key_before) AS last_key")
+    return _band_at_goal(keyed.withColumn("band", F.col("key")), goals).select("source", last_key)
+
+
+def _band_at_goal(banded: DataFrame, goals: DataFrame) -> DataFrame:
+    """Each source's ``band`` that completes its goal, with what is missing before that band."""
+    in_order = Window.partitionBy("source").orderBy("band")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    bands = banded.groupBy("source", "band").agg(
+        F.sum("size").alias("band_size"), F.count("*").alias("n_docs"), F.max("key").alias("top")
     )
-    running = F.sum("size").over(Window.partitionBy("source").orderBy("key"))
     return (
-        attach_groups(banded, stage(last_bands, "last-bands"), ["source", "band"], "n")
-        .groupBy("source", "key_before", "missing", "key")
-        .agg(F.sum("size").alias("size"))
-        .withColumn("helps", running - F.col("size") / 2 <= F.col("missing"))
-        .groupBy("source")
-        .agg(F.max(F.expr("if(helps, key, key_before)")).alias("last_key"))
+        bands.join(goals.select("source", "missing", "key_before"), "source")
+        .withColumn("missing", F.col("missing") - F.zeroifnull(F.sum("band_size").over(earlier)))
+        .withColumn("key_before", F.coalesce(F.max("top").over(earlier), "key_before"))
+        .where("missing > 0 AND missing <= band_size")
     )

@@ -32,7 +32,7 @@ def docs(spark):
     return frame(spark, rows, SIZED)
 
 
-@pytest.mark.parametrize("bands", [1, 4096])
+@pytest.mark.parametrize("bands", [(1, 4), (8, 8192)])
 def test_the_mix_equals_a_sort_and_prefix_sum_of_each_source(docs, monkeypatch, bands):
     monkeypatch.setattr(mixing, "_BANDS_PER_OCTAVE", bands)
     plan = plan_mix(docs, cycling_weights([1, 2, 3]), F.col("size"), quality=F.col("quality"))
@@ -65,7 +65,7 @@ def test_the_mix_depends_on_the_seed_but_not_on_the_layout(docs):
 
 
 def test_better_documents_are_drawn_in_proportion(spark):
-    docs = spark.range(40_000).selectExpr("id AS doc_id", "'a' AS source", "1 + id % 2 * 2 AS quality")
+    docs = frame(spark, [(n, "a", 1, 1.0 + n % 2 * 2) for n in range(40_000)], SIZED)
     mixed = plan_mix(docs, F.lit(1), F.lit(1), quality=F.col("quality"), budget=2000).apply(docs)
     taken = dict(mixed.groupBy("quality").count().collect())
     assert sum(taken.values()) == 2000
@@ -87,7 +87,8 @@ def test_odd_rows(spark):
         {name: F.lit(name) for name in ("mix", "mix_source", "mix__quota", "copy", "key", "name")}
     )
     weights = named_weights({"twice": 1, None: 5, "empty": 1, "ranked": 1})
-    mixed = plan_mix(docs, weights, F.col("size"), quality=F.col("quality"), budget=60, max_epochs=2).apply(docs)
+    plan = plan_mix(docs, weights, F.col("size"), quality=F.col("quality"), budget=60, max_epochs=2)
+    mixed = plan.apply(docs)
     assert mixed.columns == docs.columns and mixed.first().mix == "mix"
     assert Counter(row.doc_id for row in mixed.collect()) == {1: 2, None: 2, 2: 2, 6: 1}
 
