@@ -22,6 +22,8 @@ from hexdemand.llm.matrices import gram_matrix, to_matrix
 from hexdemand.session import parallelism
 from hexdemand.sources.scratch import stage
 
+# Tiles of long vectors get fewer rows, so that a task needs some 200 MB whatever their length.
+_MAX_TILE_NUMBERS = 1 << 21
 _STRIP_ROWS = 128
 _STEPS = 4
 # Rounding in the rotation must not rule out a pair that the final, unrotated cosine accepts.
@@ -38,7 +40,7 @@ def embedding_groups(
     id_column: str = "vec_id",
     vector: str = "embedding",
     block: str = "label",
-    tile_rows: int = 4096,
+    tile_rows: int = 16_384,
 ) -> DataFrame:
     """Per row: its integer id, ``n_links``, ``component_id`` and whether it is ``kept``.
 
@@ -64,8 +66,7 @@ def embedding_groups(
     )
     numbered = {"serial": F.monotonically_increasing_id(), "length": F.size("vector")}
     distinct = stage(distinct.withColumns(numbered), "distinct-vectors")
-    members = attach_groups(usable, distinct, ["block", "vector"], "copies")
-    members = stage(members.select("id", "first_id", "serial"), "vector-members")
+    members = stage(_members(usable, distinct), "vector-members")
 
     found = stage(_compare_tiles(distinct, threshold, tile_rows), "vector-links")
     near = found.groupBy("serial").agg(F.sum("n_near").alias("n_near"))
@@ -126,6 +127,13 @@ def similar_strips(
             yield rows[i], columns[j]
 
 
+def _members(usable: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Each row's distinct vector. Only vectors that have copies need to be looked up."""
+    copied = attach_groups(usable, distinct.where("copies > 1"), ["block", "vector"], "copies")
+    single = distinct.where("copies = 1").selectExpr("first_id AS id", "first_id", "serial")
+    return single.union(copied.select(single.columns))
+
+
 def _compare_tiles(distinct: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     """Per pair of tiles, the vectors with links: how many, and one link that stands for all."""
     spark = distinct.sparkSession
@@ -147,8 +155,9 @@ def _compare_tiles(distinct: DataFrame, threshold: float, tile_rows: int) -> Dat
         return pa.table(result).filter(n_near > 0)
 
     partner = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
+    part_rows = F.least(F.lit(tile_rows), _MAX_TILE_NUMBERS / F.col("length"))
     return (
-        split_groups(distinct, ["block", "length"], "serial", tile_rows)
+        split_groups(distinct, ["block", "length"], "serial", part_rows)
         .withColumn("partner", partner)
         .withColumn("low_part", F.least("part", "partner"))
         .withColumn("high_part", F.greatest("part", "partner"))

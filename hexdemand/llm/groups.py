@@ -1,6 +1,6 @@
 """Working with groups of rows when one group may hold a large part of the table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexdemand.sources.scratch import stage
@@ -28,10 +28,12 @@ def attach_groups(
     return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(groups, keys))
 
 
-def split_groups(rows: DataFrame, keys: list[str], unique: str, part_rows: int) -> DataFrame:
+def split_groups(
+    rows: DataFrame, keys: list[str], unique: str, part_rows: int | Column
+) -> DataFrame:
     """Deal each group into ``n_parts`` parts of about `part_rows` or fewer, numbered by ``part``.
 
-    The column `unique` must tell a group's rows apart.
+    The column `unique` must tell a group's rows apart, and `part_rows` may depend on the keys.
     """
     sizes = stage(rows.groupBy(*keys).agg(F.count("*").alias("group_rows")), "group-sizes")
     n_parts = F.ceil(F.col("group_rows") / part_rows)
