@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hexdemand.llm.groups import attach_groups
 from hexdemand.sources.scratch import stage
 
 
@@ -28,20 +29,17 @@ def with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
     neighbour as parent. The link to that parent moves up to the grandparent, and every other link
     moves to the parents of both its ends, so long chains halve. It ends when only stars are left.
 
-    Each round is staged and so survives a lost executor. Parents come from a partial aggregate and
-    are joined as a plain table, which lets adaptive execution split the links of a busy node.
+    Each round is staged and so survives a lost executor. Parents come from a partial aggregate, and
+    those of busy nodes are broadcast, so no task gathers all the links of one node.
     """
     edges = _downward_edges(links, F.col("id"), F.col("other"))
-    while (parents := _parents(edges)).where("n_edges > 1").count():
-        of_high = parents.select(F.col("id").alias("high"), F.col("parent").alias("above_high"))
-        of_low = parents.select(F.col("id").alias("low"), F.col("parent").alias("above_low"))
-        leads_to_parent = F.col("low") == F.col("above_high")
-        edges = _downward_edges(
-            edges.join(of_high, "high").join(of_low, "low", "left"),
-            F.when(leads_to_parent, F.col("high")).otherwise(F.col("above_high")),
-            F.coalesce("above_low", "low"),
-        )
-    labelled = rows.join(parents.select("id", F.col("parent").alias("component_id")), "id", "left")
+    while (nodes := _nodes(edges)).where("parent < id AND n_edges > 1").count():
+        for end in ("high", "low"):
+            parents = nodes.selectExpr(f"id AS {end}", f"parent AS above_{end}", "n_edges")
+            edges = attach_groups(edges, parents, [end], "n_edges").drop("n_edges")
+        upper_end = F.expr("if(low = above_high, high, above_high)")
+        edges = _downward_edges(edges, upper_end, F.col("above_low"))
+    labelled = rows.join(nodes.selectExpr("id", "parent AS component_id"), "id", "left")
     return labelled.withColumn("component_id", F.coalesce("component_id", "id"))
 
 
@@ -50,8 +48,8 @@ def _downward_edges(rows: DataFrame, one: Column, other: Column) -> DataFrame:
     return stage(rows.select(*ends).where("high > low").distinct(), "edges")
 
 
-def _parents(edges: DataFrame) -> DataFrame:
-    """The nodes that have a smaller neighbour, with the smallest one and their number of edges."""
-    ends = edges.selectExpr("stack(2, high, low, low, NULL) AS (id, smaller)")
-    nodes = ends.groupBy("id").agg(F.min("smaller").alias("parent"), F.count("*").alias("n_edges"))
-    return stage(nodes.where(F.col("parent").isNotNull()), "parents")
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each node's number of edges, and its ``parent``: the smallest of it and its neighbours."""
+    ends = edges.select(F.explode(F.array("high", "low")).alias("id"), "low")
+    nodes = ends.groupBy("id").agg(F.min("low").alias("parent"), F.count("*").alias("n_edges"))
+    return stage(nodes, "nodes")

@@ -5,7 +5,8 @@ weighted sample without replacement (Efraimidis and Spirakis, 2006): every docum
 exponential key, divided by its quality weight, and documents are taken in order of key until their
 sizes add up to what is missing.
 
-A plan boils that down to one row per source, so applying it shuffles no text.
+A plan boils that down to one row per source, so applying it shuffles no text. Only these rows
+ever meet in one task, where the targets are worked out.
 """
 
 from __future__ import annotations

@@ -42,6 +42,12 @@ def test_components_of_chains_stars_and_random_links(spark):
     assert dict(rows_of(found)) == smallest_reachable(range(-300, 310), links)
 
 
+def test_a_node_with_most_of_the_links(spark):
+    links = spark.range(1, 20_000).selectExpr("id", "if(id < 5, id - 1, 4) AS other")
+    found = with_components(spark.range(20_001), links).groupBy("component_id").count()
+    assert rows_of(found) == [(0, 20_000), (20_000, 1)]
+
+
 def test_a_spanning_forest_roots_each_group_at_its_first_node():
     links = np.random.default_rng(1).integers(0, 400, (300, 2))
     forest = SpanningForest(400)
