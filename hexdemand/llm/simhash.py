@@ -32,10 +32,9 @@ _BUCKET_PRINTS = 256
 _MAX_MASKS = 64
 _SHARD = ["mask", "slot", "part"]
 _TREE_SCHEMA = (
-    "mask long, slot long, part long, ids array<long>, prints array<long>, "
-    "edges array<long>, children array<long>"
+    "mask long, slot long, part long, n_parts long, "
+    "ids array<long>, prints array<long>, edges array<long>, children array<long>"
 )
-_TREE_BYTES_PER_PRINT = 32
 
 
 def fingerprint(text: str | Column, shingle_words: int = 3, seed: int = 42) -> Column:
@@ -106,13 +105,16 @@ def drop_near_duplicates(
     return kept.union(docs.where(F.col(id_column).isNull()))
 
 
-def near_links(prints: DataFrame, radius: int, shard_prints: int) -> DataFrame:
+def near_links(
+    prints: DataFrame, radius: int, shard_prints: int, broadcast_trees: int = 64
+) -> DataFrame:
     """Links (``id``, ``other``) that connect exactly what all pairs within `radius` would connect.
 
-    `prints` is a staged table of ``id`` and distinct ``print``. The trees are broadcast if they fit
-    the session's broadcast threshold. Otherwise each is sent only to the task that probes it.
+    `prints` is a staged table of ``id`` and distinct ``print``. The trees of the `broadcast_trees`
+    most probed shards are broadcast, at 32 bytes per fingerprint: 8 MiB with shards of 4,096. Those
+    of any further shards meet their probes in a shuffle, which gives the same links.
     """
-    spark, n_prints = prints.sparkSession, prints.count()
+    n_prints = prints.count()
     masks = bucket_masks(radius, n_prints)
     # Slots are half full on average, so only a crowded bucket makes one overflow into more shards.
     n_slots = max(1, math.ceil(2 * n_prints / shard_prints))
@@ -120,17 +122,7 @@ def near_links(prints: DataFrame, radius: int, shard_prints: int) -> DataFrame:
     filed = prints.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
     shards = split_groups(filed.withColumn("slot", slot), ["mask", "slot"], "print", shard_prints)
     trees = stage(shards.groupBy(*_SHARD).applyInArrow(_grow_trees, _TREE_SCHEMA), "bk-trees")
-
-    probes = trees.select(
-        "mask",
-        "slot",
-        F.explode(F.sequence(F.lit(0), "part")).alias("part"),
-        F.col("ids").alias("probe_ids"),
-        F.col("prints").alias("probes"),
-    ).repartition(parallelism(spark), *_SHARD)
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    fits = n_prints * len(masks) * _TREE_BYTES_PER_PRINT <= threshold
-    meetings = probes.join(F.broadcast(trees) if fits else trees.hint("merge"), _SHARD)
+    meetings = _meet_probes(trees, broadcast_trees)
     return meetings.mapInArrow(partial(_probe_trees, radius), "id long, other long")
 
 
@@ -150,6 +142,22 @@ def bucket_masks(radius: int, n_prints: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(blocks, n_blocks - radius)]
 
 
+def _meet_probes(trees: DataFrame, broadcast_trees: int) -> DataFrame:
+    """Each shard's fingerprints beside its own trees and those of its slot's earlier shards."""
+
+    def visits(shards: DataFrame) -> DataFrame:
+        parts = "explode(sequence(0, part)) AS part"
+        return shards.selectExpr("mask", "slot", parts, "ids AS probe_ids", "prints AS probes")
+
+    n_tasks = parallelism(trees.sparkSession)
+    most_probed = trees.orderBy(F.col("part") - F.col("n_parts"), *_SHARD).limit(broadcast_trees)
+    chosen = F.broadcast(stage(most_probed.select(_SHARD), "shared-shards"))
+    shared = F.broadcast(trees.join(chosen, _SHARD, "left_semi"))
+    staying = trees.join(chosen, ["mask", "slot"], "left_semi").repartition(n_tasks, *_SHARD)
+    moving = visits(trees).join(chosen, _SHARD, "left_anti").repartition(n_tasks, *_SHARD)
+    return visits(staying).join(shared, _SHARD).union(moving.join(trees.hint("merge"), _SHARD))
+
+
 def _simhash(text: bytes, shingle_words: int, seed: int) -> int:
     words = text.lower().split()
     if not words:
@@ -174,7 +182,7 @@ def _grow_trees(shard: pa.Table) -> pa.Table:
         "children": trees.children,
     }
     lists = {name: pa.array([values], pa.list_(pa.int64())) for name, values in arrays.items()}
-    return pa.table({name: shard[name][:1] for name in _SHARD} | lists)
+    return pa.table({name: shard[name][:1] for name in (*_SHARD, "n_parts")} | lists)
 
 
 def _probe_trees(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

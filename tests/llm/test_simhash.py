@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hexdemand.llm.bk_trees import BKTrees, hamming
 from hexdemand.llm.simhash import bucket_masks, drop_near_duplicates, near_links, simhash_groups
 from tests.llm.support import DOCS, prose, simhash_of, smallest_reachable
-from tests.support import frame, plan_of, rows_of
+from tests.support import frame, rows_of
 
 
 def related_prints(n_prints: int) -> np.ndarray:
@@ -39,14 +39,11 @@ def test_some_mask_avoids_any_three_bits(n_prints, n_masks):
         assert any(flips & mask == 0 for mask in masks)
 
 
-@pytest.mark.parametrize(("shard_prints", "threshold"), [(4096, "10m"), (16, "10m"), (16, "-1")])
-def test_links_connect_what_all_near_pairs_would(spark, shard_prints, threshold):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+@pytest.mark.parametrize(("shard_prints", "n_broadcast"), [(4096, 64), (16, 999), (16, 9), (16, 0)])
+def test_links_connect_what_all_near_pairs_would(spark, shard_prints, n_broadcast):
     prints = related_prints(600)
-    table = frame(session, enumerate(prints.tolist()), "id long, print long")
-    links = near_links(table, 3, shard_prints)
-    assert ("BroadcastHashJoin" in plan_of(links)) == (threshold != "-1")
+    table = frame(spark, enumerate(prints.tolist()), "id long, print long")
+    links = near_links(table, 3, shard_prints, n_broadcast)
     near, nodes = np.argwhere(hamming(prints[:, None], prints) <= 3).tolist(), range(len(prints))
     assert smallest_reachable(nodes, rows_of(links)) == smallest_reachable(nodes, near)
 
