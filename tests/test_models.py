@@ -1,4 +1,5 @@
 import re
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import numpy as np
@@ -44,6 +45,26 @@ def examples(spark, data_dir):
     return stage(inputs.past_examples(spark, data_dir), "examples")
 
 
+@pytest.fixture(scope="module")
+def converged(spark, data_dir, odd_dir):
+    """The result of a query that fits with the default settings.
+
+    They all start side by side, since a fit to little data mostly waits for its many tiny jobs.
+    """
+    tables = {
+        forecasts.train_then_forecast: odd_dir,
+        models.split_leakage_check: odd_dir,
+        models.monthly_training_run: data_dir,
+        models.time_holdout_model: data_dir,
+        models.walk_forward_retraining: data_dir,
+        models.hyperparameter_search: data_dir,
+        models.feature_group_ablation: data_dir,
+    }
+    with ThreadPoolExecutor(len(tables)) as pool:
+        started = {query: pool.submit(query, spark, folder) for query, folder in tables.items()}
+        yield lambda query: started[query].result()
+
+
 def errors_of(predictions, *group):
     metrics = error_metrics(F.col("trip_count"), F.col(RAW))
     return predictions.groupBy(*group).agg(*metrics).collect()
@@ -87,8 +108,8 @@ def test_a_single_anchor_is_enough_to_converge(examples):
     assert fit_boosted_trees(examples.where(F.col("id_timestamp") == anchor)).n_trees < 10
 
 
-def test_monthly_training_beats_the_mean_and_writes_its_reports(spark, data_dir):
-    test, train = sorted(models.monthly_training_run(spark, data_dir).collect())
+def test_monthly_training_beats_the_mean_and_writes_its_reports(spark, data_dir, converged):
+    test, train = sorted(converged(models.monthly_training_run).collect())
     assert (test.split_name, train.split_name) == ("test", "train")
     n_examples = run_sql(data_dir, features_sql.TRAINING_BACKFILL).num_rows
     assert test.n_samples + train.n_samples == test.n_total == n_examples
@@ -122,7 +143,7 @@ def test_failed_or_empty_training_keeps_the_current_model(
         return train_model(exports, inputs.TRAINING, registry, SMALL)
 
     assert train(empty_dir).run is None
-    with stop_at_commit(monkeypatch), pytest.raises(Stopped):
+    with stop_at_commit(monkeypatch, folder), pytest.raises(Stopped):
         train(odd_dir)
     assert ModelRegistry(spark, folder).current() == previous
 
@@ -132,8 +153,8 @@ def test_failed_or_empty_training_keeps_the_current_model(
     assert rows_of(registry.metrics(), "model_file") == [(latest.model_file,)]
 
 
-def test_the_published_model_forecasts_every_candidate(spark, odd_dir):
-    forecast = forecasts.train_then_forecast(spark, odd_dir)
+def test_the_published_model_forecasts_every_candidate(odd_dir, converged):
+    forecast = converged(forecasts.train_then_forecast)
     candidates = run_sql(odd_dir, forecasts_sql.NEXT_HOUR_FORECAST).select(KEY)
     assert_same_rows(forecast.select(*KEY), candidates)
     for row in forecast.collect():
@@ -169,8 +190,8 @@ def test_a_seasonal_model_also_learns_from_the_month_a_year_earlier(spark, tmp_p
     assert registry.current() is None
 
 
-def test_the_holdout_model_converges_and_beats_ten_trees(spark, data_dir, examples):
-    predictions = models.time_holdout_model(spark, data_dir)
+def test_the_holdout_model_converges_and_beats_ten_trees(examples, converged):
+    predictions = converged(models.time_holdout_model)
     (errors,) = errors_of(predictions, "n_train", "n_trees")
     fold = experiments.Fold.of_latest_month(examples)
     assert 10 < errors.n_trees < 500
@@ -207,8 +228,8 @@ def test_a_left_out_input_does_not_affect_its_row(examples):
     assert after["none"] < 0.9 * before["none"]
 
 
-def test_walk_forward_predicts_every_later_month(spark, data_dir, examples):
-    predictions = models.walk_forward_retraining(spark, data_dir)
+def test_walk_forward_predicts_every_later_month(examples, converged):
+    predictions = converged(models.walk_forward_retraining)
     months = sorted(errors_of(predictions, "id_date", "n_train"))
     assert [month.id_date for month in months] == [date(2025, number, 1) for number in range(1, 6)]
     assert months[-1].n_train == n_between(examples, "2025_01_30", "2025_04_30_23_00_00")
@@ -224,8 +245,8 @@ def test_walk_forward_skips_archived_months(spark, examples, folder):
     assert rows_of(registry.metrics(), "id_date") == [(date(2025, 1, 1),), (date(2025, 2, 1),)]
 
 
-def test_search_marks_the_setting_with_the_least_error(spark, data_dir):
-    trials = models.hyperparameter_search(spark, data_dir).collect()
+def test_search_marks_the_setting_with_the_least_error(converged):
+    trials = converged(models.hyperparameter_search).collect()
     assert {trial[:2] for trial in trials} == {(8, 0.05), (8, 0.2), (70, 0.05), (70, 0.2)}
     assert len({trial.n_trees for trial in trials}) == 1
     (best,) = [trial for trial in trials if trial.is_best]
@@ -239,15 +260,15 @@ def test_search_breaks_ties_towards_the_smaller_model_and_saves_it(spark, exampl
     assert (saved["max_leaves"], saved["learning_rate"]) == (8, 0.05)
 
 
-def test_ablation(spark, data_dir):
-    results = models.feature_group_ablation(spark, data_dir).collect()
+def test_ablation(converged):
+    results = converged(models.feature_group_ablation).collect()
     n_left_out = {row.left_out: 24 - row.n_inputs for row in results}
     assert n_left_out == dict(none=0, recent=3, weekly=4, popularity=2, year_ago=1, calendar=14)
     assert all(row.r2 > 0.3 for row in results)
 
 
-def test_leakage_check_shares_no_label_with_the_future(spark, odd_dir):
-    future, random_test, train = sorted(models.split_leakage_check(spark, odd_dir).collect())
+def test_leakage_check_shares_no_label_with_the_future(odd_dir, converged):
+    future, random_test, train = sorted(converged(models.split_leakage_check).collect())
     anchors = run_sql(odd_dir, features_sql.TRAINING_BACKFILL)["id_timestamp"].to_pylist()
     n_past = sum(anchor <= "2025_03_31_23_00_00" for anchor in anchors)
     assert train.n_samples + random_test.n_samples == train.n_period == n_past
