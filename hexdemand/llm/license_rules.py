@@ -59,8 +59,13 @@ SENTENCES = {
     "bsd_permission": "redistribution and use in source and binary forms with or without",
     "bsd_source": "redistributions of source code must retain the above copyright",
     "bsd_binary": "redistributions in binary form must reproduce the above copyright",
-    "bsd_endorsement": "to endorse or promote products derived from this software without",
+    "bsd_names": "to endorse or promote products derived from this software without",
     "unlicense": "this is free and unencumbered software released into the public domain",
+    "apache_2_title": "apache license version 2 0 january 2004",
+    "agpl_3_title": "gnu affero general public license version 3 19 november 2007",
+    "lgpl_3_title": "gnu lesser general public license version 3 29 june 2007",
+    "gpl_3_title": "gnu general public license version 3 29 june 2007",
+    "gpl_2_title": "gnu general public license version 2 june 1991",
     "mit": f"{_UNDER} mit",
     "apache_2": f"{_UNDER} apache(?: software)?(?: license)?{_VERSION}2",
     "bsd_3": f"{_UNDER} (?:bsd 3 clause|3 clause bsd|new bsd)",
@@ -85,16 +90,19 @@ SENTENCES = {
     "copyright": "copyright(?: c)? [0-9]{4}",
 }
 
-# An open licence commonly follows a copyright line that reserves all rights, and overrides it.
-_HEADER = "copyright rights_reserved"
-
 # Tried in order. The sentences that a rule matches are used up, so longer rules come first.
-RULES = (
-    Rule("BSD-3-Clause", "permissive", "bsd_permission bsd_source bsd_binary bsd_endorsement"),
+# A holder such as "Example Inc." ends a sentence early, which leaves an unknown one in a clause.
+_OPEN_LICENSES = (
+    Rule("BSD-3-Clause", "permissive", "bsd_permission bsd_source bsd_binary other? bsd_names"),
     Rule("BSD-2-Clause", "permissive", "bsd_permission bsd_source bsd_binary"),
     Rule("MIT", "permissive", "mit? mit_permission mit_condition"),
     Rule("MIT-0", "permissive", "mit_permission"),
     Rule("ISC", "permissive", "isc? isc_permission"),
+    Rule("Apache-2.0", "permissive", "apache_2_title"),
+    Rule("AGPL-3.0", "copyleft", "agpl_3_title"),
+    Rule("LGPL-3.0", "weak_copyleft", "lgpl_3_title"),
+    Rule("GPL-3.0", "copyleft", "gpl_3_title"),
+    Rule("GPL-2.0", "copyleft", "gpl_2_title"),
     Rule("BSD-3-Clause", "permissive", "bsd_3"),
     Rule("BSD-2-Clause", "permissive", "bsd_2"),
     Rule("MIT", "permissive", "mit"),
@@ -117,7 +125,9 @@ RULES = (
     Rule("Unlicense", "public_domain", "unlicense"),
     Rule("Public-Domain", "public_domain", "public_domain"),
 )
+# An open licence commonly follows a copyright notice that reserves all rights, and overrides it.
+_NOTICE = "rights_reserved? copyright?"
 RULES = (
-    *(variant for r in RULES for variant in (r._replace(sentences=f"{_HEADER} {r.sentences}"), r)),
+    *(rule._replace(sentences=f"{_NOTICE} {rule.sentences}") for rule in _OPEN_LICENSES),
     Rule("All-Rights-Reserved", "proprietary", "rights_reserved"),
 )

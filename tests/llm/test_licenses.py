@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from hexdemand.llm.license_rules import RULES, SENTENCES, Rule
-from hexdemand.llm.licenses import scan_licenses
+from hexdemand.llm.licenses import UNKNOWN_SENTENCE, scan_licenses
 from tests.llm.support import DOCS, assert_native, prose
 from tests.support import frame, plan_of, rows_of
 
@@ -48,6 +48,9 @@ CASES = [
     ("Copyright 2020 Example. All rights reserved.\nLicensed under MIT.", ["MIT"], "permissive"),
     (BSD, ["BSD-2-Clause"], "permissive"),
     (BSD + ENDORSEMENT, ["BSD-3-Clause"], "permissive"),
+    (BSD + ENDORSEMENT.replace("Example", "Example Inc."), ["BSD-3-Clause"], "permissive"),
+    (BSD.replace("2001", ""), ["BSD-2-Clause"], "permissive"),
+    ("  Apache License\n  Version 2.0, January 2004", ["Apache-2.0"], "permissive"),
     (ENDORSEMENT + BSD, ["BSD-2-Clause"], "permissive"),
     (MIT_GRANT + MIT_CONDITION, ["MIT"], "permissive"),
     (MIT_GRANT + "Something else. " + MIT_CONDITION, ["MIT-0"], "permissive"),
@@ -65,8 +68,9 @@ def test_statements_are_recognised(spark):
     assert found == [(number, *case[1:]) for number, case in enumerate(CASES)]
 
 
-def test_rules_name_only_known_sentences():
-    assert {step.rstrip("?") for rule in RULES for step in rule.sentences.split()} <= set(SENTENCES)
+def test_the_rules_use_exactly_the_known_sentences():
+    named = {step.rstrip("?") for rule in RULES for step in rule.sentences.split()}
+    assert named == {*SENTENCES, UNKNOWN_SENTENCE} - {"denial"}
 
 
 def test_own_rules_apply_in_order_and_other_columns_stay(spark):
