@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 from hexdemand.llm.columns import utf8
 from hexdemand.llm.vocabulary import Vocabulary
 
-# Encoding needs about twenty bytes of memory per byte of text.
-_SLICE_SIZE = 6 << 20
+# Encoding needs about forty bytes of memory per byte of text.
+_SLICE_SIZE = 3 << 20
 
 
 def encode(
@@ -87,6 +87,8 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.cumsum(length(values).fill_null(0).to_numpy())
         _, starts, counts = np.unique(totals // _SLICE_SIZE, return_index=True, return_counts=True)
         yield from map(batch.slice, starts, counts)
+        # Python workers outlive their tasks, and an idle one would keep its peak memory.
+        pa.default_memory_pool().release_unused()
 
 
 def _map_slices(
