@@ -11,6 +11,7 @@ import numpy as np
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _SURROGATES = range(0xD800, 0xE000)
+_CHARACTERS_AT_ONCE = 1 << 15
 
 
 def character_classes() -> np.ndarray:
@@ -22,10 +23,11 @@ def character_classes() -> np.ndarray:
     from tokenizers.normalizers import Replace
 
     everything = np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), _SURROGATES)
-    characters = everything.tobytes().decode("utf-32-le")
     classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
-    for kind, others in ((_LETTER, r"\P{L}+"), (_NUMBER, r"\P{N}+"), (_SPACE, r"\S+")):
-        classes[_code_points(Replace(Regex(others), "").normalize_str(characters))] = kind
+    for some in np.array_split(everything, len(everything) // _CHARACTERS_AT_ONCE):
+        characters = some.tobytes().decode("utf-32-le")
+        for kind, others in ((_LETTER, r"\P{L}+"), (_NUMBER, r"\P{N}+"), (_SPACE, r"\S+")):
+            classes[_code_points(Replace(Regex(others), "").normalize_str(characters))] = kind
     return classes
 
 
