@@ -17,42 +17,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexdemand.llm.columns import text_or_empty
+from hexdemand.llm.groups import attach_groups, outside_groups, with_offsets
 from hexdemand.sources.scratch import stage
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
+LOSS_ROLES = ("assistant",)
 _LINE_BREAK_IN_ROLE = "<|newline|>"
 
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: int, length: int>>"
+_TURN_ORDER = ("unnumbered", "turn", "role", "text")
+# Spark samples the keys at which it cuts ranges, so they hold only this much of a text.
+_RANGE_KEY_CHARS = 64
 
 
 def format_chats(
-    turns: DataFrame, *, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = 1024
+    turns: DataFrame, *, loss_roles: Sequence[str] = LOSS_ROLES, turns_per_part: int = 1024
 ) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one formatted text per conversation.
 
     The result has ``conv_id``, ``part``, ``n_messages``, ``formatted`` and ``loss_spans``: where
     the text of each turn of the `loss_roles` starts, counting code points from 0, and its length.
 
-    So that no conversation outgrows a task, every `turns_per_part` turn numbers are a ``part`` with
-    a row of its own. Turns without a number form a last part, whose number is null. Ties are
-    ordered by role and text, and a repeated row is a repeated turn. Null roles and texts are empty,
-    rows without a ``conv_id`` are one conversation, and other columns are ignored.
+    So that no conversation outgrows a task, every `turns_per_part` turns are a ``part`` with a row
+    of its own, counted from 0. Turn numbers only give the order and may have gaps or repeat. Turns
+    without a number come last, ties are ordered by role and text, and a repeated row is a repeated
+    turn. Null roles and texts are empty, rows without a ``conv_id`` are one conversation, and other
+    columns are ignored.
     """
-    turn = F.struct("turn", *[text_or_empty(name).alias(name) for name in ("role", "text")])
-    messages = F.col("messages")
-    return (
-        turns.groupBy("conv_id", _part(turns_per_part))
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        .select("conv_id", "part", _merge_turns(F.col("turns")).alias("messages"))
-        .select(
-            "conv_id",
-            "part",
-            F.size(messages).alias("n_messages"),
-            F.array_join(F.transform(messages, _render), "").alias("formatted"),
-            _loss_spans(messages, loss_roles).alias("loss_spans"),
-        )
-    )
+    whole, parts = _collect_turns(turns, turns_per_part)
+    return _format(whole.unionByName(parts), loss_roles)
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -86,8 +80,8 @@ def audit_chats(turns: DataFrame, *, turns_per_part: int = 1024) -> DataFrame:
     lines = F.transform(read_back, lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     counts, texts = ("n_turns", "formatted_chars", "n_messages"), ("transcript", "loss")
 
-    def read(rows: DataFrame) -> DataFrame:
-        chats = format_chats(rows, turns_per_part=turns_per_part)
+    def read(collected: DataFrame) -> DataFrame:
+        chats = _format(collected, LOSS_ROLES)
         return chats.withColumn("read_back", parse_turns(formatted)).select(
             "conv_id",
             "part",
@@ -99,18 +93,14 @@ def audit_chats(turns: DataFrame, *, turns_per_part: int = 1024) -> DataFrame:
         )
 
     def joined(name: str) -> Column:
-        parts = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", name)))
+        parts = F.sort_array(F.collect_list(F.struct("part", name)))
         return F.array_join(parts[name], "").alias(name)
 
-    n_parts = turns.select("conv_id", _part(turns_per_part)).distinct().groupBy("conv_id").count()
-    long = stage(n_parts.where("count > 1").select("conv_id"), "long-conversations")
-    is_long = turns["conv_id"].eqNullSafe(long["conv_id"])
-    gathered = (
-        read(turns.join(long, is_long, "left_semi"))
-        .groupBy("conv_id")
-        .agg(*[F.sum(name).alias(name) for name in counts], *map(joined, texts))
+    whole, parts = map(read, _collect_turns(turns, turns_per_part))
+    gathered = parts.groupBy("conv_id").agg(
+        *[F.sum(name).alias(name) for name in counts], *map(joined, texts)
     )
-    return gathered.unionByName(read(turns.join(long, is_long, "left_anti")).drop("part")).select(
+    return gathered.unionByName(whole.drop("part")).select(
         "conv_id",
         "n_turns",
         F.sha2("transcript", 256).alias("turns_sha256"),
@@ -129,8 +119,56 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", r"<$1|")
 
 
-def _part(turns_per_part: int) -> Column:
-    return F.floor(F.col("turn") / turns_per_part).alias("part")
+def _collect_turns(turns: DataFrame, turns_per_part: int) -> tuple[DataFrame, DataFrame]:
+    """Sorted ``turns`` by ``conv_id`` and ``part``: of whole conversations, and of longer ones."""
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be positive")
+    # Inside a struct, a null id equals a null id.
+    rows = turns.select(
+        F.struct("conv_id").alias("chat"),
+        F.isnull("turn").alias("unnumbered"),
+        "turn",
+        *[text_or_empty(name).alias(name) for name in ("role", "text")],
+    )
+    sizes = rows.groupBy("chat").count()
+    long = stage(sizes.where(F.col("count") > turns_per_part), "long-conversations")
+    in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns")
+
+    whole = outside_groups(rows, long, ["chat"], "count").groupBy("chat").agg(in_order)
+    dealt = _with_parts(attach_groups(rows, long, ["chat"], "count"), turns_per_part)
+    return (
+        whole.select("chat.conv_id", F.lit(0).cast("long").alias("part"), "turns"),
+        dealt.groupBy("chat", "part").agg(in_order).select("chat.conv_id", "part", "turns"),
+    )
+
+
+def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Number the turns of each ``chat`` and add the ``part`` that each falls in.
+
+    Equal rows are counted first and repeated again at the end, so they too spread over parts.
+    """
+    distinct = rows.groupBy("chat", *_TURN_ORDER).agg(F.count("*").alias("copies"))
+    range_key = [*_TURN_ORDER[:-1], F.left("text", F.lit(_RANGE_KEY_CHARS))]
+    parts = f"sequence(offset div {turns_per_part}, (offset + copies - 1) div {turns_per_part})"
+    part_start = F.col("part") * turns_per_part
+    end = F.least(F.col("offset") + F.col("copies"), part_start + turns_per_part)
+    return (
+        with_offsets(distinct, "chat", range_key, ["text"], "copies")
+        .withColumn("part", F.explode(F.expr(parts)))
+        .repartition("chat", "part")
+        .withColumn("position", F.explode(F.sequence(F.greatest("offset", part_start), end - 1)))
+    )
+
+
+def _format(collected: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
+    messages = F.col("messages")
+    return collected.withColumn("messages", _merge_turns(F.col("turns"))).select(
+        "conv_id",
+        "part",
+        F.size(messages).alias("n_messages"),
+        F.array_join(F.transform(messages, _render), "").alias("formatted"),
+        _loss_spans(messages, loss_roles).alias("loss_spans"),
+    )
 
 
 def _merge_turns(turns: Column) -> Column:

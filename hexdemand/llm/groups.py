@@ -1,8 +1,9 @@
 """Working with groups of rows when one group may hold a large part of the table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hexdemand.session import parallelism
 from hexdemand.sources.scratch import stage
 
 MAX_BROADCAST_GROUPS = 4096
@@ -28,6 +29,41 @@ def attach_groups(
     return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(groups, keys))
 
 
+def outside_groups(
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: list[str],
+    size: str,
+    max_broadcast: int = MAX_BROADCAST_GROUPS,
+) -> DataFrame:
+    """The rows that `attach_groups` leaves out. The largest groups go before any shuffle."""
+    largest = F.broadcast(groups.orderBy(F.desc(size), *keys).limit(max_broadcast))
+    return rows.join(largest, keys, "left_anti").join(groups, keys, "left_anti")
+
+
+def with_offsets(
+    rows: DataFrame, key: str, coarse: list[str | Column], fine: list[str | Column], size: str
+) -> DataFrame:
+    """Add ``offset``: the sum of `size` over the earlier rows of the same `key`, which is not null.
+
+    Rows are ordered by `coarse` and then by `fine`, and must not tie on both. They are cut into
+    ranges of `coarse`, so only rows that tie on that must share a task. Each range sums its own
+    rows and starts from the total of the ranges before it.
+    """
+    ranged = rows.repartitionByRange(parallelism(rows.sparkSession), key, *coarse)
+    ranged = stage(ranged.withColumn("range", F.spark_partition_id()), "ranges")
+
+    def sum_before(column: str, within: list[str], order: list[str | Column]) -> Column:
+        in_order = Window.partitionBy(*within).orderBy(*order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(column).over(so_far) - F.col(column)
+
+    totals = ranged.groupBy(key, "range").agg(F.sum(size).alias("total"))
+    starts = totals.select(key, "range", sum_before("total", [key], ["range"]).alias("offset"))
+    offset = F.col("offset") + sum_before(size, [key, "range"], [*coarse, *fine])
+    return ranged.join(starts, [key, "range"]).withColumn("offset", offset).drop("range")
+
+
 def split_groups(
     rows: DataFrame, keys: list[str], unique: str, part_rows: int | Column
 ) -> DataFrame:

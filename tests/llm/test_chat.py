@@ -2,7 +2,7 @@
 
 import hashlib
 import random
-from itertools import groupby
+from itertools import batched, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +69,30 @@ def test_a_long_conversation_is_formatted_in_parts(spark):
     assert rows_of(parts) == [(0, 1024), (1, 1024), (2, 952)]
 
 
+def test_gaps_in_the_turn_numbers_do_not_split_a_conversation(spark):
+    turns = frame(spark, [(1, at, "user", "a") for at in (-5, 0, 10**12, None)], TURNS)
+    assert rows_of(format_chats(turns), "conv_id", "part", "n_messages") == [(1, 0, 1)]
+
+
+def test_tied_repeated_and_unnumbered_turns_spread_over_full_parts(spark):
+    in_order = [
+        *[(0, "user", f"{'x' * 70}{number:03}") for number in range(130)],
+        *[(1, "assistant", "again")] * 345,
+        *[(None, "user", f"{number:03}") for number in range(250)],
+    ]
+    rows = [(conv_id, *turn) for conv_id in (None, 7) for turn in in_order]
+    random.Random(1).shuffle(rows)
+    chats = format_chats(frame(spark, rows, TURNS).repartition(3), turns_per_part=100)
+    assert_native(chats)
+    parts = chats.select("conv_id", "part", parse_turns(F.col("formatted"))).collect()
+    assert len(parts) == 16
+    assert {(conv_id, part): list(map(tuple, turns)) for conv_id, part, turns in parts} == {
+        (conv_id, part): [turn[1:] for turn in turns]
+        for conv_id in (None, 7)
+        for part, turns in enumerate(batched(in_order, 100))
+    }
+
+
 @pytest.mark.parametrize("turns_per_part", [2, 1024])
 def test_odd_turns_are_read_back_in_order(spark, turns_per_part):
     long = prose(1, 100_000)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hexdemand.llm.components import SpanningForest, with_components
-from hexdemand.llm.groups import attach_groups, split_groups
+from hexdemand.llm.groups import attach_groups, outside_groups, split_groups, with_offsets
 from hexdemand.llm.matrices import gram_matrix
 from tests.llm.support import smallest_reachable
 from tests.support import assert_same_rows, frame, rows_of
@@ -22,6 +22,19 @@ def test_hot_groups_are_attached_like_the_others(skewed):
     assert_same_rows(attached, skewed.join(groups, "key"))
 
 
+def test_rows_outside_the_groups_are_those_not_attached(skewed):
+    groups = skewed.groupBy("key").count().where("key != 7")
+    outside = outside_groups(skewed, groups, ["key"], "count", max_broadcast=10)
+    assert_same_rows(outside, skewed.where("key = 7"))
+
+
+def test_offsets_equal_a_running_sum_over_the_whole_group(skewed):
+    sized = skewed.withColumn("size", F.col("id") % 7)
+    found = with_offsets(sized, "key", [F.floor(F.col("id") / 10)], ["id"], "size")
+    running = "sum(size) OVER (PARTITION BY key ORDER BY id) - size AS offset"
+    assert_same_rows(found, sized.selectExpr("*", running))
+
+
 def test_only_a_large_group_is_split(skewed):
     parts = split_groups(skewed, ["key"], "id", 100).groupBy("key", "part").count()
     assert tuple(parts.agg(F.count("*"), F.sum("count")).first()) == (500 + 10, 3000)
