@@ -10,6 +10,7 @@ vectors, so blocks should be clusters or topics rather than a whole corpus.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,9 @@ from hexdemand.sources.scratch import stage
 _MAX_TILE_NUMBERS = 1 << 21
 _STRIP_ROWS = 128
 _STEPS = 4
-# Rounding in the rotation must not rule out a pair that the final, unrotated cosine accepts.
-_SLACK = 1e-9
+# Bounds are in single precision. So much slack for each of their terms keeps rounding from ruling
+# out a pair that the final cosine, unrotated and in double precision, accepts.
+_SLACK_PER_TERM = 4 * float(np.finfo(np.float32).eps)
 # The axes are broadcast, and this keeps them within 32 MiB.
 _MAX_ROTATED_LENGTH = 2048
 _TILE_PAIR = ["block", "length", "low_part", "high_part"]
@@ -100,31 +102,45 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
 def similar_strips(
     matrix: np.ndarray, axes: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs (i, j) of matrix rows that reach `threshold`, i in `left` and j > i in `right`."""
+    """The pairs (i, j) of matrix rows that reach `threshold`, i in `left` and j > i in `right`.
+
+    Both lists of rows are ascending.
+    """
     scaled, unit = _scaled(matrix), _unit(matrix)
     squares = np.einsum("ij,ij->i", scaled, scaled)
-    rotated = unit @ axes if len(axes) == matrix.shape[1] else unit
-    steps = [np.ascontiguousarray(step) for step in np.array_split(rotated, _STEPS, axis=1)]
-    energy = np.array([np.einsum("ij,ij->i", step, step) for step in steps])
-    suffix_norms = np.sqrt(np.cumsum(energy[:0:-1], axis=0)[::-1])
+    steps = _bound_steps(unit @ axes if len(axes) == matrix.shape[1] else unit)
+    least_change = threshold - 1 - _SLACK_PER_TERM * sum(own.shape[1] for own, _ in steps)
+    leading = steps[0][1][right].T.copy()
 
     for start in range(0, len(left), _STRIP_ROWS):
         rows = left[start : start + _STRIP_ROWS]
-        columns = right[right > rows[0]]
-        alive, products = rows[:, None] < columns, np.zeros((len(rows), len(columns)))
-        for step, rest in zip(steps, suffix_norms):
-            products += step[rows] @ step[columns].T
-            alive &= products + np.outer(rest[rows], rest[columns]) >= threshold - _SLACK
-            live_rows, live_columns = alive.any(axis=1), alive.any(axis=0)
-            rows, columns = rows[live_rows], columns[live_columns]
-            live = np.ix_(live_rows, live_columns)
-            alive, products = alive[live], products[live]
-            if not alive.size:
-                break
-        else:
-            norms = np.sqrt(np.outer(squares[rows], squares[columns]))
-            i, j = np.nonzero(alive & (scaled[rows] @ scaled[columns].T / norms >= threshold))
-            yield rows[i], columns[j]
+        first = np.searchsorted(right, rows[0], side="right")
+        columns, change = right[first:], steps[0][0][rows] @ leading[:, first:]
+        for own, other in steps[1:]:
+            live = np.flatnonzero(change.max(axis=0) >= least_change)
+            columns, change = columns[live], change.take(live, axis=1)
+            change += own[rows] @ other[columns].T
+        columns = columns[change.max(axis=0) >= least_change]
+
+        norms = np.sqrt(np.outer(squares[rows], squares[columns]))
+        linked = scaled[rows] @ scaled[columns].T / norms >= threshold
+        i, j = np.nonzero(linked & (rows[:, None] < columns))
+        yield rows[i], columns[j]
+
+
+def _bound_steps(rotated: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per step, two factors whose product is the change in the bound on a cosine, starting from 1.
+
+    A step adds the terms of its own dimensions and the product of the suffix norms after them, and
+    takes away the product of the suffix norms before them. So it is a single matrix product.
+    """
+    blocks = np.array_split(rotated, _STEPS, axis=1)
+    energy = np.array([np.einsum("ij,ij->i", block, block) for block in blocks])
+    suffix_norms = np.sqrt(np.cumsum(energy[::-1], axis=0)[::-1])
+    return [
+        tuple(np.column_stack([block, after, sign * before]).astype(np.float32) for sign in (1, -1))
+        for block, (before, after) in zip(blocks, pairwise(suffix_norms))
+    ]
 
 
 def _members(usable: DataFrame, distinct: DataFrame) -> DataFrame:

@@ -82,6 +82,18 @@ def test_a_cosine_equal_to_the_threshold_links():
         assert sum(len(i) for i, _ in strips) == n_pairs
 
 
+@pytest.mark.parametrize("length", [8, 64, 1536])
+def test_rounded_bounds_lose_no_pair_just_above_the_threshold(length):
+    """All vectors lie in the leading plane, where the bound is the cosine itself."""
+    angles = np.random.default_rng(1).uniform(0, 2 * math.pi, 200)
+    angles = np.concatenate([angles + math.acos(c) for c in (1, 0.93 + 1e-12, 0.93 - 1e-12)])
+    matrix, everyone = np.zeros((600, length)), np.arange(600)
+    matrix[:, 0], matrix[:, 1] = np.cos(angles), np.sin(angles)
+    strips = similar_strips(matrix, np.eye(length), everyone, everyone, 0.93)
+    found = {pair for i, j in strips for pair in zip(i, j)}
+    assert all((n, n + 200) in found and (n, n + 400) not in found for n in range(200))
+
+
 def test_the_strongest_axis_comes_first(spark):
     vectors = [([0.1, 5.0, 1.0], 3), ([-0.1, -5.0, 1.0], 3), ([1.0, 1.0], 2)]
     axes = principal_axes(frame(spark, vectors, "vector array<double>, length int"))
