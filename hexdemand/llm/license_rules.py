@@ -35,46 +35,70 @@ CUES = (
     "shared",
     "terms",
     "domain",
+    "advertising",
     "©",
 )
 
-_UNDER = (
-    "(?:licensed|released|distributed|published|available|provided|shared|spdx license identifier)"
-    "(?: under)?(?: the terms of)?(?: the| an?)?"
-)
+_GRANTED = "(?:licensed|released|distributed|published|available|provided|shared)"
+_UNDER = f"(?:{_GRANTED}|spdx license identifier)(?: under)?(?: the terms of)?(?: the| an?)?"
+_NOT_THIS_WORK = "(?:not|never|isn t|no longer|previously|with other [a-z]+ (?:that|which) is)"
 _GPL = "(?:gnu )?(?:general public license|gpl)"
 _LGPL = "(?:gnu )?(?:(?:lesser|library) general public license|lgpl)"
 _AGPL = "(?:gnu )?(?:affero general public license|agpl)"
-_GNU_GRANT = f"(?:{_UNDER}|modify it under the terms of the)"
+_GFDL = "(?:gnu )?(?:free documentation license|g?fdl)"
+_GNU_GRANT = f"(?:{_UNDER}|modify (?:it|this document) under the terms of the)"
+_MPL_GRANT = f"(?:{_UNDER}|subject to(?: the terms of)? the) (?:mozilla public license|mpl)"
 _VERSION = "(?: as published by the free software foundation)?(?: either)?(?: version | ?v ?| )"
 _CC_BY = f"{_UNDER} (?:cc by|creative commons attribution)"
 _NC, _SA, _ND = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", "(?:nd|no ?deriv[a-z]*)"
 
 # Sentence identifiers and the words that make a normalised sentence one. The first match counts.
 SENTENCES = {
-    "denial": "(?:not|never|no longer|isn t) (?:be )?(?:licensed|released|distributed|available)",
+    "denial": f"{_NOT_THIS_WORK} (?:be )?{_GRANTED} under",
     "mit_permission": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_condition": "the above copyright notice and this permission notice shall be included",
     "isc_permission": "permission to use copy modify and(?: or)? distribute this software for any",
     "bsd_permission": "redistribution and use in source and binary forms with or without",
     "bsd_source": "redistributions of source code must retain the above copyright",
     "bsd_binary": "redistributions in binary form must reproduce the above copyright",
+    "bsd_advertising": "all advertising materials mentioning features or use of this software",
     "bsd_names": "to endorse or promote products derived from this software without",
+    "boost_permission": "permission is hereby granted free of charge to any person or organization",
+    "zlib_permission": "permission is granted to anyone to use this software for any purpose",
+    "artistic_preamble": "to state the conditions under which a package may be copied",
+    "cc0_purpose": "the person associating cc0 with a work",
     "unlicense": "this is free and unencumbered software released into the public domain",
     "apache_2_title": "apache license version 2 0 january 2004",
     "agpl_3_title": "gnu affero general public license version 3 19 november 2007",
     "lgpl_3_title": "gnu lesser general public license version 3 29 june 2007",
+    "lgpl_2_1_title": "gnu lesser general public license version 2 1 february 1999",
+    "lgpl_2_title": "gnu library general public license version 2 june 1991",
     "gpl_3_title": "gnu general public license version 3 29 june 2007",
     "gpl_2_title": "gnu general public license version 2 june 1991",
+    "gpl_1_title": "gnu general public license version 1 february 1989",
+    "gfdl_title": "gnu free documentation license version 1 (?:1 march|2 november|3 3 november)",
     "mit": f"{_UNDER} mit",
     "apache_2": f"{_UNDER} apache(?: software)?(?: license)?{_VERSION}2",
     "bsd_3": f"{_UNDER} (?:bsd 3 clause|3 clause bsd|new bsd)",
     "bsd_2": f"{_UNDER} (?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "isc": f"{_UNDER} isc",
-    "mpl_2": f"(?:{_UNDER}|subject to the terms of the) (?:mozilla public license|mpl){_VERSION}2",
+    "boost": f"{_UNDER} (?:boost software license|bsl 1 0)",
+    "zlib": f"{_UNDER} zlib license|spdx license identifier zlib",
+    "psf": f"{_UNDER} (?:python software foundation license|psf license|psf 2 0)",
+    "mpl_2": f"{_MPL_GRANT}{_VERSION}2",
+    "mpl_1_1": f"{_MPL_GRANT}{_VERSION}1 1",
+    "epl_2": f"{_UNDER} (?:eclipse public license|epl){_VERSION}2",
+    "epl_1": f"{_UNDER} (?:eclipse public license|epl){_VERSION}1",
+    "eupl": f"{_UNDER} (?:european union public license|eupl)",
+    "artistic": f"{_GNU_GRANT} artistic (?:license|[12] 0)",
+    "odbl": f"{_UNDER} (?:(?:open data commons )?open database license|odbl)",
+    "gfdl": f"{_GNU_GRANT} {_GFDL}",
     "agpl_3": f"{_GNU_GRANT} {_AGPL}{_VERSION}3",
+    "agpl": f"{_GNU_GRANT} {_AGPL}",
     "lgpl_3": f"{_GNU_GRANT} {_LGPL}{_VERSION}3",
     "lgpl_2_1": f"{_GNU_GRANT} {_LGPL}{_VERSION}2 1",
+    "lgpl_2": f"{_GNU_GRANT} {_LGPL}{_VERSION}2",
+    "lgpl": f"{_GNU_GRANT} {_LGPL}",
     "gpl_3": f"{_GNU_GRANT} {_GPL}{_VERSION}3",
     "gpl_2": f"{_GNU_GRANT} {_GPL}{_VERSION}2",
     "gpl": f"{_GNU_GRANT} {_GPL}",
@@ -93,28 +117,50 @@ SENTENCES = {
 # Tried in order. The sentences that a rule matches are used up, so longer rules come first.
 # A holder such as "Example Inc." ends a sentence early, which leaves an unknown one in a clause.
 _OPEN_LICENSES = (
+    Rule("BSD-4-Clause", "permissive", "bsd_permission bsd_source bsd_binary bsd_advertising"),
     Rule("BSD-3-Clause", "permissive", "bsd_permission bsd_source bsd_binary other? bsd_names"),
     Rule("BSD-2-Clause", "permissive", "bsd_permission bsd_source bsd_binary"),
     Rule("MIT", "permissive", "mit? mit_permission mit_condition"),
     Rule("MIT-0", "permissive", "mit_permission"),
     Rule("ISC", "permissive", "isc? isc_permission"),
+    Rule("BSL-1.0", "permissive", "boost_permission"),
+    Rule("Zlib", "permissive", "zlib_permission"),
+    Rule("Artistic", "weak_copyleft", "artistic_preamble"),
+    Rule("CC0", "public_domain", "cc0_purpose"),
     Rule("Apache-2.0", "permissive", "apache_2_title"),
     Rule("AGPL-3.0", "copyleft", "agpl_3_title"),
     Rule("LGPL-3.0", "weak_copyleft", "lgpl_3_title"),
+    Rule("LGPL-2.1", "weak_copyleft", "lgpl_2_1_title"),
+    Rule("LGPL-2.0", "weak_copyleft", "lgpl_2_title"),
     Rule("GPL-3.0", "copyleft", "gpl_3_title"),
     Rule("GPL-2.0", "copyleft", "gpl_2_title"),
+    Rule("GPL-1.0", "copyleft", "gpl_1_title"),
+    Rule("GFDL", "copyleft", "gfdl_title"),
     Rule("BSD-3-Clause", "permissive", "bsd_3"),
     Rule("BSD-2-Clause", "permissive", "bsd_2"),
     Rule("MIT", "permissive", "mit"),
     Rule("ISC", "permissive", "isc"),
     Rule("Apache-2.0", "permissive", "apache_2"),
+    Rule("BSL-1.0", "permissive", "boost"),
+    Rule("Zlib", "permissive", "zlib"),
+    Rule("PSF-2.0", "permissive", "psf"),
     Rule("MPL-2.0", "weak_copyleft", "mpl_2"),
+    Rule("MPL-1.1", "weak_copyleft", "mpl_1_1"),
+    Rule("EPL-2.0", "weak_copyleft", "epl_2"),
+    Rule("EPL-1.0", "weak_copyleft", "epl_1"),
+    Rule("Artistic", "weak_copyleft", "artistic"),
     Rule("LGPL-3.0", "weak_copyleft", "lgpl_3"),
     Rule("LGPL-2.1", "weak_copyleft", "lgpl_2_1"),
+    Rule("LGPL-2.0", "weak_copyleft", "lgpl_2"),
+    Rule("LGPL", "weak_copyleft", "lgpl"),
     Rule("AGPL-3.0", "copyleft", "agpl_3"),
+    Rule("AGPL", "copyleft", "agpl"),
     Rule("GPL-3.0", "copyleft", "gpl_3"),
     Rule("GPL-2.0", "copyleft", "gpl_2"),
     Rule("GPL", "copyleft", "gpl"),
+    Rule("GFDL", "copyleft", "gfdl"),
+    Rule("EUPL", "copyleft", "eupl"),
+    Rule("ODbL", "copyleft", "odbl"),
     Rule("CC-BY-NC-SA", "non_commercial", "cc_by_nc_sa"),
     Rule("CC-BY-NC-ND", "non_commercial", "cc_by_nc_nd"),
     Rule("CC-BY-NC", "non_commercial", "cc_by_nc"),

@@ -27,6 +27,9 @@ _SENTENCE_END = "|".join(
         r"\n(?=[ \t/*#;-]*+(?:spdx|copyright [(©\d]|all rights|(?:licen[sc]|releas)ed under))",
     ]
 )
+_SPDX_TAG = "spdx-license-identifier:"
+# A licence in an SPDX expression, after the tag or the previous match, and the operator after it.
+_SPDX_OPERAND = rf"((?:{_SPDX_TAG}|\G(?!\A))[ (]*+[\w.+-]++(?: with [\w.+-]++)?[ )]++)(?:and|or)\b"
 
 
 def scan_licenses(
@@ -43,6 +46,7 @@ def scan_licenses(
     * ``licenses``: the names of the rules that matched, in order of first appearance.
     * ``license_category``: the most restrictive of their `CATEGORIES`; null if there are none.
 
+    Every licence of an SPDX expression counts, whether it is joined by ``AND`` or by ``OR``.
     Null and empty texts have no sentences and no licences. Rows don't affect each other.
     """
     lowered, names, matched = (unused_name(docs, name) for name in ("lowered", "names", "matched"))
@@ -56,7 +60,7 @@ def scan_licenses(
         return F.coalesce(F.when(has_cue(sentence), known[0]), F.lit(UNKNOWN_SENTENCE))
 
     # What has no letter, such as the number of a list item, doesn't come between two sentences.
-    worded = F.filter(F.split(lowered, _SENTENCE_END), lambda sentence: sentence.rlike(r"\p{L}"))
+    worded = F.filter(_sentences(F.col(lowered)), lambda sentence: sentence.rlike(r"\p{L}"))
     all_names = F.transform(worded, name_of)
     none = F.array().cast("array<string>")
     return (
@@ -70,6 +74,12 @@ def scan_licenses(
     )
 
 
+def _sentences(lowered: Column) -> Column:
+    """Each licence of an SPDX expression is first given a line and a tag of its own."""
+    tagged = F.regexp_replace(lowered, _SPDX_OPERAND, f"$1\n{_SPDX_TAG}")
+    return F.split(F.when(lowered.contains(_SPDX_TAG), tagged).otherwise(lowered), _SENTENCE_END)
+
+
 def _normalise(sentence: Column) -> Column:
     """Words and numbers, each with a space on both sides, in American spelling."""
     spelled = F.replace(sentence, F.lit("licenc"), F.lit("licens"))

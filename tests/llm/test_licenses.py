@@ -21,6 +21,7 @@ ENDORSEMENT = """ * 3. Neither the name of Example nor the names of its contribu
  *    to endorse or promote products derived from this software
  *    without specific prior written permission.
 """
+ADVERTISING = " * 3. All advertising materials mentioning features or use of this software.\n"
 MIT_GRANT = "Permission is hereby granted, free of charge, to any\nperson obtaining a copy. "
 MIT_CONDITION = "The above copyright notice and this permission notice shall be included in all."
 GNU = """# This program is free software: you can redistribute it and/or modify
@@ -54,6 +55,24 @@ CASES = [
     (ENDORSEMENT + BSD, ["BSD-2-Clause"], "permissive"),
     (MIT_GRANT + MIT_CONDITION, ["MIT"], "permissive"),
     (MIT_GRANT + "Something else. " + MIT_CONDITION, ["MIT-0"], "permissive"),
+    ("All rights reserved; may not be distributed.", ["All-Rights-Reserved"], "proprietary"),
+    ("You may combine it with other software that is released under the GPL.", [], None),
+    ("Some material was previously distributed under the GPL.", [], None),
+    ("We provided artistic advice and shared zlib buffers.", [], None),
+    (BSD + ADVERTISING + ENDORSEMENT, ["BSD-4-Clause"], "permissive"),
+    (GNU.format("Library ", 2), ["LGPL-2.0"], "weak_copyleft"),
+    ("Released under the LGPL.", ["LGPL"], "weak_copyleft"),
+    ("GNU Free Documentation License\n Version 1.3, 3 November 2008", ["GFDL"], "copyleft"),
+    ("It is subject to the Mozilla Public License Version 1.1", ["MPL-1.1"], "weak_copyleft"),
+    ("Available under the terms of the Eclipse Public License v1.0", ["EPL-1.0"], "weak_copyleft"),
+    ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"], "permissive"),
+    ("The map is made available under the Open Database License.", ["ODbL"], "copyleft"),
+    ("This and GPL-3.0\nSPDX-License-Identifier: Zlib\nThat or GPL-2.0", ["Zlib"], "permissive"),
+    (
+        "/* SPDX-License-Identifier: (MIT OR Apache-2.0 WITH LLVM-exception) AND GPL-3.0-only */",
+        ["MIT", "Apache-2.0", "GPL-3.0"],
+        "copyleft",
+    ),
     (
         "// SPDX-License-Identifier: GPL-2.0\n// Released under CC0.\nReleased under CC0.",
         ["GPL-2.0", "CC0"],
