@@ -9,6 +9,7 @@ import numpy as np
 
 # An edge is numbered parent * _STRIDE + distance, which leaves room for any radius on both sides.
 _STRIDE = 128
+_BITS = 64
 _PROBES_AT_ONCE = 256
 
 
@@ -47,21 +48,36 @@ class BKTrees:
         From a node at distance d, only the edges from d - `radius` to d + `radius` are followed.
         """
         buckets, roots = np.unique(self.prints & self.mask, return_index=True)
+        first_child, child_distances = self._children_by_distance()
+        lengths = np.arange(_BITS)
+        gaps, bits = lengths - np.arange(_BITS + 1)[:, None], _bit(lengths)
+        too_near, in_reach = (gaps < -radius) @ bits, (abs(gaps) <= radius) @ bits
         with_tree = np.flatnonzero(np.isin(probes & self.mask, buckets))
         for start in range(0, len(with_tree), _PROBES_AT_ONCE):
             probe = with_tree[start : start + _PROBES_AT_ONCE]
             node = roots[np.searchsorted(buckets, probes[probe] & self.mask)]
             while len(probe):
-                distance = hamming(probes[probe], self.prints[node])
+                distance = hamming(probes[probe], self.prints[node]).astype(np.intp)
                 near = distance <= radius
                 yield probe[near], node[near]
-                edge = node * _STRIDE + distance
-                first = np.searchsorted(self.edges, edge - radius)
-                counts = np.searchsorted(self.edges, edge + radius, side="right") - first
+                present = child_distances[node]
+                first = first_child[node] + np.bitwise_count(present & too_near[distance])
+                counts = np.bitwise_count(present & in_reach[distance]).astype(np.intp)
                 probe = np.repeat(probe, counts)
                 shifts = np.repeat(first - (np.cumsum(counts) - counts), counts)
                 node = self.children[np.arange(len(probe)) + shifts]
 
+    def _children_by_distance(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per node, where its `children` start, and a bit for each distance at which it has one."""
+        parents, distances = np.divmod(self.edges, _STRIDE)
+        present = np.zeros(len(self.prints), np.uint64)
+        np.add.at(present, parents, _bit(distances))
+        return np.searchsorted(parents, np.arange(len(self.prints))), present
+
 
 def hamming(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.bitwise_count((left ^ right).view(np.uint64))
+
+
+def _bit(positions: np.ndarray) -> np.ndarray:
+    return np.uint64(1) << positions.astype(np.uint64)
