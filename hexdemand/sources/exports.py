@@ -6,8 +6,8 @@ An export is a file, or a folder of files, in one of three layouts, which its co
 * ``lines``: one object per line.
 * ``columns``: one object of fields, each mapping row labels to values, as pandas writes it.
 
-Lines, and arrays whose records hold no braces, are split across tasks and may have any size. Other
-files are read by one task each, so they may be no larger than `MAX_UNSPLIT_BYTES`.
+A file may have any size. Lines, and arrays whose records hold no braces, are always split across
+tasks. Splitting other files takes several passes, so it is done only above `MAX_UNSPLIT_BYTES`.
 """
 
 from __future__ import annotations
@@ -29,18 +29,23 @@ from hexdemand.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
-MAX_UNSPLIT_BYTES = 1 << 30
+# An unsplit file is decoded as one row, which takes many times its size in memory.
+MAX_UNSPLIT_BYTES = 1 << 24
 
 _NAME = r"data-[0-9]{4}-(?:0[1-9]|1[0-2])-01\.json"
 _OPENS_LIKE_COLUMNS = re.compile(rb'\{\s*"(?:[^"\\]|\\.)*"\s*:\s*\{')
 _HEAD_BYTES = 1 << 16
+_SPLIT_READER = {
+    reader: partial(reader, split=True)
+    for reader in (json_layouts.read_array, json_layouts.read_columns)
+}
 _LAYOUT_OF = {
     json_layouts.read_flat_array: "array",
     json_layouts.read_array: "array",
     json_layouts.read_columns: "columns",
     json_layouts.read_lines: "lines",
 }
-_UNSPLIT_READERS = (json_layouts.read_array, json_layouts.read_columns)
+_LAYOUT_OF |= {split: _LAYOUT_OF[reader] for reader, split in _SPLIT_READER.items()}
 _EXPORT_SCHEMA = (
     "trip_id bigint, source_file string, layout string, specified_start_date string, "
     "latitude_start double, longitude_start double"
@@ -94,11 +99,10 @@ def scan_exports(
         turns: dict[Callable, list[str]] = {}
         for name, readers in untried.items():
             reader = readers.pop(0)
-            if reader in _UNSPLIT_READERS and _is_too_large(spark, f"{folder}/{name}"):
-                broken[name] = "too_large_to_read_unsplit"
-            else:
-                broken.setdefault(name, f"broken_{_LAYOUT_OF[reader]}")
-                turns.setdefault(reader, []).append(name)
+            if reader in _SPLIT_READER and _is_large(spark, f"{folder}/{name}"):
+                reader = _SPLIT_READER[reader]
+            broken.setdefault(name, f"broken_{_LAYOUT_OF[reader]}")
+            turns.setdefault(reader, []).append(name)
         attempts = [partial(_read_whole, spark, folder, *turn) for turn in turns.items()]
         for found, whole in concurrently(spark, attempts):
             records, layouts = records.union(found), layouts | whole
@@ -134,7 +138,7 @@ def _likely_readers(spark: SparkSession, path: str) -> list[Callable]:
     return [json_layouts.read_lines]
 
 
-def _is_too_large(spark: SparkSession, path: str) -> bool:
+def _is_large(spark: SparkSession, path: str) -> bool:
     return files.largest_size(spark, path) > MAX_UNSPLIT_BYTES
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hexdemand.functions.evaluation import once
 from hexdemand.functions.records import FIELD_TYPES, decode_columns, decode_record, decode_records
+from hexdemand.sources.json_parts import array_parts, object_parts
 
 _FIELDS = {"TripId": "bigint"} | FIELD_TYPES
 _RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _FIELDS.items())
@@ -51,30 +52,33 @@ def read_flat_array(spark: SparkSession, paths: list[str]) -> DataFrame:
     return rows.select("file_path", "piece", _record(F.col("text"))).withColumn("fault", fault)
 
 
-def read_array(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """One array of any objects. A file is read by one task."""
+def read_array(spark: SparkSession, paths: list[str], split: bool = False) -> DataFrame:
+    """One array of any objects. A file is read by one task, unless it is to be `split`."""
+    texts = array_parts(spark, paths) if split else _whole_texts(spark, paths)
     records = once(decode_records(F.col("text"), _RECORD_SCHEMA)).alias("records")
     return (
-        _whole_texts(spark, paths)
-        .select("file_path", records)
+        texts.select("file_path", records)
         .withColumn("fault", F.col("records").isNull())
         .select("file_path", "fault", F.explode_outer("records").alias("record"))
     )
 
 
-def read_columns(spark: SparkSession, paths: list[str]) -> DataFrame:
+def read_columns(spark: SparkSession, paths: list[str], split: bool = False) -> DataFrame:
     """One object that maps each field's row labels to values, as pandas writes by default.
 
-    A file is read by one task. Its values become rows of their own and are gathered by label. A
-    label that a field has twice is a fault, since it would merge two records.
+    A file is read by one task, unless it is to be `split`. Its values become rows of their own and
+    are gathered by label. A label that a field has twice is a fault, since it would merge two
+    records.
     """
+    texts = object_parts(spark, paths) if split else _whole_texts(spark, paths)
     fields = ", ".join(f"('{name}' AS field, columns.{name} AS by_label)" for name in _FIELDS)
+    kept = ("file_path", "fault", "has_starts")
     values = (
-        _whole_texts(spark, paths)
-        .select("file_path", once(decode_columns(F.col("text"), _FIELDS)).alias("columns"))
-        .withColumn("fault", F.col("columns.SpecifiedStartDate").isNull())
-        .selectExpr("file_path", "fault", f"inline(array({fields}))")
-        .selectExpr("file_path", "fault", "field", "explode_outer(by_label) AS (label, value)")
+        texts.select("file_path", once(decode_columns(F.col("text"), _FIELDS)).alias("columns"))
+        .withColumn("fault", F.col("columns").isNull())
+        .withColumn("has_starts", F.col("columns.SpecifiedStartDate").isNotNull())
+        .selectExpr(*kept, f"inline(array({fields}))")
+        .selectExpr(*kept, "field", "explode_outer(by_label) AS (label, value)")
     )
     # A cast alone would read numbers out of texts and booleans.
     is_number = "schema_of_variant(value) NOT IN ('STRING', 'BOOLEAN')"
@@ -88,7 +92,8 @@ def read_columns(spark: SparkSession, paths: list[str]) -> DataFrame:
         values.groupBy("file_path", "label")
         .agg(
             F.expr(f"if(label IS NULL, NULL, struct({gathered})) AS record"),
-            F.expr(f"bool_or(fault) OR {repeated} AS fault"),
+            F.expr(f"bool_or(fault) OR label IS NOT NULL AND ({repeated}) AS fault"),
+            F.expr("bool_or(has_starts) AS has_starts"),
         )
         .drop("label")
     )
@@ -97,6 +102,8 @@ def read_columns(spark: SparkSession, paths: list[str]) -> DataFrame:
 def faulty_files(rows: DataFrame) -> DataFrame:
     """The ``file_path`` of every file that a reader's rows show not to be wholly its layout."""
     faulty = "bool_or(fault)"
+    if "has_starts" in rows.columns:
+        faulty += " OR NOT bool_or(has_starts)"
     if "piece" in rows.columns:
         faulty += f""" OR min_by(piece.mark, piece.place) != '['
             OR max_by(piece.mark, piece.place) != ']' OR count_if(piece.mark != ',') != 2

@@ -83,8 +83,54 @@ def test_an_array_on_one_line_is_split_across_tasks(spark, tmp_path, monkeypatch
 
     assert json_layouts.read_flat_array(session, [f"{tmp_path}/{flat}"]).rdd.getNumPartitions() > 9
     scan = scan_exports(session, str(tmp_path))
-    assert rows_of(scan.records, "trip_id") == [(n,) for n in range(1000)]
-    assert scan.broken == {nested: "too_large_to_read_unsplit"}
+    of = {name: scan.records.where(f"source_file = '{name}'") for name in (flat, nested)}
+    assert rows_of(of[flat], "trip_id") == [(n,) for n in range(1000)]
+    assert rows_of(of[nested]) == [(None, nested, "array", *values) for values in VALUES]
+    assert scan.broken == {}
+
+
+@pytest.mark.parametrize(("members", "mark"), [(1, ""), (3, "\N{BYTE ORDER MARK}")])
+def test_split_files_are_read_as_unsplit_ones(spark, tmp_path, monkeypatch, members, mark):
+    odd = {'a,"{': ['\\', '",[', "é,,}", {"b": [1, 2]}], "none": {}, "number": 1}
+    whole = [
+        *(text for _, text in WHOLE),
+        json.dumps([odd | json.loads(text) for text in RECORDS * 100], ensure_ascii=False),
+        json.dumps({"Car,": odd} | json.loads(COLUMNS) | odd, indent=1),
+        json.dumps({"SpecifiedStartDate": {f"{n},": '",{' * n**3 for n in range(20)}}),
+        '{"SpecifiedStartDate": {}}',
+    ]
+    broken = [
+        *BROKEN,
+        *(text % NESTED[0] for text in ("[%s,]", "[ ,%s]", "[%s, ,{}]", "[%s],", "[%s],[{}]")),
+        *(COLUMNS.replace(*swap) for swap in [("15}", "15,}"), ('{"b"', '{,"b"'), ("}}", "},}")]),
+        COLUMNS.replace("SpecifiedStartDate", "Start").replace(", ", ",\n"),
+        COLUMNS.replace("15}", "15]"),
+        COLUMNS.replace('"15.0"', '"15.0'),
+        f"{COLUMNS},",
+    ]
+    names = write_months(tmp_path, [mark + text for text in whole + broken])
+    unsplit = scan_exports(spark, str(tmp_path))
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    session.conf.set("spark.sql.files.openCostInBytes", 0)
+    monkeypatch.setattr(exports, "MAX_UNSPLIT_BYTES", 0)
+    monkeypatch.setattr("hexdemand.sources.json_parts.MEMBERS_PER_PART", members)
+    split = scan_exports(session, str(tmp_path))
+    assert sorted(split.broken) == names[len(whole) :]
+    assert (split.layouts, split.broken) == (unsplit.layouts, unsplit.broken)
+    assert rows_of(split.records) == rows_of(unsplit.records)
+
+
+def test_an_export_that_outgrows_a_task_keeps_its_trips(spark, tmp_path, folder, monkeypatch):
+    monkeypatch.setattr(exports, "MAX_UNSPLIT_BYTES", 1000)
+    for n_trips in (2, 2000):
+        trips = [{"TripId": n, **json.loads(RECORDS[0])} for n in range(n_trips)]
+        columns = {name: {n: trip[name] for n, trip in enumerate(trips)} for name in trips[0]}
+        write_months(tmp_path, [json.dumps(columns)])
+        result = ingest_exports(spark, str(tmp_path), folder, CITY_GRID)
+        assert rows_of(result.trips, "trip_id") == [(n,) for n in range(n_trips)]
+        assert result.quarantine.isEmpty()
 
 
 def test_an_export_may_be_a_folder_of_parts(spark, tmp_path):
