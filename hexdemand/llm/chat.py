@@ -1,4 +1,4 @@
-"""Formatting conversations for training and reading them back, with Spark expressions only.
+"""Formatting conversations for training and reading them back, with Spark expressions.
 
 Adjacent turns of one role are merged into a message, which reads::
 
@@ -11,8 +11,10 @@ already has backslashes gets one more. So no text can forge a marker, and each c
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ _SPANS = "array<struct<start: int, length: int>>"
 _TURN_ORDER = ("unnumbered", "turn", "role", "text")
 # Spark samples the keys at which it cuts ranges, so they hold only this much of a text.
 _RANGE_KEY_CHARS = 64
+_DIGEST_OF = {"transcript": "turns_sha256", "loss": "loss_sha256"}
 
 
 def format_chats(
@@ -69,20 +72,23 @@ def masked_texts(formatted: Column, loss_spans: Column) -> Column:
     )
 
 
-def audit_chats(turns: DataFrame, *, turns_per_part: int = 1024) -> DataFrame:
+def audit_chats(
+    turns: DataFrame, *, turns_per_part: int = 1024, max_gathered_bytes: int = 1 << 23
+) -> DataFrame:
     """Format the conversations and report, for each, what can be read back from the result.
 
     ``turns_sha256`` digests role and text of every turn, each followed by a line break, and
-    ``loss_sha256`` all text under the loss mask. A digest needs a whole conversation in one place,
-    so the parts of long ones are gathered again; all others stay where they were formatted.
+    ``loss_sha256`` all text under the loss mask. Spark can only digest a whole value, so the
+    parts of a transcript of up to `max_gathered_bytes` are joined again. Those of a larger one
+    stream through Python in order, so that it is never held whole.
     """
     formatted, read_back = F.col("formatted"), F.col("read_back")
     lines = F.transform(read_back, lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
-    counts, texts = ("n_turns", "formatted_chars", "n_messages"), ("transcript", "loss")
+    counts = ("n_turns", "loss_chars", "formatted_chars", "n_messages")
 
     def read(collected: DataFrame) -> DataFrame:
         chats = _format(collected, LOSS_ROLES)
-        return chats.withColumn("read_back", parse_turns(formatted)).select(
+        texts = chats.withColumn("read_back", parse_turns(formatted)).select(
             "conv_id",
             "part",
             F.size(read_back).cast("long").alias("n_turns"),
@@ -91,21 +97,17 @@ def audit_chats(turns: DataFrame, *, turns_per_part: int = 1024) -> DataFrame:
             F.array_join(lines, "").alias("transcript"),
             F.array_join(masked_texts(formatted, F.col("loss_spans")), "").alias("loss"),
         )
-
-    def joined(name: str) -> Column:
-        parts = F.sort_array(F.collect_list(F.struct("part", name)))
-        return F.array_join(parts[name], "").alias(name)
+        return texts.withColumn("loss_chars", F.length("loss").cast("long"))
 
     whole, parts = map(read, _collect_turns(turns, turns_per_part))
-    gathered = parts.groupBy("conv_id").agg(
-        *[F.sum(name).alias(name) for name in counts], *map(joined, texts)
-    )
-    return gathered.unionByName(whole.drop("part")).select(
+    whole = whole.withColumns({digest: F.sha2(text, 256) for text, digest in _DIGEST_OF.items()})
+    long = _add_up_parts(parts, counts, max_gathered_bytes)
+    return long.union(whole.select(long.columns)).select(
         "conv_id",
         "n_turns",
-        F.sha2("transcript", 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
+        "turns_sha256",
+        "loss_chars",
+        "loss_sha256",
         "formatted_chars",
         "n_messages",
     )
@@ -119,6 +121,49 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", r"<$1|")
 
 
+def _add_up_parts(parts: DataFrame, counts: Sequence[str], max_gathered_bytes: int) -> DataFrame:
+    """Each conversation's sums of `counts`, and the digests of its parts' texts in order."""
+
+    def joined_digest(text: str) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct("part", text)))
+        return F.sha2(F.array_join(in_order[text], ""), 256).alias(_DIGEST_OF[text])
+
+    # Not staged: Parquet is read thousands of rows at a time, too many for texts this long.
+    parts = parts.withColumn("chat", F.struct("conv_id"))
+    totals = parts.groupBy("chat").agg(
+        *[F.sum(name).alias(name) for name in counts],
+        F.sum(F.octet_length("transcript")).alias("n_bytes"),
+        F.max("part").alias("last_part"),
+    )
+    totals = stage(totals, "chat-totals")
+    large = totals.where(F.col("n_bytes") > max_gathered_bytes)
+    large = F.broadcast(large.select("chat", "last_part"))
+    small = parts.join(large, "chat", "left_anti")
+    digests = small.groupBy("chat").agg(*map(joined_digest, _DIGEST_OF))
+    if not large.isEmpty():
+        digests = digests.union(
+            parts.join(large, "chat")
+            .repartition("chat")
+            .sortWithinPartitions("chat", "part")
+            .selectExpr("chat", "part = last_part AS is_last", *_DIGEST_OF)
+            .mapInArrow(_stream_digests, digests.schema)
+        )
+    return totals.join(digests, "chat").select("chat.conv_id", *counts, *_DIGEST_OF.values())
+
+
+def _stream_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digest sorted parts. Only the state of the hashes is kept from one batch to the next."""
+    hashes = [hashlib.sha256() for _ in _DIGEST_OF]
+    for batch in batches:
+        for row, is_last in enumerate(batch["is_last"].to_pylist()):
+            for running, text in zip(hashes, _DIGEST_OF):
+                running.update(batch[text][row].as_buffer())
+            if is_last:
+                values = [batch["chat"].take([row]), *([done.hexdigest()] for done in hashes)]
+                yield pa.record_batch(values, ["chat", *_DIGEST_OF.values()])
+                hashes = [hashlib.sha256() for _ in _DIGEST_OF]
+
+
 def _collect_turns(turns: DataFrame, turns_per_part: int) -> tuple[DataFrame, DataFrame]:
     """Sorted ``turns`` by ``conv_id`` and ``part``: of whole conversations, and of longer ones."""
     if turns_per_part < 1:

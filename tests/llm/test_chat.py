@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hexdemand.llm.chat import audit_chats, format_chats, masked_texts, parse_turns
 from hexdemand.llm.tables import SCHEMAS
 from tests.llm.support import assert_native, prose
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 TURNS = SCHEMAS["conversations"]
 HOSTILE = [*"<|\\>\n$😀a", "<|im_start|>", "<|im_end|>\n", "<|im_sep|>", "<|newline|>", "<\\|"]
@@ -115,5 +115,29 @@ def test_odd_turns_are_read_back_in_order(spark, turns_per_part):
     assert rows_of(audit.drop("formatted_chars", "n_messages")) == expected
 
 
+def test_large_conversations_are_digested_as_a_stream(small_batches):
+    roles = ["user", "assistant"]
+    chats = {
+        conv_id: [(roles[at % 2], f"😀 {conv_id} {at}") for at in range(n_turns)]
+        for conv_id, n_turns in {None: 90, 1: 2, 2: 5, 3: 101, 4: 70}.items()
+    }
+    rows = [(conv_id, at, *turn) for conv_id, chat in chats.items() for at, turn in enumerate(chat)]
+    turns = frame(small_batches, rows[::-1], TURNS)
+    audit = audit_chats(turns, turns_per_part=2, max_gathered_bytes=200)
+    assert "MapInArrow" in plan_of(audit)
+    assert rows_of(audit, "conv_id", "turns_sha256", "loss_sha256") == [
+        (
+            conv_id,
+            sha256("".join(f"{role}\n{text}\n" for role, text in chat)),
+            sha256("".join(text for _, text in chat[1::2])),
+        )
+        for conv_id, chat in chats.items()
+    ]
+
+    gathered = audit_chats(turns, turns_per_part=2)
+    assert_native(gathered)
+    assert rows_of(gathered) == rows_of(audit)
+
+
 def test_no_turns_give_no_rows(spark):
     assert audit_chats(frame(spark, [], TURNS)).collect() == []
