@@ -43,26 +43,35 @@ def format_chats(
     the text of each turn of the `loss_roles` starts, counting code points from 0, and its length.
 
     So that no conversation outgrows a task, every `turns_per_part` turns are a ``part`` with a row
-    of its own, counted from 0. Turn numbers only give the order and may have gaps or repeat. Turns
-    without a number come last, ties are ordered by role and text, and a repeated row is a repeated
-    turn. Null roles and texts are empty, rows without a ``conv_id`` are one conversation, and other
-    columns are ignored.
+    of its own, counted from 0. Joined in order, the parts are the text of the whole conversation.
+    A message counts in the part that opens it, and a part that carries it on has its role as
+    ``continued_role``, which is otherwise null.
+
+    Turn numbers only give the order and may have gaps or repeat. Turns without a number come last,
+    ties are ordered by role and text, and a repeated row is a repeated turn. Null roles and texts
+    are empty, rows without a ``conv_id`` are one conversation, and other columns are ignored.
     """
     whole, parts = _collect_turns(turns, turns_per_part)
     return _format(whole.unionByName(parts), loss_roles)
 
 
-def parse_turns(formatted: Column) -> Column:
-    """The turns of a formatted text as they were given: an array of ``role`` and ``text``."""
+def parse_turns(formatted: Column, continued_role: Column | None = None) -> Column:
+    """The turns of a formatted text as they were given: an array of ``role`` and ``text``.
+
+    Turns that carry on a message from an earlier part get the `continued_role`.
+    """
 
     def turns_of(message: Column) -> Column:
-        role = F.substring_index(message, "\n", 1)
-        texts = F.split(F.substr(message, F.length(role) + 2), _literally(SEPARATOR))
-        role = unescape(F.replace(role, F.lit(_LINE_BREAK_IN_ROLE), F.lit("\n"))).alias("role")
+        role, continues = F.substring_index(message, "\n", 1), message.startswith(SEPARATOR)
+        head_chars = F.when(continues, len(SEPARATOR)).otherwise(F.length(role) + 1)
+        texts = F.split(F.substr(message, head_chars + 1), _literally(SEPARATOR))
+        role = unescape(F.replace(role, F.lit(_LINE_BREAK_IN_ROLE), F.lit("\n")))
+        role = F.when(continues, continued_role).otherwise(role).alias("role")
         return F.transform(texts, lambda text: F.struct(role, unescape(text).alias("text")))
 
-    message = f"(?s){_literally(START)}(.*?){_literally(END)}"
-    return F.flatten(F.transform(F.regexp_extract_all(formatted, F.lit(message)), turns_of))
+    message = rf"(?s)(?:{_literally(START)}|\A(?={_literally(SEPARATOR)}))(.*?){_literally(END)}"
+    closed = F.concat(formatted, F.lit(END))
+    return F.flatten(F.transform(F.regexp_extract_all(closed, F.lit(message)), turns_of))
 
 
 def masked_texts(formatted: Column, loss_spans: Column) -> Column:
@@ -88,7 +97,7 @@ def audit_chats(
 
     def read(collected: DataFrame) -> DataFrame:
         chats = _format(collected, LOSS_ROLES)
-        texts = chats.withColumn("read_back", parse_turns(formatted)).select(
+        texts = chats.withColumn("read_back", parse_turns(formatted, chats.continued_role)).select(
             "conv_id",
             "part",
             F.size(read_back).cast("long").alias("n_turns"),
@@ -165,7 +174,10 @@ def _stream_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _collect_turns(turns: DataFrame, turns_per_part: int) -> tuple[DataFrame, DataFrame]:
-    """Sorted ``turns`` by ``conv_id`` and ``part``: of whole conversations, and of longer ones."""
+    """Sorted ``turns`` by ``conv_id`` and ``part``: of whole conversations, and of longer ones.
+
+    ``role_before`` and ``role_after`` are those of the turns next to a part, if there are any.
+    """
     if turns_per_part < 1:
         raise ValueError("turns_per_part must be positive")
     # Inside a struct, a null id equals a null id.
@@ -177,42 +189,60 @@ def _collect_turns(turns: DataFrame, turns_per_part: int) -> tuple[DataFrame, Da
     )
     sizes = rows.groupBy("chat").count()
     long = stage(sizes.where(F.col("count") > turns_per_part), "long-conversations")
-    in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns")
+    turn, place = F.struct(*_TURN_ORDER), F.col("position") - F.col("part") * turns_per_part
+    neighbours = {"role_before": -1, "role_after": turns_per_part}
 
-    whole = outside_groups(rows, long, ["chat"], "count").groupBy("chat").agg(in_order)
+    def in_order(turn: Column) -> Column:
+        return F.sort_array(F.collect_list(turn)).alias("turns")
+
+    whole = outside_groups(rows, long, ["chat"], "count").groupBy("chat").agg(in_order(turn))
+    whole = whole.withColumns(dict.fromkeys(neighbours, F.lit(None).cast("string")))
     dealt = _with_parts(attach_groups(rows, long, ["chat"], "count"), turns_per_part)
+    parts = dealt.groupBy("chat", "part").agg(
+        in_order(F.when(place.between(0, turns_per_part - 1), turn)),
+        *[F.max(F.when(place == at, F.col("role"))).alias(name) for name, at in neighbours.items()],
+    )
     return (
-        whole.select("chat.conv_id", F.lit(0).cast("long").alias("part"), "turns"),
-        dealt.groupBy("chat", "part").agg(in_order).select("chat.conv_id", "part", "turns"),
+        whole.select("chat.conv_id", F.lit(0).cast("long").alias("part"), "turns", *neighbours),
+        parts.where(F.size("turns") > 0).select("chat.conv_id", "part", "turns", *neighbours),
     )
 
 
 def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Number the turns of each ``chat`` and add the ``part`` that each falls in.
+    """Number the turns of each ``chat`` and give each to every ``part`` that it is in or next to.
 
     Equal rows are counted first and repeated again at the end, so they too spread over parts.
     """
     distinct = rows.groupBy("chat", *_TURN_ORDER).agg(F.count("*").alias("copies"))
     range_key = [*_TURN_ORDER[:-1], F.left("text", F.lit(_RANGE_KEY_CHARS))]
-    parts = f"sequence(offset div {turns_per_part}, (offset + copies - 1) div {turns_per_part})"
+    parts = f"""sequence(
+        greatest(offset - 1, 0) div {turns_per_part}, (offset + copies) div {turns_per_part})"""
     part_start = F.col("part") * turns_per_part
-    end = F.least(F.col("offset") + F.col("copies"), part_start + turns_per_part)
+    first = F.greatest("offset", part_start - 1)
+    last = F.least(F.col("offset") + F.col("copies") - 1, part_start + turns_per_part)
     return (
         with_offsets(distinct, "chat", range_key, ["text"], "copies")
         .withColumn("part", F.explode(F.expr(parts)))
         .repartition("chat", "part")
-        .withColumn("position", F.explode(F.sequence(F.greatest("offset", part_start), end - 1)))
+        .withColumn("position", F.explode(F.sequence(first, last)))
     )
 
 
 def _format(collected: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
-    messages = F.col("messages")
-    return collected.withColumn("messages", _merge_turns(F.col("turns"))).select(
+    turns, messages = F.col("turns"), F.col("messages")
+    continues = F.col("role_before").eqNullSafe(F.try_element_at(turns, F.lit(1))["role"])
+    stays_open = F.col("role_after").eqNullSafe(F.try_element_at(turns, F.lit(-1))["role"])
+
+    def render(message: Column, at: Column) -> Column:
+        return _render(message, (at == 0) & continues, (at == F.size(messages) - 1) & stays_open)
+
+    return collected.withColumn("messages", _merge_turns(turns)).select(
         "conv_id",
         "part",
-        F.size(messages).alias("n_messages"),
-        F.array_join(F.transform(messages, _render), "").alias("formatted"),
-        _loss_spans(messages, loss_roles).alias("loss_spans"),
+        (F.size(messages) - continues.cast("int")).alias("n_messages"),
+        F.array_join(F.transform(messages, render), "").alias("formatted"),
+        _loss_spans(messages, loss_roles, continues).alias("loss_spans"),
+        F.when(continues, F.col("role_before")).alias("continued_role"),
     )
 
 
@@ -232,12 +262,16 @@ def _merge_turns(turns: Column) -> Column:
     return F.aggregate(F.transform(turns, escaped), F.array().cast(_MESSAGES), add)
 
 
-def _render(message: Column) -> Column:
-    body = F.array_join(message["texts"], SEPARATOR)
-    return F.concat(F.lit(START), message["role"], F.lit("\n"), body, F.lit(END))
+def _render(message: Column, continues: Column, stays_open: Column) -> Column:
+    head = F.concat(F.lit(START), message["role"], F.lit("\n"))
+    return F.concat(
+        F.when(continues, SEPARATOR).otherwise(head),
+        F.array_join(message["texts"], SEPARATOR),
+        F.when(stays_open, "").otherwise(END),
+    )
 
 
-def _loss_spans(messages: Column, loss_roles: Sequence[str]) -> Column:
+def _loss_spans(messages: Column, loss_roles: Sequence[str], continues: Column) -> Column:
     """Walk through the lengths of what `_render` writes and note where the wanted texts lie."""
 
     def state(position: Column, spans: Column) -> Column:
@@ -258,7 +292,10 @@ def _loss_spans(messages: Column, loss_roles: Sequence[str]) -> Column:
             lambda at: state(at["position"] - len(SEPARATOR) + len(END), at["spans"]),
         )
 
-    return F.aggregate(messages, state(F.lit(0), F.array().cast(_SPANS)), pass_message)["spans"]
+    # A message that is carried on has a separator in place of its head.
+    head_chars = len(START) + F.length(F.get(messages, 0)["role"]) + 1
+    start = F.when(continues, len(SEPARATOR) - head_chars).otherwise(0)
+    return F.aggregate(messages, state(start, F.array().cast(_SPANS)), pass_message)["spans"]
 
 
 def _literally(marker: str) -> str:

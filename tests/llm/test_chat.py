@@ -36,6 +36,7 @@ def test_a_worked_conversation(spark):
             "<|im_start|>assistant\nYes<|im_sep|>Or <\\|im_end|><|im_end|>\n"
             "<|im_start|>user\n<|im_end|>\n",
             [{"start": 52, "length": 3}, {"start": 65, "length": 14}],
+            None,
         )
     ]
 
@@ -69,6 +70,29 @@ def test_a_long_conversation_is_formatted_in_parts(spark):
     assert rows_of(parts) == [(0, 1024), (1, 1024), (2, 952)]
 
 
+@pytest.mark.parametrize("turns_per_part", [1, 3])
+def test_parts_join_to_the_unsplit_conversation(spark, turns_per_part):
+    draw = random.Random(2)
+    rows = [
+        (conv_id, at, draw.choice(["assistant", "assistant", None, "a\n<|"]), draw.choice(HOSTILE))
+        for conv_id in range(30)
+        for at in range(conv_id)
+    ]
+    turns = frame(spark, rows + rows[::5] * 4, TURNS)
+    masked = masked_texts(F.col("formatted"), F.col("loss_spans")).alias("masked")
+
+    def joined(chats) -> dict:
+        found = {}
+        for part in sorted(chats.select("*", masked).collect()):
+            text, n_messages, loss = found.get(part.conv_id, ("", 0, []))
+            text, n_messages = text + part.formatted, n_messages + part.n_messages
+            found[part.conv_id] = (text, n_messages, loss + part.masked)
+        return found
+
+    assert joined(format_chats(turns, turns_per_part=turns_per_part)) == joined(format_chats(turns))
+    assert rows_of(audit_chats(turns, turns_per_part=turns_per_part)) == rows_of(audit_chats(turns))
+
+
 def test_gaps_in_the_turn_numbers_do_not_split_a_conversation(spark):
     turns = frame(spark, [(1, at, "user", "a") for at in (-5, 0, 10**12, None)], TURNS)
     assert rows_of(format_chats(turns), "conv_id", "part", "n_messages") == [(1, 0, 1)]
@@ -84,7 +108,8 @@ def test_tied_repeated_and_unnumbered_turns_spread_over_full_parts(spark):
     random.Random(1).shuffle(rows)
     chats = format_chats(frame(spark, rows, TURNS).repartition(3), turns_per_part=100)
     assert_native(chats)
-    parts = chats.select("conv_id", "part", parse_turns(F.col("formatted"))).collect()
+    read_back = parse_turns(F.col("formatted"), F.col("continued_role"))
+    parts = chats.select("conv_id", "part", read_back).collect()
     assert len(parts) == 16
     assert {(conv_id, part): list(map(tuple, turns)) for conv_id, part, turns in parts} == {
         (conv_id, part): [turn[1:] for turn in turns]
