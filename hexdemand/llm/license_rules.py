@@ -36,12 +36,20 @@ CUES = (
     "terms",
     "domain",
     "advertising",
+    "endorse",
+    "copied",
+    "cc0",
+    "subject",
     "©",
 )
 
 _GRANTED = "(?:licensed|released|distributed|published|available|provided|shared)"
 _UNDER = f"(?:{_GRANTED}|spdx license identifier)(?: under)?(?: the terms of)?(?: the| an?)?"
-_NOT_THIS_WORK = "(?:not|never|isn t|no longer|previously|with other [a-z]+ (?:that|which) is)"
+_NOT_THIS_WORK = (
+    "(?:not|never|neither|nor|isn t|no longer|previously|with other [a-z]+ (?:that|which) is)"
+)
+# In "not licensed under one licence or released under another", both grants are denied.
+_ALSO_DENIED = f"(?:(?: (?!(?:but|under|is|are) )[^ ]++){{0,12}}? or (?:be )?{_GRANTED} under)*"
 _GPL = "(?:gnu )?(?:general public license|gpl)"
 _LGPL = "(?:gnu )?(?:(?:lesser|library) general public license|lgpl)"
 _AGPL = "(?:gnu )?(?:affero general public license|agpl)"
@@ -52,9 +60,10 @@ _VERSION = "(?: as published by the free software foundation)?(?: either)?(?: ve
 _CC_BY = f"{_UNDER} (?:cc by|creative commons attribution)"
 _NC, _SA, _ND = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", "(?:nd|no ?deriv[a-z]*)"
 
-# Sentence identifiers and the words that make a normalised sentence one. The first match counts.
+# Sentence identifiers and the words that make a normalised sentence one. Of the patterns that match
+# from the same word on, the first counts.
 SENTENCES = {
-    "denial": f"{_NOT_THIS_WORK} (?:be )?{_GRANTED} under",
+    "denial": f"{_NOT_THIS_WORK} (?:be )?{_GRANTED} under{_ALSO_DENIED}",
     "mit_permission": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_condition": "the above copyright notice and this permission notice shall be included",
     "isc_permission": "permission to use copy modify and(?: or)? distribute this software for any",
@@ -75,7 +84,7 @@ SENTENCES = {
     "lgpl_2_title": "gnu library general public license version 2 june 1991",
     "gpl_3_title": "gnu general public license version 3 29 june 2007",
     "gpl_2_title": "gnu general public license version 2 june 1991",
-    "gpl_1_title": "gnu general public license version 1 february 1989",
+    "gpl_1_title": f"(?:{_GNU_GRANT} )?gnu general public license version 1 february 1989",
     "gfdl_title": "gnu free documentation license version 1 (?:1 march|2 november|3 3 november)",
     "mit": f"{_UNDER} mit",
     "apache_2": f"{_UNDER} apache(?: software)?(?: license)?{_VERSION}2",

@@ -1,7 +1,7 @@
 """Finding licence statements by their sentences, with Spark expressions only and no shuffle.
 
-A text is cut into sentences. Each is normalised and named after the known licence sentence that it
-is, or else ``other``. Ordered rules then match runs of these names, so a licence is recognised by
+A text is cut into sentences. Each is normalised and named after every known licence sentence that
+it holds, or else ``other``. Ordered rules then match runs of these names, so a licence is known by
 its clauses standing together and in order, however they are wrapped, commented or punctuated.
 """
 
@@ -54,14 +54,15 @@ def scan_licenses(
     def has_cue(words: Column) -> Column:
         return reduce(or_, map(words.contains, cues))
 
-    def name_of(sentence: Column) -> Column:
+    def names_of(sentence: Column) -> Column:
         # The array of one binds the normalised sentence, so that it is worked out only once.
         known = F.transform(F.array(_normalise(sentence)), lambda s: _identify(s, sentences))
-        return F.coalesce(F.when(has_cue(sentence), known[0]), F.lit(UNKNOWN_SENTENCE))
+        found = F.get(F.filter(known, lambda held: F.size(held) > 0), 0)
+        return F.coalesce(F.when(has_cue(sentence), found), F.array(F.lit(UNKNOWN_SENTENCE)))
 
     # What has no letter, such as the number of a list item, doesn't come between two sentences.
     worded = F.filter(_sentences(F.col(lowered)), lambda sentence: sentence.rlike(r"\p{L}"))
-    all_names = F.transform(worded, name_of)
+    all_names = F.flatten(F.transform(worded, names_of))
     none = F.array().cast("array<string>")
     return (
         docs.withColumn(lowered, F.lower(text_or_empty(text)))
@@ -88,8 +89,18 @@ def _normalise(sentence: Column) -> Column:
 
 
 def _identify(words: Column, sentences: Mapping[str, str]) -> Column:
-    cases = [F.when(words.rlike(f" (?:{pattern}) "), name) for name, pattern in sentences.items()]
-    return F.coalesce(*cases)
+    """The distinct names of all matches that don't overlap, from left to right.
+
+    Each match is replaced by ``<`` and a list of what every pattern captured. Only one did, so the
+    commas before it give its number.
+    """
+    groups = {f"sentence{number}": pattern for number, pattern in enumerate(sentences.values())}
+    any_pattern = "|".join(f"(?<{group}>{pattern})" for group, pattern in groups.items())
+    captures = ",".join(f"${{{group}}}" for group in groups)
+    marked = F.regexp_replace(words, f" (?:{any_pattern})(?= )", f"<{captures}")
+    commas = F.regexp_extract_all(marked, F.lit("<(,*)"))
+    names = F.lit(list(sentences))
+    return F.array_distinct(F.transform(commas, lambda run: F.get(names, F.length(run))))
 
 
 def _match(names: Column, rules: Sequence[Rule]) -> Column:

@@ -1,8 +1,10 @@
 """The notices below quote public licences; their holders and years are made up."""
 
+import re
+
 from pyspark.sql import functions as F
 
-from hexdemand.llm.license_rules import RULES, SENTENCES, Rule
+from hexdemand.llm.license_rules import CUES, RULES, SENTENCES, Rule
 from hexdemand.llm.licenses import UNKNOWN_SENTENCE, scan_licenses
 from tests.llm.support import DOCS, assert_native, prose
 from tests.support import frame, plan_of, rows_of
@@ -78,6 +80,25 @@ CASES = [
         ["GPL-2.0", "CC0"],
         "copyleft",
     ),
+    (
+        "Code is licensed under the MIT License and the data is licensed under CC BY-NC 4.0.",
+        ["MIT", "CC-BY-NC"],
+        "non_commercial",
+    ),
+    ("Shared under CC BY-SA, released under MIT", ["CC-BY-SA", "MIT"], "copyleft"),
+    ("It is not licensed under the GPL but released under the MIT License.", ["MIT"], "permissive"),
+    ("It is not licensed under the GPL or released under the MIT License.", [], None),
+    ("It is neither licensed under the GPL nor released under the MIT License.", [], None),
+    (
+        "All rights reserved. Copyright 2019 One, copyright 2020 Two, licensed under MIT.",
+        ["MIT"],
+        "permissive",
+    ),
+    ("Shared under GNU General Public License version 1, February 1989", ["GPL-1.0"], "copyleft"),
+    (BSD + ENDORSEMENT.replace("permission", "consent"), ["BSD-3-Clause"], "permissive"),
+    ("To state the conditions under which a Package may be copied", ["Artistic"], "weak_copyleft"),
+    ("The person associating CC0 with a Work", ["CC0"], "public_domain"),
+    ("Subject to the MPL 2.0", ["MPL-2.0"], "weak_copyleft"),
 ]
 
 
@@ -92,6 +113,20 @@ def test_the_rules_use_exactly_the_known_sentences():
     assert named == {*SENTENCES, UNKNOWN_SENTENCE} - {"denial"}
 
 
+def test_every_way_to_match_a_pattern_holds_a_cue():
+    def always_cued(choices: str) -> bool:
+        return all(any(cue in choice for cue in CUES) for choice in choices.split("|"))
+
+    def resolve(group: re.Match) -> str:
+        choices, optional = group.groups()
+        return f" {CUES[0]} " if always_cued(choices) and not optional else " "
+
+    for name, pattern in SENTENCES.items():
+        while "(" in pattern:
+            pattern = re.sub(r"\(([^()]*)\)([?*]|\{0)?", resolve, pattern)
+        assert always_cued(pattern), name
+
+
 def test_own_rules_apply_in_order_and_other_columns_stay(spark):
     docs = spark.range(2).select(
         F.lit("Staff only. Staff must not share. Staff only!").alias("body"),
