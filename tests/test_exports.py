@@ -6,7 +6,7 @@ import pytest
 
 from hexdemand.grids import CITY_GRID
 from hexdemand.plans.ingest import ingest_exports
-from hexdemand.sources import exports, json_layouts
+from hexdemand.sources import exports, json_layouts, json_parts
 from hexdemand.sources.exports import BrokenExportError, export_name, read_exports, scan_exports
 from tests.support import record, rows_of
 
@@ -133,6 +133,22 @@ def test_an_export_that_outgrows_a_task_keeps_its_trips(spark, tmp_path, folder,
         assert result.quarantine.isEmpty()
 
 
+def test_the_values_of_a_split_file_are_not_staged_one_by_one(spark, tmp_path, monkeypatch):
+    starts = {str(n): "2025-01-05" for n in range(5000)} | {"commas": "a," * 999}
+    (name,) = write_months(tmp_path, [json.dumps({"SpecifiedStartDate": starts})])
+    stage, staged = json_parts.stage, []
+
+    def recording(rows, purpose):
+        staged.append(stage(rows, purpose))
+        return staged[-1]
+
+    monkeypatch.setattr(json_parts, "stage", recording)
+    parts = rows_of(json_parts.object_parts(spark, [f"{tmp_path}/{name}"]), "text")
+    found = [pair for (text,) in parts for pair in json.loads(text)["SpecifiedStartDate"].items()]
+    assert sorted(found) == sorted(starts.items())
+    assert max(rows.count() for rows in staged) < 100
+
+
 def test_an_export_may_be_a_folder_of_parts(spark, tmp_path):
     parts = tmp_path / export_name("2025-01")
     parts.mkdir()
