@@ -17,6 +17,7 @@ from hexdemand.functions import clock
 from hexdemand.functions.scores import accuracy, rounded
 from hexdemand.operators.examples import anchor_month, anchor_slot, with_inputs, with_zeros
 from hexdemand.periods import DAY
+from hexdemand.sources.scratch import stage
 
 
 def has_prediction() -> Column:
@@ -27,6 +28,20 @@ def without_copies(scored: DataFrame) -> DataFrame:
     return scored.dropDuplicates(list(KEY))
 
 
+def without_rare_copies(scored: DataFrame) -> DataFrame:
+    """`without_copies` for wide rows of a stored table, of which most come only once.
+
+    Hashes of the keys are counted first. Only the rows that share theirs are shuffled and compared.
+    """
+    hashed = scored.withColumn("key_hash", F.xxhash64(*KEY))
+    counts = hashed.groupBy("key_hash").count()
+    shared = stage(counts.where(F.col("count") > 1).select("key_hash"), "copies")
+    if shared.isEmpty():
+        return scored
+    alone, suspects = (hashed.join(shared, "key_hash", how) for how in ("left_anti", "left_semi"))
+    return alone.unionByName(without_copies(suspects)).select(scored.columns)
+
+
 def predicted_rows(scored: DataFrame) -> DataFrame:
     """The rows that have a prediction, copies included, with ``score_month`` and no null counts."""
     return with_zeros(scored.where(has_prediction())).withColumn("score_month", anchor_month())

@@ -11,7 +11,13 @@ from hexdemand.columns import FEATURES, KEY, SCORES, WINDOW_BOUNDS
 from hexdemand.functions import clock, display
 from hexdemand.functions.evaluation import shard_of
 from hexdemand.operators.examples import with_zeros
-from hexdemand.operators.scored import predicted_rows, select_period, with_scores, without_copies
+from hexdemand.operators.scored import (
+    predicted_rows,
+    select_period,
+    with_scores,
+    without_copies,
+    without_rare_copies,
+)
 from hexdemand.session import parallelism
 
 DETAIL_FIELDS = (*FEATURES, "trip_count", *SCORES, "is_weekend")
@@ -20,7 +26,7 @@ DETAIL_FIELDS = (*FEATURES, "trip_count", *SCORES, "is_weekend")
 def map_layer(scored: DataFrame, month: str | None = None, anchor: str | None = None) -> DataFrame:
     """Each predicted cell's polygon and captions, for all history, one month or one anchor id."""
     actual, predicted = F.col("trip_count"), F.col("trip_count_predict")
-    return without_copies(predicted_rows(select_period(scored, month, anchor))).select(
+    return without_rare_copies(predicted_rows(select_period(scored, month, anchor))).select(
         *KEY,
         display.latitude_first(F.col("boundary")).alias("locations"),
         display.caption(actual, predicted).alias("caption"),
