@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
+from itertools import batched
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hexdemand.columns import FEATURE_SCHEMA, KEY
@@ -17,6 +20,7 @@ from hexdemand.operators.examples import anchor_slot
 from hexdemand.operators.features import build_features
 from hexdemand.periods import TrainingPeriod
 from hexdemand.plans.history import TripHistory, load_training_history, training_anchors
+from hexdemand.session import local_frame, parallelism
 from hexdemand.sources.grid_record import settle_grid
 from hexdemand.sources.scratch import stage
 from hexdemand.sources.versioned import VersionedTable
@@ -24,7 +28,10 @@ from hexdemand.sources.versioned import VersionedTable
 log = logging.getLogger(__name__)
 
 _CHANGES = ("inserted", "updated", "deleted", "unchanged")
+_CHANGE_SCHEMA = ", ".join(["anchor_date date", *(f"n_{name} bigint" for name in _CHANGES)])
 _DOUBLE_TOLERANCE = 1e-12
+_COMPARED_ROWS_PER_TASK = 1_000_000
+_DATES_PER_SCAN = 14
 
 
 @dataclass(frozen=True)
@@ -71,19 +78,65 @@ def roll_forward(
     differing = changes.where("n_inserted + n_updated + n_deleted > 0").select("anchor_date")
     dates = [day for (day,) in differing.collect()]
     if dates:
-        store.replace(map(str, dates), fresh.where(clock.date_of(anchor_slot()).isin(dates)))
+        # Scanning for a few dates at a time keeps each task's sort small, without a shuffle.
+        day = clock.date_of(anchor_slot())
+        scans = [fresh.where(day.isin(*some)) for some in batched(sorted(dates), _DATES_PER_SCAN)]
+        store.replace(map(str, dates), reduce(DataFrame.union, scans), rebalance=False)
     log.info("Rolling forward changed %d dates", len(dates))
     return changes
 
 
 def compare_features(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per ``anchor_date``, how many rows `new` inserts, updates, deletes and leaves unchanged."""
+    """Per ``anchor_date``, how many rows `new` inserts, updates, deletes and leaves unchanged.
+
+    Rows are paired only on the dates that both sides have, with different checksums. Both sides are
+    read twice, so they should be stored tables.
+    """
+    before, after = _checksums(old.select(new.columns)), _checksums(new)
+    settled, differing = [], []
+    for day in sorted(before.keys() | after.keys()):
+        was, now = before.get(day), after.get(day)
+        if was and now and was != now:
+            differing.append(day)
+            continue
+        change = "unchanged" if was == now else "inserted" if now else "deleted"
+        counts = {f"n_{name}": (was or now).n_rows if name == change else 0 for name in _CHANGES}
+        settled.append(counts | {"anchor_date": day})
+    changes = local_frame(new.sparkSession, settled, _CHANGE_SCHEMA)
+    if not differing:
+        return changes
+    n_rows = sum(before[day].n_rows + after[day].n_rows for day in differing)
+    differs = clock.date_of(anchor_slot()).isin(differing)
+    return changes.union(_compare_rows(old.where(differs), new.where(differs), n_rows))
+
+
+def _checksums(features: DataFrame) -> dict[date, Row]:
+    """Each date's ``n_rows`` and the sum of its rows' 64-bit hashes, kept in two halves."""
+    # The hash passes over nulls, so it is told where they are.
+    digest = F.xxhash64(*features.columns, *map(F.isnull, features.columns)).alias("digest")
+    sums = (
+        features.select(clock.date_of(anchor_slot()).alias("anchor_date"), digest)
+        .groupBy("anchor_date")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum(F.shiftright("digest", 32)),
+            F.sum(F.col("digest").bitwiseAND(0xFFFFFFFF)),
+        )
+    )
+    return {row.anchor_date: row for row in sums.collect()}
+
+
+def _compare_rows(old: DataFrame, new: DataFrame, n_rows: int) -> DataFrame:
     values = [(name, kind) for name, kind in new.dtypes if name not in KEY]
+    n_tasks = max(parallelism(new.sparkSession), math.ceil(n_rows / _COMPARED_ROWS_PER_TASK))
     # Slots sort much faster than anchor ids, whose first characters are nearly all alike.
-    key, packed = [anchor_slot().alias("slot"), "h3_cell"], F.struct(*dict(values))
-    pairs = old.select(*key, packed.alias("old")).join(
-        new.select(*key, packed.alias("new")), ["slot", "h3_cell"], "full"
+    key = [anchor_slot().alias("slot"), "h3_cell"]
+    packed = F.struct(*[_compact(name, kind).alias(name) for name, kind in values])
+    old, new = (
+        rows.select(*key, packed.alias(side)).repartition(n_tasks, "slot", "h3_cell")
+        for side, rows in (("old", old), ("new", new))
     )
+    pairs = old.join(new, ["slot", "h3_cell"], "full")
     change = (
         F.when(F.col("old").isNull(), "inserted")
         .when(F.col("new").isNull(), "deleted")
@@ -97,6 +150,13 @@ def compare_features(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _compact(name: str, kind: str) -> Column:
+    """A time as its distance from the slot, which is alike in all rows and so compresses away."""
+    if kind != "timestamp":
+        return F.col(name)
+    return F.unix_micros(name) - F.unix_micros(clock.start_of(anchor_slot()))
+
+
 def _is_same(name: str, kind: str) -> Column:
     old, new = F.col("old")[name], F.col("new")[name]
     if kind == "double":
